@@ -1 +1,4 @@
-"""Column expressions made of Spark's built-in functions."""
+"""Column expressions made of Spark's built-in functions. Arguments are column names or SQL expressions.
+
+Each is written as one SQL string, which costs one call into the JVM instead of dozens.
+"""

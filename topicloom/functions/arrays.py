@@ -6,28 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def indices(count: int) -> Column:
-    """The array ``[0, 1, ..., count - 1]``, for a count of at least one."""
-    return F.sequence(F.lit(0), F.lit(count - 1))
-
-
 def collect_ordered(value: str, order: str) -> Column:
     """Aggregate a group's values into an array sorted by ``order``. The group must be bounded."""
-    return F.sort_array(F.collect_list(F.struct(order, value)))[value]
+    return F.expr(f"sort_array(collect_list(struct({order}, {value} AS value))).value")
 
 
 def collect_ordered_ids(value: str, order: str) -> Column:
     """``collect_ordered`` for non-negative int values: one packed long sorts faster than a struct."""
-    packed = F.shiftleft(F.col(order).cast("long"), 32) + F.col(value)
-    return F.transform(F.sort_array(F.collect_list(packed)), lambda item: item.bitwiseAND(0x7FFFFFFF).cast("int"))
+    packed = f"shiftleft(bigint({order}), 32) + {value}"
+    return F.expr(f"transform(sort_array(collect_list({packed})), item -> int(item & {2**31 - 1}))")
 
 
-def first_largest(values: Column | str, tolerance: float = 0.0) -> Column:
+def first_largest(values: str, tolerance: float = 0.0) -> Column:
     """The lowest index, from 0, whose value is within ``tolerance`` of the array's maximum."""
-    near_top = F.transform(values, lambda value: value >= F.array_max(values) - tolerance)
-    return (F.array_position(near_top, True) - 1).cast("int")
-
-
-def or_empty(values: Column | str) -> Column:
-    """The array, or an empty one in place of null."""
-    return F.coalesce(values, F.array())
+    near_top = f"transform({values}, value -> value >= array_max({values}) - {tolerance}D)"
+    return F.expr(f"int(array_position({near_top}, true) - 1)")

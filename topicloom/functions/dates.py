@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 _SECONDS_PER_DAY = 86_400
 
 
-def utc_date(timestamp: Column | str) -> Column:
-    """The UTC day on which the instant falls."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
+def _utc_date(timestamp: str) -> str:
+    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {_SECONDS_PER_DAY})))"
 
 
-def utc_year(timestamp: Column | str) -> Column:
+def utc_year(timestamp: str) -> Column:
     """The UTC year in which the instant falls."""
-    return F.year(utc_date(timestamp))
+    return F.expr(f"year({_utc_date(timestamp)})")
 
 
-def utc_month_start(timestamp: Column | str) -> Column:
+def utc_month_start(timestamp: str) -> Column:
     """The first day of the UTC month in which the instant falls."""
-    return F.trunc(utc_date(timestamp), "month")
+    return F.expr(f"trunc({_utc_date(timestamp)}, 'month')")

@@ -9,11 +9,10 @@ ASCII_LETTER = "[A-Za-z]"
 ANY_LETTER = r"\p{L}"
 
 
-def words(text: Column | str, min_length: int = 1, letter: str = ASCII_LETTER) -> Column:
+def words(text: str, min_length: int = 1, letter: str = ASCII_LETTER) -> Column:
     """The maximal runs of at least ``min_length`` letters, lower-cased, in text order.
 
     Runs are found before they are lower-cased, because some non-ASCII characters, such as the
     Kelvin sign, have ASCII letters in their lower-case forms.
     """
-    runs = F.regexp_extract_all(text, F.lit(f"{letter}{{{min_length},}}"), 0)
-    return F.transform(runs, lambda run: F.lower(run))
+    return F.expr(f"transform(regexp_extract_all({text}, r'{letter}{{{min_length},}}', 0), run -> lower(run))")

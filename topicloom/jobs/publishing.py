@@ -27,7 +27,8 @@ def publish_reports(run: SavedRun, topics_dir: str, scores_dir: str) -> DataFram
     refuse_existing(spark, topics_dir, scores_dir)
     described = checkpoint(topics.term_lists(topics.top_terms(assignments.topic_terms(run.tokens), run.vocabulary)))
     lists = WordLists(described.selectExpr("topic AS list_id", "term_ids AS words"), is_small=True)
-    scores = umass(shared_documents(run.tokens.selectExpr("doc_id", "term_id AS term"), lists), lists)
+    listed = lists.keep_listed(run.tokens.selectExpr("doc_id", "term_id AS term"))
+    scores = umass(shared_documents(listed, lists), lists)
     scored = checkpoint(described.join(scores.withColumnRenamed("list_id", "topic"), "topic"))
     write_reports(scored, topics_dir, scores_dir)
     return read_reports(spark, topics_dir, scores_dir)
@@ -38,9 +39,7 @@ def store_cooccurrence(corpus: EncodedCorpus, target: str) -> None:
     spark = corpus.bags.sparkSession
     with new_folder(spark, target) as staging:
         cooccurrence.pair_counts(corpus).write.parquet(f"{staging}/pairs")
-        pairs = spark.read.schema(PAIRS_SCHEMA).parquet(f"{staging}/pairs")
-        terms = cooccurrence.document_counts(pairs, Vocabulary.from_arrow(spark, corpus.terms))
-        terms.write.parquet(f"{staging}/terms")
+        cooccurrence.document_counts(corpus).write.parquet(f"{staging}/terms")
 
 
 def read_cooccurrence(spark: SparkSession, folder: str) -> tuple[DataFrame, Vocabulary]:

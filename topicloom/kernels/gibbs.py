@@ -105,6 +105,10 @@ class GibbsBlock:
         """Each token's term."""
         return self.cell_terms.take(self.cells)
 
+    def token_positions(self) -> np.ndarray:
+        """Each token's position in its document: the saved one, or else counted from its segment's start."""
+        return self.segments[self.rows] + ragged.owners(self.widths) if self.positions is None else self.positions
+
     def segment_counts(self, topics: np.ndarray, n_topics: int) -> np.ndarray:
         """Tokens by segment and topic."""
         return ragged.crosstab(self.rows, topics, (len(self.doc_ids), n_topics))

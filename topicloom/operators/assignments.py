@@ -73,7 +73,7 @@ def representative_documents(tokens: DataFrame, chain: Chain, count: int = 10) -
         .where("n > 0")
         .withColumn("share", F.expr(f"({scale}D * n + 1) / ({scale}D * n_tokens + {chain.topics})"))
     )
-    ranked = top_per_group(shares, ["topic"], [F.desc("share"), "doc_id"], count)
+    ranked = top_per_group(shares, "topic", "share DESC, doc_id", count)
     return ranked.select("topic", "rank", "doc_id", "n", "n_tokens", "share")
 
 
@@ -88,9 +88,8 @@ def token_conditionals(tokens: DataFrame, chain: Chain, n_terms: int) -> DataFra
     whole_document = _per_topic(chain.topics, lambda topic: f"sum(counts[{topic}]) OVER (PARTITION BY doc_id)")
     by_document = topic_histograms(stretches, keys, chain.topics).selectExpr(*keys, f"{whole_document} AS in_document")
     by_term = topic_histograms(tokens, ["term_id"], chain.topics).selectExpr("term_id", "counts AS in_term")
-    counted = lookup(
-        stretches.join(by_document, keys), by_term, "term_id", "inner", broadcast=n_terms * chain.topics <= BROADCAST_ROWS
-    )
+    counted = stretches.join(by_document.hint("shuffle_hash"), keys)
+    counted = lookup(counted, by_term, "term_id", "inner", broadcast=n_terms * chain.topics <= BROADCAST_ROWS)
 
     def weight(topic: int) -> str:
         itself = f"int(topic = {topic})"

@@ -4,6 +4,9 @@ Co-occurrence is counted over *units*: documents for UMass, sliding windows for
 grouped 64 to a block, and each word gets a bit mask per block. The units that hold two words are
 then the bits of an AND. All lists are scored in one pass over the corpus, and no group is larger
 than one list.
+
+Occurrences are ``(doc_id, term)`` rows. Narrow them to the listed words first, with
+``WordLists.codebook`` or ``WordLists.keep_listed``, so that no others are shuffled.
 """
 
 from __future__ import annotations
@@ -11,15 +14,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.operators.lexicon import Lexicon
+from topicloom.operators.lexicon import Codebook, Lexicon
 from topicloom.operators.terms import explode_tokens, kept_tokens
 from topicloom.runtime.sizing import colocate, lookup
 
 # Stands for "any word of the list" among the ranks, which start at 1.
 ANY_RANK = 0
+_IS_PAIR = "word_a IS NOT NULL"
 _CLEANED = "coalesce(array_distinct(array_compact(words)), array())"
 
 
@@ -62,6 +67,13 @@ class WordLists:
         """The rows whose ``term`` is in any list."""
         return lookup(rows, self.ranked().select("term"), "term", "semi", broadcast=self.is_small)
 
+    def codebook(self, lexicon: Lexicon) -> Codebook:
+        """A codebook that finds just the listed terms in a corpus."""
+        terms = self.ranked().select("term")
+        if self.is_small:
+            return lexicon.codebook(pa.table({"term": terms.toArrow()["term"].unique()}))
+        return Codebook(lexicon.spellings(terms.distinct()), False)
+
     def match(self, rows: DataFrame) -> DataFrame:
         """Each row once per list that holds its ``term``, with that ``list_id`` and ``rank``."""
         return lookup(rows, self.ranked(), "term", "inner", broadcast=self.is_small)
@@ -69,7 +81,7 @@ class WordLists:
 
 def document_frequencies(occurrences: DataFrame, lists: WordLists) -> DataFrame:
     """``(list_id, rank, word, doc_freq)``: how many documents hold each listed word."""
-    counts = _document_masks(occurrences, lists, []).groupBy("term").agg(F.expr("sum(bit_count(mask)) AS n"))
+    counts = _document_masks(occurrences).groupBy("term").agg(F.expr("sum(bit_count(mask)) AS n"))
     return lists.ranked().join(counts, "term", "left").selectExpr(
         "list_id", "rank", "term AS word", "coalesce(n, 0) AS doc_freq"
     )
@@ -77,7 +89,7 @@ def document_frequencies(occurrences: DataFrame, lists: WordLists) -> DataFrame:
 
 def documents_with_first_word(occurrences: DataFrame, lists: WordLists) -> DataFrame:
     """``(list_id, doc_id, has_second, n_words)`` for the documents that hold a list's first word."""
-    held = lists.keep_listed(occurrences.select("doc_id", "term")).distinct()
+    held = occurrences.select("doc_id", "term").distinct()
     sizes = lists.cleaned().selectExpr("list_id", "size(words) AS list_size")
     found = (
         lists.match(held)
@@ -90,12 +102,9 @@ def documents_with_first_word(occurrences: DataFrame, lists: WordLists) -> DataF
     )
 
 
-def _document_masks(occurrences: DataFrame, lists: WordLists, by: Sequence[str]) -> DataFrame:
-    return (
-        lists.keep_listed(occurrences.select("doc_id", "term", *by))
-        .groupBy("term", *by, F.expr("shiftright(doc_id, 6) AS block"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(doc_id & 63))) AS mask"))
-    )
+def _document_masks(occurrences: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    blocks = occurrences.groupBy("term", *by, F.expr("shiftright(doc_id, 6) AS block"))
+    return blocks.agg(F.expr("bit_or(shiftleft(1L, int(doc_id & 63))) AS mask"))
 
 
 def _count_pairs(
@@ -124,84 +133,82 @@ def shared_documents(
     Only pairs that meet appear, with ``rank_a <= rank_b``; equal ranks count one word's documents.
     Counts from disjoint sets of documents add up. ``with_any`` adds the pairs of ``ANY_RANK``.
     """
-    return _count_pairs(_document_masks(occurrences, lists, by), lists, ["block"], by, with_any)
+    return _count_pairs(_document_masks(occurrences, by), lists, ["block"], by, with_any)
 
 
-def _join_counts(rows: DataFrame, counts: DataFrame, rank: str, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``name``: for the word at ``rank``, its counts by the other word's rank. Nulls in ``by`` match."""
-    keys = ["list_id", *by, rank]
-    per_word = (
-        counts.groupBy("list_id", *by, "rank_a")
-        .agg(F.expr("map_from_entries(collect_list(struct(rank_b, n)))"))
-        .toDF(*(f"_{key}" for key in keys), name)
-    )
-    return rows.join(per_word, F.expr(" AND ".join(f"{key} <=> _{key}" for key in keys)), "left").select(
-        *rows.columns, name
+def _pair_table(counts: DataFrame, lists: WordLists, by: Sequence[str] = ()) -> DataFrame:
+    """Every pair of every list with its count ``n``, and the count ``n_a`` of its earlier word alone.
+
+    Pairs are the rows that have a ``word_a``. Each list also has a row for ``ANY_RANK`` alone, so
+    that none vanishes. Rows are partitioned by list, and scoring them needs no further shuffle.
+    """
+    keys = ["list_id", *by]
+    every_list = lists.table.selectExpr(*keys, f"{ANY_RANK} AS rank_a", f"{ANY_RANK} AS rank_b")
+    return (
+        counts.unionByName(lists.pairs(), allowMissingColumns=True)
+        .unionByName(every_list, allowMissingColumns=True)
+        .repartition(*keys)
+        .groupBy(*keys, "rank_a", "rank_b")
+        .agg(F.expr("max(word_a) AS word_a"), F.expr("max(word_b) AS word_b"), F.expr("coalesce(sum(n), 0) AS n"))
+        .selectExpr("*", f"{_count_alone(*keys, 'rank_a')} AS n_a")
     )
 
 
-def pair_score(together: str, alone: str) -> Column:
-    """The UMass score of a pair (Mimno et al., 2011), or null if the earlier word never occurs."""
-    return F.expr(f"ln(try_divide({together} + 1, {alone}))")
+def _count_alone(*word_keys: str) -> str:
+    return f"sum(if(rank_a = rank_b, n, 0)) OVER (PARTITION BY {', '.join(word_keys)})"
 
 
-def score_pairs(counts: DataFrame, lists: WordLists, by: Sequence[str] = ()) -> DataFrame:
-    """``lists.pairs()`` with ``doc_freq``, ``co_doc_freq`` and ``score``, from ``shared_documents``."""
-    return (
-        _join_counts(lists.pairs(), counts, "rank_a", "counts", by)
-        .selectExpr(
-            "* EXCEPT (counts)", "coalesce(counts[rank_a], 0) AS doc_freq", "coalesce(counts[rank_b], 0) AS co_doc_freq"
-        )
-        .withColumn("score", pair_score("co_doc_freq", "doc_freq"))
-    )
+def pair_score(together: str, alone: str) -> str:
+    """SQL for the UMass score of a pair (Mimno et al., 2011); null if the earlier word never occurs."""
+    return f"ln(try_divide({together} + 1, {alone}))"
+
+
+def _score_sum(together: str, alone: str, name: str) -> Column:
+    return F.expr(f"coalesce(sum({pair_score(together, alone)}) FILTER (WHERE {_IS_PAIR}), 0) AS {name}")
 
 
-def _per_list(pairs: DataFrame, lists: WordLists, *aggregates: str, by: Sequence[str] = ()) -> DataFrame:
-    """Aggregate pairs by list. A row of nulls per list keeps the lists that have no pairs."""
-    padded = pairs.unionByName(lists.table.select("list_id", *by), allowMissingColumns=True)
-    return padded.groupBy("list_id", *by).agg(*map(F.expr, aggregates))
+def score_pairs(counts: DataFrame, lists: WordLists) -> DataFrame:
+    """``lists.pairs()`` with ``doc_freq``, ``co_doc_freq`` and ``score``, from ``shared_documents``."""
+    pairs = _pair_table(counts, lists).where(_IS_PAIR)
+    return pairs.selectExpr(
+        "* EXCEPT (n, n_a)", "n_a AS doc_freq", "n AS co_doc_freq", f"{pair_score('n', 'n_a')} AS score"
+    )
 
 
-_UMASS_TOTALS = ("int(count(score)) AS n_pairs", "coalesce(sum(score), 0) AS coherence")
+def _umass_totals() -> list[Column]:
+    return [F.expr(f"int(count_if({_IS_PAIR} AND n_a > 0)) AS n_pairs"), _score_sum("n", "n_a", "coherence")]
 
 
 def umass(counts: DataFrame, lists: WordLists) -> DataFrame:
     """``(list_id, n_pairs, coherence)``: the sum of each list's pair scores. Higher is better."""
-    return _per_list(score_pairs(counts, lists), lists, *_UMASS_TOTALS)
+    return _pair_table(counts, lists).groupBy("list_id").agg(*_umass_totals())
 
 
 def umass_by(occurrences: DataFrame, lists: WordLists, group: str, values: Sequence[int | None]) -> DataFrame:
     """``(list_id, group, n_docs, n_pairs, coherence)`` for every list and each of the group's ``values``."""
     counts = shared_documents(occurrences, lists, [group], with_any=True)
     grid = WordLists(lists.table.withColumn(group, F.explode(F.lit(list(values)).cast("array<int>"))), False)
-    reach = _join_counts(grid.table.selectExpr("list_id", group, f"{ANY_RANK} AS rank"), counts, "rank", "any", [group])
-    pairs = score_pairs(counts, grid, [group]).unionByName(reach, allowMissingColumns=True)
-    return _per_list(pairs, grid, f"coalesce(sum(any[{ANY_RANK}]), 0) AS n_docs", *_UMASS_TOTALS, by=[group])
+    n_docs = F.expr(f"sum(if(rank_b = {ANY_RANK}, n, 0)) AS n_docs")
+    return _pair_table(counts, grid, [group]).groupBy("list_id", group).agg(n_docs, *_umass_totals())
 
 
-def legacy_umass(counts: DataFrame, lists: WordLists, most_frequent_term: Column) -> DataFrame:
+def legacy_umass(counts: DataFrame, lists: WordLists, most_frequent_term: str | None) -> DataFrame:
     """``(list_id, sentinel, cumulative)``: two miscounted scores, kept to compare with older reports.
 
     ``sentinel`` takes the corpus's most frequent term to be in every document whenever it is the
     later word of a pair. ``cumulative`` also never resets its counters between words.
     """
-    together = F.when(F.col("word_b") == most_frequent_term, F.col("doc_freq")).otherwise(F.col("co_doc_freq"))
-    pairs = (
-        score_pairs(counts, lists)
+    together = F.when(F.col("word_b") == F.lit(most_frequent_term), F.col("n_a")).otherwise(F.col("n"))
+    return (
+        _pair_table(counts, lists)
         .withColumn("together", together)
         .selectExpr(
             "*",
-            "sum(together) OVER (PARTITION BY list_id, rank_a ORDER BY rank_b) AS together_so_far",
-            "sum(doc_freq) OVER (PARTITION BY list_id, rank_b ORDER BY rank_a) AS alone_so_far",
+            f"sum(if({_IS_PAIR}, together, 0)) OVER (PARTITION BY list_id, rank_a ORDER BY rank_b) AS together_so_far",
+            f"sum(if({_IS_PAIR}, n_a, 0)) OVER (PARTITION BY list_id, rank_b ORDER BY rank_a) AS alone_so_far",
         )
-        .select(
-            "list_id",
-            pair_score("together", "doc_freq").alias("sentinel"),
-            pair_score("together_so_far", "alone_so_far").alias("cumulative"),
-        )
-    )
-    return _per_list(
-        pairs, lists, "coalesce(sum(sentinel), 0) AS sentinel", "coalesce(sum(cumulative), 0) AS cumulative"
+        .groupBy("list_id")
+        .agg(_score_sum("together", "n_a", "sentinel"), _score_sum("together_so_far", "alone_so_far", "cumulative"))
     )
 
 
@@ -216,21 +223,21 @@ def npmi(corpus: DataFrame, lexicon: Lexicon, lists: WordLists, width: int = 10)
     )
     bits = "shiftleft(-1L, greatest(first - 64 * block, 0)) & shiftrightunsigned(-1L, greatest(64 * block + 63 - last, 0))"
     masks = (
-        lists.keep_listed(lexicon.lemmatize(explode_tokens(documents)))
+        lists.codebook(lexicon)
+        .translate(explode_tokens(documents))
         .selectExpr("doc_id", "term", f"greatest(pos - {width - 1}, 0) AS first", "least(pos, windows - 1) AS last")
         .selectExpr("*", "explode(sequence(shiftright(first, 6), shiftright(last, 6))) AS block")
         .groupBy("doc_id", "block", "term")
         .agg(F.expr(f"bit_or({bits}) AS mask"))
     )
-    counts = _count_pairs(masks, lists, ["doc_id", "block"])
-    pairs = (
-        _join_counts(_join_counts(lists.pairs(), counts, "rank_a", "a"), counts, "rank_b", "b")
+    score = (
+        "CASE WHEN n = 0 THEN -1 WHEN n = total THEN 1"
+        " ELSE ln((n / total) / ((n_a / total) * (n_b / total))) / -ln(n / total) END"
+    )
+    return (
+        _pair_table(_count_pairs(masks, lists, ["doc_id", "block"]), lists)
+        .select("*", F.expr(f"{_count_alone('list_id', 'rank_b')} AS n_b"))
         .withColumn("total", documents.selectExpr("sum(windows)").scalar())
-        .selectExpr("list_id", "a[rank_a] / total AS p_a", "b[rank_b] / total AS p_b", "a[rank_b] / total AS p_both")
-        .selectExpr(
-            "list_id",
-            "CASE WHEN p_both IS NULL THEN -1 WHEN p_both = 1 THEN 1"
-            " ELSE ln(p_both / (p_a * p_b)) / -ln(p_both) END AS score",
-        )
+        .groupBy("list_id")
+        .agg(F.expr(f"int(count_if({_IS_PAIR})) AS n_pairs"), F.expr(f"avg(if({_IS_PAIR}, {score}, NULL)) AS npmi"))
     )
-    return _per_list(pairs, lists, "int(count(score)) AS n_pairs", "avg(score) AS npmi")

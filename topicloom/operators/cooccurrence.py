@@ -17,7 +17,7 @@ from topicloom.kernels import ragged
 from topicloom.operators.coherence import pair_score
 from topicloom.operators.model import EncodedCorpus
 from topicloom.operators.ranking import top_per_group
-from topicloom.operators.vocabulary import Vocabulary
+from topicloom.operators.vocabulary import Vocabulary, term_presence
 from topicloom.runtime.iteration import Batches
 from topicloom.runtime.sizing import cores, lookup
 
@@ -30,10 +30,9 @@ PIVOT_TERMS = 32
 def pair_counts(
     corpus: EncodedCorpus, band_cells: int = BAND_CELLS, shard_tokens: int = FEWEST_SHARD_TOKENS
 ) -> DataFrame:
-    """``(term_a, term_b, n_docs)`` for term ids that share a document, with ``term_a <= term_b``.
+    """``(term_a, term_b, n_docs)`` for term ids that share a document, with ``term_a < term_b``.
 
-    Equal ids count the documents of one term. Documents are divided into shards and first terms
-    into bands, with one task for each shard and band.
+    Documents are divided into shards and first terms into bands, with a task for each shard and band.
     """
     spark, n_terms = corpus.bags.sparkSession, corpus.terms.num_rows
     shards = max(1, min(cores(spark), corpus.n_tokens // shard_tokens))
@@ -49,7 +48,7 @@ def pair_counts(
                 row_starts = terms[terms % bands == band] // bands * n_terms
                 np.add.at(matrix.ravel(), (row_starts[:, None] + terms).ravel(), 1)
         first_terms = np.arange(len(matrix), dtype=np.int32) * bands + band
-        rows, term_b = np.nonzero((matrix > 0) & (first_terms[:, None] <= np.arange(n_terms)))
+        rows, term_b = np.nonzero((matrix > 0) & (first_terms[:, None] < np.arange(n_terms)))
         pairs = pa.table({"term_a": first_terms[rows], "term_b": term_b.astype(np.int32), "n_docs": matrix[rows, term_b]})
         yield from pairs.to_batches(OUTPUT_BATCH_ROWS)
 
@@ -63,10 +62,11 @@ def pair_counts(
     return counts if shards == 1 else counts.groupBy("term_a", "term_b").agg(F.expr("sum(n_docs) AS n_docs"))
 
 
-def document_counts(pairs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(term_id, term, doc_freq)``: the diagonal of ``pair_counts``."""
-    diagonal = pairs.where("term_a = term_b").selectExpr("term_a AS term_id", "n_docs AS doc_freq")
-    return vocabulary.decode(diagonal).select("term_id", "term", "doc_freq")
+def document_counts(corpus: EncodedCorpus) -> DataFrame:
+    """``(term_id, term, doc_freq)``: how many documents hold each vocabulary term."""
+    counts = term_presence(corpus.bags).groupBy("term_id").agg(F.expr("count(*) AS doc_freq"))
+    vocabulary = Vocabulary.from_arrow(corpus.bags.sparkSession, corpus.terms)
+    return vocabulary.decode(counts).select("term_id", "term", "doc_freq")
 
 
 def closest_companions(pairs: DataFrame, terms: Vocabulary, count: int = 10) -> DataFrame:
@@ -77,12 +77,12 @@ def closest_companions(pairs: DataFrame, terms: Vocabulary, count: int = 10) ->
     """
 
     def both_ways(rows: DataFrame) -> DataFrame:
-        return rows.where("term_a != term_b").selectExpr(
+        return rows.selectExpr(
             "stack(2, term_a, term_b, term_b, term_a) AS (term_id, companion_id)", "n_docs AS co_doc_freq"
         )
 
     against_pivots = both_ways(pairs.where(f"term_a < {PIVOT_TERMS}")).where(f"companion_id < {PIVOT_TERMS}")
-    floors = top_per_group(against_pivots, ["term_id"], [F.desc("co_doc_freq")], count).where(f"rank = {count}")
+    floors = top_per_group(against_pivots, "term_id", "co_doc_freq DESC", count).where(f"rank = {count}")
     own = terms.entries.join(floors.selectExpr("term_id", "co_doc_freq AS floor"), "term_id", "left")
     companions = terms.entries.selectExpr("term_id AS companion_id", "term AS companion")
 
@@ -90,6 +90,6 @@ def closest_companions(pairs: DataFrame, terms: Vocabulary, count: int = 10) ->
         "co_doc_freq >= coalesce(floor, 0)"
     )
     named = lookup(contenders, companions, "companion_id", "inner", broadcast=terms.is_small)
-    return top_per_group(named, ["term_id"], [F.desc("co_doc_freq"), "companion"], count).select(
-        "term", "rank", "companion", "doc_freq", "co_doc_freq", pair_score("co_doc_freq", "doc_freq").alias("score")
+    return top_per_group(named, "term_id", "co_doc_freq DESC, companion", count).selectExpr(
+        "term", "rank", "companion", "doc_freq", "co_doc_freq", f"{pair_score('co_doc_freq', 'doc_freq')} AS score"
     )

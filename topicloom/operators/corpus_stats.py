@@ -12,7 +12,7 @@ from topicloom.functions.arrays import collect_ordered
 from topicloom.functions.text import ASCII_LETTER
 from topicloom.operators.lexicon import Lexicon
 from topicloom.operators.ranking import top_per_group
-from topicloom.operators.terms import occurrences, term_counts, term_frequencies
+from topicloom.operators.terms import coded_occurrences, term_counts, term_frequencies
 from topicloom.operators.vocabulary import VOCABULARY_SIZE, Vocabulary, most_frequent
 from topicloom.runtime.sizing import BROADCAST_ROWS, spread
 from topicloom.runtime.storage import checkpoint
@@ -28,14 +28,17 @@ def dimensions(corpus: DataFrame, lexicon: Lexicon, size: int = VOCABULARY_SIZE)
     texts = corpus.select("doc_id", "text")
     counts = checkpoint(term_counts(texts, lexicon))
     vocabulary = Vocabulary(most_frequent(counts, size), size <= BROADCAST_ROWS)
+    encoded = coded_occurrences(texts, vocabulary.codebook(lexicon))
     totals = _stack(
         spread(texts, "doc_id").selectExpr(
             "count(*) AS n_texts", f"sum(regexp_count(text, '{ASCII_LETTER}+')) AS n_raw_tokens"
         ),
-        counts.selectExpr("sum(n) AS n_terms", "count(*) AS n_distinct_terms", f"least(count(*), {size}) AS vocab_size"),
-        vocabulary.encode(occurrences(texts, lexicon)).selectExpr(
-            "count(DISTINCT doc_id) AS n_docs", "count(*) AS n_tokens"
+        counts.selectExpr(
+            "sum(n) AS n_terms",
+            "count(*) AS n_distinct_terms",
+            f"least(count(*), {size}) AS vocab_size",
         ),
+        encoded.selectExpr("count(DISTINCT doc_id) AS n_docs", "count(*) AS n_tokens"),
     )
     summed = totals.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in totals.columns))
     return summed.withColumn("vocab_size", F.expr("int(vocab_size)"))
@@ -49,10 +52,11 @@ def coverage(corpus: DataFrame, lexicon: Lexicon, sizes: Sequence[int]) -> DataF
     """
     texts = corpus.select("doc_id", "text")
     frequencies = checkpoint(term_frequencies(texts, lexicon))
-    largest = Vocabulary(most_frequent(frequencies, max(sizes)), max(sizes) <= BROADCAST_ROWS)
+    largest = checkpoint(most_frequent(frequencies, max(sizes)))
+    codebook = Vocabulary(largest.select("term_id", "term"), max(sizes) <= BROADCAST_ROWS).codebook(lexicon)
     each_size = f"explode(array({', '.join(map(str, sizes))})) AS size_limit"
-    documents = largest.encode(occurrences(texts, lexicon)).groupBy("doc_id").agg(F.expr("min(term_id) AS term_id"))
-    covered = _stack(largest.entries, documents).selectExpr("*", each_size).where("term_id < size_limit")
+    documents = coded_occurrences(texts, codebook).groupBy("doc_id").agg(F.expr("min(term_id) AS term_id"))
+    covered = _stack(largest, documents).selectExpr("*", each_size).where("term_id < size_limit")
     return (
         _stack(covered, corpus.sparkSession.range(1, numPartitions=1).selectExpr(each_size))
         .groupBy("size_limit")
@@ -72,7 +76,7 @@ def drift(corpus: DataFrame, lexicon: Lexicon, vocabulary: Vocabulary, group: st
     """``(group, n_terms, n_unknown, unknown_share, n_distinct_unknown, top_unknown)`` against a vocabulary."""
     counts = term_counts(corpus.select("doc_id", "text", group), lexicon, [group])
     flagged = checkpoint(vocabulary.encode(counts, "left").selectExpr(group, "term", "n", "term_id IS NULL AS unknown"))
-    leading = top_per_group(flagged.where("unknown"), [group], [F.desc("n"), "term"], count)
+    leading = top_per_group(flagged.where("unknown"), group, "n DESC, term", count)
     return (
         _stack(
             flagged.groupBy(group).agg(

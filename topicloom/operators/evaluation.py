@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from topicloom.kernels.matching import best_pairing
 from topicloom.operators.coherence import WordLists, shared_documents, umass
 from topicloom.operators.model import TOP_TERMS, EncodedCorpus, TopicModel
+from topicloom.operators.vocabulary import term_presence
 from topicloom.runtime.storage import checkpoint
 
 
@@ -50,7 +51,7 @@ def score_models(corpus: EncodedCorpus, models: Sequence[TopicModel], count: int
     described = describe_models(corpus.bags.sparkSession, models, count)
     topics = described.selectExpr("*", "shiftleft(bigint(model), 32) + topic AS list_id")
     lists = WordLists(topics.selectExpr("list_id", "term_ids AS words"), is_small=True)
-    occurrences = corpus.bags.selectExpr("doc_id", "explode(term_ids) AS term")
+    occurrences = lists.keep_listed(term_presence(corpus.bags).withColumnRenamed("term_id", "term"))
     scores = umass(shared_documents(occurrences, lists), lists)
     return checkpoint(topics.join(scores, "list_id").select(*described.columns, "coherence"))
 

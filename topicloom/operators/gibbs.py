@@ -25,6 +25,7 @@ from topicloom.runtime.iteration import Batches, BlockSet
 SWEEPS = 50
 # Wide enough that NumPy's overhead per lockstep step is spread over thousands of documents.
 BLOCK_TOKENS = 500_000
+_TOKEN = "doc_id bigint, pos int, term_id int"
 
 
 @dataclass(frozen=True)
@@ -114,15 +115,24 @@ class Sampler:
 
     def assignments(self, chain: int = 0) -> DataFrame:
         """``(doc_id, pos, term_id, topic)`` for every token. Save it before the sampler moves on or closes."""
+        return self._blocks.export(lambda block: _token_rows(block, topic=block.topics[chain]), f"{_TOKEN}, topic int")
 
-        def to_rows(block: GibbsBlock) -> pa.RecordBatch:
-            positions = block.positions
-            if positions is None:
-                positions = block.segments[block.rows] + ragged.owners(block.widths)
-            columns = (values.astype(np.int32) for values in (positions, block.terms, block.topics[chain]))
-            return pa.record_batch([block.doc_ids[block.rows], *columns], names=["doc_id", "pos", "term_id", "topic"])
+    def preview_sweep(self, chain: int = 0) -> DataFrame:
+        """``(doc_id, pos, term_id, old_topic, new_topic)``: what the next sweep would do, without doing it."""
+        settings, n_terms, number = self._chains[chain], self._n_terms, self.sweeps_done + 1
 
-        return self._blocks.export(to_rows, "doc_id bigint, pos int, term_id int, topic int")
+        def to_rows(block: GibbsBlock, counts: np.ndarray) -> pa.RecordBatch:
+            old = block.topics[chain]
+            return _token_rows(block, old_topic=old, new_topic=block.sweep(old, settings, counts, n_terms, number))
+
+        schema = f"{_TOKEN}, old_topic int, new_topic int"
+        return self._blocks.export(to_rows, schema, self._layout.counts(self._tally)[chain])
+
+
+def _token_rows(block: GibbsBlock, **topics: np.ndarray) -> pa.RecordBatch:
+    numbers = {"pos": block.token_positions(), "term_id": block.terms, **topics}
+    columns = {name: values.astype(np.int32) for name, values in numbers.items()}
+    return pa.record_batch({"doc_id": block.doc_ids[block.rows], **columns})
 
 
 @contextmanager

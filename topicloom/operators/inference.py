@@ -56,7 +56,7 @@ def infer_mixes(
         block = CellBlock.from_bags(batch["term_ids"])
         return ragged.to_arrow(block.infer(emission.take(block.terms, axis=1), alpha, UPDATES).T)
 
-    bags = bag_of_words(corpus, lexicon, model.vocabulary(corpus.sparkSession))
+    bags = bag_of_words(corpus, model.codebook(lexicon))
     return _apply_model(bags, model, beta, shares, "shares", ArrayType(DoubleType()))
 
 
@@ -109,7 +109,7 @@ def heldout_perplexity(
         return pa.array(unseen.log_likelihood(shares, emission.take(unseen.terms, axis=1)))
 
     halves = (
-        bag_of_words(corpus.select("doc_id", "text", group), lexicon, model.vocabulary(corpus.sparkSession))
+        bag_of_words(corpus.select("doc_id", "text", group), model.codebook(lexicon))
         .where("n_tokens >= 2")
         .selectExpr(
             group,

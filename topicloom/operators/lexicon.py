@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import words
-from topicloom.runtime.sizing import fits_broadcast, lookup, spread
+from topicloom.runtime.sizing import BROADCAST_ROWS, estimated_bytes, fits_broadcast, lookup, spread
 from topicloom.runtime.storage import scratch_path
 
 MIN_TOKEN_LENGTH = 3
 MAX_INLINE_STOP_WORDS = 5_000
+# Room for a few hundred thousand words, which is several times an English dictionary's nouns.
+FETCH_BYTES = 2 << 20
 
 # English plural endings and the singular endings they stand for.
 NOUN_ENDINGS = (
@@ -63,73 +65,136 @@ IRREGULAR_NOUNS = {
 
 
 @dataclass(frozen=True, eq=False)
+class Codebook:
+    """A ``table`` from each ``token`` of interest to further columns, and whether it fits a broadcast.
+
+    When only some terms matter, one lookup per token does the work of the stop list, the lemmas
+    and the choice of terms together.
+    """
+
+    table: DataFrame
+    is_small: bool
+
+    def translate(self, tokens: DataFrame) -> DataFrame:
+        """Replace ``token`` by the table's columns, and drop the rows of other tokens."""
+        return lookup(tokens, self.table, "token", "inner", broadcast=self.is_small).drop("token")
+
+
 class Lexicon:
-    """``stop_words(word, list_name)``, ``nouns(lemma)`` and ``exceptions(form, lemma)``.
+    """Word tables of any size: ``stop_words(word)``, ``nouns(lemma)`` and ``exceptions(form, lemma)``.
 
-    Repeated rows change nothing. The tables may be of any size: small ones are broadcast.
+    A token's candidate lemmas are itself and its irregular lemmas or, lacking those, each rewrite
+    of its ending. The shortest candidate that is a known noun wins, ties alphabetically.
     """
 
-    stop_words: DataFrame
-    nouns: DataFrame
-    exceptions: DataFrame
+    def __init__(self, stop_words: DataFrame, nouns: DataFrame, exceptions: DataFrame) -> None:
+        self.stop_words = stop_words
+        self._nouns = nouns
+        self._exceptions = exceptions
+        self._spark = nouns.sparkSession
 
     @cached_property
-    def inline_stop_words(self) -> list[str] | None:
-        """The stop words that a token can equal, if the list is short enough to go into a plan."""
-        rows = self.stop_words.select("word").take(MAX_INLINE_STOP_WORDS + 1)
-        if len(rows) > MAX_INLINE_STOP_WORDS:
-            return None
-        return sorted({word for (word,) in rows if word.isascii() and word.isalpha()})
+    def is_small(self) -> bool:
+        """Whether ``rewrites`` fits a broadcast. It has at most two rows per noun and one per exception."""
+        return fits_broadcast(self._nouns, self._exceptions)
 
     @cached_property
-    def _is_small(self) -> bool:
-        return fits_broadcast(self.nouns, self.exceptions)
+    def inline_stop_words(self) -> set[str] | None:
+        """The stop words, if they are few enough to be written into a query plan."""
+        rows = self.stop_words.select("word").take(MAX_INLINE_STOP_WORDS + 1)
+        return {row.word for row in rows} if len(rows) <= MAX_INLINE_STOP_WORDS else None
 
     @cached_property
-    def _irregular_lemmas(self) -> DataFrame:
-        """``(token, irregular)``: the shortest known noun among each irregular form and its lemmas."""
-        candidates = self.exceptions.selectExpr("form AS token", "explode(array(form, lemma)) AS candidate")
-        shortest = "min_by(lemma, struct(length(lemma), lemma)) FILTER (WHERE lemma IS NOT NULL)"
+    def rewrites(self) -> DataFrame:
+        """``(token, term)`` for every possible token whose lemma is not the token itself.
+
+        Running the endings backwards from the nouns makes this table independent of any corpus.
+        """
+        plurals = ", ".join(
+            f"if(endswith(lemma, '{singular}'), left(lemma, length(lemma) - {len(singular)}) || '{plural}', NULL)"
+            for plural, singular in NOUN_ENDINGS
+        )
+        regular = (
+            self._nouns.selectExpr("lemma", f"explode(array({plurals})) AS token")
+            .where("token IS NOT NULL")
+            .join(self._exceptions.selectExpr("form AS token"), "token", "anti")
+        )
+        irregular = self._exceptions.selectExpr("form AS token", "explode(array(form, lemma)) AS lemma")
         return (
-            candidates.join(self.nouns, F.expr("candidate = lemma"), "left")
+            regular.unionByName(irregular.join(self._nouns, "lemma", "semi"))
             .groupBy("token")
-            .agg(F.expr(f"coalesce({shortest}, token) AS irregular"))
+            .agg(F.expr("min_by(lemma, struct(length(lemma), lemma)) AS term"))
+            .where("term != token")
         )
 
     def lemmatize(self, tokens: DataFrame) -> DataFrame:
-        """Add ``term``: the noun lemma of ``token``, or the token itself if it has none.
-
-        A token's candidates are itself and its irregular lemmas or, lacking those, each rewrite
-        of its ending. The shortest candidate that is a known noun wins, ties alphabetically.
-        """
-        if self._is_small:
-            return self._join_candidates(tokens)
-        terms = self._join_candidates(tokens.select("token").distinct())
-        changed = lookup(tokens, terms.where("term != token"), "token", "left", broadcast=False)
-        return changed.select(*tokens.columns, F.expr("coalesce(term, token) AS term"))
-
-    def _join_candidates(self, tokens: DataFrame) -> DataFrame:
-        # At most one of the longer endings applies. Its rewrite always beats dropping the final
-        # "s", which in turn beats the token, so the candidates need no sorting.
-        candidates = tokens.selectExpr(
-            "*", f"{_rewrite_ending(NOUN_ENDINGS[1:])} AS rewritten", f"{_rewrite_ending(NOUN_ENDINGS[:1])} AS trimmed"
-        )
-        for candidate in ("rewritten", "trimmed"):
-            nouns = self.nouns.selectExpr(f"lemma AS {candidate}", f"lemma AS {candidate}_noun")
-            candidates = lookup(candidates, nouns, candidate, "left", broadcast=self._is_small)
-        candidates = lookup(candidates, self._irregular_lemmas, "token", "left", broadcast=self._is_small)
-        return candidates.select(
-            *tokens.columns, F.expr("coalesce(irregular, rewritten_noun, trimmed_noun, token) AS term")
+        """Add ``term``: the noun lemma of ``token``, or the token itself if it has none."""
+        matched = lookup(tokens, self.rewrites, "token", "left", broadcast=self.is_small)
+        return matched.selectExpr(*tokens.columns, "coalesce(term, token) AS term")
+
+    def spellings(self, terms: DataFrame) -> DataFrame:
+        """The reverse of filtering and lemmatizing: each row once per kept ``token`` that becomes its ``term``."""
+        unchanged = terms.selectExpr("*", "term AS token").join(self.rewrites, "token", "anti")
+        spelled = terms.join(self.rewrites, "term").unionByName(unchanged)
+        return spelled.join(self.stop_words.selectExpr("word AS token"), "token", "anti")
+
+    def codebook(self, terms: pa.Table) -> Codebook:
+        """The codebook for a fetched table with one row per ``term``."""
+        spelled = self.spellings(self._spark.createDataFrame(terms))
+        return Codebook(spelled, self.is_small and terms.num_rows <= BROADCAST_ROWS)
+
+
+class FetchedLexicon(Lexicon):
+    """Small word tables, fetched in one job. That spares every query the stages that derive their lookups."""
+
+    def __init__(self, stop_words: DataFrame, nouns: DataFrame, exceptions: DataFrame) -> None:
+        super().__init__(stop_words, nouns, exceptions)
+        fetched = (
+            exceptions.selectExpr("'exception' AS kind", "form AS word", "lemma")
+            .union(nouns.selectExpr("'noun'", "lemma", "NULL"))
+            .union(stop_words.selectExpr("'stop'", "word", "NULL"))
+            .toArrow()
         )
+        kinds, entries, lemmas = (column.to_numpy() for column in fetched.columns)
+        irregular = kinds == "exception"
+        self._stop_list = set(entries[kinds == "stop"])
+        self._lemma_of = _changed_lemmas(set(entries[kinds == "noun"]), [*zip(entries[irregular], lemmas[irregular])])
 
+    @cached_property
+    def inline_stop_words(self) -> set[str] | None:
+        return self._stop_list if len(self._stop_list) <= MAX_INLINE_STOP_WORDS else None
 
-def _rewrite_ending(endings: Sequence[tuple[str, str]]) -> str:
-    """SQL for ``token`` with the first matching ending replaced; null if none matches."""
-    branches = " ".join(
-        f"WHEN endswith(token, '{plural}') THEN left(token, length(token) - {len(plural)}) || '{singular}'"
-        for plural, singular in endings
-    )
-    return f"CASE {branches} END"
+    @cached_property
+    def rewrites(self) -> DataFrame:
+        columns = (pa.array(list(values), pa.string()) for values in (self._lemma_of, self._lemma_of.values()))
+        return self._spark.createDataFrame(pa.table(list(columns), names=["token", "term"]))
+
+    def codebook(self, terms: pa.Table) -> Codebook:
+        row_of = {term: row for row, term in enumerate(terms["term"].to_pylist())}
+        term_of = {term: term for term in row_of} | self._lemma_of
+        rows = {token: row_of[term] for token, term in term_of.items() if term in row_of and token not in self._stop_list}
+        spelled = terms.take(pa.array(list(rows.values()), pa.int64())).append_column("token", pa.array(list(rows), pa.string()))
+        return Codebook(self._spark.createDataFrame(spelled), spelled.num_rows <= BROADCAST_ROWS)
+
+
+def _changed_lemmas(nouns: set[str], exceptions: list[tuple[str, str]]) -> dict[str, str]:
+    """``Lexicon.rewrites`` as a dictionary."""
+    lemma_of = {}
+    # The bare "s" comes first, because any longer ending that also fits gives a shorter lemma.
+    for plural, singular in NOUN_ENDINGS:
+        lemma_of |= {noun.removesuffix(singular) + plural: noun for noun in nouns if noun.endswith(singular)}
+    candidates = defaultdict(set)
+    for form, lemma in exceptions:
+        candidates[form] |= {form, lemma} & nouns
+    for form, known in candidates.items():
+        lemma_of[form] = min(known, key=lambda lemma: (len(lemma), lemma), default=form)
+    return {token: lemma for token, lemma in lemma_of.items() if lemma != token}
+
+
+def load_lexicon(stop_words: DataFrame, nouns: DataFrame, exceptions: DataFrame) -> Lexicon:
+    """A lexicon over these tables, fetched if they are small and left distributed otherwise."""
+    tables = stop_words, nouns, exceptions
+    return FetchedLexicon(*tables) if sum(map(estimated_bytes, tables)) <= FETCH_BYTES else Lexicon(*tables)
 
 
 def default_stop_words(spark: SparkSession) -> DataFrame:
@@ -149,7 +214,7 @@ def lexicon_from_corpus(corpus: DataFrame) -> Lexicon:
     nouns_path = scratch_path(spark, "corpus-nouns")
     texts.select(F.explode(words("text", MIN_TOKEN_LENGTH)).alias("lemma")).distinct().write.parquet(nouns_path)
     exceptions = pa.table({"form": list(IRREGULAR_NOUNS), "lemma": list(IRREGULAR_NOUNS.values())})
-    return Lexicon(
+    return load_lexicon(
         default_stop_words(spark),
         spark.read.schema("lemma string").parquet(nouns_path),
         spark.createDataFrame(exceptions),

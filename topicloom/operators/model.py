@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.kernels import ragged
-from topicloom.operators.lexicon import Lexicon
-from topicloom.operators.vocabulary import VOCABULARY_SIZE, Vocabulary, bag_of_words, build_vocabulary
-from topicloom.runtime.sizing import BROADCAST_ROWS, collect_bounded
+from topicloom.operators.lexicon import Codebook, Lexicon
+from topicloom.operators.vocabulary import VOCABULARY_SIZE, bag_of_words, build_vocabulary
 from topicloom.runtime.storage import checkpoint
 
 TOPICS = 10
@@ -38,10 +37,10 @@ class TopicModel:
         cells = per_term.selectExpr("*", "posexplode(weights) AS (topic, weight)")
         return cells.select("topic", *self.terms.column_names, "weight")
 
-    def vocabulary(self, spark: SparkSession) -> Vocabulary:
-        """A vocabulary that encodes each term as its column in ``weights``."""
+    def codebook(self, lexicon: Lexicon) -> Codebook:
+        """A codebook that gives each token of a known term that term's column in ``weights`` as ``term_id``."""
         columns = np.arange(self.terms.num_rows, dtype=np.int32)
-        return Vocabulary.from_arrow(spark, pa.table({"term_id": columns, "term": self.terms["term"]}))
+        return lexicon.codebook(pa.table({"term_id": columns, "term": self.terms["term"]}))
 
     def without_unused_terms(self) -> TopicModel:
         """The model without the terms that have no weight in any topic."""
@@ -70,7 +69,6 @@ class EncodedCorpus:
 
 def encode_corpus(corpus: DataFrame, lexicon: Lexicon, vocabulary_size: int = VOCABULARY_SIZE) -> EncodedCorpus:
     """Build the vocabulary and encode every document, so that training and scoring never reread text."""
-    entries = build_vocabulary(corpus, lexicon, vocabulary_size).entries
-    terms = collect_bounded(entries, BROADCAST_ROWS, "A training vocabulary").sort_by("term_id")
-    bags = bag_of_words(corpus, lexicon, Vocabulary.from_arrow(corpus.sparkSession, terms))
-    return EncodedCorpus(terms, checkpoint(bags), int(terms["n"].to_numpy().sum()))
+    terms = build_vocabulary(corpus, lexicon, vocabulary_size).fetch()
+    bags = checkpoint(bag_of_words(corpus, lexicon.codebook(terms)))
+    return EncodedCorpus(terms, bags, int(terms["n"].to_numpy().sum()))

@@ -62,7 +62,7 @@ def nearest_documents(histograms: DataFrame, count: int = 5, cell_documents: int
     candidates = answers.selectExpr(
         "doc_id", "inline(arrays_zip(neighbour_ids, similarities)) AS (neighbour_id, similarity)"
     ).where("neighbour_id != doc_id")
-    ranked = top_per_group(candidates, ["doc_id"], [F.desc("similarity"), "neighbour_id"], count)
+    ranked = top_per_group(candidates, "doc_id", "similarity DESC, neighbour_id", count)
     return ranked.selectExpr("doc_id", "rank", "neighbour_id", "least(similarity, 1D) AS similarity")
 
 

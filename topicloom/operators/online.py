@@ -93,7 +93,7 @@ def absorb(
     Each pass splits the new tokens under the model that the previous pass gave. A ``retention``
     below 1 shrinks the earlier counts first, so that the model follows recent text.
     """
-    bags = checkpoint(bag_of_words(corpus.select("doc_id", "text"), lexicon, model.vocabulary(corpus.sparkSession)))
+    bags = checkpoint(bag_of_words(corpus.select("doc_id", "text"), model.codebook(lexicon)))
     tasks = bags.rdd.getNumPartitions()
     weights = earlier = retention * model.weights
     for _ in range(passes):

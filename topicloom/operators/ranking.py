@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.runtime.storage import checkpoint
@@ -16,28 +16,27 @@ RANKING_SALTS = 64
 _PLACE_BITS = 33
 
 
-def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, number: str) -> DataFrame:
-    """The first ``limit`` rows by the ascending keys ``order``, numbered from 0 in ``number``."""
-    entry = F.struct(F.struct(*order).alias("order"), F.struct(*rows.columns).alias("row"))
-    kept = rows.orderBy(*order).limit(limit).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return kept.select(F.posexplode("entries.row").alias(number, "row")).select(number, "row.*")
+def first_rows(rows: DataFrame, order: Sequence[str], limit: int, number: str) -> DataFrame:
+    """The first ``limit`` rows by the ascending SQL expressions ``order``, numbered from 0 in ``number``."""
+    entry = f"struct(struct({', '.join(order)}) AS sort_key, struct(*) AS fields)"
+    kept = rows.orderBy(*map(F.expr, order)).limit(limit).selectExpr(f"sort_array(collect_list({entry})) AS entries")
+    return kept.selectExpr(f"posexplode(entries.fields) AS ({number}, fields)").selectExpr(number, "fields.*")
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
-    """Each group's first ``limit`` rows by ``order``, with their ``rank`` from 1.
+def top_per_group(rows: DataFrame, group: str, order: str, limit: int) -> DataFrame:
+    """Each group's first ``limit`` rows by the SQL sort ``order``, with their ``rank`` from 1.
 
     For small limits Spark trims every group before it shuffles. For larger ones it does not, so
     each group is first trimmed in salted slices; either way no task sorts a whole group.
     """
     if limit >= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.hash(*rows.columns), F.lit(RANKING_SALTS))
-        rows = _ranked(rows, [*group, salt], order, limit).drop("rank")
+        rows = _ranked(rows, f"{group}, pmod(hash(*), {RANKING_SALTS})", order, limit).drop("rank")
     return _ranked(rows, group, order, limit)
 
 
-def _ranked(rows: DataFrame, group: Sequence[Column | str], order: Sequence[Column | str], limit: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
+def _ranked(rows: DataFrame, group: str, order: str, limit: int) -> DataFrame:
+    rank = f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS rank"
+    return rows.selectExpr("*", rank).where(f"rank <= {limit}")
 
 
 def number_rows(rows: DataFrame, key: str, number: str, start: int = 0) -> DataFrame:
@@ -55,7 +54,5 @@ def number_rows(rows: DataFrame, key: str, number: str, start: int = 0) -> DataF
     offsets = rows.sparkSession.createDataFrame(
         pa.table({"_range": pa.array(list(sizes), pa.int64()), "_first": pa.array(firsts, pa.int64())})
     )
-    place_in_range = F.col("_place").bitwiseAND((1 << _PLACE_BITS) - 1)
-    return placed.join(F.broadcast(offsets), "_range").select(
-        *rows.columns, (F.col("_first") + place_in_range).alias(number)
-    )
+    numbered = placed.join(F.broadcast(offsets), "_range")
+    return numbered.selectExpr(*rows.columns, f"_first + (_place & {2**_PLACE_BITS - 1}) AS {number}")

@@ -14,13 +14,12 @@ from topicloom.kernels import ragged
 from topicloom.kernels.gibbs import Chain
 from topicloom.operators.assignments import topic_histograms
 from topicloom.operators.em import EmSettings, start_em
-from topicloom.operators.gibbs import Sampler, resume_sampler
+from topicloom.operators.gibbs import resume_sampler
 from topicloom.operators.model import TopicModel
 from topicloom.operators.segments import SEGMENT_TOKENS, Segments, segments_of_tokens
 from topicloom.operators.vocabulary import Vocabulary
 from topicloom.runtime.iteration import MAX_MODEL_CELLS
 from topicloom.runtime.sizing import BROADCAST_ROWS, collect_bounded, lookup
-from topicloom.runtime.storage import checkpoint
 
 
 class InvalidRunError(ValueError):
@@ -66,9 +65,9 @@ class SavedRun:
         encoded = self._renumber_terms(self.tokens, self.model.terms["term_id"], self._columns)
         return segments_of_tokens(encoded, len(self._columns), int(self.model.weights.sum()), segment_tokens)
 
-    def tokens_of(self, sampler: Sampler) -> DataFrame:
-        """The current state of a sampler over ``segments()``, with this run's term ids restored."""
-        return self._renumber_terms(sampler.assignments(), self._columns, self.model.terms["term_id"])
+    def restore_term_ids(self, tokens: DataFrame) -> DataFrame:
+        """Give the tokens of a sampler over ``segments()`` this run's term ids again."""
+        return self._renumber_terms(tokens, self._columns, self.model.terms["term_id"])
 
     @property
     def _columns(self) -> np.ndarray:
@@ -78,15 +77,13 @@ class SavedRun:
     def _renumber_terms(tokens: DataFrame, old_ids, new_ids) -> DataFrame:
         mapping = tokens.sparkSession.createDataFrame(pa.table({"term_id": old_ids, "new_id": new_ids}))
         renumbered = lookup(tokens, mapping, "term_id", "inner", broadcast=len(old_ids) <= BROADCAST_ROWS)
-        return renumbered.selectExpr("doc_id", "pos", "new_id AS term_id", "topic")
+        return renumbered.withColumn("term_id", renumbered["new_id"]).select(*tokens.columns)
 
 
 def sweep_once(run: SavedRun) -> DataFrame:
     """``(doc_id, pos, term_id, old_topic, new_topic)``: the state before and after its next sweep."""
     with resume_sampler(run.segments(), run.chain, run.sweeps_done) as sampler:
-        sampler.sweep()
-        drawn = checkpoint(sampler.assignments().selectExpr("doc_id", "pos", "topic AS new_topic"))
-    return run.tokens.withColumnRenamed("topic", "old_topic").join(drawn, ["doc_id", "pos"])
+        return run.restore_term_ids(sampler.preview_sweep())
 
 
 def refine_by_em(run: SavedRun, iterations: int = 20) -> TopicModel:

@@ -20,7 +20,7 @@ SEGMENT_TOKENS = 32_768
 # Only the longest documents are split, which bounds what is broadcast. Any that stays whole is
 # trained in full and holds less than 1/MAX_SPLIT_DOCUMENTS of the corpus.
 MAX_SPLIT_DOCUMENTS = 20_000
-FEWEST_TOKENS_PER_TASK = 32_768
+FEWEST_TOKENS_PER_TASK = 60_000
 MOST_TOKENS_PER_TASK = 32_000_000
 
 
@@ -70,12 +70,12 @@ def segments_of_tokens(
     tokens: DataFrame, n_terms: int, n_tokens: int, segment_tokens: int = SEGMENT_TOKENS
 ) -> Segments:
     """Segment rows of ``(doc_id, pos, term_id, topic)``, keeping their ``positions`` and ``topics``."""
-    lengths = tokens.groupBy("doc_id").agg(F.count("*").alias("n_tokens"))
+    lengths = tokens.groupBy("doc_id").agg(F.expr("count(*) AS n_tokens"))
     tokens, n_split = _with_split_ids(tokens, lengths, segment_tokens)
     tasks = training_tasks(tokens, n_tokens)
     rows = (
         tokens.selectExpr("*", f"if(split_id < 0, 0, bigint(pos) - pmod(pos, {segment_tokens})) AS segment")
-        .repartition(tasks, "doc_id", "segment")
+        .repartition(tasks, *(["doc_id", "segment"] if n_split else ["doc_id"]))
         .groupBy("doc_id", "segment", "split_id")
         .agg(F.expr("sort_array(collect_list(struct(pos, term_id, topic))) AS tokens"))
         .selectExpr(

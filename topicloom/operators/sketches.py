@@ -105,5 +105,5 @@ def estimate_pairs(sketches: DataFrame, lists: WordLists) -> DataFrame:
         pairs.join(listed.selectExpr("term AS word_a", "sketch AS sketch_a"), "word_a", "left")
         .join(listed.selectExpr("term AS word_b", "sketch AS sketch_b"), "word_b", "left")
         .selectExpr(*pairs.columns, f"{alone} AS doc_freq", f"least({together}, {alone}) AS co_doc_freq")
-        .withColumn("score", pair_score("co_doc_freq", "doc_freq"))
+        .withColumn("score", F.expr(pair_score("co_doc_freq", "doc_freq")))
     )

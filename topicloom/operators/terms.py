@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.arrays import collect_ordered, or_empty
+from topicloom.functions.arrays import collect_ordered
 from topicloom.functions.text import words
-from topicloom.operators.lexicon import MIN_TOKEN_LENGTH, Lexicon
+from topicloom.operators.lexicon import MIN_TOKEN_LENGTH, Codebook, Lexicon
 from topicloom.runtime.sizing import colocate, fits_broadcast, lookup, spread
 from topicloom.runtime.storage import checkpoint
 
@@ -24,7 +24,7 @@ def document_columns(corpus: DataFrame) -> list[str]:
 
 def tokenize(corpus: DataFrame, min_length: int = 1) -> DataFrame:
     """Replace ``text`` by ``tokens``, its lower-case words. Null text gives null."""
-    return spread(corpus, "doc_id").select(*document_columns(corpus), words("text", min_length).alias("tokens"))
+    return spread(corpus, "doc_id").withColumn("tokens", words("text", min_length)).drop("text")
 
 
 def explode_tokens(documents: DataFrame) -> DataFrame:
@@ -38,12 +38,14 @@ def kept_tokens(corpus: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Replace ``text`` by the ``tokens`` that pass the length filter and the stop list; never null."""
     documents = tokenize(corpus, MIN_TOKEN_LENGTH)
     if lexicon.inline_stop_words is not None:
-        listed = "', '".join(lexicon.inline_stop_words)
-        return documents.withColumn("tokens", or_empty(F.expr(f"filter(tokens, token -> token NOT IN ('{listed}'))")))
+        # No other word can equal a token, and these need no escaping.
+        listed = "', '".join(sorted(word for word in lexicon.inline_stop_words if word.isalpha()))
+        return documents.withColumn("tokens", F.expr(f"filter(coalesce(tokens, array()), t -> t NOT IN ('{listed}'))"))
     stop_table = lexicon.stop_words.select(F.col("word").alias("token"))
     kept = lookup(explode_tokens(documents.select("doc_id", "tokens")), stop_table, "token", "anti", broadcast=False)
     regrouped = kept.groupBy("doc_id").agg(collect_ordered("token", "pos").alias("tokens"))
-    return documents.drop("tokens").join(regrouped, "doc_id", "left").withColumn("tokens", or_empty("tokens"))
+    rejoined = documents.drop("tokens").join(regrouped, "doc_id", "left")
+    return rejoined.withColumn("tokens", F.expr("coalesce(tokens, array())"))
 
 
 def occurrences(corpus: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -51,55 +53,63 @@ def occurrences(corpus: DataFrame, lexicon: Lexicon) -> DataFrame:
     return lexicon.lemmatize(explode_tokens(kept_tokens(corpus, lexicon)))
 
 
+def coded_occurrences(corpus: DataFrame, codebook: Codebook) -> DataFrame:
+    """One row per word that is in the codebook, with its columns. ``pos`` orders the words, but has gaps."""
+    return codebook.translate(explode_tokens(tokenize(corpus, MIN_TOKEN_LENGTH)))
+
+
 def token_counts(corpus: DataFrame, lexicon: Lexicon, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, token, n, term)``. Tokens are counted first, so that each is lemmatized only once."""
     tokens = explode_tokens(kept_tokens(corpus, lexicon))
-    return lexicon.lemmatize(tokens.groupBy(*by, "token").agg(F.count("*").alias("n")))
+    return lexicon.lemmatize(tokens.groupBy(*by, "token").agg(F.expr("count(*) AS n")))
 
 
 def term_counts(corpus: DataFrame, lexicon: Lexicon, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, term, n)``: how often each term occurs."""
-    return token_counts(corpus, lexicon, by).groupBy(*by, "term").agg(F.sum("n").alias("n"))
+    return token_counts(corpus, lexicon, by).groupBy(*by, "term").agg(F.expr("sum(n) AS n"))
 
 
-def document_term_counts(corpus: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """One row per document and ``term``, with its occurrences ``n`` and its ``first_pos`` there."""
+def _flagged_occurrences(corpus: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each document's terms in sorted order, with their ``place``, and ``is_first`` once per distinct term."""
     return (
         occurrences(colocate(corpus, "doc_id"), lexicon)
-        .groupBy(*document_columns(corpus), "term")
-        .agg(F.count("*").alias("n"), F.min("pos").alias("first_pos"))
+        .groupBy(*document_columns(corpus))
+        .agg(F.expr("sort_array(collect_list(term)) AS terms"))
+        .selectExpr("*", "posexplode(terms) AS (place, term)")
+        .selectExpr("* EXCEPT (terms)", "place = 0 OR term != terms[place - 1] AS is_first")
     )
 
 
 def term_frequencies(corpus: DataFrame, lexicon: Lexicon, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, term, n, n_docs)``: each term's occurrences and the documents that hold it."""
-    cells = document_term_counts(corpus.select("doc_id", "text", *by), lexicon)
-    return cells.groupBy(*by, "term").agg(F.sum("n").alias("n"), F.count("*").alias("n_docs"))
+    flagged = _flagged_occurrences(corpus.select("doc_id", "text", *by), lexicon)
+    return flagged.groupBy(*by, "term").agg(F.expr("count(*) AS n"), F.expr("count_if(is_first) AS n_docs"))
 
 
 def document_cloud_weights(corpus: DataFrame, lexicon: Lexicon, max_words: int = 5_000) -> DataFrame:
     """``(doc_id, term, n, weight)``: each document's top terms, scaled by its highest count."""
-    by_count = Window.partitionBy("doc_id").orderBy(F.desc("n"), "term")
-    leading = by_count.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_count = "OVER (PARTITION BY doc_id ORDER BY n DESC, term ROWS UNBOUNDED PRECEDING)"
     return (
-        document_term_counts(corpus.select("doc_id", "text"), lexicon)
-        .select("*", F.row_number().over(by_count).alias("rank"), F.first("n").over(leading).alias("highest"))
-        .where(F.col("rank") <= max_words)
-        .select("doc_id", "term", "n", (F.col("n") / F.col("highest")).alias("weight"))
+        occurrences(colocate(corpus.select("doc_id", "text"), "doc_id"), lexicon)
+        .groupBy("doc_id", "term")
+        .agg(F.expr("count(*) AS n"))
+        .selectExpr("*", f"row_number() {by_count} AS rank", f"n / first(n) {by_count} AS weight")
+        .where(f"rank <= {max_words}")
+        .drop("rank")
     )
 
 
 def stop_word_hits(corpus: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``(word, is_domain, n_tokens, n_docs)``: how much text each stop word removes."""
-    listed = stop_words.groupBy("word").agg(F.bool_or(F.col("list_name") == "domain").alias("is_domain"))
+    listed = stop_words.groupBy("word").agg(F.expr("bool_or(list_name = 'domain') AS is_domain"))
     texts = colocate(corpus.select("doc_id", "text"), "doc_id")
     tokens = texts.select("doc_id", F.explode(words("text")).alias("word"))
     hits = (
         lookup(tokens, stop_words.select("word"), "word", "semi", broadcast=fits_broadcast(stop_words))
         .groupBy("doc_id", "word")
-        .agg(F.count("*").alias("n"))
+        .agg(F.expr("count(*) AS n"))
         .groupBy("word")
-        .agg(F.sum("n").alias("n_tokens"), F.count("*").alias("n_docs"))
+        .agg(F.expr("sum(n) AS n_tokens"), F.expr("count(*) AS n_docs"))
     )
     return listed.join(hits, "word", "left").fillna(0, ["n_tokens", "n_docs"])
 
@@ -110,22 +120,16 @@ def stop_word_candidates(corpus: DataFrame, lexicon: Lexicon, min_share: float =
     These are the terms held by at least ``min_share`` of the documents that hold any, and the
     stop words that lemmatizing brings back.
     """
-    # Every document with a term has exactly one opening term, so the openings count the documents.
+    # Every document with a term has exactly one at place 0, so those places count the documents.
     frequencies = checkpoint(
-        document_term_counts(corpus.select("doc_id", "text"), lexicon)
+        _flagged_occurrences(corpus.select("doc_id", "text"), lexicon)
         .groupBy("term")
-        .agg(F.sum("n").alias("n"), F.count("*").alias("n_docs"), F.count_if(F.col("first_pos") == 0).alias("opens"))
+        .agg(F.expr("count(*) AS n"), F.expr("count_if(is_first) AS n_docs"), F.expr("count_if(place = 0) AS opens"))
     )
-    documents = frequencies.agg(F.sum("opens")).scalar()
-    listed = lexicon.stop_words.select(F.col("word").alias("term"), F.lit(True).alias("listed")).distinct()
+    listed = lexicon.stop_words.selectExpr("word AS term", "true AS listed").distinct()
     return (
-        frequencies.join(listed, "term", "left")
-        .select(
-            "term",
-            "n",
-            "n_docs",
-            (F.col("n_docs") / documents).alias("doc_share"),
-            F.col("listed").isNotNull().alias("is_stop_word"),
-        )
-        .where((F.col("doc_share") >= min_share) | F.col("is_stop_word"))
+        frequencies.withColumn("doc_share", F.col("n_docs") / frequencies.selectExpr("sum(opens)").scalar())
+        .join(listed, "term", "left")
+        .selectExpr("term", "n", "n_docs", "doc_share", "listed IS NOT NULL AS is_stop_word")
+        .where(f"doc_share >= {min_share}D OR is_stop_word")
     )

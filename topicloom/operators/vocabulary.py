@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import collect_ordered_ids
 from topicloom.functions.text import ANY_LETTER, words
-from topicloom.operators.lexicon import MIN_TOKEN_LENGTH, Lexicon
+from topicloom.operators.lexicon import MIN_TOKEN_LENGTH, Codebook, Lexicon
 from topicloom.operators.ranking import first_rows, top_per_group
-from topicloom.operators.terms import document_columns, occurrences, term_counts
-from topicloom.runtime.sizing import BROADCAST_ROWS, colocate, lookup, spread
+from topicloom.operators.terms import coded_occurrences, document_columns, term_counts
+from topicloom.runtime.sizing import BROADCAST_ROWS, lookup, spread
 
 VOCABULARY_SIZE = 5_000
 
@@ -30,6 +30,16 @@ class Vocabulary:
         """A vocabulary whose entries have already been fetched."""
         return cls(spark.createDataFrame(entries), entries.num_rows <= BROADCAST_ROWS)
 
+    def fetch(self) -> pa.Table:
+        """The entries in ``term_id`` order. Only a small vocabulary can be fetched."""
+        if not self.is_small:
+            raise ValueError(f"A vocabulary of over {BROADCAST_ROWS:,} terms is too large for a model")
+        return self.entries.toArrow().sort_by("term_id")
+
+    def codebook(self, lexicon: Lexicon) -> Codebook:
+        """The entry of each token that becomes one of the terms."""
+        return lexicon.codebook(self.fetch()) if self.is_small else Codebook(lexicon.spellings(self.entries), False)
+
     def encode(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the ``term_id`` of each row's ``term``. By default, rows with other terms are dropped."""
         return self._join(rows, "term", how)
@@ -44,7 +54,7 @@ class Vocabulary:
 
 def most_frequent(counts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The ``size`` rows of ``(term, n, ...)`` with the highest ``n``, ties alphabetical, with ``term_id`` from 0."""
-    return first_rows(counts, [F.expr("-n"), "term"], size, "term_id")
+    return first_rows(counts, ["-n", "term"], size, "term_id")
 
 
 def build_vocabulary(corpus: DataFrame, lexicon: Lexicon, size: int = VOCABULARY_SIZE) -> Vocabulary:
@@ -67,33 +77,43 @@ def vocabulary_per_group(corpus: DataFrame, group: str, size: int = VOCABULARY_S
     """``(group, term_id, term, n)``: each group's most frequent words in any script, unlemmatized."""
     texts = spread(corpus.select("doc_id", "text", group), "doc_id")
     tokens = texts.select(group, F.explode(words("text", MIN_TOKEN_LENGTH, ANY_LETTER)).alias("term"))
-    counts = tokens.groupBy(group, "term").agg(F.count("*").alias("n"))
-    ranked = top_per_group(counts, [group], [F.desc("n"), "term"], size)
+    counts = tokens.groupBy(group, "term").agg(F.expr("count(*) AS n"))
+    ranked = top_per_group(counts, group, "n DESC, term", size)
     return ranked.select(group, F.expr("rank - 1 AS term_id"), "term", "n")
 
 
-def bag_of_words(corpus: DataFrame, lexicon: Lexicon, vocabulary: Vocabulary) -> DataFrame:
+def bag_of_words(corpus: DataFrame, codebook: Codebook) -> DataFrame:
     """Replace ``text`` by ``term_ids`` in text order, repeats kept, and their count ``n_tokens``.
 
     Documents without a vocabulary term give no row.
     """
     return (
-        vocabulary.encode(occurrences(corpus, lexicon))
+        coded_occurrences(corpus, codebook)
         .groupBy(*document_columns(corpus))
         .agg(collect_ordered_ids("term_id", "pos").alias("term_ids"), F.expr("int(count(*)) AS n_tokens"))
     )
 
 
-def term_cells(corpus: DataFrame, lexicon: Lexicon, vocabulary: Vocabulary) -> DataFrame:
-    """The non-zero cells of the document-term matrix: one row per document and ``term_id``, with ``n``."""
+def count_vectors(bags: DataFrame) -> DataFrame:
+    """Reduce each bag's ``term_ids`` to the distinct ones, ascending, and add their ``counts``."""
+    ends = "filter(sequence(1, n_tokens), stop -> stop = n_tokens OR ordered[stop] != ordered[stop - 1])"
     return (
-        vocabulary.encode(occurrences(colocate(corpus, "doc_id"), lexicon))
-        .groupBy(*document_columns(corpus), "term_id")
-        .agg(F.count("*").alias("n"))
+        bags.selectExpr("* EXCEPT (term_ids)", "sort_array(term_ids) AS ordered")
+        .selectExpr("*", f"{ends} AS ends")
+        .selectExpr(
+            "* EXCEPT (n_tokens, ordered, ends)",
+            "array_distinct(ordered) AS term_ids",
+            "transform(ends, (stop, run) -> stop - if(run = 0, 0, ends[run - 1])) AS counts",
+        )
     )
 
 
-def count_vectors(cells: DataFrame) -> DataFrame:
-    """Gather ``term_cells`` into sparse rows ``(doc_id, term_ids, counts)``, with ids ascending."""
-    rows = cells.groupBy("doc_id").agg(F.expr("sort_array(collect_list(struct(term_id, int(n) AS n))) AS cells"))
-    return rows.selectExpr("doc_id", "cells.term_id AS term_ids", "cells.n AS counts")
+def term_cells(vectors: DataFrame) -> DataFrame:
+    """``count_vectors`` as the non-zero cells of a matrix: one row per document and ``term_id``, with ``n``."""
+    cells = vectors.selectExpr("*", "posexplode_outer(term_ids) AS (place, term_id)")
+    return cells.selectExpr("* EXCEPT (term_ids, counts, place)", "bigint(counts[place]) AS n")
+
+
+def term_presence(bags: DataFrame) -> DataFrame:
+    """``(doc_id, term_id)`` for each distinct term of each bag."""
+    return bags.selectExpr("doc_id", "explode(array_distinct(term_ids)) AS term_id")

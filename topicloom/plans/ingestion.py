@@ -49,5 +49,5 @@ def fused_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def strip_page_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page without its tags: once with plain deletion, once with spaces that keep words apart."""
     return spread(read_table(spark, data_dir, "pages"), "page_id").select(
-        "page_id", strip_markup("html").alias("text"), strip_markup("html", " ").alias("spaced_text")
+        "page_id", strip_markup("html").alias("text"), strip_markup("html", spaced=True).alias("spaced_text")
     )

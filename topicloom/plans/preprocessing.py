@@ -17,11 +17,6 @@ def _motions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lexicon]:
     return read_motion_texts(spark, data_dir), read_lexicon(spark, data_dir)
 
 
-def _motions_with_vocabulary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lexicon, vocabulary.Vocabulary]:
-    motions, lexicon = _motions(spark, data_dir)
-    return motions, lexicon, vocabulary.build_vocabulary(motions, lexicon)
-
-
 def tokenize_motions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every motion split into lower-case words, before any filter."""
     return terms.tokenize(read_motion_texts(spark, data_dir))
@@ -90,20 +85,21 @@ def corpus_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each motion as its list of term numbers, which is the sampler's input."""
-    return vocabulary.bag_of_words(*_motions_with_vocabulary(spark, data_dir))
+    motions, lexicon = _motions(spark, data_dir)
+    return vocabulary.bag_of_words(motions, vocabulary.build_vocabulary(motions, lexicon).codebook(lexicon))
 
 
 def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each motion as a sparse vector of raw term counts."""
-    motions, lexicon, dictionary = _motions_with_vocabulary(spark, data_dir)
-    entries = dictionary.entries.toArrow()
-    cells = vocabulary.term_cells(motions, lexicon, vocabulary.Vocabulary.from_arrow(spark, entries))
-    return vocabulary.count_vectors(cells).selectExpr("doc_id", f"{entries.num_rows} AS vocab_size", "term_ids", "counts")
+    motions, lexicon = _motions(spark, data_dir)
+    entries = vocabulary.build_vocabulary(motions, lexicon).fetch()
+    bags = vocabulary.bag_of_words(motions, lexicon.codebook(entries))
+    return vocabulary.count_vectors(bags).selectExpr("doc_id", f"{entries.num_rows} AS vocab_size", "term_ids", "counts")
 
 
 def motion_term_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which dictionary terms each motion holds: the index from which document frequencies are counted."""
-    return vocabulary.term_cells(*_motions_with_vocabulary(spark, data_dir)).select("doc_id", "term_id")
+    return vocabulary.term_presence(bag_of_words(spark, data_dir))
 
 
 def renumber_nonempty_motions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,13 +115,16 @@ def first_motions_subset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordinal_bound_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trial training set for EM: the term counts of whatever survives among the first 4,500 motions."""
-    motions, lexicon, dictionary = _motions_with_vocabulary(spark, data_dir)
-    return vocabulary.term_cells(corpus.within_first_documents(motions, motions), lexicon, dictionary)
+    motions, lexicon = _motions(spark, data_dir)
+    trial = corpus.within_first_documents(motions, motions)
+    bags = vocabulary.bag_of_words(trial, vocabulary.build_vocabulary(motions, lexicon).codebook(lexicon))
+    return vocabulary.term_cells(vocabulary.count_vectors(bags))
 
 
 def first_motion_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first motion at each stage of preprocessing: text, terms and term numbers."""
-    motions, lexicon, dictionary = _motions_with_vocabulary(spark, data_dir)
+    motions, lexicon = _motions(spark, data_dir)
+    dictionary = vocabulary.build_vocabulary(motions, lexicon)
     return corpus.preprocessing_stages(checkpoint(corpus.first_documents(motions, 1)), lexicon, dictionary)
 
 

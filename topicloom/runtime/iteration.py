@@ -105,8 +105,8 @@ class BlockSet(Generic[Block]):
         self._drop_models()
 
     def load(self, rows: DataFrame, pack: Callable[[Batches, np.ndarray], Iterable[Block]]) -> np.ndarray:
-        """Build the blocks with ``pack(batches, tally)``, and return the summed tally."""
-        return self._produce(rows, pack, durable=False)
+        """Build and checkpoint the blocks with ``pack(batches, tally)``, and return the summed tally."""
+        return self._produce(rows, pack, durable=True)
 
     def advance(self, step: Callable[[Block, Any, np.ndarray], None], model: Any) -> np.ndarray:
         """Update each block in place with ``step(block, model, tally)``, and return the summed tally."""
@@ -134,10 +134,12 @@ class BlockSet(Generic[Block]):
 
         return tally_rows(self._blocks(), self._tasks, add_blocks, model, shape)
 
-    def export(self, to_rows: Callable[[Block], pa.RecordBatch], schema: str) -> DataFrame:
-        """Turn the blocks back into rows. Write or checkpoint the result before the blocks move on."""
-        kind = self._kind
-        return self._blocks().mapInArrow(lambda batches: map(to_rows, _unpack(batches, kind)), schema)
+    def export(self, to_rows: Callable[..., pa.RecordBatch], schema: str, *model: Any) -> DataFrame:
+        """The rows ``to_rows(block, *model)``. After an ``advance``, save them before the blocks move on."""
+        kind, shared = self._kind, self._rows.sparkSession.sparkContext.broadcast(model)
+        return self._blocks().mapInArrow(
+            lambda batches: (to_rows(block, *shared.value) for block in _unpack(batches, kind)), schema
+        )
 
     def _blocks(self) -> DataFrame:
         return self._rows.where("block IS NOT NULL")

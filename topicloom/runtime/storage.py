@@ -68,6 +68,12 @@ def parent_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).getParent().toString()
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many levels below its file system's root ``path`` lies."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).depth()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it is absent."""
     file_system, hadoop_path = _resolve(spark, folder)

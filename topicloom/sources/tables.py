@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topicloom.functions.dates import utc_year
 from topicloom.kernels.gibbs import Chain
 from topicloom.operators.coherence import WordLists
-from topicloom.operators.lexicon import Lexicon
+from topicloom.operators.lexicon import Lexicon, load_lexicon
 from topicloom.operators.saved_run import SavedRun
 from topicloom.operators.vocabulary import Vocabulary
 from topicloom.runtime.sizing import fits_broadcast
@@ -65,7 +65,7 @@ def has_lexicon(spark: SparkSession, data_dir: str) -> bool:
 
 def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     """The stop list and noun tables of a data folder."""
-    return Lexicon(*(read_table(spark, data_dir, name) for name in LEXICON_TABLES))
+    return load_lexicon(*(read_table(spark, data_dir, name) for name in LEXICON_TABLES))
 
 
 def read_word_lists(spark: SparkSession, data_dir: str) -> WordLists:

@@ -9,7 +9,7 @@ from topicloom.functions.dates import utc_month_start
 from topicloom.operators.coherence import WordLists, shared_documents, umass
 from topicloom.operators.lexicon import Lexicon
 from topicloom.operators.ranking import top_per_group
-from topicloom.operators.terms import occurrences, term_frequencies
+from topicloom.operators.terms import coded_occurrences, term_frequencies
 from topicloom.operators.vocabulary import VOCABULARY_SIZE, most_frequent
 from topicloom.streaming.state import IncrementalTable, SnapshotTable, StreamJob, sum_by
 
@@ -54,7 +54,7 @@ class MonthlyTopTerms(StreamJob):
         # The calendar bounds this broadcast.
         touched = F.broadcast(dated.select("month_start").distinct())
         counts = self._counts.read().join(touched, "month_start", "semi")
-        revised = top_per_group(counts, ["month_start"], [F.desc("n"), "term"], self._count)
+        revised = top_per_group(counts, "month_start", "n DESC, term", self._count)
         self._leaders.publish(batch_id, self._leaders.read().join(touched, "month_start", "anti").unionByName(revised))
 
     def result(self) -> DataFrame:
@@ -67,7 +67,7 @@ class CoherenceMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str, lexicon: Lexicon, lists: WordLists) -> None:
         super().__init__(spark, target)
-        self._lexicon = lexicon
+        self._codebook = lists.codebook(lexicon)
         self._lists = lists
         self._pairs = IncrementalTable(
             spark,
@@ -81,7 +81,7 @@ class CoherenceMonitor(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        terms = occurrences(batch.select("doc_id", "text"), self._lexicon)
+        terms = coded_occurrences(batch.select("doc_id", "text"), self._codebook)
         self._pairs.apply(batch_id, shared_documents(terms, self._lists))
         self._received.apply(batch_id, batch.selectExpr("count(*) AS n"))
         self._scores.publish(batch_id, self._current_scores())

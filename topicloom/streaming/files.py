@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from topicloom.operators.deliveries import current_files, latest_per_path, version
+from topicloom.operators.deliveries import current_files, latest_per_path, newer_than
 from topicloom.operators.extraction import extract_text
 from topicloom.operators.lexicon import Lexicon
-from topicloom.operators.terms import document_term_counts
+from topicloom.operators.terms import term_frequencies
 from topicloom.runtime.storage import checkpoint
 from topicloom.streaming.state import IncrementalTable, StreamJob, sum_by
 
@@ -23,10 +22,8 @@ class CorpusIngest(StreamJob):
 
     def accepted(self, batch: DataFrame) -> DataFrame:
         """The texts of the batch's files that are newer than every stored version of their path."""
-        stored = self.corpus.unmerged().select(F.col("path").alias("stored_path"), version().alias("stored_version"))
-        outdated = (F.col("path") == F.col("stored_path")) & (version() <= F.col("stored_version"))
         files = current_files(batch.select("path", "delivery_id", "modified_at", "raw"))
-        return extract_text(files.join(stored, outdated, "anti"))
+        return extract_text(newer_than(files, self.corpus.unmerged()))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.corpus.apply(batch_id, self.accepted(batch))
@@ -53,11 +50,8 @@ class RevisedTermCounts(StreamJob):
         signed = added.selectExpr("delivery_id AS doc_id", "text", "1 AS sign").unionByName(
             replaced.selectExpr("delivery_id AS doc_id", "text", "-1 AS sign")
         )
-        changes = (
-            document_term_counts(signed, self._lexicon)
-            .groupBy("term")
-            .agg(F.expr("sum(sign * n) AS n"), F.expr("sum(sign) AS n_files"))
-        )
+        counts = term_frequencies(signed, self._lexicon, ["sign"])
+        changes = counts.selectExpr("term", "sign * n AS n", "sign * n_docs AS n_files")
         # The counts go first: until the corpus is updated, a replay finds the same replaced versions.
         self._counts.apply(batch_id, changes)
         self._files.corpus.apply(batch_id, added)
