@@ -12,7 +12,8 @@ BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 SAVED = utc(2013, 1, 1)
 
 _draw = random.Random(7)
-_LONG_TEXT = " ".join(_draw.choices(["trade", "markets", "peace", "the", "border", "filler", "padding", "other"], k=400))
+_LONG_TEXT = " ".join(_draw.choices("trade markets peace the border filler padding other".split(), k=400))
+_PLURALS = "axes leaves glasses news data buses wolves quizzes churches dishes geese"
 
 MOTIONS = [
     (-70, "nothing.xml", "of an EU 2004", 1, utc(1969, 12, 31, 23, 59, 59), SAVED),
@@ -25,7 +26,7 @@ MOTIONS = [
     (64, "m64.xml", "", 2, utc(2006, 3, 1), SAVED),
     (65, "m65.xml", f"Don't café B6-0123 İstanbul {KELVIN}elvin &amp; under_score", 3, None, SAVED),
     (66, "m66.xml", "MEMBERS member calls oxen countries women taxes children developing", 3, utc(2004, 3, 2), SAVED),
-    (67, "m67.xml", "axes leaves glasses news data buses wolves quizzes churches dishes geese", 3, utc(2004, 4, 2), SAVED),
+    (67, "m67.xml", _PLURALS, 3, utc(2004, 4, 2), SAVED),
     (68, "m68.xml", "\N{FULLWIDTH LATIN CAPITAL LETTER Z} peace", 4, utc(2005, 1, 1), SAVED),
     (70, "m70.xml", "\N{GRINNING FACE} border", 4, utc(2005, 1, 1), SAVED),
     (69, "m69.xml", "\N{GRINNING FACE} border", 4, utc(2005, 1, 1), SAVED),
@@ -83,7 +84,8 @@ TABLES = {
     "run_tokens": RUN_TOKENS,
     "run_vocab": RUN_VOCAB,
     "stop_words": [
-        *((word, "english") for word in ["the", "the", "and", "of", "don't", "don", "other", "Peace", "back\\slash", ""]),
+        *((word, "english") for word in ["the", "the", "and", "of", "don", "other"]),
+        *((word, "english") for word in ["don't", "Peace", "back\\slash", ""]),
         *((word, "domain") for word in ["member", "calls", "other"]),
     ],
     "noun_lexicon": [

@@ -19,7 +19,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC, so that any use of the session's zone changes a result.
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        # Hundreds of tiny queries finish sooner with little bookkeeping and the quick compiler alone.
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("topicloom-tests", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -6,15 +6,16 @@ from pathlib import Path
 
 import pytest
 
-from tests.awkward_data import BOM, MOTIONS
-from tests.support import assert_same_rows, rows_of
+from tests.awkward_data import BOM, MOTIONS, TABLES
+from tests.support import assert_same_rows, rows_of, write_data_folder
 from topicloom import cli
 from topicloom.jobs import ingest, training
 from topicloom.jobs.publishing import publish_reports
 from topicloom.operators.gibbs import Sampler
 from topicloom.operators.saved_run import InvalidRunError
+from topicloom.plans.coherence import umass_legacy_variants
 from topicloom.sources.models import read_model
-from topicloom.sources.tables import read_saved_run, table_path
+from topicloom.sources.tables import read_lexicon, read_saved_run, table_path
 from topicloom.sources.xml_folder import read_xml_folder
 
 
@@ -57,7 +58,8 @@ def test_folder_reader_takes_top_level_xml_files_whole(spark, drop_folder):
 def test_ingest_quarantines_and_recovers_from_a_stop(spark, drop_folder, tmp_path, monkeypatch):
     target = tmp_path / "saved"
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(ingest, "number_rows", stop)
+        quarantine = ingest._quarantine
+        patch.setattr(ingest, "_quarantine", lambda *arguments: stop(quarantine(*arguments)))
         ingest.ingest(spark, str(drop_folder), str(target))
     assert not target.exists()
 
@@ -80,14 +82,16 @@ def test_merging_again_or_stopping_midway_changes_no_motion(spark, awkward_dir,
     second = ingest.merge(*arguments)
 
     actions = {row.path: row.action for row in first.collect()}
-    assert [actions[f"{name}.xml"] for name in ("a", "b", "c", "e", "cut")] == "updated kept updated kept inserted".split()
+    expected = {"a.xml": "updated", "b.xml": "kept", "c.xml": "updated", "e.xml": "kept", "cut.xml": "inserted"}
+    assert expected.items() <= actions.items()
     assert rows_of(second.select("action").distinct()) == [("kept",)]
     assert_same_rows(second.drop("action"), first.drop("action"))
 
 
 def test_audit_writes_each_rejected_delivery_with_its_reason(spark, awkward_dir, tmp_path):
     ingest.audit(spark, table_path(awkward_dir, "motion_files"), str(tmp_path / "rejects"))
-    rejects = {row.delivery_id: (row.outcome, row.n_rows) for row in spark.read.parquet(str(tmp_path / "rejects")).collect()}
+    written = spark.read.parquet(str(tmp_path / "rejects"))
+    rejects = {row.delivery_id: (row.outcome, row.n_rows) for row in written.collect()}
     expected = {1: ("superseded", 1), 4: ("repeat", 2), 8: ("no_marker", 1), 9: ("unreadable", 1), 15: ("nested", 1)}
     assert expected.items() <= rejects.items() and 2 not in rejects
 
@@ -99,13 +103,34 @@ def test_topic_commands_write_both_reports_and_never_overwrite(spark, awkward_di
 
     assert [topic for topic, _ in report_lines(topics)] == list(range(12))
     assert "ox" in {term for _, terms in report_lines(topics) for term in terms}
-    assert [(label, type(score)) for label, score in report_lines(scores)] == [(f"Topic #{t}", float) for t in range(12)]
+    assert [label for label, _ in report_lines(scores)] == [f"Topic #{topic}" for topic in range(12)]
+    assert all(isinstance(score, float) for _, score in report_lines(scores))
 
     with pytest.raises(SystemExit, match="Refusing to overwrite"):
         cli.main([*command, corpus, str(tmp_path / "other"), scores])
     assert not (tmp_path / "other").exists()
 
 
+def test_wordnet_files_become_a_lexicon(spark, awkward_dir, tmp_path):
+    # Made-up lines in the layout of the two dictionary files.
+    (tmp_path / "index.noun").write_text("  1 leave this notice\naxe n 1 0 1 0 01  \nleaf n 1 0 1 0 02  \n")
+    (tmp_path / "noun.exc").write_text("axes axis axe\n")
+    cli.main(["wordnet", str(tmp_path), str(tmp_path / "tables")])
+
+    lexicon = read_lexicon(spark, str(tmp_path / "tables"))
+    assert dict(lexicon.rewrites.collect()) == {"axes": "axe", "leafs": "leaf", "leaves": "leaf"}
+    assert {"the", "doesn", "whereas"} <= lexicon.inline_stop_words
+
+
+def test_a_job_can_score_as_older_reports_did(spark, awkward_dir, tmp_path):
+    reports = str(tmp_path / "topics"), str(tmp_path / "scores")
+    topics = training.gibbs_job(spark, table_path(awkward_dir, "motions"), *reports, sweeps=0, measure="cumulative")
+    lists = [(row.topic, row.terms) for row in topics.collect()]
+    legacy = umass_legacy_variants(spark, write_data_folder(tmp_path / "data", {**TABLES, "topic_lists": lists}))
+    expected = legacy.selectExpr("list_id AS topic", "cumulative AS coherence")
+    assert_same_rows(topics.select("topic", "coherence"), expected)
+
+
 def test_query_command_writes_the_result(spark, awkward_dir, tmp_path):
     cli.main(["query", "tokenize_motions", awkward_dir, "--output", str(tmp_path / "tokens")])
     assert spark.read.parquet(str(tmp_path / "tokens")).count() == len(MOTIONS)
@@ -124,7 +149,9 @@ def test_trial_runs_count_empty_documents_for_em_only(spark, awkward_dir, tmp_pa
     assert {term for row in topics.collect() for term in row.terms} == terms
 
 
-@pytest.mark.parametrize(("job", "options"), [(training.gibbs_job, {"sweeps": 1}), (training.em_job, {"iterations": 1})])
+@pytest.mark.parametrize(
+    ("job", "options"), [(training.gibbs_job, {"sweeps": 1}), (training.em_job, {"iterations": 1})]
+)
 def test_an_empty_corpus_has_ten_empty_topics(spark, empty_dir, tmp_path, job, options):
     topics = job(spark, table_path(empty_dir, "motions"), str(tmp_path / "topics"), str(tmp_path / "scores"), **options)
     assert rows_of(topics) == [(topic, [], [], 0.0) for topic in range(10)]

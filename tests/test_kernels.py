@@ -19,6 +19,7 @@ from topicloom.kernels.nearest import grow_tree, home_leaves, nearest
 N_TERMS, N_TOPICS = 6, 3
 tokens = st.tuples(st.integers(0, N_TERMS - 1), st.integers(0, N_TOPICS - 1))
 corpora = st.lists(st.lists(tokens, min_size=1, max_size=25), min_size=1, max_size=30)
+short_lists = st.lists(st.integers(0, 9), min_size=1, max_size=8)
 repeatable = settings(deadline=None, derandomize=True, database=None)
 
 
@@ -103,7 +104,7 @@ def test_inferred_shares_follow_the_update_rule(documents):
 
 
 @repeatable
-@given(st.lists(st.lists(st.lists(st.integers(0, 9), min_size=1, max_size=8), max_size=6), max_size=5), st.integers(1, 20))
+@given(st.lists(st.lists(short_lists, max_size=6), max_size=5), st.integers(1, 20))
 def test_rebatching_keeps_every_row_and_bounds_every_batch(groups, size):
     batches = [pa.record_batch({"values": pa.array(rows, pa.list_(pa.int32()))}) for rows in groups]
     regrouped = [batch["values"].to_pylist() for batch in ragged.rebatch(batches, "values", size)]
@@ -117,12 +118,14 @@ def test_pairing_is_the_best_of_all_permutations(size, seed):
     gains = np.random.default_rng(seed).integers(0, 5, (size, size))
     partners = best_pairing(gains)
     assert sorted(partners) == list(range(size))
-    assert gains[range(size), partners].sum() == max(gains[range(size), order].sum() for order in permutations(range(size)))
+    best = max(gains[range(size), order].sum() for order in permutations(range(size)))
+    assert gains[range(size), partners].sum() == best
 
 
 def test_polygamma_functions_at_known_points():
-    assert dirichlet.digamma(np.array([1.0, 0.5])) == pytest.approx([-np.euler_gamma, -np.euler_gamma - math.log(4)], 1e-13)
-    assert dirichlet.trigamma(np.array([1.0, 0.5])) == pytest.approx([math.pi**2 / 6, math.pi**2 / 2], 1e-12)
+    points = np.array([1.0, 0.5])
+    assert dirichlet.digamma(points) == pytest.approx([-np.euler_gamma, -np.euler_gamma - math.log(4)], 1e-13)
+    assert dirichlet.trigamma(points) == pytest.approx([math.pi**2 / 6, math.pi**2 / 2], 1e-12)
 
 
 def fitted_priors(counts):

@@ -8,7 +8,7 @@ from tests.support import assert_same_rows, run_sql
 from topicloom.plans.catalog import QUERIES
 from topicloom.plans.sql import load_sql
 
-STATEMENTS = {file.name.removesuffix(".sql") for file in files("topicloom.plans.sql").iterdir() if file.suffix == ".sql"}
+STATEMENTS = {file.stem for file in files("topicloom.plans.sql").iterdir() if file.suffix == ".sql"}
 STATEMENT_OF = {name: name for name in QUERIES if name in STATEMENTS} | {
     "stream_ingest_motions": "current_motion_texts",
     "stream_revised_term_counts": "current_term_counts",

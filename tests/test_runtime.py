@@ -74,7 +74,7 @@ def test_numbering_has_no_gaps_across_many_ranges(spark):
     keys = spark.range(1_000).selectExpr("xxhash64(id) AS key")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        numbered = sorted(number_rows(keys, "key", "number", start=7).collect())
+        numbered = sorted(number_rows(keys, ["key"], "number", start=7).collect())
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert [row.number for row in numbered] == list(range(7, 1_007))

@@ -49,7 +49,8 @@ def test_neighbours_are_exact_across_cells_when_a_third_are_copies(spark, docume
 
 def test_neighbours_of_the_saved_documents(spark, sample_dir):
     counts = document_topic_counts(spark, sample_dir)
-    assert_true_neighbours(rows_of(saved_model.similar_documents_by_topic(spark, sample_dir)), counts.index, counts.values)
+    found = saved_model.similar_documents_by_topic(spark, sample_dir)
+    assert_true_neighbours(rows_of(found), counts.index, counts.values)
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
@@ -86,7 +87,7 @@ def test_companions_equal_brute_force(spark, themed_dir, themed_words):
 def test_stored_pair_counts_do_not_depend_on_bands_or_shards(spark, awkward_dir, tmp_path):
     corpus = encode_corpus(read_motion_texts(spark, awkward_dir), read_lexicon(spark, awkward_dir))
     bags = [set(row.term_ids) for row in corpus.bags.collect()]
-    expected = Counter((a, b) for bag in bags for a in bag for b in bag if a <= b)
+    expected = Counter((a, b) for bag in bags for a in bag for b in bag if a < b)
 
     store_cooccurrence(corpus, str(tmp_path / "stored"))
     stored, terms = read_cooccurrence(spark, str(tmp_path / "stored"))
@@ -109,7 +110,8 @@ def test_estimates_are_exact_while_their_summaries_have_room(spark, request, fol
     data_dir = request.getfixturevalue(folder)
     exact = run_sql(data_dir, f"SELECT term_id, term, n AS n_estimate FROM ({load_sql('build_vocabulary')})")
     assert_same_rows(estimates.approx_vocabulary(spark, data_dir), exact)
-    assert_same_rows(estimates.approx_pair_frequencies(spark, data_dir), run_sql(data_dir, load_sql("word_pair_scores")))
+    exact = run_sql(data_dir, load_sql("word_pair_scores"))
+    assert_same_rows(estimates.approx_pair_frequencies(spark, data_dir), exact)
 
 
 def test_full_sketches_estimate_pairs_within_five_percent(spark):

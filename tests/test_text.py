@@ -17,7 +17,8 @@ from topicloom.sources.tables import read_table
 
 
 def test_each_extraction_rule(spark, awkward_dir):
-    found = {row.delivery_id: (row.rule, row.text) for row in ingestion.extract_motion_text(spark, awkward_dir).collect()}
+    extracted = ingestion.extract_motion_text(spark, awkward_dir)
+    found = {row.delivery_id: (row.rule, row.text) for row in extracted.collect()}
     assert found[2] == ("lines", "Free tradeRuleone &amp; two")
     assert found[4] == ("after", "peace treatytail")
     assert found[5] == ("start_at", "energy market")
@@ -66,9 +67,8 @@ def test_lemmas(spark, awkward_dir):
 
 
 def test_without_word_tables_a_plural_needs_its_singular_in_the_corpus(spark):
-    corpus = spark.createDataFrame(
-        [(1, "Whereas the children doesn't trade markets"), (2, "One market, many tariffs")], "doc_id bigint, text string"
-    )
+    texts = [(1, "Whereas the children doesn't trade markets"), (2, "One market, many tariffs")]
+    corpus = spark.createDataFrame(texts, "doc_id bigint, text string")
     terms = occurrences(corpus, lexicon.lexicon_from_corpus(corpus)).orderBy("doc_id", "pos")
     assert [row.term for row in terms.collect()] == ["children", "trade", "market", "one", "market", "many", "tariffs"]
 
@@ -101,7 +101,14 @@ def test_coherence_of_a_tiny_corpus(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "name",
-    ["term_occurrences", "bag_of_words", "stop_word_hits", "npmi_coherence", "motions_containing_words", "vocabulary_drift"],
+    [
+        "term_occurrences",
+        "bag_of_words",
+        "stop_word_hits",
+        "npmi_coherence",
+        "motions_containing_words",
+        "vocabulary_drift",
+    ],
 )
 def test_word_tables_too_large_to_broadcast_give_the_same_rows(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)

@@ -49,6 +49,10 @@ def grouped(rows, key):
     return groups
 
 
+def jaccard(first, second):
+    return len({*first} & {*second}) / len({*first} | {*second})
+
+
 def scored(rows):
     return [(row.terms, row.coherence) for row in rows]
 
@@ -152,8 +156,7 @@ def test_stability_is_the_mean_best_overlap(spark, themed_dir, check_topics):
     for run, topics in runs.items():
         check_topics(scored(topics))
         for row in topics:
-            own = set(row.terms)
-            best = [max(len(own & {*o.terms}) / len(own | {*o.terms}) for o in runs[other]) for other in {*runs} - {run}]
+            best = [max(jaccard(row.terms, rival.terms) for rival in runs[other]) for other in runs.keys() - {run}]
             assert row.stability == pytest.approx(mean(best))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topicloom.jobs import ingest, publishing, training
 from topicloom.kernels.gibbs import Chain
 from topicloom.operators.em import ITERATIONS, EmSettings, fit_em, fit_em_mllib
+from topicloom.operators.evaluation import MEASURES
 from topicloom.operators.gibbs import SWEEPS
 from topicloom.operators.lexicon import Lexicon
 from topicloom.operators.model import SEED, TOPICS
@@ -19,6 +20,7 @@ from topicloom.operators.vocabulary import VOCABULARY_SIZE
 from topicloom.plans.catalog import QUERIES
 from topicloom.runtime.session import build_session
 from topicloom.sources.tables import read_lexicon, read_saved_run
+from topicloom.sources.wordnet import import_wordnet
 from topicloom.streaming.catalog import STREAMS
 
 Arguments = argparse.Namespace
@@ -36,18 +38,24 @@ def _corpus_options(spark: SparkSession, args: Arguments) -> dict:
     return {
         "lexicon": _lexicon(spark, args),
         "vocabulary_size": args.vocabulary_size,
+        "measure": args.measure,
         "trial_documents": args.trial_documents,
     }
 
 
+def _wordnet(spark: SparkSession, args: Arguments) -> None:
+    """Build the stop list and noun tables from a WordNet dictionary folder."""
+    import_wordnet(spark, args.dictionary, args.target)
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn XML files into a saved, numbered corpus of plain texts."""
-    return ingest.ingest(spark, args.source, args.target).groupBy("rule").count()
+    return ingest.ingest(spark, args.source, args.target, spaced=args.spaced).groupBy("rule").count()
 
 
 def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Upsert new and revised files into a new version of a corpus."""
-    return ingest.merge(spark, args.corpus, args.source, args.target).groupBy("action").count()
+    return ingest.merge(spark, args.corpus, args.source, args.target, spaced=args.spaced).groupBy("action").count()
 
 
 def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -78,7 +86,8 @@ def _study(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _resume(spark: SparkSession, args: Arguments) -> DataFrame:
     """Finish a stopped sampler's remaining sweeps."""
-    return training.resume(read_saved_run(spark, args.data_dir), args.target, sweeps=args.sweeps).groupBy("topic").count()
+    tokens = training.resume(read_saved_run(spark, args.data_dir), args.target, sweeps=args.sweeps)
+    return tokens.groupBy("topic").count()
 
 
 def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -111,8 +120,12 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(name, help=meaning)
         return command
 
-    add(_ingest, source=_SOURCE_HELP, target="where to put corpus/ and quarantine/")
-    add(_merge, corpus="the corpus to start from", source=_SOURCE_HELP, target="where the versions are kept")
+    add(_wordnet, dictionary="the folder of index.noun and noun.exc", target="a new folder to pass as --lexicon")
+    for command in (
+        add(_ingest, source=_SOURCE_HELP, target="where to put corpus/ and quarantine/"),
+        add(_merge, corpus="the corpus to start from", source=_SOURCE_HELP, target="where the versions are kept"),
+    ):
+        command.add_argument("--spaced", action="store_true", help="leave a space where markup was, so no words fuse")
     add(_audit, source=_SOURCE_HELP, target="a new folder for the rejected deliveries")
 
     reports = {"topics_dir": "a new folder for the topics", "scores_dir": "a new folder for the scores"}
@@ -126,6 +139,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--beta", type=float, default=defaults.beta, help="the topic prior")
         command.add_argument("--seed", type=int, default=SEED)
         command.add_argument("--vocabulary-size", type=int, default=VOCABULARY_SIZE)
+        command.add_argument("--measure", choices=MEASURES, default=MEASURES[0], help="how to score coherence")
         command.add_argument("--trial-documents", type=int, metavar="N", help="train on the first N documents only")
     em.add_argument("--iterations", type=int, default=ITERATIONS)
     em.add_argument("--mllib", action="store_true", help="use Spark ML's optimizer")

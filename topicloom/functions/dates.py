@@ -20,3 +20,9 @@ def utc_year(timestamp: str) -> Column:
 def utc_month_start(timestamp: str) -> Column:
     """The first day of the UTC month in which the instant falls."""
     return F.expr(f"trunc({_utc_date(timestamp)}, 'month')")
+
+
+def in_previous_period(value: str, period: str, series: str) -> Column:
+    """In a table with one row per series and numbered period, the value one period earlier; null if absent."""
+    over_time = f"OVER (PARTITION BY {series} ORDER BY {period})"
+    return F.expr(f"if(lag({period}) {over_time} = {period} - 1, lag({value}) {over_time}, NULL)")

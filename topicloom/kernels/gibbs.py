@@ -15,7 +15,7 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from operator import mul
 
 import numpy as np
@@ -169,19 +169,27 @@ class GibbsBlock:
 
 def _draw_in_lockstep(widths, cells, topics, uniforms, document, elsewhere, cell_weights, alpha) -> None:
     """Redraw one token of many segments per step, updating the arrays in place."""
-    unit = np.eye(document.shape[1])
-    end = 0
-    for width in widths.tolist():
-        step = slice(end, end := end + width)
-        own, cell = document[:width], cells[step]
-        leaving = unit.take(topics[step], axis=0)
-        own -= leaving
-        weights = cell_weights.take(cell, axis=0) - leaving
-        cumulative = ((own + alpha) / (own + elsewhere[:width]) * weights).cumsum(axis=1)
-        topics[step] = (cumulative >= (uniforms[step] * cumulative[:, -1])[:, None]).argmax(axis=1)
-        entering = unit.take(topics[step], axis=0)
-        own += entering
-        cell_weights[cell] = weights + entering
+    n_topics = document.shape[1]
+    # Counts are updated through flat views, where one index reaches a row's topic.
+    flat_document, document_rows = document.ravel(), np.arange(len(document)) * n_topics
+    flat_weights, cell_rows = cell_weights.ravel(), cells * n_topics
+    topic_type = np.min_scalar_type(n_topics)
+
+    def count(step: slice, width: int, change: float) -> None:
+        flat_document[document_rows[:width] + topics[step]] += change
+        flat_weights[cell_rows[step] + topics[step]] += change
+
+    for start, width in zip(ragged.starts(widths).tolist(), widths.tolist()):
+        step, own = slice(start, start + width), document[:width]
+        count(step, width, -1.0)
+        weights = own + alpha
+        weights /= own + elsewhere[:width]
+        weights *= cell_weights.take(cells[step], axis=0)
+        cumulative = weights.T.copy()
+        for below, row in pairwise(cumulative):
+            row += below
+        topics[step] = (cumulative < uniforms[step] * cumulative[-1]).view(np.uint8).sum(axis=0, dtype=topic_type)
+        count(step, width, 1.0)
 
 
 def _draw_one_by_one(cells, topics, uniforms, own, elsewhere, cell_weights, alpha) -> list[int]:

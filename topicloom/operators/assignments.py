@@ -88,7 +88,7 @@ def token_conditionals(tokens: DataFrame, chain: Chain, n_terms: int) -> DataFra
     whole_document = _per_topic(chain.topics, lambda topic: f"sum(counts[{topic}]) OVER (PARTITION BY doc_id)")
     by_document = topic_histograms(stretches, keys, chain.topics).selectExpr(*keys, f"{whole_document} AS in_document")
     by_term = topic_histograms(tokens, ["term_id"], chain.topics).selectExpr("term_id", "counts AS in_term")
-    counted = stretches.join(by_document.hint("shuffle_hash"), keys)
+    counted = stretches.join(by_document.hint("merge"), keys)
     counted = lookup(counted, by_term, "term_id", "inner", broadcast=n_terms * chain.topics <= BROADCAST_ROWS)
 
     def weight(topic: int) -> str:

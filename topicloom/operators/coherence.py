@@ -192,7 +192,7 @@ def umass_by(occurrences: DataFrame, lists: WordLists, group: str, values: Seque
     return _pair_table(counts, grid, [group]).groupBy("list_id", group).agg(n_docs, *_umass_totals())
 
 
-def legacy_umass(counts: DataFrame, lists: WordLists, most_frequent_term: str | None) -> DataFrame:
+def legacy_umass(counts: DataFrame, lists: WordLists, most_frequent_term: str | int | None) -> DataFrame:
     """``(list_id, sentinel, cumulative)``: two miscounted scores, kept to compare with older reports.
 
     ``sentinel`` takes the corpus's most frequent term to be in every document whenever it is the
@@ -221,14 +221,15 @@ def npmi(corpus: DataFrame, lexicon: Lexicon, lists: WordLists, width: int = 10)
     documents = kept_tokens(colocate(corpus.select("doc_id", "text"), "doc_id"), lexicon).selectExpr(
         "*", f"if(size(tokens) = 0, 0, greatest(size(tokens) - {width - 1}, 1)) AS windows"
     )
-    bits = "shiftleft(-1L, greatest(first - 64 * block, 0)) & shiftrightunsigned(-1L, greatest(64 * block + 63 - last, 0))"
+    from_first = "shiftleft(-1L, greatest(first - 64 * block, 0))"
+    up_to_last = "shiftrightunsigned(-1L, greatest(64 * block + 63 - last, 0))"
     masks = (
         lists.codebook(lexicon)
         .translate(explode_tokens(documents))
         .selectExpr("doc_id", "term", f"greatest(pos - {width - 1}, 0) AS first", "least(pos, windows - 1) AS last")
         .selectExpr("*", "explode(sequence(shiftright(first, 6), shiftright(last, 6))) AS block")
         .groupBy("doc_id", "block", "term")
-        .agg(F.expr(f"bit_or({bits}) AS mask"))
+        .agg(F.expr(f"bit_or({from_first} & {up_to_last}) AS mask"))
     )
     score = (
         "CASE WHEN n = 0 THEN -1 WHEN n = total THEN 1"

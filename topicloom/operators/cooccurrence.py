@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.kernels import ragged
-from topicloom.operators.coherence import pair_score
+from topicloom.operators.coherence import WordLists, pair_score
 from topicloom.operators.model import EncodedCorpus
 from topicloom.operators.ranking import top_per_group
 from topicloom.operators.vocabulary import Vocabulary, term_presence
@@ -23,6 +23,7 @@ from topicloom.runtime.sizing import cores, lookup
 
 BAND_CELLS = 25_000_000
 FEWEST_SHARD_TOKENS = 30_000_000
+SHARDS_PER_CORE = 8
 OUTPUT_BATCH_ROWS = 100_000
 PIVOT_TERMS = 32
 
@@ -35,8 +36,8 @@ def pair_counts(
     Documents are divided into shards and first terms into bands, with a task for each shard and band.
     """
     spark, n_terms = corpus.bags.sparkSession, corpus.terms.num_rows
-    shards = max(1, min(cores(spark), corpus.n_tokens // shard_tokens))
-    bands = max(math.ceil(n_terms**2 / band_cells), cores(spark) // shards)
+    shards = max(1, min(SHARDS_PER_CORE * cores(spark), corpus.n_tokens // shard_tokens))
+    bands = max(1, math.ceil(n_terms**2 / band_cells), cores(spark) // shards)
 
     def count_band(batches: Batches) -> Batches:
         # Band b holds the rows of the terms b, b + bands, ..., which evens out the frequent ones.
@@ -49,8 +50,8 @@ def pair_counts(
                 np.add.at(matrix.ravel(), (row_starts[:, None] + terms).ravel(), 1)
         first_terms = np.arange(len(matrix), dtype=np.int32) * bands + band
         rows, term_b = np.nonzero((matrix > 0) & (first_terms[:, None] < np.arange(n_terms)))
-        pairs = pa.table({"term_a": first_terms[rows], "term_b": term_b.astype(np.int32), "n_docs": matrix[rows, term_b]})
-        yield from pairs.to_batches(OUTPUT_BATCH_ROWS)
+        pairs = {"term_a": first_terms[rows], "term_b": term_b.astype(np.int32), "n_docs": matrix[rows, term_b]}
+        yield from pa.table(pairs).to_batches(OUTPUT_BATCH_ROWS)
 
     first_task = f"int(pmod(xxhash64(doc_id), {shards})) * {bands}"
     counts = (
@@ -69,6 +70,32 @@ def document_counts(corpus: EncodedCorpus) -> DataFrame:
     return vocabulary.decode(counts).select("term_id", "term", "doc_freq")
 
 
+def stored_umass(pairs: DataFrame, terms: Vocabulary, lists: WordLists) -> DataFrame:
+    """``(list_id, n_pairs, coherence)`` from ``pair_counts`` and ``document_counts``, without the corpus.
+
+    Only pairs of two vocabulary terms can be scored, and ``n_pairs`` counts those.
+    """
+    known = terms.entries.select("term", "term_id", "doc_freq")
+    wanted = (
+        lists.pairs()
+        .join(known.toDF("word_a", "id_a", "doc_freq"), "word_a")
+        .join(known.drop("doc_freq").toDF("word_b", "id_b"), "word_b")
+        .selectExpr("list_id", "doc_freq", "least(id_a, id_b) AS term_a", "greatest(id_a, id_b) AS term_b")
+    )
+    # Two semi joins narrow the stored pairs to those of listed words as they are read.
+    listed = lists.keep_listed(known)
+    for side in ("term_a", "term_b"):
+        pairs = lookup(pairs, listed.selectExpr(f"term_id AS {side}"), side, "semi", broadcast=terms.is_small)
+    scores = wanted.join(pairs, ["term_a", "term_b"], "left").selectExpr(
+        "list_id", f"{pair_score('coalesce(n_docs, 0)', 'doc_freq')} AS score"
+    )
+    return (
+        scores.unionByName(lists.table.select("list_id"), allowMissingColumns=True)
+        .groupBy("list_id")
+        .agg(F.expr("int(count(score)) AS n_pairs"), F.expr("coalesce(sum(score), 0) AS coherence"))
+    )
+
+
 def closest_companions(pairs: DataFrame, terms: Vocabulary, count: int = 10) -> DataFrame:
     """``(term, rank, companion, doc_freq, co_doc_freq, score)``: each term's most frequent companions.
 

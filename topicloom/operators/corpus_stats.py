@@ -14,7 +14,7 @@ from topicloom.operators.lexicon import Lexicon
 from topicloom.operators.ranking import top_per_group
 from topicloom.operators.terms import coded_occurrences, term_counts, term_frequencies
 from topicloom.operators.vocabulary import VOCABULARY_SIZE, Vocabulary, most_frequent
-from topicloom.runtime.sizing import BROADCAST_ROWS, spread
+from topicloom.runtime.sizing import spread
 from topicloom.runtime.storage import checkpoint
 
 
@@ -27,8 +27,7 @@ def dimensions(corpus: DataFrame, lexicon: Lexicon, size: int = VOCABULARY_SIZE)
     """One row: ``n_texts, n_raw_tokens, n_terms, n_distinct_terms, vocab_size, n_docs, n_tokens``."""
     texts = corpus.select("doc_id", "text")
     counts = checkpoint(term_counts(texts, lexicon))
-    vocabulary = Vocabulary(most_frequent(counts, size), size <= BROADCAST_ROWS)
-    encoded = coded_occurrences(texts, vocabulary.codebook(lexicon))
+    encoded = coded_occurrences(texts, most_frequent(counts, size).codebook(lexicon))
     totals = _stack(
         spread(texts, "doc_id").selectExpr(
             "count(*) AS n_texts", f"sum(regexp_count(text, '{ASCII_LETTER}+')) AS n_raw_tokens"
@@ -52,11 +51,11 @@ def coverage(corpus: DataFrame, lexicon: Lexicon, sizes: Sequence[int]) -> DataF
     """
     texts = corpus.select("doc_id", "text")
     frequencies = checkpoint(term_frequencies(texts, lexicon))
-    largest = checkpoint(most_frequent(frequencies, max(sizes)))
-    codebook = Vocabulary(largest.select("term_id", "term"), max(sizes) <= BROADCAST_ROWS).codebook(lexicon)
+    largest = most_frequent(frequencies, max(sizes))
+    encoded = coded_occurrences(texts, largest.codebook(lexicon))
     each_size = f"explode(array({', '.join(map(str, sizes))})) AS size_limit"
-    documents = coded_occurrences(texts, codebook).groupBy("doc_id").agg(F.expr("min(term_id) AS term_id"))
-    covered = _stack(largest, documents).selectExpr("*", each_size).where("term_id < size_limit")
+    documents = encoded.groupBy("doc_id").agg(F.expr("min(term_id) AS term_id"))
+    covered = _stack(largest.entries, documents).selectExpr("*", each_size).where("term_id < size_limit")
     return (
         _stack(covered, corpus.sparkSession.range(1, numPartitions=1).selectExpr(each_size))
         .groupBy("size_limit")
@@ -76,20 +75,17 @@ def drift(corpus: DataFrame, lexicon: Lexicon, vocabulary: Vocabulary, group: st
     """``(group, n_terms, n_unknown, unknown_share, n_distinct_unknown, top_unknown)`` against a vocabulary."""
     counts = term_counts(corpus.select("doc_id", "text", group), lexicon, [group])
     flagged = checkpoint(vocabulary.encode(counts, "left").selectExpr(group, "term", "n", "term_id IS NULL AS unknown"))
-    leading = top_per_group(flagged.where("unknown"), group, "n DESC, term", count)
-    return (
-        _stack(
-            flagged.groupBy(group).agg(
-                F.expr("sum(n) AS n_terms"), F.expr("sum(if(unknown, n, 0)) AS missed"), F.expr("count_if(unknown) AS kinds")
-            ),
-            leading.groupBy(group).agg(collect_ordered("term", "rank").alias("leading")),
-        )
-        .groupBy(group)
-        .agg(
-            F.expr("sum(n_terms) AS n_terms"),
-            F.expr("sum(missed) AS n_unknown"),
-            F.expr("sum(missed) / sum(n_terms) AS unknown_share"),
-            F.expr("sum(kinds) AS n_distinct_unknown"),
-            F.expr("flatten(collect_list(`leading`)) AS top_unknown"),
-        )
+    totals = flagged.groupBy(group).agg(
+        F.expr("sum(n) AS n_terms"),
+        F.expr("sum(if(unknown, n, 0)) AS n_unknown"),
+        F.expr("sum(if(unknown, n, 0)) / sum(n) AS unknown_share"),
+        F.expr("count_if(unknown) AS n_distinct_unknown"),
+    )
+    commonest = (
+        top_per_group(flagged.where("unknown"), group, "n DESC, term", count)
+        .groupBy(F.expr(f"{group} AS of_group"))
+        .agg(collect_ordered("term", "rank").alias("terms"))
+    )
+    return totals.join(commonest, F.expr(f"{group} <=> of_group"), "left").selectExpr(
+        *totals.columns, "coalesce(terms, array()) AS top_unknown"
     )

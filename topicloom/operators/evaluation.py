@@ -9,12 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.functions.dates import in_previous_period
 from topicloom.kernels.matching import best_pairing
-from topicloom.operators.coherence import WordLists, shared_documents, umass
+from topicloom.operators.coherence import WordLists, legacy_umass, shared_documents, umass
 from topicloom.operators.model import TOP_TERMS, EncodedCorpus, TopicModel
 from topicloom.operators.vocabulary import term_presence
 from topicloom.runtime.storage import checkpoint
 
+# UMass coherence, and the two miscounted variants of it that older reports hold.
+MEASURES = ("umass", "sentinel", "cumulative")
+
 
 def describe_models(spark: SparkSession, models: Sequence[TopicModel], count: int = TOP_TERMS) -> DataFrame:
     """``(model, topic, term_ids, terms, weights, total)``: each topic's heaviest terms and its whole weight.
@@ -46,13 +50,19 @@ def describe_models(spark: SparkSession, models: Sequence[TopicModel], count: in
     return spark.createDataFrame(pa.Table.from_pylist(topics, schema))
 
 
-def score_models(corpus: EncodedCorpus, models: Sequence[TopicModel], count: int = TOP_TERMS) -> DataFrame:
-    """``describe_models`` with each topic's UMass ``coherence``, for all models in one pass over the corpus."""
+def score_models(
+    corpus: EncodedCorpus, models: Sequence[TopicModel], measure: str = "umass", count: int = TOP_TERMS
+) -> DataFrame:
+    """``describe_models`` with each topic's ``coherence`` by one of ``MEASURES``, in one pass over the corpus."""
     described = describe_models(corpus.bags.sparkSession, models, count)
     topics = described.selectExpr("*", "shiftleft(bigint(model), 32) + topic AS list_id")
     lists = WordLists(topics.selectExpr("list_id", "term_ids AS words"), is_small=True)
     occurrences = lists.keep_listed(term_presence(corpus.bags).withColumnRenamed("term_id", "term"))
-    scores = umass(shared_documents(occurrences, lists), lists)
+    counts = shared_documents(occurrences, lists)
+    if measure == "umass":
+        scores = umass(counts, lists)
+    else:
+        scores = legacy_umass(counts, lists, most_frequent_term=0).withColumnRenamed(measure, "coherence")
     return checkpoint(topics.join(scores, "list_id").select(*described.columns, "coherence"))
 
 
@@ -112,7 +122,6 @@ def describe_periods(spark: SparkSession, models: dict[int | None, TopicModel],
     not among them in the period just before; null if that period is absent.
     """
     periods = F.lit(list(models)).cast("array<int>")
-    over_time = f"OVER (PARTITION BY topic ORDER BY {period})"
     return (
         describe_models(spark, list(models.values()))
         .withColumn(period, periods[F.col("model")])
@@ -122,6 +131,6 @@ def describe_periods(spark: SparkSession, models: dict[int | None, TopicModel],
             "total / sum(total) OVER (PARTITION BY model) AS share",
             "terms",
             "transform(weights, weight -> weight / total) AS probabilities",
-            f"if(lag({period}) {over_time} = {period} - 1, array_except(terms, lag(terms) {over_time}), NULL) AS new_terms",
         )
+        .withColumn("new_terms", F.array_except("terms", in_previous_period("terms", period, "topic")))
     )

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from topicloom.kernels import ragged
 from topicloom.kernels.gibbs import Chain, GibbsBlock
 from topicloom.operators.model import SEED, TOPICS, EncodedCorpus, TopicModel
-from topicloom.operators.segments import Segments, random_topics, segments_of_corpus
+from topicloom.operators.segments import Segments, random_topics, segments_of_corpus, training_tasks
 from topicloom.runtime.iteration import Batches, BlockSet
 
 SWEEPS = 50
 # Wide enough that NumPy's overhead per lockstep step is spread over thousands of documents.
 BLOCK_TOKENS = 500_000
+FEWEST_DRAWS_PER_TASK = 40_000
 _TOKEN = "doc_id bigint, pos int, term_id int"
 
 
@@ -81,7 +82,8 @@ class Sampler:
         layout, chains, n_terms, number = self._layout, self._chains, self._n_terms, self.sweeps_done + 1
 
         def step(block: GibbsBlock, before: np.ndarray, after: np.ndarray) -> None:
-            for index, (chain, counts, new_counts) in enumerate(zip(chains, layout.counts(before), layout.counts(after))):
+            states = zip(chains, layout.counts(before), layout.counts(after))
+            for index, (chain, counts, new_counts) in enumerate(states):
                 old = block.topics[index]
                 block.topics[index] = new = block.sweep(old, chain, counts, n_terms, number)
                 block.add_counts(new, new_counts, n_terms)
@@ -149,8 +151,11 @@ def _open_sampler(
                 block.add_counts(topics, counts, n_terms)
             yield block
 
-    with BlockSet(GibbsBlock, segments.tasks, layout.shape) as blocks:
-        yield Sampler(blocks, layout, blocks.load(rows, pack), chains, n_terms, sweeps_done)
+    tasks = training_tasks(rows, segments.n_tokens * len(chains), FEWEST_DRAWS_PER_TASK)
+    # Segments of similar length share a block, which keeps its lockstep wide to the end.
+    dealt = rows.repartition(tasks, "doc_id", "segment").sortWithinPartitions(F.size("term_ids"))
+    with BlockSet(GibbsBlock, tasks, layout.shape) as blocks:
+        yield Sampler(blocks, layout, blocks.load(dealt, pack), chains, n_terms, sweeps_done)
 
 
 @contextmanager

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
 from topicloom.functions.arrays import first_largest
+from topicloom.functions.dates import in_previous_period
 from topicloom.kernels import ragged
 from topicloom.kernels.mixture import BLOCK_TOKENS, CellBlock, emission_probabilities
 from topicloom.operators.lexicon import Lexicon
@@ -82,10 +83,7 @@ def mean_shares(mixes: DataFrame, group: str) -> DataFrame:
 
 def trends(mixes: DataFrame, period: str) -> DataFrame:
     """``mean_shares`` by a numbered period, with the ``previous_share`` of the period just before, if any."""
-    over_time = f"OVER (PARTITION BY topic ORDER BY {period})"
-    return mean_shares(mixes, period).selectExpr(
-        "*", f"if(lag({period}) {over_time} = {period} - 1, lag(mean_share) {over_time}, NULL) AS previous_share"
-    )
+    return mean_shares(mixes, period).withColumn("previous_share", in_previous_period("mean_share", period, "topic"))
 
 
 def profiles(mixes: DataFrame, group: str) -> DataFrame:

@@ -166,14 +166,15 @@ class FetchedLexicon(Lexicon):
 
     @cached_property
     def rewrites(self) -> DataFrame:
-        columns = (pa.array(list(values), pa.string()) for values in (self._lemma_of, self._lemma_of.values()))
-        return self._spark.createDataFrame(pa.table(list(columns), names=["token", "term"]))
+        columns = {"token": list(self._lemma_of), "term": list(self._lemma_of.values())}
+        return self._spark.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string()))))
 
     def codebook(self, terms: pa.Table) -> Codebook:
         row_of = {term: row for row, term in enumerate(terms["term"].to_pylist())}
         term_of = {term: term for term in row_of} | self._lemma_of
-        rows = {token: row_of[term] for token, term in term_of.items() if term in row_of and token not in self._stop_list}
-        spelled = terms.take(pa.array(list(rows.values()), pa.int64())).append_column("token", pa.array(list(rows), pa.string()))
+        tokens = [token for token, term in term_of.items() if term in row_of and token not in self._stop_list]
+        rows = pa.array([row_of[term_of[token]] for token in tokens], pa.int64())
+        spelled = terms.take(rows).append_column("token", pa.array(tokens, pa.string()))
         return Codebook(self._spark.createDataFrame(spelled), spelled.num_rows <= BROADCAST_ROWS)
 
 

@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from topicloom.kernels import ragged
 from topicloom.kernels.nearest import Tree, grow_tree, home_leaves, nearest, other_leaves
@@ -36,9 +35,8 @@ def nearest_documents(histograms: DataFrame, count: int = 5, cell_documents: int
     """``(doc_id, rank, neighbour_id, similarity)`` from documents' ``(doc_id, counts, n_tokens)`` by topic."""
     spark = histograms.sparkSession
     tie_breaker = "pmod(xxhash64(doc_id), 1000000000000) * 1e-18"
-    points = checkpoint(
-        histograms.selectExpr("doc_id", f"array_append(transform(counts, n -> sqrt(n / n_tokens)), {tie_breaker}) AS point")
-    )
+    point = f"array_append(transform(counts, n -> sqrt(n / n_tokens)), {tie_breaker})"
+    points = checkpoint(histograms.selectExpr("doc_id", f"{point} AS point"))
     n_documents = points.count()
     cells = partition_count(spark, n_documents, fewest_items=FEWEST_CELL_DOCUMENTS, most_items=cell_documents)
     tree = spark.sparkContext.broadcast(_cut_space(points, n_documents, cells, count))

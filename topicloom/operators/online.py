@@ -23,11 +23,11 @@ from topicloom.operators.vocabulary import bag_of_words
 from topicloom.runtime.iteration import Batches, check_model_size, tally_rows
 from topicloom.runtime.storage import checkpoint
 
-MODEL_UPDATES = 32
+MODEL_UPDATES = 20
 FEWEST_BATCHES = 4
 FEWEST_BATCH_TOKENS = 250_000
-# The n-th update moves the model by (n + STEP_DELAY) ** -STEP_DECAY of the way (Hoffman et al., 2010).
-STEP_DELAY = 1
+FEWEST_TOKENS_PER_TASK = 40_000
+# The n-th update moves the model n ** -STEP_DECAY of the way to its mini-batch (Hoffman et al., 2010).
 STEP_DECAY = 0.51
 
 
@@ -57,7 +57,7 @@ def fit_online(
     read once; a small one is read again until there have been ``updates`` updates.
     """
     batches = min(updates, max(FEWEST_BATCHES, corpus.n_tokens // FEWEST_BATCH_TOKENS))
-    tasks = training_tasks(corpus.bags, corpus.n_tokens // batches)
+    tasks = training_tasks(corpus.bags, corpus.n_tokens // batches, FEWEST_TOKENS_PER_TASK)
     frequencies = corpus.terms["n"].to_numpy()
     weights = np.random.default_rng(seed).dirichlet(np.full(topics, 5.0), len(frequencies)).T * frequencies
 
@@ -72,7 +72,7 @@ def fit_online(
         for update in range(math.ceil(updates / batches) * batches):
             counts = expected_counts(dealt.where(f"batch = {update % batches}"), tasks, weights, alpha, beta)
             if counts.any():
-                step = (update + 1 + STEP_DELAY) ** -STEP_DECAY
+                step = (update + 1) ** -STEP_DECAY
                 weights += step * (counts * corpus.n_tokens / counts.sum() - weights)
     finally:
         dealt.unpersist()
@@ -129,7 +129,7 @@ def fit_by_period(
     # Every period gets its own copy of the vocabulary, so one pass updates all periods.
     offsets = pa.table({"period": pa.array(periods, pa.int64()), "shift": np.arange(len(periods)) * n_terms})
     shifts = F.broadcast(corpus.bags.sparkSession.createDataFrame(offsets))
-    tasks = training_tasks(corpus.bags, corpus.n_tokens)
+    tasks = training_tasks(corpus.bags, corpus.n_tokens, FEWEST_TOKENS_PER_TASK)
     shifted = (
         corpus.bags.join(shifts, corpus.bags[period].eqNullSafe(shifts["period"]))
         .repartition(tasks, "doc_id")

@@ -39,13 +39,13 @@ def _ranked(rows: DataFrame, group: str, order: str, limit: int) -> DataFrame:
     return rows.selectExpr("*", rank).where(f"rank <= {limit}")
 
 
-def number_rows(rows: DataFrame, key: str, number: str, start: int = 0) -> DataFrame:
-    """Number all rows from ``start`` without gaps, in the order of the unique column ``key``.
+def number_rows(rows: DataFrame, keys: Sequence[str], number: str, start: int = 0) -> DataFrame:
+    """Number all rows from ``start`` without gaps, in the order of ``keys``, which must be unique.
 
     Each range of keys is numbered in its own task and shifted by the size of the ranges before
     it. Range bounds come from a sample, so the ranges are checkpointed before they are counted.
     """
-    ranged = rows.repartitionByRange(key).sortWithinPartitions(key)
+    ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     placed = checkpoint(ranged.withColumn("_place", F.monotonically_increasing_id()))
     placed = placed.withColumn("_range", F.shiftright("_place", _PLACE_BITS))
 

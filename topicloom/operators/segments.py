@@ -20,29 +20,26 @@ SEGMENT_TOKENS = 32_768
 # Only the longest documents are split, which bounds what is broadcast. Any that stays whole is
 # trained in full and holds less than 1/MAX_SPLIT_DOCUMENTS of the corpus.
 MAX_SPLIT_DOCUMENTS = 20_000
-FEWEST_TOKENS_PER_TASK = 60_000
 MOST_TOKENS_PER_TASK = 32_000_000
 
 
 @dataclass(frozen=True, eq=False)
 class Segments:
-    """``rows`` of ``(doc_id, segment, split_id, term_ids, ...)`` in ``tasks`` partitions.
+    """``rows`` of ``(doc_id, segment, split_id, term_ids, ...)``, holding ``n_tokens`` tokens in all.
 
     ``segment`` is the position at which the piece begins. ``split_id`` numbers the ``n_split``
     split documents from 0 and is -1 for the others. Term ids run from 0 to ``n_terms - 1``.
     """
 
     rows: DataFrame
-    tasks: int
+    n_tokens: int
     n_terms: int
     n_split: int
 
 
-def training_tasks(rows: DataFrame, n_tokens: int) -> int:
-    """Into how many partitions to deal ``n_tokens`` tokens for a training pass."""
-    return partition_count(
-        rows.sparkSession, n_tokens, fewest_items=FEWEST_TOKENS_PER_TASK, most_items=MOST_TOKENS_PER_TASK
-    )
+def training_tasks(rows: DataFrame, n_tokens: int, fewest_tokens: int) -> int:
+    """Into how many partitions to deal ``n_tokens`` tokens, if a task pays off from ``fewest_tokens``."""
+    return partition_count(rows.sparkSession, n_tokens, fewest_items=fewest_tokens, most_items=MOST_TOKENS_PER_TASK)
 
 
 def random_topics(topics: int, seed: int, first_pos: str = "0") -> Column:
@@ -62,8 +59,7 @@ def segments_of_corpus(corpus: EncodedCorpus, segment_tokens: int = SEGMENT_TOKE
         "split_id",
         f"if(split_id < 0, term_ids, slice(term_ids, segment + 1, {segment_tokens})) AS term_ids",
     )
-    tasks = training_tasks(rows, corpus.n_tokens)
-    return Segments(rows.repartition(tasks, "doc_id", "segment"), tasks, corpus.terms.num_rows, n_split)
+    return Segments(rows, corpus.n_tokens, corpus.terms.num_rows, n_split)
 
 
 def segments_of_tokens(
@@ -71,18 +67,16 @@ def segments_of_tokens(
 ) -> Segments:
     """Segment rows of ``(doc_id, pos, term_id, topic)``, keeping their ``positions`` and ``topics``."""
     lengths = tokens.groupBy("doc_id").agg(F.expr("count(*) AS n_tokens"))
-    tokens, n_split = _with_split_ids(tokens, lengths, segment_tokens)
-    tasks = training_tasks(tokens, n_tokens)
+    marked, n_split = _with_split_ids(tokens, lengths, segment_tokens)
     rows = (
-        tokens.selectExpr("*", f"if(split_id < 0, 0, bigint(pos) - pmod(pos, {segment_tokens})) AS segment")
-        .repartition(tasks, *(["doc_id", "segment"] if n_split else ["doc_id"]))
+        marked.selectExpr("*", f"if(split_id < 0, 0, bigint(pos) - pmod(pos, {segment_tokens})) AS segment")
         .groupBy("doc_id", "segment", "split_id")
         .agg(F.expr("sort_array(collect_list(struct(pos, term_id, topic))) AS tokens"))
         .selectExpr(
             "* EXCEPT (tokens)", "tokens.term_id AS term_ids", "tokens.pos AS positions", "tokens.topic AS topics"
         )
     )
-    return Segments(rows, tasks, n_terms, n_split)
+    return Segments(rows, n_tokens, n_terms, n_split)
 
 
 def _with_split_ids(rows: DataFrame, lengths: DataFrame, segment_tokens: int) -> tuple[DataFrame, int]:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.functions.arrays import collect_ordered_ids
+from topicloom.functions.arrays import collect_ordered, collect_ordered_ids
 from topicloom.functions.text import ANY_LETTER, words
 from topicloom.operators.lexicon import MIN_TOKEN_LENGTH, Codebook, Lexicon
 from topicloom.operators.ranking import first_rows, top_per_group
@@ -52,22 +52,21 @@ class Vocabulary:
         return lookup(rows, self.entries.select("term_id", "term"), key, how, broadcast=self.is_small)
 
 
-def most_frequent(counts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+def most_frequent(counts: DataFrame, size: int = VOCABULARY_SIZE) -> Vocabulary:
     """The ``size`` rows of ``(term, n, ...)`` with the highest ``n``, ties alphabetical, with ``term_id`` from 0."""
-    return first_rows(counts, ["-n", "term"], size, "term_id")
+    return Vocabulary(first_rows(counts, ["-n", "term"], size, "term_id"), size <= BROADCAST_ROWS)
 
 
 def build_vocabulary(corpus: DataFrame, lexicon: Lexicon, size: int = VOCABULARY_SIZE) -> Vocabulary:
     """The corpus's most frequent terms, as entries ``(term_id, term, n)``."""
-    return Vocabulary(most_frequent(term_counts(corpus, lexicon), size), size <= BROADCAST_ROWS)
+    return most_frequent(term_counts(corpus, lexicon), size)
 
 
 def vocabulary_ends(vocabulary: Vocabulary, count: int = 20) -> DataFrame:
     """The ``count`` lowest-numbered entries with ``side`` 'head', and the highest with 'tail'."""
-    entry = F.struct("term_id", *(name for name in vocabulary.entries.columns if name != "term_id"))
     ends = f"map('head', slice(entries, 1, {count}), 'tail', slice(reverse(entries), 1, {count}))"
     return (
-        vocabulary.entries.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        vocabulary.entries.agg(collect_ordered("struct(*)", "term_id").alias("entries"))
         .selectExpr(f"explode({ends}) AS (side, entries)")
         .selectExpr("side", "inline(entries)")
     )
@@ -96,6 +95,7 @@ def bag_of_words(corpus: DataFrame, codebook: Codebook) -> DataFrame:
 
 def count_vectors(bags: DataFrame) -> DataFrame:
     """Reduce each bag's ``term_ids`` to the distinct ones, ascending, and add their ``counts``."""
+    # Once sorted, each term's repeats form a run, whose length is the distance between two run ends.
     ends = "filter(sequence(1, n_tokens), stop -> stop = n_tokens OR ordered[stop] != ordered[stop - 1])"
     return (
         bags.selectExpr("* EXCEPT (term_ids)", "sort_array(term_ids) AS ordered")

@@ -15,12 +15,13 @@ from topicloom.sources.tables import read_lexicon, read_motion_texts, read_motio
 def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary found in bounded memory, for corpora with too many distinct words to count them all."""
     terms = occurrences(read_motion_texts(spark, data_dir), read_lexicon(spark, data_dir))
-    return most_frequent(sketches.frequent_terms(terms)).withColumnRenamed("n", "n_estimate")
+    return most_frequent(sketches.frequent_terms(terms)).entries.withColumnRenamed("n", "n_estimate")
 
 
 def approx_corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct terms and motion lengths, per year and overall, to size a training run cheaply."""
-    motions = read_motions_by_year(spark, data_dir).selectExpr("*", "coalesce(string(tabled_year), 'unknown') AS period")
+    period = "coalesce(string(tabled_year), 'unknown') AS period"
+    motions = read_motions_by_year(spark, data_dir).selectExpr("*", period)
     profile = sketches.corpus_profile(motions, read_lexicon(spark, data_dir), "period")
     return profile.withColumnRenamed("n_docs", "n_motions")
 

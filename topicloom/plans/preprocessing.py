@@ -54,7 +54,7 @@ def motion_cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary of the 5,000 most frequent terms, with their occurrence and motion counts."""
-    return vocabulary.most_frequent(terms.term_frequencies(*_motions(spark, data_dir)))
+    return vocabulary.most_frequent(terms.term_frequencies(*_motions(spark, data_dir))).entries
 
 
 def vocabulary_without_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +93,8 @@ def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each motion as a sparse vector of raw term counts."""
     motions, lexicon = _motions(spark, data_dir)
     entries = vocabulary.build_vocabulary(motions, lexicon).fetch()
-    bags = vocabulary.bag_of_words(motions, lexicon.codebook(entries))
-    return vocabulary.count_vectors(bags).selectExpr("doc_id", f"{entries.num_rows} AS vocab_size", "term_ids", "counts")
+    vectors = vocabulary.count_vectors(vocabulary.bag_of_words(motions, lexicon.codebook(entries)))
+    return vectors.selectExpr("doc_id", f"{entries.num_rows} AS vocab_size", "term_ids", "counts")
 
 
 def motion_term_presence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def motion_term_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 def renumber_nonempty_motions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free ids for the motions that survive preprocessing, beside their original ids."""
     survivors = checkpoint(bag_of_words(spark, data_dir).select("doc_id", "n_tokens"))
-    return number_rows(survivors, "doc_id", "new_id").select("doc_id", "new_id", "n_tokens")
+    return number_rows(survivors, ["doc_id"], "new_id").select("doc_id", "new_id", "n_tokens")
 
 
 def first_motions_subset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ CHECKPOINT_INTERVAL = 10
 Block = TypeVar("Block")
 Batches = Iterator[pa.RecordBatch]
 
+_CODEC = "lz4"
 _FIELDS = ("block", "tally")
 _SCHEMA = StructType([StructField(name, BinaryType()) for name in _FIELDS])
 
@@ -42,6 +43,10 @@ def _row(block: bytes | None = None, tally: bytes | None = None) -> pa.RecordBat
     return pa.record_batch([pa.array([block], pa.binary()), pa.array([tally], pa.binary())], names=_FIELDS)
 
 
+def _tally_row(tally: np.ndarray) -> pa.RecordBatch:
+    return _row(tally=pa.compress(tally.tobytes(), _CODEC, asbytes=True))
+
+
 def _values(batches: Iterable[pa.RecordBatch], field: str) -> Iterator[pa.Buffer]:
     return (value.as_buffer() for batch in batches for value in batch[field])
 
@@ -49,7 +54,7 @@ def _values(batches: Iterable[pa.RecordBatch], field: str) -> Iterator[pa.Buffer
 def _add_up(batches: Iterable[pa.RecordBatch], shape: tuple[int, ...]) -> np.ndarray:
     total = np.zeros(shape)
     for tally in _values(batches, "tally"):
-        total += np.frombuffer(tally).reshape(shape)
+        total += np.frombuffer(pa.decompress(tally, total.nbytes, _CODEC)).reshape(shape)
     return total
 
 
@@ -59,7 +64,7 @@ def _sum_tallies(rows: DataFrame, tasks: int, shape: tuple[int, ...]) -> np.ndar
     while tasks > 1 and tasks * math.prod(shape) * 8 > COLLECT_BYTES:
         tasks = math.ceil(tasks / TALLY_FAN_IN)
         tallies = tallies.repartition(tasks).mapInArrow(
-            lambda batches: iter([_row(tally=_add_up(batches, shape).tobytes())]), _SCHEMA
+            lambda batches: iter([_tally_row(_add_up(batches, shape))]), _SCHEMA
         )
     return _add_up(tallies.toArrow().to_batches(), shape)
 
@@ -74,7 +79,7 @@ def tally_rows(
     def task(batches: Batches) -> Batches:
         tally = np.zeros(shape)
         add(batches, shared.value, tally)
-        yield _row(tally=tally.tobytes())
+        yield _tally_row(tally)
 
     try:
         return _sum_tallies(rows.mapInArrow(task, _SCHEMA), tasks, shape)
@@ -153,7 +158,7 @@ class BlockSet(Generic[Block]):
             tally = np.zeros(shape)
             for block in blocks(batches, tally):
                 yield _row(block=pickle.dumps([getattr(block, name) for name in names], pickle.HIGHEST_PROTOCOL))
-            yield _row(tally=tally.tobytes())
+            yield _tally_row(tally)
 
         produced = source.mapInArrow(task, _SCHEMA)
         produced = checkpoint(produced) if durable else produced.persist()

@@ -28,7 +28,7 @@ class LiveVocabulary(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._counts.apply(batch_id, term_frequencies(batch, self._lexicon))
-        self._dictionary.publish(batch_id, most_frequent(self._counts.read(), self._size))
+        self._dictionary.publish(batch_id, most_frequent(self._counts.read(), self._size).entries)
 
     def result(self) -> DataFrame:
         """``(term_id, term, n, n_docs)`` per dictionary entry."""
