@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Iterable, Mapping, Sequence
+import threading
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
 from datetime import datetime, timezone
 from itertools import combinations
 from pathlib import Path
@@ -12,8 +15,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from topicloom.plans.catalog import QUERIES
 from topicloom.sources.tables import SCHEMAS
 
 _TYPES = {
@@ -53,6 +57,23 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+@contextmanager
+def run_side_by_side(spark: SparkSession, cases: Iterable[tuple[str, str]]) -> Iterator[dict[tuple, Future]]:
+    """Start ``(query name, data folder)`` cases a few at a time, since on small tables each mostly waits."""
+    # PySpark starts its callback channel for streams without a lock of its own.
+    one_stream = threading.Lock()
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        with one_stream if name.startswith("stream_") else nullcontext():
+            return QUERIES[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {case: pool.submit(run, *case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows in an order that does not depend on their floating-point columns."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

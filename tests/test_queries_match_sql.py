@@ -4,7 +4,7 @@ from importlib.resources import files
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_side_by_side, run_sql
 from topicloom.plans.catalog import QUERIES
 from topicloom.plans.sql import load_sql
 
@@ -19,12 +19,20 @@ STATEMENT_OF = {name: name for name in QUERIES if name in STATEMENTS} | {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query_matches_sql]
+    cases = [(params["name"], request.getfixturevalue(params["folder"])) for params in selected]
+    with run_side_by_side(spark, cases) as futures:
+        yield futures
+
+
 def test_every_statement_belongs_to_a_query():
     assert set(STATEMENT_OF.values()) == STATEMENTS
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENT_OF)
-def test_query_matches_sql(spark, request, name, folder):
+def test_query_matches_sql(results, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, load_sql(STATEMENT_OF[name])))
+    assert_same_rows(results[name, data_dir].result(), run_sql(data_dir, load_sql(STATEMENT_OF[name])))

@@ -1,17 +1,20 @@
 """The training queries at their full settings, on a corpus with ten planted themes."""
 
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import mean
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
-from tests.support import themes_found, umass
+from tests.support import run_side_by_side, themes_found, umass
 from topicloom.kernels.gibbs import Chain
 from topicloom.operators.evaluation import describe_models
 from topicloom.operators.gibbs import fit_gibbs
 from topicloom.operators.model import encode_corpus
 from topicloom.plans import training
+from topicloom.plans.catalog import QUERIES
 from topicloom.sources.tables import read_lexicon, read_motion_texts
 
 # One fit can settle with themes merged: over 96 seeds, a plain sequential sampler recovers between
@@ -20,6 +23,13 @@ FEWEST_THEMES = 6
 MEAN_THEMES = 8
 
 
+@pytest.fixture(scope="module")
+def rows_from(spark, themed_dir):
+    names = [name for name, query in QUERIES.items() if query.__module__ == training.__name__]
+    with run_side_by_side(spark, [(name, themed_dir) for name in names]) as futures:
+        yield lambda name: [Row(**row) for row in futures[name, themed_dir].result().to_pylist()]
+
+
 @pytest.fixture(scope="module")
 def check_topics(themed_words):
     documents = [set(words) for words in themed_words]
@@ -57,9 +67,9 @@ def scored(rows):
     return [(row.terms, row.coherence) for row in rows]
 
 
-@pytest.mark.parametrize("job", [training.gibbs_topic_job, training.em_topic_job])
-def test_topic_jobs(spark, themed_dir, check_topics, occurrences, job):
-    topics = job(spark, themed_dir).collect()
+@pytest.mark.parametrize("job", ["gibbs_topic_job", "em_topic_job", "mllib_topic_job"])
+def test_topic_jobs(rows_from, check_topics, occurrences, job):
+    topics = rows_from(job)
     assert sorted(row.topic for row in topics) == list(range(10))
     check_topics(scored(topics))
     assert all(row.weights == sorted(row.weights, reverse=True) and row.weights[-1] > 0 for row in topics)
@@ -74,16 +84,22 @@ def test_the_sampler_recovers_as_many_themes_as_a_sequential_one(spark, themed_d
     assert mean(len(themes_found(row.terms for row in topics if row.terms)) for topics in models) >= MEAN_THEMES
 
 
-def test_the_whole_study(spark, themed_dir, check_topics):
-    rows = training.files_to_scored_topics(spark, themed_dir).collect()
+def test_the_whole_study(rows_from, check_topics):
+    rows = rows_from("files_to_scored_topics")
     assert {(row.n_docs, row.n_tokens) for row in rows} == {(300, 18_000)}
     assert Counter(row.model for row in rows) == {"gibbs": 10, "em": 10}
     for topics in grouped(rows, "model").values():
         check_topics(scored(topics))
 
 
-def test_convergence_trace(spark, themed_dir, occurrences):
-    trace = sorted(training.gibbs_convergence_trace(spark, themed_dir).collect())
+def test_initial_assignments_are_uniform(rows_from):
+    tokens = rows_from("init_topic_assignments")
+    assert sorted((row.doc_id, row.pos) for row in tokens) == list(product(range(300), range(60)))
+    assert all(abs(len(rows) - 1_800) < 200 for rows in grouped(tokens, "topic").values())
+
+
+def test_convergence_trace(rows_from, occurrences):
+    trace = sorted(rows_from("gibbs_convergence_trace"))
     frequencies = np.array(list(occurrences.values())) / 18_000
     baseline = np.exp(-frequencies @ np.log(frequencies))
     assert [(row.sweep, row.n_tokens) for row in trace] == [(sweep, 18_000) for sweep in range(51)]
@@ -91,9 +107,9 @@ def test_convergence_trace(spark, themed_dir, occurrences):
     assert trace[0].perplexity == pytest.approx(baseline, rel=0.1) and trace[-1].perplexity < 0.3 * baseline
 
 
-@pytest.mark.parametrize("query", [training.gibbs_motion_topics, training.em_motion_topics])
-def test_motion_mixes_follow_the_themes(spark, themed_dir, query):
-    mixes = grouped(query(spark, themed_dir).collect(), "doc_id")
+@pytest.mark.parametrize("query", ["gibbs_motion_topics", "em_motion_topics"])
+def test_motion_mixes_follow_the_themes(rows_from, query):
+    mixes = grouped(rows_from(query), "doc_id")
     assert len(mixes) == 300
     leaders = defaultdict(Counter)
     for doc_id, rows in mixes.items():
@@ -103,25 +119,25 @@ def test_motion_mixes_follow_the_themes(spark, themed_dir, query):
     assert sum(max(votes.values()) for votes in leaders.values()) > 250
 
 
-@pytest.mark.parametrize("query", [training.large_vocabulary_topics, training.em_topic_term_weights])
-def test_full_matrices_account_for_every_occurrence(spark, themed_dir, occurrences, query):
-    by_term = grouped(query(spark, themed_dir).collect(), "term")
+@pytest.mark.parametrize("query", ["large_vocabulary_topics", "em_topic_term_weights"])
+def test_full_matrices_account_for_every_occurrence(rows_from, occurrences, query):
+    by_term = grouped(rows_from(query), "term")
     assert by_term.keys() == occurrences.keys()
     for term, rows in by_term.items():
         assert sorted((row.topic, row.n) for row in rows) == [(topic, occurrences[term]) for topic in range(10)]
         assert sum(row.weight for row in rows) == pytest.approx(occurrences[term])
 
 
-def test_mini_batch_topics(spark, themed_dir, check_topics):
-    topics = training.online_document_topics(spark, themed_dir).collect()
+def test_mini_batch_topics(rows_from, check_topics):
+    topics = rows_from("online_document_topics")
     check_topics(scored(topics))
     for row in topics:
         assert row.n_docs == 300 and 0 < sum(row.probabilities) <= 1
         assert len(row.terms) == 10 and row.probabilities == sorted(row.probabilities, reverse=True)
 
 
-def test_yearly_topics(spark, themed_dir):
-    rows = training.evolving_yearly_topics(spark, themed_dir).collect()
+def test_yearly_topics(rows_from):
+    rows = rows_from("evolving_yearly_topics")
     years = grouped(rows, "tabled_year")
     assert years.keys() == {2001, 2002, 2003, None}
     assert all(sum(row.share for row in topics) == pytest.approx(1) for topics in years.values())
@@ -137,12 +153,12 @@ def test_yearly_topics(spark, themed_dir):
 @pytest.mark.parametrize(
     ("query", "key", "sizes"),
     [
-        (training.topic_count_search, "k", {5: 5, 10: 10, 20: 20}),
-        (training.prior_search, "setting", {1: 10, 2: 10, 3: 10, 4: 10}),
+        ("topic_count_search", "k", {5: 5, 10: 10, 20: 20}),
+        ("prior_search", "setting", {1: 10, 2: 10, 3: 10, 4: 10}),
     ],
 )
-def test_searches_pick_the_most_coherent_model(spark, themed_dir, check_topics, query, key, sizes):
-    models = grouped(query(spark, themed_dir).collect(), key)
+def test_searches_pick_the_most_coherent_model(rows_from, check_topics, query, key, sizes):
+    models = grouped(rows_from(query), key)
     assert {name: len(topics) for name, topics in models.items()} == sizes
     best = max(sorted(models), key=lambda name: mean(row.coherence for row in models[name]))
     for name, topics in models.items():
@@ -150,8 +166,8 @@ def test_searches_pick_the_most_coherent_model(spark, themed_dir, check_topics,
         assert {row.is_best for row in topics} == {name == best}
 
 
-def test_stability_is_the_mean_best_overlap(spark, themed_dir, check_topics):
-    runs = grouped(training.topic_stability(spark, themed_dir).collect(), "run")
+def test_stability_is_the_mean_best_overlap(rows_from, check_topics):
+    runs = grouped(rows_from("topic_stability"), "run")
     assert runs.keys() == {1, 2, 3}
     for run, topics in runs.items():
         check_topics(scored(topics))
@@ -160,8 +176,8 @@ def test_stability_is_the_mean_best_overlap(spark, themed_dir, check_topics):
             assert row.stability == pytest.approx(mean(best))
 
 
-def test_the_two_trainers_find_matching_topics(spark, themed_dir, check_topics):
-    pairs = training.compare_gibbs_em_topics(spark, themed_dir).collect()
+def test_the_two_trainers_find_matching_topics(rows_from, check_topics):
+    pairs = rows_from("compare_gibbs_em_topics")
     assert sorted(row.gibbs_topic for row in pairs) == sorted(row.em_topic for row in pairs) == list(range(10))
     check_topics([(row.gibbs_terms, row.gibbs_coherence) for row in pairs])
     check_topics([(row.em_terms, row.em_coherence) for row in pairs])

@@ -4,5 +4,34 @@ import sys
 
 from pyspark import cloudpickle
 
+from topicloom.kernels.gibbs import Chain
+from topicloom.operators.em import EmSettings, fit_em, fit_em_mllib
+from topicloom.operators.evaluation import score_models
+from topicloom.operators.gibbs import fit_gibbs
+from topicloom.operators.inference import infer_mixes
+from topicloom.operators.lexicon import lexicon_from_corpus
+from topicloom.operators.model import TopicModel, encode_corpus
+from topicloom.operators.online import fit_online
+from topicloom.sources.models import read_model, write_model
+from topicloom.sources.tables import read_corpus, read_lexicon
+
+__all__ = [
+    "Chain",
+    "EmSettings",
+    "TopicModel",
+    "encode_corpus",
+    "fit_em",
+    "fit_em_mllib",
+    "fit_gibbs",
+    "fit_online",
+    "infer_mixes",
+    "lexicon_from_corpus",
+    "read_corpus",
+    "read_lexicon",
+    "read_model",
+    "score_models",
+    "write_model",
+]
+
 # Tasks carry the few functions they call, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,8 +2,7 @@
 
 Co-occurrence is counted over *units*: documents for UMass, sliding windows for NPMI. Units are
 grouped 64 to a block, and each word gets a bit mask per block. The units that hold two words are
-then the bits of an AND. All lists are scored in one pass over the corpus, and no group is larger
-than one list.
+then the bits of an AND. All lists are scored together, and no group grows with the corpus.
 
 Occurrences are ``(doc_id, term)`` rows. Narrow them to the listed words first, with
 ``WordLists.codebook`` or ``WordLists.keep_listed``, so that no others are shuffled.
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from topicloom.operators.lexicon import Codebook, Lexicon
 from topicloom.operators.terms import explode_tokens, kept_tokens
 from topicloom.runtime.sizing import colocate, lookup
+from topicloom.runtime.storage import checkpoint
 
 # Stands for "any word of the list" among the ranks, which start at 1.
 ANY_RANK = 0
@@ -63,6 +63,11 @@ class WordLists:
             )
         )
 
+    def summarize(self, scores: DataFrame, aggregate: str) -> DataFrame:
+        """From ``(list_id, score)`` rows to every list, with its ``n_pairs`` scores and an SQL aggregate of them."""
+        padded = scores.unionByName(self.table.select("list_id"), allowMissingColumns=True)
+        return padded.groupBy("list_id").agg(F.expr("int(count(score)) AS n_pairs"), F.expr(aggregate))
+
     def keep_listed(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``term`` is in any list."""
         return lookup(rows, self.ranked().select("term"), "term", "semi", broadcast=self.is_small)
@@ -107,20 +112,13 @@ def _document_masks(occurrences: DataFrame, by: Sequence[str] = ()) -> DataFrame
     return blocks.agg(F.expr("bit_or(shiftleft(1L, int(doc_id & 63))) AS mask"))
 
 
-def _count_pairs(
-    masks: DataFrame, lists: WordLists, block: Sequence[str], by: Sequence[str] = (), with_any: bool = False
-) -> DataFrame:
-    held = "sort_array(collect_list(struct(rank, mask)))"
-    if with_any:
-        held = f"array_prepend({held}, struct({ANY_RANK} AS rank, bit_or(mask) AS mask))"
+def _count_overlaps(blocks: DataFrame, keys: Sequence[str], word: str) -> DataFrame:
+    """Per ``keys``, the ``n`` units that two words share, from blocks' sorted ``held`` arrays of (word, mask)."""
     return (
-        lists.match(masks)
-        .groupBy("list_id", *by, *block)
-        .agg(F.expr(f"{held} AS held"))
-        .selectExpr("list_id", *by, "held", "posexplode_outer(held) AS (place, a)")
-        .selectExpr("list_id", *by, "a", "explode(slice(held, place + 1, size(held))) AS b")
+        blocks.selectExpr(*keys, "held", "posexplode_outer(held) AS (place, a)")
+        .selectExpr(*keys, "a", "explode(slice(held, place + 1, size(held))) AS b")
         .where("(a.mask & b.mask) != 0")
-        .groupBy("list_id", *by, F.expr("a.rank AS rank_a"), F.expr("b.rank AS rank_b"))
+        .groupBy(*keys, F.expr(f"a.{word} AS {word}_a"), F.expr(f"b.{word} AS {word}_b"))
         .agg(F.expr("sum(bit_count(a.mask & b.mask)) AS n"))
     )
 
@@ -133,7 +131,11 @@ def shared_documents(
     Only pairs that meet appear, with ``rank_a <= rank_b``; equal ranks count one word's documents.
     Counts from disjoint sets of documents add up. ``with_any`` adds the pairs of ``ANY_RANK``.
     """
-    return _count_pairs(_document_masks(occurrences, by), lists, ["block"], by, with_any)
+    held = "sort_array(collect_list(struct(rank, mask)))"
+    if with_any:
+        held = f"array_prepend({held}, struct({ANY_RANK} AS rank, bit_or(mask) AS mask))"
+    blocks = lists.match(_document_masks(occurrences, by)).groupBy("list_id", *by, "block")
+    return _count_overlaps(blocks.agg(F.expr(f"{held} AS held")), ["list_id", *by], "rank")
 
 
 def _pair_table(counts: DataFrame, lists: WordLists, by: Sequence[str] = ()) -> DataFrame:
@@ -212,33 +214,47 @@ def legacy_umass(counts: DataFrame, lists: WordLists, most_frequent_term: str |
     )
 
 
-def npmi(corpus: DataFrame, lexicon: Lexicon, lists: WordLists, width: int = 10) -> DataFrame:
-    """``(list_id, n_pairs, npmi)``: mean normalized pointwise mutual information (Bouma, 2009).
+def _shared_windows(documents: DataFrame, codebook: Codebook, width: int) -> DataFrame:
+    """``(term_a, term_b, n)``: the windows that hold both terms, with ``term_a <= term_b``.
 
-    A window is ``width`` consecutive terms, or all of a shorter document. Windows are never
-    listed: an occurrence sets the run of bits for the windows that cover it.
+    Windows are never listed: an occurrence sets the run of bits for the windows that cover it.
+    A block of 64 windows spans few positions, so it holds few terms however many are listed.
     """
-    documents = kept_tokens(colocate(corpus.select("doc_id", "text"), "doc_id"), lexicon).selectExpr(
-        "*", f"if(size(tokens) = 0, 0, greatest(size(tokens) - {width - 1}, 1)) AS windows"
-    )
     from_first = "shiftleft(-1L, greatest(first - 64 * block, 0))"
     up_to_last = "shiftrightunsigned(-1L, greatest(64 * block + 63 - last, 0))"
-    masks = (
-        lists.codebook(lexicon)
-        .translate(explode_tokens(documents))
+    blocks = (
+        codebook.translate(explode_tokens(documents))
         .selectExpr("doc_id", "term", f"greatest(pos - {width - 1}, 0) AS first", "least(pos, windows - 1) AS last")
         .selectExpr("*", "explode(sequence(shiftright(first, 6), shiftright(last, 6))) AS block")
         .groupBy("doc_id", "block", "term")
         .agg(F.expr(f"bit_or({from_first} & {up_to_last}) AS mask"))
+        .groupBy("doc_id", "block")
+        .agg(F.expr("sort_array(collect_list(struct(term, mask))) AS held"))
     )
-    score = (
-        "CASE WHEN n = 0 THEN -1 WHEN n = total THEN 1"
-        " ELSE ln((n / total) / ((n_a / total) * (n_b / total))) / -ln(n / total) END"
+    return _count_overlaps(blocks, [], "term")
+
+
+def npmi(corpus: DataFrame, lexicon: Lexicon, lists: WordLists, width: int = 10) -> DataFrame:
+    """``(list_id, n_pairs, npmi)``: mean normalized pointwise mutual information (Bouma, 2009).
+
+    A window is ``width`` consecutive terms, or all of a shorter document.
+    """
+    documents = kept_tokens(colocate(corpus.select("doc_id", "text"), "doc_id"), lexicon).selectExpr(
+        "*", f"if(size(tokens) = 0, 0, greatest(size(tokens) - {width - 1}, 1)) AS windows"
     )
-    return (
-        _pair_table(_count_pairs(masks, lists, ["doc_id", "block"]), lists)
-        .select("*", F.expr(f"{_count_alone('list_id', 'rank_b')} AS n_b"))
+    counts = checkpoint(_shared_windows(documents, lists.codebook(lexicon), width))
+    alone = counts.where("term_a = term_b").select("term_a", "n")
+    score = """
+        CASE WHEN n IS NULL THEN -1
+             WHEN n = total THEN 1
+             ELSE ln((n / total) / ((n_a / total) * (n_b / total))) / -ln(n / total) END"""
+    scores = (
+        lists.pairs()
+        .selectExpr("list_id", "least(word_a, word_b) AS term_a", "greatest(word_a, word_b) AS term_b")
+        .join(counts, ["term_a", "term_b"], "left")
+        .join(alone.toDF("term_a", "n_a"), "term_a", "left")
+        .join(alone.toDF("term_b", "n_b"), "term_b", "left")
         .withColumn("total", documents.selectExpr("sum(windows)").scalar())
-        .groupBy("list_id")
-        .agg(F.expr(f"int(count_if({_IS_PAIR})) AS n_pairs"), F.expr(f"avg(if({_IS_PAIR}, {score}, NULL)) AS npmi"))
+        .selectExpr("list_id", f"{score} AS score")
     )
+    return lists.summarize(scores, "avg(score) AS npmi")

@@ -89,11 +89,7 @@ def stored_umass(pairs: DataFrame, terms: Vocabulary, lists: WordLists) -> DataF
     scores = wanted.join(pairs, ["term_a", "term_b"], "left").selectExpr(
         "list_id", f"{pair_score('coalesce(n_docs, 0)', 'doc_freq')} AS score"
     )
-    return (
-        scores.unionByName(lists.table.select("list_id"), allowMissingColumns=True)
-        .groupBy("list_id")
-        .agg(F.expr("int(count(score)) AS n_pairs"), F.expr("coalesce(sum(score), 0) AS coherence"))
-    )
+    return lists.summarize(scores, "coalesce(sum(score), 0) AS coherence")
 
 
 def closest_companions(pairs: DataFrame, terms: Vocabulary, count: int = 10) -> DataFrame:

@@ -6,6 +6,7 @@ where it lies, and the new counts are summed. One seed gives one result under an
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from topicloom.operators.model import SEED, TOPICS, EncodedCorpus, TopicModel
 from topicloom.operators.segments import Segments, random_topics, segments_of_corpus, training_tasks
 from topicloom.runtime.iteration import Batches, BlockSet
 
+logger = logging.getLogger(__name__)
+
 SWEEPS = 50
 # Wide enough that NumPy's overhead per lockstep step is spread over thousands of documents.
 BLOCK_TOKENS = 500_000
@@ -94,6 +97,7 @@ class Sampler:
         self._tally = self._blocks.advance(step, self._tally)
         self.sweeps_done = number
         changed = layout.changed(self._tally).astype(np.int64)
+        logger.info("Sweep %d changed the topics of %d tokens", number, changed.sum())
         return SweepReport(changed, layout.log_likelihood(self._tally).copy() if measure else None)
 
     def run_until(self, sweeps: int) -> None:

@@ -29,6 +29,7 @@ Block = TypeVar("Block")
 Batches = Iterator[pa.RecordBatch]
 
 _CODEC = "lz4"
+# A task writes one row per block and a last one with its tally, so one cached pass yields both.
 _FIELDS = ("block", "tally")
 _SCHEMA = StructType([StructField(name, BinaryType()) for name in _FIELDS])
 
@@ -48,7 +49,7 @@ def _tally_row(tally: np.ndarray) -> pa.RecordBatch:
 
 
 def _values(batches: Iterable[pa.RecordBatch], field: str) -> Iterator[pa.Buffer]:
-    return (value.as_buffer() for batch in batches for value in batch[field])
+    return (value.as_buffer() for batch in batches for value in batch[field] if value.is_valid)
 
 
 def _add_up(batches: Iterable[pa.RecordBatch], shape: tuple[int, ...]) -> np.ndarray:
@@ -60,7 +61,7 @@ def _add_up(batches: Iterable[pa.RecordBatch], shape: tuple[int, ...]) -> np.nda
 
 def _sum_tallies(rows: DataFrame, tasks: int, shape: tuple[int, ...]) -> np.ndarray:
     """Sum the tallies of ``tasks`` tasks, merging them on the executors until few enough are left."""
-    tallies = rows.where("tally IS NOT NULL").selectExpr("tally")
+    tallies = rows.selectExpr("tally")
     while tasks > 1 and tasks * math.prod(shape) * 8 > COLLECT_BYTES:
         tasks = math.ceil(tasks / TALLY_FAN_IN)
         tallies = tallies.repartition(tasks).mapInArrow(
@@ -124,7 +125,7 @@ class BlockSet(Generic[Block]):
                 yield block
 
         durable = len(self._models_since_checkpoint) >= CHECKPOINT_INTERVAL
-        total = self._produce(self._blocks(), stepped, durable)
+        total = self._produce(self._rows, stepped, durable)
         if durable:
             self._drop_models()
         return total
@@ -137,18 +138,15 @@ class BlockSet(Generic[Block]):
             for block in _unpack(batches, kind):
                 add(block, shared_model, tally)
 
-        return tally_rows(self._blocks(), self._tasks, add_blocks, model, shape)
+        return tally_rows(self._rows, self._tasks, add_blocks, model, shape)
 
     def export(self, to_rows: Callable[..., pa.RecordBatch], schema: str, *model: Any) -> DataFrame:
         """The rows ``to_rows(block, *model)``. After an ``advance``, save them before the blocks move on."""
         kind, shared = self._kind, self._rows.sparkSession.sparkContext.broadcast(model)
-        return self._blocks().mapInArrow(
+        return self._rows.mapInArrow(
             lambda batches: (to_rows(block, *shared.value) for block in _unpack(batches, kind)), schema
         )
 
-    def _blocks(self) -> DataFrame:
-        return self._rows.where("block IS NOT NULL")
-
     def _produce(
         self, source: DataFrame, blocks: Callable[[Batches, np.ndarray], Iterable[Block]], durable: bool
     ) -> np.ndarray:

@@ -20,10 +20,14 @@ class CorpusIngest(StreamJob):
         schema = "path string, delivery_id bigint, modified_at timestamp, rule string, text string"
         self.corpus = IncrementalTable(spark, f"{target}/corpus", schema, latest_per_path)
 
+    def stored_versions(self, files: DataFrame) -> DataFrame:
+        """What is stored under the files' paths. For a batch of ordinary size this shuffles none of the corpus."""
+        return self.corpus.unmerged().join(files.select("path").distinct(), "path", "semi")
+
     def accepted(self, batch: DataFrame) -> DataFrame:
         """The texts of the batch's files that are newer than every stored version of their path."""
         files = current_files(batch.select("path", "delivery_id", "modified_at", "raw"))
-        return extract_text(newer_than(files, self.corpus.unmerged()))
+        return extract_text(newer_than(files, self.stored_versions(batch)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.corpus.apply(batch_id, self.accepted(batch))
@@ -46,7 +50,7 @@ class RevisedTermCounts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         added = checkpoint(self._files.accepted(batch))
-        replaced = latest_per_path(self._files.corpus.unmerged().join(added.select("path"), "path", "semi"))
+        replaced = latest_per_path(self._files.stored_versions(added))
         signed = added.selectExpr("delivery_id AS doc_id", "text", "1 AS sign").unionByName(
             replaced.selectExpr("delivery_id AS doc_id", "text", "-1 AS sign")
         )
