@@ -11,9 +11,9 @@ import pytest
 from tests.support import assert_same_rows, rows_of, run_sql
 from topicloom.jobs.publishing import read_cooccurrence, store_cooccurrence
 from topicloom.operators import cooccurrence, sketches
-from topicloom.operators.coherence import WordLists
 from topicloom.operators.model import encode_corpus
 from topicloom.operators.neighbours import nearest_documents
+from topicloom.operators.word_lists import WordLists
 from topicloom.plans import coherence, estimates, saved_model
 from topicloom.plans.catalog import QUERIES
 from topicloom.plans.sql import load_sql

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.operators import assignments, cooccurrence, topics
-from topicloom.operators.coherence import WordLists, shared_documents, umass
+from topicloom.operators.coherence import shared_documents, umass
 from topicloom.operators.lexicon import Lexicon
 from topicloom.operators.model import EncodedCorpus
 from topicloom.operators.saved_run import SavedRun
 from topicloom.operators.sketches import document_sketches
 from topicloom.operators.terms import occurrences
 from topicloom.operators.vocabulary import Vocabulary
+from topicloom.operators.word_lists import WordLists
 from topicloom.runtime.sizing import fits_broadcast
 from topicloom.runtime.storage import checkpoint, new_folder, refuse_existing
 from topicloom.sources.reports import read_reports, write_reports

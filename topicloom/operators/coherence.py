@@ -11,85 +11,26 @@ Occurrences are ``(doc_id, term)`` rows. Narrow them to the listed words first,
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators.lexicon import Codebook, Lexicon
 from topicloom.operators.terms import explode_tokens, kept_tokens
+from topicloom.operators.word_lists import WordLists
 from topicloom.runtime.sizing import colocate, lookup
 from topicloom.runtime.storage import checkpoint
 
 # Stands for "any word of the list" among the ranks, which start at 1.
 ANY_RANK = 0
 _IS_PAIR = "word_a IS NOT NULL"
-_CLEANED = "coalesce(array_distinct(array_compact(words)), array())"
-
-
-@dataclass(frozen=True, eq=False)
-class WordLists:
-    """A table of ``(list_id, words)``, and whether it is known to fit a broadcast.
-
-    Null words and later repeats are ignored. Words may be terms or term ids, as long as the
-    occurrences they are matched against have the same type.
-    """
-
-    table: DataFrame
-    is_small: bool
-
-    def cleaned(self) -> DataFrame:
-        """The table with each list's words as they count; never null."""
-        return self.table.withColumn("words", F.expr(_CLEANED))
-
-    def ranked(self) -> DataFrame:
-        """``(list_id, rank, term)`` for each listed word."""
-        placed = self.table.selectExpr("list_id", f"posexplode({_CLEANED}) AS (place, term)")
-        return placed.selectExpr("list_id", "place + 1 AS rank", "term")
-
-    def pairs(self) -> DataFrame:
-        """Replace ``words`` by ``(rank_a, rank_b, word_a, word_b)`` for each two of them, earlier word first."""
-        return (
-            self.cleaned()
-            .selectExpr("*", "posexplode(words) AS (before, word_a)")
-            .selectExpr("*", "posexplode(slice(words, before + 2, size(words))) AS (gap, word_b)")
-            .selectExpr(
-                "* EXCEPT (words, before, gap, word_a, word_b)",
-                "before + 1 AS rank_a",
-                "before + gap + 2 AS rank_b",
-                "word_a",
-                "word_b",
-            )
-        )
-
-    def summarize(self, scores: DataFrame, aggregate: str) -> DataFrame:
-        """From ``(list_id, score)`` rows to every list, with its ``n_pairs`` scores and an SQL aggregate of them."""
-        padded = scores.unionByName(self.table.select("list_id"), allowMissingColumns=True)
-        return padded.groupBy("list_id").agg(F.expr("int(count(score)) AS n_pairs"), F.expr(aggregate))
-
-    def keep_listed(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``term`` is in any list."""
-        return lookup(rows, self.ranked().select("term"), "term", "semi", broadcast=self.is_small)
-
-    def codebook(self, lexicon: Lexicon) -> Codebook:
-        """A codebook that finds just the listed terms in a corpus."""
-        terms = self.ranked().select("term")
-        if self.is_small:
-            return lexicon.codebook(pa.table({"term": terms.toArrow()["term"].unique()}))
-        return Codebook(lexicon.spellings(terms.distinct()), False)
-
-    def match(self, rows: DataFrame) -> DataFrame:
-        """Each row once per list that holds its ``term``, with that ``list_id`` and ``rank``."""
-        return lookup(rows, self.ranked(), "term", "inner", broadcast=self.is_small)
 
 
 def document_frequencies(occurrences: DataFrame, lists: WordLists) -> DataFrame:
     """``(list_id, rank, word, doc_freq)``: how many documents hold each listed word."""
     counts = _document_masks(occurrences).groupBy("term").agg(F.expr("sum(bit_count(mask)) AS n"))
-    return lists.ranked().join(counts, "term", "left").selectExpr(
-        "list_id", "rank", "term AS word", "coalesce(n, 0) AS doc_freq"
-    )
+    counted = lists.ranked().join(counts, "term", "left")
+    return counted.selectExpr("list_id", "rank", "term AS word", "coalesce(n, 0) AS doc_freq")
 
 
 def documents_with_first_word(occurrences: DataFrame, lists: WordLists) -> DataFrame:
@@ -152,14 +93,10 @@ def _pair_table(counts: DataFrame, lists: WordLists, by: Sequence[str] = ()) ->
         .repartition(*keys)
         .groupBy(*keys, "rank_a", "rank_b")
         .agg(F.expr("max(word_a) AS word_a"), F.expr("max(word_b) AS word_b"), F.expr("coalesce(sum(n), 0) AS n"))
-        .selectExpr("*", f"{_count_alone(*keys, 'rank_a')} AS n_a")
+        .selectExpr("*", f"sum(if(rank_a = rank_b, n, 0)) OVER (PARTITION BY {', '.join(keys)}, rank_a) AS n_a")
     )
 
 
-def _count_alone(*word_keys: str) -> str:
-    return f"sum(if(rank_a = rank_b, n, 0)) OVER (PARTITION BY {', '.join(word_keys)})"
-
-
 def pair_score(together: str, alone: str) -> str:
     """SQL for the UMass score of a pair (Mimno et al., 2011); null if the earlier word never occurs."""
     return f"ln(try_divide({together} + 1, {alone}))"

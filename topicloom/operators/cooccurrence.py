@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.kernels import ragged
-from topicloom.operators.coherence import WordLists, pair_score
+from topicloom.operators.coherence import pair_score
 from topicloom.operators.model import EncodedCorpus
 from topicloom.operators.ranking import top_per_group
 from topicloom.operators.vocabulary import Vocabulary, term_presence
+from topicloom.operators.word_lists import WordLists
 from topicloom.runtime.iteration import Batches
 from topicloom.runtime.sizing import cores, lookup
 

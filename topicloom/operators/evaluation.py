@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.dates import in_previous_period
 from topicloom.kernels.matching import best_pairing
-from topicloom.operators.coherence import WordLists, legacy_umass, shared_documents, umass
+from topicloom.operators.coherence import legacy_umass, shared_documents, umass
 from topicloom.operators.model import TOP_TERMS, EncodedCorpus, TopicModel
 from topicloom.operators.vocabulary import term_presence
+from topicloom.operators.word_lists import WordLists
 from topicloom.runtime.storage import checkpoint
 
 # UMass coherence, and the two miscounted variants of it that older reports hold.

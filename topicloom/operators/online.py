@@ -21,6 +21,7 @@ from topicloom.operators.model import PRIOR, SEED, TOPICS, EncodedCorpus, TopicM
 from topicloom.operators.segments import training_tasks
 from topicloom.operators.vocabulary import bag_of_words
 from topicloom.runtime.iteration import Batches, check_model_size, tally_rows
+from topicloom.runtime.sizing import distinct_periods
 from topicloom.runtime.storage import checkpoint
 
 MODEL_UPDATES = 20
@@ -117,7 +118,7 @@ def fit_by_period(
     ``t`` of every period to the same theme. Null is a period with no neighbours. Each returned
     model holds the expected counts of its own period's tokens.
     """
-    periods = sorted((row[0] for row in corpus.bags.select(period).distinct().collect()), key=lambda p: (p is None, p))
+    periods = distinct_periods(corpus.bags, period)
     topics, n_terms = base.weights.shape
     check_model_size((topics, len(periods), n_terms))
     if not periods:

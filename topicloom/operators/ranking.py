@@ -49,6 +49,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], number: str, start: int =
     placed = checkpoint(ranged.withColumn("_place", F.monotonically_increasing_id()))
     placed = placed.withColumn("_range", F.shiftright("_place", _PLACE_BITS))
 
+    # Only one number per partition is fetched and broadcast.
     sizes = dict(sorted(placed.groupBy("_range").count().collect()))
     firsts = list(accumulate(sizes.values(), initial=start))[:-1]
     offsets = rows.sparkSession.createDataFrame(

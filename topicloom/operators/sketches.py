@@ -8,9 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.operators.coherence import WordLists, pair_score
+from topicloom.operators.coherence import pair_score
 from topicloom.operators.lexicon import Lexicon
 from topicloom.operators.terms import kept_tokens, occurrences
+from topicloom.operators.word_lists import WordLists
 from topicloom.runtime.iteration import Batches
 
 COUNTERS = 100_000

@@ -11,8 +11,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Training replaces its checkpoint every few iterations; let Spark drop the older ones.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Training runs many short Python tasks, and each waits some 40 ms on loopback TCP.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

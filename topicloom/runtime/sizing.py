@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 16 << 20
+BROADCAST_BYTES = 10 << 20
 BROADCAST_ROWS = 1_000_000
 SPREAD_BYTES_PER_CORE = 16 << 20
 JOIN_SALTS = 32
+MAX_PERIODS = 100_000
 
 
 def cores(spark: SparkSession) -> int:
@@ -67,3 +68,9 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     if table.num_rows > limit:
         raise ValueError(f"{what} has more than {limit:,} rows")
     return table
+
+
+def distinct_periods(rows: DataFrame, period: str) -> list[int | None]:
+    """The values of a column such as a year, ascending with null last."""
+    values = collect_bounded(rows.select(period).distinct(), MAX_PERIODS, f"The list of {period} values")
+    return values.sort_by(period)[period].to_pylist()

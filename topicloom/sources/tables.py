@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.functions.dates import utc_year
 from topicloom.kernels.gibbs import Chain
-from topicloom.operators.coherence import WordLists
 from topicloom.operators.lexicon import Lexicon, load_lexicon
 from topicloom.operators.saved_run import SavedRun
 from topicloom.operators.vocabulary import Vocabulary
+from topicloom.operators.word_lists import WordLists
 from topicloom.runtime.sizing import fits_broadcast
 from topicloom.runtime.storage import exists
 

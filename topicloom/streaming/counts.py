@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.dates import utc_month_start
-from topicloom.operators.coherence import WordLists, shared_documents, umass
+from topicloom.operators.coherence import shared_documents, umass
 from topicloom.operators.lexicon import Lexicon
 from topicloom.operators.ranking import top_per_group
 from topicloom.operators.terms import coded_occurrences, term_frequencies
 from topicloom.operators.vocabulary import VOCABULARY_SIZE, most_frequent
+from topicloom.operators.word_lists import WordLists
 from topicloom.streaming.state import IncrementalTable, SnapshotTable, StreamJob, sum_by
 
 _FREQUENCIES = "term string, n bigint, n_docs bigint"
