@@ -34,6 +34,11 @@ def grow_tree(points: np.ndarray, leaf_points: int, fewest: int) -> Tree:
     return grow(points)
 
 
+def leaf_count(tree: Tree) -> int:
+    """How many leaves the tree has. They are numbered from 0, from its lower to its upper end."""
+    return tree + 1 if isinstance(tree, int) else leaf_count(tree[-1])
+
+
 def home_leaves(tree: Tree, points: np.ndarray, rows: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
     """Each leaf with the rows of the points that lie in it."""
     rows = np.arange(len(points)) if rows is None else rows
@@ -48,6 +53,11 @@ def home_leaves(tree: Tree, points: np.ndarray, rows: np.ndarray | None = None)
     yield from home_leaves(upper, points, rows[above])
 
 
+def _could_beat(squared_distances: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    """For unit vectors, similarity is one minus half the squared distance."""
+    return 1 - squared_distances / 2 > floors + SIMILARITY_TOLERANCE
+
+
 def other_leaves(tree: Tree, points: np.ndarray, floors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each leaf with the rows of outside points that might find a similarity above their floor in it.
 
@@ -65,8 +75,7 @@ def other_leaves(tree: Tree, points: np.ndarray, floors: np.ndarray) -> Iterator
         other_axes = distance - (values - values.clip(low, high)) ** 2
         for child, side, inside in ((lower, (low, cut), values <= cut), (upper, (cut, high), values > cut)):
             to_child = other_axes + (values - values.clip(*side)) ** 2
-            # For unit vectors, similarity is one minus half the squared distance.
-            near = 1 - to_child / 2 > floors[rows] + SIMILARITY_TOLERANCE
+            near = _could_beat(to_child, floors[rows])
             if near.any():
                 yield from visit(child, rows[near], (at_home & inside)[near], to_child[near], {**box, axis: side})
 
@@ -87,7 +96,11 @@ def nearest(
 
     def search(leaf: int, rows: np.ndarray) -> None:
         candidates = members[leaf]
-        similarities = queries[rows, :-1] @ points[candidates, :-1].T
+        seekers, vectors = queries[rows, :-1], points[candidates, :-1]
+        # A leaf's points, and copies above all, often fill only a corner of its region.
+        gaps = seekers - seekers.clip(vectors.min(axis=0), vectors.max(axis=0))
+        near = _could_beat(np.einsum("ij,ij->i", gaps, gaps), floors[rows])
+        rows, similarities = rows[near], seekers[near] @ vectors.T
         similarities[query_ids[rows, None] == point_ids[candidates]] = -np.inf
         improved = similarities.max(axis=1) > floors[rows]
         rows = rows[improved]

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from topicloom.kernels.gibbs import Chain
 from topicloom.operators.ranking import top_per_group
-from topicloom.operators.segments import SEGMENT_TOKENS
 from topicloom.runtime.sizing import BROADCAST_ROWS, lookup, spread
 
+STRETCH_TOKENS = 4_096
+
 
 def _per_topic(topics: int, expression: Callable[[int], str]) -> str:
     """SQL for an array with one generated expression per topic, which Spark compiles, unlike a lambda."""
@@ -84,7 +85,7 @@ def token_conditionals(tokens: DataFrame, chain: Chain, n_terms: int) -> DataFra
 
     # A document's counts are copied to each stretch of it, so no join key has more than a stretch's tokens.
     keys = ["doc_id", "stretch"]
-    stretches = spread(tokens.selectExpr("*", f"pos div {SEGMENT_TOKENS} AS stretch"), *keys)
+    stretches = spread(tokens.selectExpr("*", f"pos div {STRETCH_TOKENS} AS stretch"), *keys)
     whole_document = _per_topic(chain.topics, lambda topic: f"sum(counts[{topic}]) OVER (PARTITION BY doc_id)")
     by_document = topic_histograms(stretches, keys, chain.topics).selectExpr(*keys, f"{whole_document} AS in_document")
     by_term = topic_histograms(tokens, ["term_id"], chain.topics).selectExpr("term_id", "counts AS in_term")

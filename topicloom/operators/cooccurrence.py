@@ -25,7 +25,7 @@ from topicloom.runtime.sizing import cores, lookup
 BAND_CELLS = 25_000_000
 FEWEST_SHARD_TOKENS = 30_000_000
 SHARDS_PER_CORE = 8
-OUTPUT_BATCH_ROWS = 100_000
+OUTPUT_BATCH_TERMS = 32
 PIVOT_TERMS = 32
 
 
@@ -40,30 +40,34 @@ def pair_counts(
     shards = max(1, min(SHARDS_PER_CORE * cores(spark), corpus.n_tokens // shard_tokens))
     bands = max(1, math.ceil(n_terms**2 / band_cells), cores(spark) // shards)
 
-    def count_band(batches: Batches) -> Batches:
-        # Band b holds the rows of the terms b, b + bands, ..., which evens out the frequent ones.
-        matrix, band = np.zeros((math.ceil(n_terms / bands), n_terms), np.int64), 0
-        for batch in batches:
-            band = batch["task"][0].as_py() % bands
-            values, lengths = ragged.from_arrow(batch["term_ids"])
-            for terms in np.split(values.astype(np.intp), ragged.starts(lengths)[1:]):
-                row_starts = terms[terms % bands == band] // bands * n_terms
-                np.add.at(matrix.ravel(), (row_starts[:, None] + terms).ravel(), 1)
-        first_terms = np.arange(len(matrix), dtype=np.int32) * bands + band
-        rows, term_b = np.nonzero((matrix > 0) & (first_terms[:, None] < np.arange(n_terms)))
-        pairs = {"term_a": first_terms[rows], "term_b": term_b.astype(np.int32), "n_docs": matrix[rows, term_b]}
-        yield from pa.table(pairs).to_batches(OUTPUT_BATCH_ROWS)
-
     first_task = f"int(pmod(xxhash64(doc_id), {shards})) * {bands}"
     counts = (
         corpus.bags.selectExpr("doc_id", "array_distinct(term_ids) AS term_ids")
         .selectExpr("term_ids", f"explode(sequence({first_task}, {first_task} + {bands - 1})) AS task")
         .repartitionById(shards * bands, "task")
-        .mapInArrow(count_band, "term_a int, term_b int, n_docs bigint")
+        .mapInArrow(lambda batches: _count_band(batches, bands, n_terms), "term_a int, term_b int, n_docs bigint")
     )
     return counts if shards == 1 else counts.groupBy("term_a", "term_b").agg(F.expr("sum(n_docs) AS n_docs"))
 
 
+def _count_band(batches: Batches, bands: int, n_terms: int) -> Batches:
+    """One task's pair counts. Band ``b`` has the rows of terms ``b, b + bands, ...``, to even out frequent ones."""
+    matrix, band = np.zeros((math.ceil(n_terms / bands), n_terms), np.int64), 0
+    for batch in batches:
+        band = batch["task"][0].as_py() % bands
+        values, lengths = ragged.from_arrow(batch["term_ids"])
+        for terms in np.split(values.astype(np.intp), ragged.starts(lengths)[1:]):
+            row_starts = terms[terms % bands == band] // bands * n_terms
+            np.add.at(matrix.ravel(), (row_starts[:, None] + terms).ravel(), 1)
+
+    for start in range(0, len(matrix), OUTPUT_BATCH_TERMS):
+        counts = matrix[start : start + OUTPUT_BATCH_TERMS]
+        first_terms = (start + np.arange(len(counts), dtype=np.int32)) * bands + band
+        rows, others = np.nonzero((counts > 0) & (first_terms[:, None] < np.arange(n_terms)))
+        pairs = {"term_a": first_terms[rows], "term_b": others.astype(np.int32), "n_docs": counts[rows, others]}
+        yield pa.record_batch(pairs)
+
+
 def document_counts(corpus: EncodedCorpus) -> DataFrame:
     """``(term_id, term, doc_freq)``: how many documents hold each vocabulary term."""
     counts = term_presence(corpus.bags).groupBy("term_id").agg(F.expr("count(*) AS doc_freq"))

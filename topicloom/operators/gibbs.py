@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from topicloom.kernels import ragged
 from topicloom.kernels.gibbs import Chain, GibbsBlock
 from topicloom.operators.model import SEED, TOPICS, EncodedCorpus, TopicModel
-from topicloom.operators.segments import Segments, random_topics, segments_of_corpus, training_tasks
+from topicloom.operators.segments import Segments, random_topic, random_topics, segments_of_corpus, training_tasks
 from topicloom.runtime.iteration import Batches, BlockSet
 
 logger = logging.getLogger(__name__)
@@ -165,7 +165,7 @@ def _open_sampler(
 @contextmanager
 def start_sampler(segments: Segments, chains: Sequence[Chain] = (Chain(),)) -> Iterator[Sampler]:
     """A sampler whose chains each start from uniformly random topics."""
-    starts = {f"topics_{index}": random_topics(c.topics, c.seed, "segment") for index, c in enumerate(chains)}
+    starts = {f"topics_{index}": random_topics(chain.topics, chain.seed) for index, chain in enumerate(chains)}
     with _open_sampler(segments, segments.rows.withColumns(starts), list(starts), chains, 0) as sampler:
         yield sampler
 
@@ -179,9 +179,8 @@ def resume_sampler(segments: Segments, chain: Chain, sweeps_done: int) -> Iterat
 
 def initial_assignments(bags: DataFrame, topics: int = TOPICS, seed: int = SEED) -> DataFrame:
     """``(doc_id, pos, term_id, topic)``: the state from which ``start_sampler`` sets out with this seed."""
-    started = bags.select("doc_id", "term_ids", random_topics(topics, seed).alias("topics"))
-    tokens = started.selectExpr("doc_id", "topics", "posexplode_outer(term_ids) AS (pos, term_id)")
-    return tokens.selectExpr("doc_id", "pos", "term_id", "topics[pos] AS topic")
+    tokens = bags.selectExpr("doc_id", "posexplode(term_ids) AS (pos, term_id)")
+    return tokens.selectExpr("*", f"{random_topic(topics, seed, 'pos')} AS topic")
 
 
 def fit_gibbs(corpus: EncodedCorpus, chains: Sequence[Chain] = (Chain(),), sweeps: int = SWEEPS) -> list[TopicModel]:

@@ -8,13 +8,15 @@ are dealt out over many cells, and find each other without travelling.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from topicloom.kernels import ragged
-from topicloom.kernels.nearest import Tree, grow_tree, home_leaves, nearest, other_leaves
+from topicloom.kernels.nearest import Tree, grow_tree, home_leaves, leaf_count, nearest, other_leaves
 from topicloom.operators.ranking import top_per_group
 from topicloom.runtime.iteration import Batches
 from topicloom.runtime.sizing import partition_count
@@ -48,15 +50,12 @@ def nearest_documents(histograms: DataFrame, count: int = 5, cell_documents: int
                 cell[rows] = leaf
             yield batch.add_column(0, "cell", cell)
 
-    def search_own_cell(cell: pa.Table) -> pa.Table:
-        return _search_own_cell(cell, tree.value, count)
-
-    def search_for_visitors(cell: pa.Table) -> pa.Table:
-        return _search_for_visitors(cell, count)
+    def per_cell(rows: DataFrame, search: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        return rows.repartitionById(leaf_count(tree.value), "cell").groupBy("cell").applyInArrow(search, _SEARCHES)
 
     placed = points.mapInArrow(assign_cells, _POINTS)
-    searches = placed.repartition(2 * cells, "cell").groupBy("cell").applyInArrow(search_own_cell, _SEARCHES)
-    answers = searches.repartition(2 * cells, "cell").groupBy("cell").applyInArrow(search_for_visitors, _SEARCHES)
+    searches = per_cell(placed, lambda cell: _search_own_cell(cell, tree.value, count))
+    answers = per_cell(searches, lambda cell: _search_for_visitors(cell, count))
     candidates = answers.selectExpr(
         "doc_id", "inline(arrays_zip(neighbour_ids, similarities)) AS (neighbour_id, similarity)"
     ).where("neighbour_id != doc_id")

@@ -16,11 +16,13 @@ from topicloom.operators.assignments import topic_histograms
 from topicloom.operators.em import EmSettings, start_em
 from topicloom.operators.gibbs import resume_sampler
 from topicloom.operators.model import TopicModel
-from topicloom.operators.segments import SEGMENT_TOKENS, Segments, segments_of_tokens
+from topicloom.operators.segments import LONGEST_WHOLE_DOCUMENT, Segments, segments_of_tokens
 from topicloom.operators.vocabulary import Vocabulary
 from topicloom.runtime.iteration import MAX_MODEL_CELLS
 from topicloom.runtime.sizing import BROADCAST_ROWS, collect_bounded, lookup
 
+TermIds = pa.ChunkedArray | np.ndarray
+
 
 class InvalidRunError(ValueError):
     """A saved state disagrees with its vocabulary or its number of topics."""
@@ -60,10 +62,10 @@ class SavedRun:
             raise InvalidRunError(f"{strays} tokens have a topic outside 0 to {self.chain.topics - 1}")
         return TopicModel(table.select(["term_id", "term"]), np.ascontiguousarray(counts.T))
 
-    def segments(self, segment_tokens: int = SEGMENT_TOKENS) -> Segments:
+    def segments(self, longest_whole: int = LONGEST_WHOLE_DOCUMENT) -> Segments:
         """The validated state as training segments, with term ids replaced by columns of ``model``."""
         encoded = self._renumber_terms(self.tokens, self.model.terms["term_id"], self._columns)
-        return segments_of_tokens(encoded, len(self._columns), int(self.model.weights.sum()), segment_tokens)
+        return segments_of_tokens(encoded, len(self._columns), int(self.model.weights.sum()), longest_whole)
 
     def restore_term_ids(self, tokens: DataFrame) -> DataFrame:
         """Give the tokens of a sampler over ``segments()`` this run's term ids again."""
@@ -74,7 +76,7 @@ class SavedRun:
         return np.arange(self.model.terms.num_rows, dtype=np.int32)
 
     @staticmethod
-    def _renumber_terms(tokens: DataFrame, old_ids, new_ids) -> DataFrame:
+    def _renumber_terms(tokens: DataFrame, old_ids: TermIds, new_ids: TermIds) -> DataFrame:
         mapping = tokens.sparkSession.createDataFrame(pa.table({"term_id": old_ids, "new_id": new_ids}))
         renumbered = lookup(tokens, mapping, "term_id", "inner", broadcast=len(old_ids) <= BROADCAST_ROWS)
         return renumbered.withColumn("term_id", renumbered["new_id"]).select(*tokens.columns)

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from topicloom.operators.model import EncodedCorpus
 from topicloom.runtime.sizing import partition_count
 
-SEGMENT_TOKENS = 32_768
+LONGEST_WHOLE_DOCUMENT = 32_768
+# Many short pieces spread evenly over tasks, and are sampled in lockstep like ordinary documents.
+SEGMENT_TOKENS = 512
 # Only the longest documents are split, which bounds what is broadcast. Any that stays whole is
 # trained in full and holds less than 1/MAX_SPLIT_DOCUMENTS of the corpus.
 MAX_SPLIT_DOCUMENTS = 20_000
@@ -42,32 +44,33 @@ def training_tasks(rows: DataFrame, n_tokens: int, fewest_tokens: int) -> int:
     return partition_count(rows.sparkSession, n_tokens, fewest_items=fewest_tokens, most_items=MOST_TOKENS_PER_TASK)
 
 
-def random_topics(topics: int, seed: int, first_pos: str = "0") -> Column:
-    """A uniformly random topic for each of ``term_ids``, fixed by the seed, ``doc_id`` and position."""
-    draw = f"pmod(xxhash64(bigint({seed}), doc_id, bigint({first_pos} + place)), {topics})"
-    return F.expr(f"transform(term_ids, (term, place) -> int({draw}))")
+def random_topic(topics: int, seed: int, pos: str) -> str:
+    """SQL for a uniformly random topic, fixed by the seed, ``doc_id`` and the token's position."""
+    return f"int(pmod(xxhash64(bigint({seed}), doc_id, bigint({pos})), {topics}))"
 
 
-def segments_of_corpus(corpus: EncodedCorpus, segment_tokens: int = SEGMENT_TOKENS) -> Segments:
+def random_topics(topics: int, seed: int) -> Column:
+    """The ``random_topic`` of each token of a segment."""
+    return F.expr(f"transform(term_ids, (term, place) -> {random_topic(topics, seed, 'segment + place')})")
+
+
+def segments_of_corpus(corpus: EncodedCorpus, longest_whole: int = LONGEST_WHOLE_DOCUMENT) -> Segments:
     """Segment an encoded corpus for training from scratch."""
-    bags, n_split = _with_split_ids(corpus.bags, corpus.bags, segment_tokens)
-    rows = bags.selectExpr(
-        "*", f"explode(sequence(0, if(split_id < 0, 0, n_tokens - 1), {segment_tokens})) AS segment"
-    ).selectExpr(
-        "doc_id",
-        "segment",
-        "split_id",
-        f"if(split_id < 0, term_ids, slice(term_ids, segment + 1, {segment_tokens})) AS term_ids",
-    )
+    bags, n_split = _with_split_ids(corpus.bags, corpus.bags, longest_whole)
+    length = f"if(split_id < 0, n_tokens, {min(SEGMENT_TOKENS, longest_whole)})"
+    piece = f"struct(start AS segment, slice(term_ids, start + 1, {length}) AS term_ids)"
+    pieces = f"transform(sequence(0, n_tokens - 1, {length}), start -> {piece})"
+    rows = bags.selectExpr("doc_id", "split_id", f"inline({pieces})")
     return Segments(rows, corpus.n_tokens, corpus.terms.num_rows, n_split)
 
 
 def segments_of_tokens(
-    tokens: DataFrame, n_terms: int, n_tokens: int, segment_tokens: int = SEGMENT_TOKENS
+    tokens: DataFrame, n_terms: int, n_tokens: int, longest_whole: int = LONGEST_WHOLE_DOCUMENT
 ) -> Segments:
     """Segment rows of ``(doc_id, pos, term_id, topic)``, keeping their ``positions`` and ``topics``."""
     lengths = tokens.groupBy("doc_id").agg(F.expr("count(*) AS n_tokens"))
-    marked, n_split = _with_split_ids(tokens, lengths, segment_tokens)
+    marked, n_split = _with_split_ids(tokens, lengths, longest_whole)
+    segment_tokens = min(SEGMENT_TOKENS, longest_whole)
     rows = (
         marked.selectExpr("*", f"if(split_id < 0, 0, bigint(pos) - pmod(pos, {segment_tokens})) AS segment")
         .groupBy("doc_id", "segment", "split_id")
@@ -79,8 +82,8 @@ def segments_of_tokens(
     return Segments(rows, n_tokens, n_terms, n_split)
 
 
-def _with_split_ids(rows: DataFrame, lengths: DataFrame, segment_tokens: int) -> tuple[DataFrame, int]:
-    outsized = lengths.select("doc_id", "n_tokens").where(f"n_tokens > {segment_tokens}")
+def _with_split_ids(rows: DataFrame, lengths: DataFrame, longest_whole: int) -> tuple[DataFrame, int]:
+    outsized = lengths.select("doc_id", "n_tokens").where(f"n_tokens > {longest_whole}")
     split = outsized.orderBy(F.desc("n_tokens"), "doc_id").limit(MAX_SPLIT_DOCUMENTS).toArrow().select(["doc_id"])
     if not split.num_rows:
         return rows.withColumn("split_id", F.lit(-1)), 0

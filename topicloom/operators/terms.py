@@ -69,21 +69,27 @@ def term_counts(corpus: DataFrame, lexicon: Lexicon, by: Sequence[str] = ()) ->
     return token_counts(corpus, lexicon, by).groupBy(*by, "term").agg(F.expr("sum(n) AS n"))
 
 
-def _flagged_occurrences(corpus: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each document's terms in sorted order, with their ``place``, and ``is_first`` once per distinct term."""
+def _frequencies(corpus: DataFrame, lexicon: Lexicon, by: Sequence[str]) -> DataFrame:
+    """``term_frequencies`` with ``leads``, which counts every document once, under one of its terms."""
+    texts = colocate(corpus.select("doc_id", "text", *by), "doc_id")
+    # A document lists all its terms and then its distinct ones, so one aggregation finds both counts.
     return (
-        occurrences(colocate(corpus, "doc_id"), lexicon)
-        .groupBy(*document_columns(corpus))
-        .agg(F.expr("sort_array(collect_list(term)) AS terms"))
-        .selectExpr("*", "posexplode(terms) AS (place, term)")
-        .selectExpr("* EXCEPT (terms)", "place = 0 OR term != terms[place - 1] AS is_first")
+        occurrences(texts, lexicon)
+        .groupBy("doc_id", *by)
+        .agg(F.expr("collect_list(term) AS terms"))
+        .selectExpr(*by, "size(terms) AS length", "posexplode(terms || array_distinct(terms)) AS (place, term)")
+        .groupBy(*by, "term")
+        .agg(
+            F.expr("count_if(place < length) AS n"),
+            F.expr("count_if(place >= length) AS n_docs"),
+            F.expr("count_if(place = 0) AS leads"),
+        )
     )
 
 
 def term_frequencies(corpus: DataFrame, lexicon: Lexicon, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, term, n, n_docs)``: each term's occurrences and the documents that hold it."""
-    flagged = _flagged_occurrences(corpus.select("doc_id", "text", *by), lexicon)
-    return flagged.groupBy(*by, "term").agg(F.expr("count(*) AS n"), F.expr("count_if(is_first) AS n_docs"))
+    return _frequencies(corpus, lexicon, by).drop("leads")
 
 
 def document_cloud_weights(corpus: DataFrame, lexicon: Lexicon, max_words: int = 5_000) -> DataFrame:
@@ -120,15 +126,10 @@ def stop_word_candidates(corpus: DataFrame, lexicon: Lexicon, min_share: float =
     These are the terms held by at least ``min_share`` of the documents that hold any, and the
     stop words that lemmatizing brings back.
     """
-    # Every document with a term has exactly one at place 0, so those places count the documents.
-    frequencies = checkpoint(
-        _flagged_occurrences(corpus.select("doc_id", "text"), lexicon)
-        .groupBy("term")
-        .agg(F.expr("count(*) AS n"), F.expr("count_if(is_first) AS n_docs"), F.expr("count_if(place = 0) AS opens"))
-    )
+    frequencies = checkpoint(_frequencies(corpus, lexicon, []))
     listed = lexicon.stop_words.selectExpr("word AS term", "true AS listed").distinct()
     return (
-        frequencies.withColumn("doc_share", F.col("n_docs") / frequencies.selectExpr("sum(opens)").scalar())
+        frequencies.withColumn("doc_share", F.col("n_docs") / frequencies.selectExpr("sum(leads)").scalar())
         .join(listed, "term", "left")
         .selectExpr("term", "n", "n_docs", "doc_share", "listed IS NOT NULL AS is_stop_word")
         .where(f"doc_share >= {min_share}D OR is_stop_word")

@@ -110,8 +110,8 @@ def count_vectors(bags: DataFrame) -> DataFrame:
 
 def term_cells(vectors: DataFrame) -> DataFrame:
     """``count_vectors`` as the non-zero cells of a matrix: one row per document and ``term_id``, with ``n``."""
-    cells = vectors.selectExpr("*", "posexplode_outer(term_ids) AS (place, term_id)")
-    return cells.selectExpr("* EXCEPT (term_ids, counts, place)", "bigint(counts[place]) AS n")
+    cells = "inline(arrays_zip(term_ids, CAST(counts AS array<bigint>))) AS (term_id, n)"
+    return vectors.selectExpr("* EXCEPT (term_ids, counts)", cells)
 
 
 def term_presence(bags: DataFrame) -> DataFrame:
