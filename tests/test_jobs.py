@@ -131,6 +131,23 @@ def test_a_job_can_score_as_older_reports_did(spark, awkward_dir, tmp_path):
     assert_same_rows(topics.select("topic", "coherence"), expected)
 
 
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("ingest {data}/motion_files.parquet {out} --spaced", "corpus"),
+        ("merge {data}/motions.parquet {data}/motion_files.parquet {out}", "version-00000001/corpus"),
+        ("audit {data}/motion_files.parquet {out}/rejects", "rejects"),
+        ("study {data}/motion_files.parquet {out} --lexicon {data} --sweeps 0 --iterations 0", "quarantine"),
+        ("resume {data} {out} --sweeps 21", "version-00000021/tokens"),
+        ("publish {data} {out}/topics {out}/scores", "scores"),
+        ("stream vocabulary {data} {out}", "dictionary/version-00000000"),
+    ],
+)
+def test_each_command_writes_its_output(spark, awkward_dir, tmp_path, command, written):
+    cli.main([word.format(data=awkward_dir, out=tmp_path / "out") for word in command.split()])
+    assert list((tmp_path / "out" / written).glob("part-*"))
+
+
 def test_query_command_writes_the_result(spark, awkward_dir, tmp_path):
     cli.main(["query", "tokenize_motions", awkward_dir, "--output", str(tmp_path / "tokens")])
     assert spark.read.parquet(str(tmp_path / "tokens")).count() == len(MOTIONS)

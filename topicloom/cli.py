@@ -81,7 +81,8 @@ def _em(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _study(spark: SparkSession, args: Arguments) -> DataFrame:
     """Go from XML files to the scored topics of both trainers."""
-    return training.study(spark, args.source, args.target, _lexicon(spark, args))
+    lexicon = _lexicon(spark, args)
+    return training.study(spark, args.source, args.target, lexicon, sweeps=args.sweeps, iterations=args.iterations)
 
 
 def _resume(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -141,11 +142,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--vocabulary-size", type=int, default=VOCABULARY_SIZE)
         command.add_argument("--measure", choices=MEASURES, default=MEASURES[0], help="how to score coherence")
         command.add_argument("--trial-documents", type=int, metavar="N", help="train on the first N documents only")
-    em.add_argument("--iterations", type=int, default=ITERATIONS)
+    for command in (em, study):
+        command.add_argument("--iterations", type=int, default=ITERATIONS)
     em.add_argument("--mllib", action="store_true", help="use Spark ML's optimizer")
 
     resume = add(_resume, data_dir=_DATA_HELP, target="where the states are saved")
-    for command in (gibbs, resume):
+    for command in (gibbs, study, resume):
         command.add_argument("--sweeps", type=int, default=SWEEPS)
     add(_publish, data_dir=_DATA_HELP, **reports)
 

@@ -167,8 +167,21 @@ class GibbsBlock:
         return ragged.narrow(drawn)
 
 
-def _draw_in_lockstep(widths, cells, topics, uniforms, document, elsewhere, cell_weights, alpha) -> None:
-    """Redraw one token of many segments per step, updating the arrays in place."""
+def _draw_in_lockstep(
+    widths: np.ndarray,
+    cells: np.ndarray,
+    topics: np.ndarray,
+    uniforms: np.ndarray,
+    document: np.ndarray,
+    elsewhere: np.ndarray,
+    cell_weights: np.ndarray,
+    alpha: float,
+) -> None:
+    """Redraw one token of many segments per step, updating the arrays in place.
+
+    ``cells``, ``topics`` and ``uniforms`` have an entry per token. By segment and topic, ``document``
+    is ``n_dt`` and ``elsewhere`` is ``n_t + Vb - n_dt``. By cell and topic, ``cell_weights`` is ``n_tw + b``.
+    """
     n_topics = document.shape[1]
     # Counts are updated through flat views, where one index reaches a row's topic.
     flat_document, document_rows = document.ravel(), np.arange(len(document)) * n_topics
@@ -192,7 +205,15 @@ def _draw_in_lockstep(widths, cells, topics, uniforms, document, elsewhere, cell
         count(step, width, 1.0)
 
 
-def _draw_one_by_one(cells, topics, uniforms, own, elsewhere, cell_weights, alpha) -> list[int]:
+def _draw_one_by_one(
+    cells: list[int],
+    topics: list[int],
+    uniforms: list[float],
+    own: list[float],
+    elsewhere: list[float],
+    cell_weights: list[list[float]],
+    alpha: float,
+) -> list[int]:
     """Finish one long segment, with the very same arithmetic as ``_draw_in_lockstep``."""
     pull = [(count + alpha) / (count + others) for count, others in zip(own, elsewhere)]
     drawn = []

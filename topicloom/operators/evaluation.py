@@ -104,6 +104,7 @@ def pair_topics(described: DataFrame, topics: int) -> DataFrame:
     Returns ``(first, second, n_shared)``, where the first two are structs of the described columns.
     """
     gains = np.zeros((topics, topics), np.int32)
+    # At most one row per pair of topics.
     for row in shared_terms(described).where("model = 0").collect():
         gains[row.topic, row.other_topic] = row.n_shared
     own, partners = np.arange(topics), best_pairing(gains)

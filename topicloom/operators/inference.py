@@ -76,9 +76,8 @@ def leading_topics(corpus: DataFrame, lexicon: Lexicon, model: TopicModel) -> Da
 
 def mean_shares(mixes: DataFrame, group: str) -> DataFrame:
     """``(group, topic, n_docs, mean_share)``. Null is a group like any other."""
-    return explode_shares(mixes).groupBy(group, "topic").agg(
-        F.expr("count(*) AS n_docs"), F.expr("avg(share) AS mean_share")
-    )
+    groups = explode_shares(mixes).groupBy(group, "topic")
+    return groups.agg(F.expr("count(*) AS n_docs"), F.expr("avg(share) AS mean_share"))
 
 
 def trends(mixes: DataFrame, period: str) -> DataFrame:
@@ -90,7 +89,8 @@ def profiles(mixes: DataFrame, group: str) -> DataFrame:
     """``mean_shares`` with each one's ``lift`` over the topic's mean share in all documents."""
     shares = mean_shares(mixes, group)
     overall = shares.groupBy("topic").agg(F.expr("sum(n_docs * mean_share) / sum(n_docs) AS overall"))
-    return shares.join(overall, "topic").selectExpr(*shares.columns, "mean_share / overall AS lift")
+    # One row per topic.
+    return shares.join(F.broadcast(overall), "topic").selectExpr(*shares.columns, "mean_share / overall AS lift")
 
 
 def heldout_perplexity(

@@ -1,6 +1,7 @@
 """From texts to terms: tokens that are long enough, are no stop words, and have been lemmatized.
 
 A corpus is ``(doc_id, text, ...)`` with a unique ``doc_id``. Further columns are carried along.
+A group by ``doc_id`` is therefore never larger than the one text that it came from.
 """
 
 from __future__ import annotations

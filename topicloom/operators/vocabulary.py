@@ -84,7 +84,7 @@ def vocabulary_per_group(corpus: DataFrame, group: str, size: int = VOCABULARY_S
 def bag_of_words(corpus: DataFrame, codebook: Codebook) -> DataFrame:
     """Replace ``text`` by ``term_ids`` in text order, repeats kept, and their count ``n_tokens``.
 
-    Documents without a vocabulary term give no row.
+    Documents without a vocabulary term give no row. A bag is never larger than the one text it encodes.
     """
     return (
         coded_occurrences(corpus, codebook)
