@@ -62,6 +62,23 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str, *, broadcast:
     return salted.join(replicas, [key, "_salt"], how).drop("_salt")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has, which is also how many ways a hot key can usefully be split."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join two large tables when one ``key`` may hold most of ``rows``; ``how`` is inner or left.
+
+    A key's rows are dealt out by ``spread_by`` over as many salts as there are partitions, and a row
+    of ``table`` is copied only to the salts that its key uses. ``rows`` is read twice, so save it first.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    in_use = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"))
+    replicas = table.join(in_use, key).withColumn("_salt", F.explode("_salt"))
+    return salted.join(replicas, [key, "_salt"], how).drop("_salt")
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     """Fetch a model-sized table, failing instead of truncating if it has over ``limit`` rows."""
     table = rows.limit(limit + 1).toArrow()

@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Rows of a scratch table may be megabytes wide, so sizes are checked early and row groups kept small.
+_SCRATCH_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``.
@@ -129,3 +133,34 @@ class CreatedFolders:
             self._paths.remove(path)
             file_system, created = _resolve(self._spark, path)
             file_system.delete(created, True)
+
+
+class Workspace:
+    """A scratch folder for the intermediate tables of one job, removed when its ``with`` block ends.
+
+    It lies in the shared folder, so its tables outlive any executor. A result that is needed after
+    the block must be cut loose from them with ``checkpoint``.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._folder = scratch_path(spark, label)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        file_system, created = _resolve(self._spark, self._folder)
+        file_system.delete(created, True)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into a compressed table, and free the shuffle files that led to it."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        settings = rows.sparkSession.conf
+        previous = settings.get(_SHUFFLE_CLEANUP_SETTING)
+        settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            rows.write.options(**_SCRATCH_OPTIONS).parquet(path)
+        finally:
+            settings.set(_SHUFFLE_CLEANUP_SETTING, previous)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
