@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.llm.backoff import stupid_backoff_scores
 from topicloom.llm.decontamination import find_contamination
+from topicloom.llm.jaccard import near_duplicate_groups
+from topicloom.llm.language import fit_language_models, identify_language
+from topicloom.llm.line_templates import find_template_lines
 from topicloom.llm.packing import cut_into_pieces, pack_pieces
 from topicloom.llm.quality import fit_quality_model, judge_quality
-from topicloom.llm.tables import labelled_texts, read_benchmark, read_texts
+from topicloom.llm.tables import labelled_texts, read_benchmark, read_documents, read_texts
 from topicloom.llm.token_counts import count_tokens
 from topicloom.llm.tokenizer_files import tokenizer_path
+from topicloom.llm.toxicity import fit_toxicity_model, score_toxicity
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -24,6 +29,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(texts, fit_quality_model(texts, trusted)).drop("text")
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, learned from three quarters of the corpus, and whether it is in doubt."""
+    models = fit_language_models(read_documents(spark, data_dir).where(~_in_fold(2, of=4)))
+    return identify_language(read_texts(spark, data_dir), models).select(
+        "doc_id",
+        _in_fold(2, of=4).alias("held_out"),
+        F.col("best_language").alias("lang_pred"),
+        "score",
+        (F.col("language") != F.col("best_language")).alias("rejected"),
+        "cross_entropy",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a trigram model of all the other documents predicts each one."""
+    return stupid_backoff_scores(read_texts(spark, data_dir))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is quoted from the benchmark, from which items, and where."""
     return find_contamination(read_texts(spark, data_dir), read_benchmark(spark, data_dir)).select(
@@ -37,13 +60,42 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, learned from four fifths of the labels."""
+    texts = read_texts(spark, data_dir)
+    model = fit_toxicity_model(labelled_texts(texts.where(~_in_fold(0, of=5)), data_dir, "toxic"))
+    return score_toxicity(texts, model).select(
+        "doc_id",
+        _in_fold(0, of=5).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("hits").alias("n_hits"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents are linked by sharing 85% of their four-word shingles."""
+    return near_duplicate_groups(read_texts(spark, data_dir), words=4, threshold=0.85)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a context of 1,024 tokens."""
     counts = count_tokens(read_texts(spark, data_dir), tokenizer_path(COUNTING_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines whose template five or more distinct texts hold."""
+    cleaned = find_template_lines(read_texts(spark, data_dir))
+    return cleaned.select("doc_id", "text", "n_lines", F.size("dropped").cast("bigint").alias("n_dropped_lines"))
+
+
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = cut_into_pieces(read_texts(spark, data_dir), tokenizer_path(PACKING_TOKENIZER))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _in_fold(fold: int, *, of: int) -> Column:
+    """Whether the CRC-32 of a document's id leaves this remainder; false for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
