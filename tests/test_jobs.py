@@ -73,6 +73,21 @@ def test_ingest_quarantines_and_recovers_from_a_stop(spark, drop_folder, tmp_pat
     assert rows_of(scored.select("model", "n_docs", "n_tokens").distinct()) == [("em", 2, 8), ("gibbs", 2, 8)]
 
 
+def test_ingest_loses_no_hidden_or_empty_file_and_reuses_only_its_own_corpus(spark, drop_folder, tmp_path):
+    source, target = tmp_path / "other drop #1", str(tmp_path / "saved")
+    source.mkdir()
+    for name in ("a.xml", "_b.xml", ".c.xml", "d:[1].xml"):
+        (source / name).write_text(f"<CONTENT>{name}</CONTENT>")
+    (source / "empty.xml").touch()
+
+    corpus = ingest.ingest(spark, str(source), target)
+    assert rows_of(corpus.select("path", "text")) == [(name, name) for name in (".c.xml", "_b.xml", "a.xml", "d:[1].xml")]
+    assert rows_of(spark.read.parquet(f"{target}/quarantine").select("path", "raw")) == [("empty.xml", "")]
+    for other_source, spaced in ((drop_folder, False), (source, True)):
+        with pytest.raises(FileExistsError, match="Refusing to reuse"):
+            ingest.ingest(spark, str(other_source), target, spaced=spaced)
+
+
 def test_merging_again_or_stopping_midway_changes_no_motion(spark, awkward_dir, tmp_path, monkeypatch):
     arguments = spark, table_path(awkward_dir, "motions"), table_path(awkward_dir, "motion_files"), str(tmp_path)
     first = ingest.merge(*arguments)
@@ -106,7 +121,7 @@ def test_topic_commands_write_both_reports_and_never_overwrite(spark, awkward_di
     assert [label for label, _ in report_lines(scores)] == [f"Topic #{topic}" for topic in range(12)]
     assert all(isinstance(score, float) for _, score in report_lines(scores))
 
-    with pytest.raises(SystemExit, match="Refusing to overwrite"):
+    with pytest.raises(SystemExit, match="Refusing to overwrite .* stops between"):
         cli.main([*command, corpus, str(tmp_path / "other"), scores])
     assert not (tmp_path / "other").exists()
 

@@ -28,7 +28,7 @@ def gibbs_block(documents):
         {
             "doc_id": range(len(documents)),
             "segment": [0] * len(documents),
-            "split_id": [-1] * len(documents),
+            "is_chunk": [False] * len(documents),
             "term_ids": [[term for term, _ in document] for document in documents],
             "topics": [[topic for _, topic in document] for document in documents],
         }
@@ -63,9 +63,9 @@ def test_sweep_draws_what_the_definition_draws(documents):
     chain = Chain(N_TOPICS, alpha=0.3, beta=0.05)
     block, places = gibbs_block(documents)
     counts = np.zeros((N_TOPICS, N_TERMS))
-    block.add_counts(block.topics[0], counts, N_TERMS)
+    block.add_counts(0, counts)
 
-    drawn = block.sweep(block.topics[0], chain, counts, N_TERMS, 1)
+    drawn = block.sweep(0, chain, counts, 1)
 
     uniforms = dict(zip(places, block.uniforms(chain.seed, 1)))
     assert dict(zip(places, drawn.tolist())) == sweep_by_definition(documents, chain, uniforms)

@@ -14,8 +14,8 @@ from topicloom.operators.terms import occurrences
 from topicloom.operators.vocabulary import Vocabulary
 from topicloom.operators.word_lists import WordLists
 from topicloom.runtime.sizing import fits_broadcast
-from topicloom.runtime.storage import checkpoint, new_folder, refuse_existing
-from topicloom.sources.reports import read_reports, write_reports
+from topicloom.runtime.storage import checkpoint, new_folder
+from topicloom.sources.reports import read_reports, refuse_existing_reports, write_reports
 
 PAIRS_SCHEMA = "term_a int, term_b int, n_docs bigint"
 TERMS_SCHEMA = "term_id int, term string, doc_freq bigint"
@@ -25,7 +25,7 @@ SKETCHES_SCHEMA = "term string, sketch binary"
 def publish_reports(run: SavedRun, topics_dir: str, scores_dir: str) -> DataFrame:
     """Score a saved state's topics on its own documents, write both reports, and read them back."""
     spark = run.tokens.sparkSession
-    refuse_existing(spark, topics_dir, scores_dir)
+    refuse_existing_reports(spark, topics_dir, scores_dir)
     described = checkpoint(topics.term_lists(topics.top_terms(assignments.topic_terms(run.tokens), run.vocabulary)))
     lists = WordLists(described.selectExpr("topic AS list_id", "term_ids AS words"), is_small=True)
     listed = lists.keep_listed(run.tokens.selectExpr("doc_id", "term_id AS term"))

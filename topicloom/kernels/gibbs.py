@@ -1,21 +1,23 @@
 """Collapsed Gibbs sampling (Griffiths and Steyvers, 2004) on one block of document segments.
 
-Within a sweep, a segment sees the corpus-wide counts from the sweep's start plus its own draws.
-Segments are therefore independent, and the block advances all of them in lockstep: step ``i``
-redraws the ``i``-th token of every segment at once. Random numbers are hashes of a token's place,
-so no draw depends on which block, task or attempt makes it.
+Within a sweep, a document sees the corpus-wide counts from the sweep's start plus its own draws.
+Documents are therefore independent, and a block advances all of them in lockstep: step ``i``
+redraws the ``i``-th token of every one at once. Random numbers are hashes of a token's place, so
+no draw depends on which block, task or attempt makes it.
 
-Corpus-wide ``counts`` have one row per topic. Their columns are the terms, followed by one
-column for each document that is split into several segments.
+A long document comes as consecutive blocks of one chunk each, which hand its counts on to one
+another. It gets the very same draws as if it were whole.
+
+Corpus-wide ``counts`` have one row per topic and one column per term.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
 from operator import mul
 
 import numpy as np
@@ -55,18 +57,35 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+@dataclass
+class Progress:
+    """One chain's view of a long document midway through a sweep: ``n_dt``, and ``n_tw + b`` by term and topic."""
+
+    counts: np.ndarray
+    counts_at_start: np.ndarray
+    term_weights: np.ndarray | None = None
+
+
 @dataclass
 class GibbsBlock:
-    """Segments, longest first, with their tokens stored step by step."""
+    """Whole documents, longest first, or one chunk of a long one, with their tokens stored step by step.
+
+    ``topics`` has an array per chain. So has ``document_counts`` in a long document's first chunk,
+    where it counts the topics of all its chunks.
+    """
+
+    STATE = ("topics", "document_counts")
 
     doc_ids: np.ndarray
     segments: np.ndarray
-    split_ids: np.ndarray
+    is_chunk: bool
     widths: np.ndarray
     cells: np.ndarray
     cell_terms: np.ndarray
     positions: np.ndarray | None
     topics: list[np.ndarray]
+    document_counts: list[np.ndarray] | None = None
+    progress: list[Progress] | None = field(default=None, init=False)
 
     @classmethod
     def pack(cls, batch: pa.RecordBatch, topic_columns: Sequence[str]) -> GibbsBlock:
@@ -87,7 +106,7 @@ class GibbsBlock:
         return cls(
             doc_ids=batch["doc_id"].to_numpy(),
             segments=batch["segment"].to_numpy(),
-            split_ids=batch["split_id"].to_numpy(),
+            is_chunk=batch["is_chunk"][0].as_py(),
             widths=np.bincount(steps),
             cells=ragged.narrow(cells[by_step]),
             cell_terms=ragged.narrow(cell_keys & 0xFFFFFFFF),
@@ -109,64 +128,86 @@ class GibbsBlock:
         """Each token's position in its document: the saved one, or else counted from its segment's start."""
         return self.segments[self.rows] + ragged.owners(self.widths) if self.positions is None else self.positions
 
-    def segment_counts(self, topics: np.ndarray, n_topics: int) -> np.ndarray:
-        """Tokens by segment and topic."""
-        return ragged.crosstab(self.rows, topics, (len(self.doc_ids), n_topics))
-
-    def add_counts(self, topics: np.ndarray, counts: np.ndarray, n_terms: int) -> None:
-        """Add the block's share to the corpus-wide ``counts``."""
-        counts += ragged.crosstab(topics, self.terms, counts.shape)
-        split = self.split_ids >= 0
-        if split.any():
-            np.add.at(counts.T, n_terms + self.split_ids[split], self.segment_counts(topics, len(counts))[split])
-
-    def _document_counts(self, topics: np.ndarray, counts: np.ndarray, n_terms: int) -> np.ndarray:
-        """For each segment, the tokens of its whole document by topic."""
-        document = self.segment_counts(topics, len(counts)).astype(float)
-        split = self.split_ids >= 0
-        document[split] = counts.T[n_terms + self.split_ids[split]]
-        return document
-
-    def log_likelihood(self, topics: np.ndarray, chain: Chain, counts: np.ndarray, n_terms: int) -> float:
-        """The sum over tokens of the log probability that the state gives their terms."""
+    def segment_counts(self, index: int, n_topics: int) -> np.ndarray:
+        """The tokens of chain ``index`` by segment and topic."""
+        return ragged.crosstab(self.rows, self.topics[index], (len(self.doc_ids), n_topics)).astype(float)
+
+    def add_counts(self, index: int, counts: np.ndarray) -> None:
+        """Add the block's share to the corpus-wide ``counts`` of chain ``index``."""
+        counts += ragged.crosstab(self.topics[index], self.terms, counts.shape)
+
+    def log_likelihood(self, index: int, chain: Chain, counts: np.ndarray) -> float:
+        """The sum over tokens of the log probability that the state before the sweep gives their terms."""
         alpha, beta = chain.priors
-        mix = self._document_counts(topics, counts, n_terms) + alpha
-        mix /= mix.sum(axis=1, keepdims=True)
-        emission = counts[:, :n_terms] + beta
+        own = self.progress[index].counts_at_start if self.is_chunk else self.segment_counts(index, len(counts))
+        mix = (own + alpha) / (own + alpha).sum(axis=1, keepdims=True)
+        emission = counts + beta
         emission /= emission.sum(axis=1, keepdims=True)
         terms = self.terms.astype(np.intp)
         probability = sum(share.take(self.rows) * row.take(terms) for share, row in zip(mix.T, emission))
         return float(np.log(probability).sum())
 
     def uniforms(self, seed: int, sweep: int) -> np.ndarray:
-        """A number in ``[0, 1)`` per token, fixed by the seed, the sweep and the token's place."""
+        """A number in ``[0, 1)`` per token, fixed by the seed, the sweep, the document and the token's position."""
         stream = _scramble(_scramble(np.array([seed]).astype(np.uint64)) + sweep)
-        keys = _scramble(_scramble(self.doc_ids.astype(np.uint64) + stream) + self.segments.astype(np.uint64))
-        bits = _scramble(keys.take(self.rows) + ragged.owners(self.widths).view(np.uint64))
+        keys = _scramble(_scramble(self.doc_ids.astype(np.uint64) + stream))
+        bits = _scramble(keys.take(self.rows) + self.token_positions().astype(np.uint64))
         return (bits >> 11).view(np.int64) * 2.0**-53
 
-    def sweep(self, topics: np.ndarray, chain: Chain, counts: np.ndarray, n_terms: int, sweep: int) -> np.ndarray:
+    def sweep(self, index: int, chain: Chain, counts: np.ndarray, sweep: int) -> np.ndarray:
         """Redraw every token's topic in text order, in proportion to ``(n_dt + a)(n_tw + b) / (n_t + Vb)``."""
         alpha, beta = chain.priors
-        term_counts = counts[:, :n_terms]
-        document = self._document_counts(topics, counts, n_terms)
+        own = self.segment_counts(index, len(counts))
+        seen = self.progress[index] if self.is_chunk else Progress(own, own)
+        if seen.term_weights is None:
+            seen.term_weights = np.add(counts.T, beta, order="C")
         # A draw changes n_t and n_dt alike, so their difference is fixed throughout the sweep.
-        elsewhere = term_counts.sum(axis=1) - document + n_terms * beta
-        cell_weights = np.add(term_counts.T, beta, order="C").take(self.cell_terms, axis=0)
-        cells, drawn, uniforms = self.cells.astype(np.intp), topics.astype(np.intp), self.uniforms(chain.seed, sweep)
+        elsewhere = counts.sum(axis=1) - seen.counts_at_start + counts.shape[1] * beta
+        document, cell_weights = seen.counts, seen.term_weights.take(self.cell_terms, axis=0)
+        cells, drawn = self.cells.astype(np.intp), self.topics[index].astype(np.intp)
+        uniforms = self.uniforms(chain.seed, sweep)
 
         step_starts = ragged.starts(self.widths)
         wide = self.widths >= MIN_LOCKSTEP_WIDTH
         _draw_in_lockstep(self.widths[wide], cells, drawn, uniforms, document, elsewhere, cell_weights, alpha)
         for row in range(self.widths[~wide].max(initial=0)):
             rest = step_starts[~wide & (self.widths > row)] + row
-            first, last = cells[rest].min(), cells[rest].max()
-            inputs = cells[rest] - first, drawn[rest], uniforms[rest], document[row], elsewhere[row]
-            weights = cell_weights[first : last + 1].tolist()
-            drawn[rest] = _draw_one_by_one(*(values.tolist() for values in inputs), weights, alpha)
+            used = slice(cells[rest].min(), cells[rest].max() + 1)
+            inputs = cells[rest] - used.start, drawn[rest], uniforms[rest]
+            in_document, weights = document[row].tolist(), cell_weights[used].tolist()
+            drawn[rest] = _draw_one_by_one(
+                *(values.tolist() for values in inputs), in_document, elsewhere[row].tolist(), weights, alpha
+            )
+            if self.is_chunk:
+                document[row], seen.term_weights[self.cell_terms[used]] = in_document, weights
         return ragged.narrow(drawn)
 
 
+def open_documents(blocks: Iterator[GibbsBlock]) -> Iterator[GibbsBlock]:
+    """Give all the chunks of a long document one ``progress``, which starts from its first chunk's counts."""
+    progress = None
+    for block in blocks:
+        if block.document_counts is not None:
+            progress = [Progress(counts.copy(), counts) for counts in block.document_counts]
+        block.progress = progress
+        yield block
+
+
+def close_documents(blocks: Iterator[GibbsBlock], n_topics: Sequence[int]) -> Iterator[GibbsBlock]:
+    """Count the topics of each long document into its first chunk, which is therefore yielded last."""
+    for doc_id, group in groupby(blocks, key=lambda block: block.doc_ids[0] if block.is_chunk else None):
+        if doc_id is None:
+            yield from group
+            continue
+        first = next(group)
+        first.document_counts = [first.segment_counts(*chain) for chain in enumerate(n_topics)]
+        for chunk in group:
+            for index, counts in enumerate(first.document_counts):
+                counts += chunk.segment_counts(index, n_topics[index])
+            yield chunk
+        yield first
+
+
 def _draw_in_lockstep(
     widths: np.ndarray,
     cells: np.ndarray,

@@ -67,9 +67,11 @@ class CellBlock:
 class EmBlock(CellBlock):
     """Document segments with their current ``segment_counts``: expected tokens by topic and segment.
 
-    As in Gibbs sampling, corpus-wide ``counts`` have a column per term and then one per split document.
+    Corpus-wide ``counts`` have a column per term and then one per split document.
     """
 
+    STATE = ("segment_counts",)
+
     doc_ids: np.ndarray
     split_ids: np.ndarray
     segment_counts: np.ndarray

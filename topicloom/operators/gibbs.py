@@ -10,7 +10,8 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import partial
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.kernels import ragged
-from topicloom.kernels.gibbs import Chain, GibbsBlock
+from topicloom.kernels.gibbs import Chain, GibbsBlock, close_documents, open_documents
 from topicloom.operators.model import SEED, TOPICS, EncodedCorpus, TopicModel
-from topicloom.operators.segments import Segments, random_topic, random_topics, segments_of_corpus, training_tasks
-from topicloom.runtime.iteration import Batches, BlockSet
+from topicloom.operators.segments import (
+    Segments,
+    chunks_of_corpus,
+    deal_documents,
+    random_topic,
+    random_topics,
+    training_tasks,
+)
+from topicloom.runtime.iteration import Batches, BlockSet, Links, check_model_size
 
 logger = logging.getLogger(__name__)
 
@@ -70,29 +78,27 @@ class Sampler:
         layout: _TallyLayout,
         tally: np.ndarray,
         chains: Sequence[Chain],
-        n_terms: int,
         sweeps_done: int,
     ) -> None:
         self._blocks = blocks
         self._layout = layout
         self._tally = tally
         self._chains = tuple(chains)
-        self._n_terms = n_terms
         self.sweeps_done = sweeps_done
 
     def sweep(self, measure: bool = False) -> SweepReport:
         """Redraw the topic of every token in every chain."""
-        layout, chains, n_terms, number = self._layout, self._chains, self._n_terms, self.sweeps_done + 1
+        layout, chains, number = self._layout, self._chains, self.sweeps_done + 1
 
         def step(block: GibbsBlock, before: np.ndarray, after: np.ndarray) -> None:
             states = zip(chains, layout.counts(before), layout.counts(after))
             for index, (chain, counts, new_counts) in enumerate(states):
-                old = block.topics[index]
-                block.topics[index] = new = block.sweep(old, chain, counts, n_terms, number)
-                block.add_counts(new, new_counts, n_terms)
-                layout.changed(after)[index] += np.count_nonzero(new != old)
                 if measure:
-                    layout.log_likelihood(after)[index] += block.log_likelihood(old, chain, counts, n_terms)
+                    layout.log_likelihood(after)[index] += block.log_likelihood(index, chain, counts)
+                drawn = block.sweep(index, chain, counts, number)
+                layout.changed(after)[index] += np.count_nonzero(drawn != block.topics[index])
+                block.topics[index] = drawn
+                block.add_counts(index, new_counts)
 
         self._tally = self._blocks.advance(step, self._tally)
         self.sweeps_done = number
@@ -107,17 +113,17 @@ class Sampler:
 
     def log_likelihood(self) -> np.ndarray:
         """Per chain, the log-likelihood of the corpus under the current state."""
-        layout, chains, n_terms = self._layout, self._chains, self._n_terms
+        layout, chains = self._layout, self._chains
 
         def add(block: GibbsBlock, tally: np.ndarray, totals: np.ndarray) -> None:
-            states = zip(block.topics, chains, layout.counts(tally))
-            totals += [block.log_likelihood(topics, chain, counts, n_terms) for topics, chain, counts in states]
+            states = enumerate(zip(chains, layout.counts(tally)))
+            totals += [block.log_likelihood(index, chain, counts) for index, (chain, counts) in states]
 
         return self._blocks.measure(add, self._tally, (len(chains),))
 
     def term_counts(self, chain: int = 0) -> np.ndarray:
         """A chain's tokens by topic and term."""
-        return self._layout.counts(self._tally)[chain][:, : self._n_terms].astype(np.int64)
+        return self._layout.counts(self._tally)[chain].astype(np.int64)
 
     def assignments(self, chain: int = 0) -> DataFrame:
         """``(doc_id, pos, term_id, topic)`` for every token. Save it before the sampler moves on or closes."""
@@ -125,11 +131,11 @@ class Sampler:
 
     def preview_sweep(self, chain: int = 0) -> DataFrame:
         """``(doc_id, pos, term_id, old_topic, new_topic)``: what the next sweep would do, without doing it."""
-        settings, n_terms, number = self._chains[chain], self._n_terms, self.sweeps_done + 1
+        settings, number = self._chains[chain], self.sweeps_done + 1
 
         def to_rows(block: GibbsBlock, counts: np.ndarray) -> pa.RecordBatch:
-            old = block.topics[chain]
-            return _token_rows(block, old_topic=old, new_topic=block.sweep(old, settings, counts, n_terms, number))
+            drawn = block.sweep(chain, settings, counts, number)
+            return _token_rows(block, old_topic=block.topics[chain], new_topic=drawn)
 
         schema = f"{_TOKEN}, old_topic int, new_topic int"
         return self._blocks.export(to_rows, schema, self._layout.counts(self._tally)[chain])
@@ -145,21 +151,30 @@ def _token_rows(block: GibbsBlock, **topics: np.ndarray) -> pa.RecordBatch:
 def _open_sampler(
     segments: Segments, rows: DataFrame, topic_columns: Sequence[str], chains: Sequence[Chain], sweeps_done: int
 ) -> Iterator[Sampler]:
-    n_terms = segments.n_terms
-    layout = _TallyLayout(tuple(chain.topics for chain in chains), n_terms + segments.n_split)
+    layout = _TallyLayout(tuple(chain.topics for chain in chains), segments.n_terms)
+    check_model_size(layout.shape)
 
     def pack(batches: Batches, tally: np.ndarray) -> Iterator[GibbsBlock]:
-        for batch in ragged.rebatch(batches, "term_ids", BLOCK_TOKENS):
+        for batch in _block_rows(batches):
             block = GibbsBlock.pack(batch, topic_columns)
-            for topics, counts in zip(block.topics, layout.counts(tally)):
-                block.add_counts(topics, counts, n_terms)
+            for index, counts in enumerate(layout.counts(tally)):
+                block.add_counts(index, counts)
             yield block
 
     tasks = training_tasks(rows, segments.n_tokens * len(chains), FEWEST_DRAWS_PER_TASK)
-    # Segments of similar length share a block, which keeps its lockstep wide to the end.
-    dealt = rows.repartition(tasks, "doc_id", "segment").sortWithinPartitions(F.size("term_ids"))
-    with BlockSet(GibbsBlock, tasks, layout.shape) as blocks:
-        yield Sampler(blocks, layout, blocks.load(dealt, pack), chains, n_terms, sweeps_done)
+    dealt, has_chunks = deal_documents(rows, tasks)
+    # Documents of similar length share a block, which keeps its lockstep wide to the end.
+    dealt = dealt.sortWithinPartitions(F.expr("if(is_chunk, 0, size(term_ids))"), "doc_id", "segment")
+    links = Links(open_documents, partial(close_documents, n_topics=layout.topics)) if has_chunks else None
+    with BlockSet(GibbsBlock, tasks, layout.shape, links) as blocks:
+        yield Sampler(blocks, layout, blocks.load(dealt, pack), chains, sweeps_done)
+
+
+def _block_rows(batches: Batches) -> Batches:
+    """The rows of each block: one chunk alone, or whole documents together. Chunks come first."""
+    parts = (part for batch in batches for n in [batch["is_chunk"].true_count] for part in (batch[:n], batch[n:]))
+    for is_chunk, group in groupby(filter(len, parts), key=lambda part: part["is_chunk"][0].as_py()):
+        yield from ragged.rebatch(group, "term_ids", 1 if is_chunk else BLOCK_TOKENS)
 
 
 @contextmanager
@@ -185,14 +200,14 @@ def initial_assignments(bags: DataFrame, topics: int = TOPICS, seed: int = SEED)
 
 def fit_gibbs(corpus: EncodedCorpus, chains: Sequence[Chain] = (Chain(),), sweeps: int = SWEEPS) -> list[TopicModel]:
     """Fit one model per chain. There is no burn-in or averaging: the last state is the model."""
-    with start_sampler(segments_of_corpus(corpus), chains) as sampler:
+    with start_sampler(chunks_of_corpus(corpus), chains) as sampler:
         sampler.run_until(sweeps)
         return [TopicModel(corpus.terms, sampler.term_counts(index)) for index in range(len(chains))]
 
 
 def convergence_trace(corpus: EncodedCorpus, chain: Chain = Chain(), sweeps: int = SWEEPS) -> DataFrame:
     """``(sweep, n_tokens, n_changed, perplexity)`` for the start, as sweep 0, and after every sweep."""
-    with start_sampler(segments_of_corpus(corpus), [chain]) as sampler:
+    with start_sampler(chunks_of_corpus(corpus), [chain]) as sampler:
         tokens, changed, fits = [sampler.term_counts().sum()], [None], []
         for _ in range(sweeps):
             report = sampler.sweep(measure=True)

@@ -16,7 +16,7 @@ from topicloom.operators.assignments import topic_histograms
 from topicloom.operators.em import EmSettings, start_em
 from topicloom.operators.gibbs import resume_sampler
 from topicloom.operators.model import TopicModel
-from topicloom.operators.segments import LONGEST_WHOLE_DOCUMENT, Segments, segments_of_tokens
+from topicloom.operators.segments import CHUNK_TOKENS, Segments, chunks_of_tokens, segments_of_tokens
 from topicloom.operators.vocabulary import Vocabulary
 from topicloom.runtime.iteration import MAX_MODEL_CELLS
 from topicloom.runtime.sizing import BROADCAST_ROWS, collect_bounded, lookup
@@ -36,6 +36,7 @@ class SavedRun:
     vocabulary: Vocabulary
     chain: Chain
     sweeps_done: int
+    chunk_tokens: int = CHUNK_TOKENS
 
     @cached_property
     def model(self) -> TopicModel:
@@ -62,13 +63,20 @@ class SavedRun:
             raise InvalidRunError(f"{strays} tokens have a topic outside 0 to {self.chain.topics - 1}")
         return TopicModel(table.select(["term_id", "term"]), np.ascontiguousarray(counts.T))
 
-    def segments(self, longest_whole: int = LONGEST_WHOLE_DOCUMENT) -> Segments:
-        """The validated state as training segments, with term ids replaced by columns of ``model``."""
+    def chunks(self) -> Segments:
+        """The validated state as the sampler takes it, with term ids replaced by columns of ``model``."""
+        return chunks_of_tokens(*self._encoded(), self.chunk_tokens)
+
+    def segments(self, longest_whole: int = CHUNK_TOKENS) -> Segments:
+        """The same, as expectation-maximization takes it."""
+        return segments_of_tokens(*self._encoded(), longest_whole)
+
+    def _encoded(self) -> tuple[DataFrame, int, int]:
         encoded = self._renumber_terms(self.tokens, self.model.terms["term_id"], self._columns)
-        return segments_of_tokens(encoded, len(self._columns), int(self.model.weights.sum()), longest_whole)
+        return encoded, len(self._columns), int(self.model.weights.sum())
 
     def restore_term_ids(self, tokens: DataFrame) -> DataFrame:
-        """Give the tokens of a sampler over ``segments()`` this run's term ids again."""
+        """Give the tokens of a sampler over ``chunks()`` this run's term ids again."""
         return self._renumber_terms(tokens, self._columns, self.model.terms["term_id"])
 
     @property
@@ -84,7 +92,7 @@ class SavedRun:
 
 def sweep_once(run: SavedRun) -> DataFrame:
     """``(doc_id, pos, term_id, old_topic, new_topic)``: the state before and after its next sweep."""
-    with resume_sampler(run.segments(), run.chain, run.sweeps_done) as sampler:
+    with resume_sampler(run.chunks(), run.chain, run.sweeps_done) as sampler:
         return run.restore_term_ids(sampler.preview_sweep())
 
 

@@ -1,42 +1,48 @@
-"""Cutting documents into the bounded pieces that the Gibbs and EM trainers work on.
+"""Cutting documents into the bounded pieces that the trainers work on. No cut changes a result.
 
-An ordinary document is one segment. An outsized one would hold up a task in every iteration, so
-it is cut into segments that different tasks train. They still share one topic mix: a split
-document's topic counts are summed and broadcast with the model's after every iteration.
+An ordinary document is one segment. What becomes of a long one depends on the trainer:
+
+- The sampler must visit its tokens in order, so it becomes *chunks* that one task takes in turn.
+- Expectation-maximization need not, so it is *split* over all tasks, and its topic counts are summed
+  and broadcast with the model's after every iteration.
 """
 
 from __future__ import annotations
 
+import heapq
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators.model import EncodedCorpus
-from topicloom.runtime.sizing import partition_count
+from topicloom.runtime.sizing import collect_bounded, partition_count
 
-LONGEST_WHOLE_DOCUMENT = 32_768
-# Many short pieces spread evenly over tasks, and are sampled in lockstep like ordinary documents.
-SEGMENT_TOKENS = 512
-# Only the longest documents are split, which bounds what is broadcast. Any that stays whole is
-# trained in full and holds less than 1/MAX_SPLIT_DOCUMENTS of the corpus.
+CHUNK_TOKENS = 32_768
+# Many short pieces spread evenly over tasks.
+SPLIT_TOKENS = 512
+# Only the longest documents are split, which bounds what is broadcast. Any that stays whole holds
+# less than 1/MAX_SPLIT_DOCUMENTS of the corpus.
 MAX_SPLIT_DOCUMENTS = 20_000
 MOST_TOKENS_PER_TASK = 32_000_000
+LOTS_PER_TASK = 8
 
 
 @dataclass(frozen=True, eq=False)
 class Segments:
-    """``rows`` of ``(doc_id, segment, split_id, term_ids, ...)``, holding ``n_tokens`` tokens in all.
+    """``rows`` of ``(doc_id, segment, term_ids, ...)``, holding ``n_tokens`` tokens in all.
 
-    ``segment`` is the position at which the piece begins. ``split_id`` numbers the ``n_split``
-    split documents from 0 and is -1 for the others. Term ids run from 0 to ``n_terms - 1``.
+    ``segment`` is the position at which the piece begins, and term ids run from 0 to ``n_terms - 1``.
+    Rows for the sampler have ``is_chunk``. Rows for expectation-maximization have ``split_id``,
+    which numbers the ``n_split`` split documents from 0 and is -1 for the others.
     """
 
     rows: DataFrame
     n_tokens: int
     n_terms: int
-    n_split: int
+    n_split: int = 0
 
 
 def training_tasks(rows: DataFrame, n_tokens: int, fewest_tokens: int) -> int:
@@ -54,34 +60,67 @@ def random_topics(topics: int, seed: int) -> Column:
     return F.expr(f"transform(term_ids, (term, place) -> {random_topic(topics, seed, 'segment + place')})")
 
 
-def segments_of_corpus(corpus: EncodedCorpus, longest_whole: int = LONGEST_WHOLE_DOCUMENT) -> Segments:
-    """Segment an encoded corpus for training from scratch."""
+def chunks_of_corpus(corpus: EncodedCorpus, chunk_tokens: int = CHUNK_TOKENS) -> Segments:
+    """An encoded corpus as the sampler takes it."""
+    rows = corpus.bags.selectExpr("doc_id", f"n_tokens > {chunk_tokens} AS is_chunk", _slices(chunk_tokens))
+    return Segments(rows, corpus.n_tokens, corpus.terms.num_rows)
+
+
+def chunks_of_tokens(tokens: DataFrame, n_terms: int, n_tokens: int, chunk_tokens: int = CHUNK_TOKENS) -> Segments:
+    """Rows of ``(doc_id, pos, term_id, topic)`` as the sampler takes them, with their ``positions`` and ``topics``."""
+    placed = tokens.withColumn("segment", F.expr(_segment_start(chunk_tokens)))
+    chunked = placed.groupBy("doc_id").agg(F.expr("min(segment) < max(segment) AS is_chunk")).where("is_chunk")
+    rows = _gather(placed, "doc_id", "segment").join(chunked, "doc_id", "left").fillna(False, ["is_chunk"])
+    return Segments(rows, n_tokens, n_terms)
+
+
+def deal_documents(chunks: DataFrame, tasks: int) -> tuple[DataFrame, bool]:
+    """Partition the sampler's rows by document, with about equal tokens per task. Also tells if any is a chunk.
+
+    Documents are hashed into a few lots per task, and each lot, largest first, goes to the emptiest task.
+    """
+    lotted = chunks.withColumn("lot", F.expr(f"pmod(xxhash64(doc_id), {tasks * LOTS_PER_TASK})"))
+    sizes = lotted.groupBy("lot").agg(F.expr("sum(size(term_ids)) AS n"), F.expr("bool_or(is_chunk) AS has_chunks"))
+    lots = collect_bounded(sizes, tasks * LOTS_PER_TASK, "The list of lots").sort_by([("n", "descending")])
+    loads, chosen = [(0, task) for task in range(tasks)], []
+    for n in lots["n"].to_pylist():
+        chosen.append(heapq.heapreplace(loads, (loads[0][0] + n, loads[0][1]))[1])
+    plan = chunks.sparkSession.createDataFrame(pa.table({"lot": lots["lot"], "task": pa.array(chosen, pa.int32())}))
+    dealt = lotted.join(F.broadcast(plan), "lot", "left").repartitionById(tasks, "task")
+    return dealt.drop("lot", "task"), any(lots["has_chunks"].to_pylist())
+
+
+def segments_of_corpus(corpus: EncodedCorpus, longest_whole: int = CHUNK_TOKENS) -> Segments:
+    """An encoded corpus as expectation-maximization takes it."""
     bags, n_split = _with_split_ids(corpus.bags, corpus.bags, longest_whole)
-    length = f"if(split_id < 0, n_tokens, {min(SEGMENT_TOKENS, longest_whole)})"
-    piece = f"struct(start AS segment, slice(term_ids, start + 1, {length}) AS term_ids)"
-    pieces = f"transform(sequence(0, n_tokens - 1, {length}), start -> {piece})"
-    rows = bags.selectExpr("doc_id", "split_id", f"inline({pieces})")
+    length = f"if(split_id < 0, n_tokens, {min(SPLIT_TOKENS, longest_whole)})"
+    rows = bags.selectExpr("doc_id", "split_id", _slices(length))
     return Segments(rows, corpus.n_tokens, corpus.terms.num_rows, n_split)
 
 
-def segments_of_tokens(
-    tokens: DataFrame, n_terms: int, n_tokens: int, longest_whole: int = LONGEST_WHOLE_DOCUMENT
-) -> Segments:
-    """Segment rows of ``(doc_id, pos, term_id, topic)``, keeping their ``positions`` and ``topics``."""
+def segments_of_tokens(tokens: DataFrame, n_terms: int, n_tokens: int, longest_whole: int = CHUNK_TOKENS) -> Segments:
+    """Rows of ``(doc_id, pos, term_id, topic)`` as expectation-maximization takes them, with their ``topics``."""
     lengths = tokens.groupBy("doc_id").agg(F.expr("count(*) AS n_tokens"))
     marked, n_split = _with_split_ids(tokens, lengths, longest_whole)
-    segment_tokens = min(SEGMENT_TOKENS, longest_whole)
-    rows = (
-        marked.selectExpr("*", f"if(split_id < 0, 0, bigint(pos) - pmod(pos, {segment_tokens})) AS segment")
-        .groupBy("doc_id", "segment", "split_id")
-        .agg(F.expr("sort_array(collect_list(struct(pos, term_id, topic))) AS tokens"))
-        .selectExpr(
-            "* EXCEPT (tokens)", "tokens.term_id AS term_ids", "tokens.pos AS positions", "tokens.topic AS topics"
-        )
-    )
+    start = F.expr(f"if(split_id < 0, 0, {_segment_start(min(SPLIT_TOKENS, longest_whole))})")
+    rows = _gather(marked.withColumn("segment", start), "doc_id", "segment", "split_id")
     return Segments(rows, n_tokens, n_terms, n_split)
 
 
+def _slices(length: int | str) -> str:
+    piece = f"struct(start AS segment, slice(term_ids, start + 1, {length}) AS term_ids)"
+    return f"inline(transform(sequence(0, n_tokens - 1, {length}), start -> {piece}))"
+
+
+def _segment_start(length: int) -> str:
+    return f"bigint(pos) - pmod(pos, {length})"
+
+
+def _gather(tokens: DataFrame, *keys: str) -> DataFrame:
+    gathered = tokens.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(pos, term_id, topic))) AS tokens"))
+    return gathered.selectExpr(*keys, "tokens.term_id AS term_ids", "tokens.pos AS positions", "tokens.topic AS topics")
+
+
 def _with_split_ids(rows: DataFrame, lengths: DataFrame, longest_whole: int) -> tuple[DataFrame, int]:
     outsized = lengths.select("doc_id", "n_tokens").where(f"n_tokens > {longest_whole}")
     split = outsized.orderBy(F.desc("n_tokens"), "doc_id").limit(MAX_SPLIT_DOCUMENTS).toArrow().select(["doc_id"])

@@ -7,18 +7,19 @@ updates every block, and brings back only a *tally*: one model-sized array per t
 from __future__ import annotations
 
 import dataclasses
+import itertools
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from typing import Any, Generic, TypeVar
+from typing import Any, Generic, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from topicloom.runtime.storage import checkpoint
+from topicloom.runtime.storage import RollingCheckpoint
 
 MAX_MODEL_CELLS = 16_000_000
 COLLECT_BYTES = 256 << 20
@@ -30,8 +31,19 @@ Batches = Iterator[pa.RecordBatch]
 
 _CODEC = "lz4"
 # A task writes one row per block and a last one with its tally, so one cached pass yields both.
-_FIELDS = ("block", "tally")
-_SCHEMA = StructType([StructField(name, BinaryType()) for name in _FIELDS])
+_FIELDS = ("fixed", "state", "tally")
+_SCHEMA = StructType([StructField("place", LongType()), *(StructField(name, BinaryType()) for name in _FIELDS)])
+
+
+class Links(NamedTuple):
+    """How the blocks of one task that belong together are tied before a pass, and summed up after it.
+
+    Both functions map the task's blocks to the same blocks. ``close`` may hold one back until it has
+    seen later ones; Spark then restores their order, so that no task keeps them all in memory.
+    """
+
+    open: Callable[[Iterator], Iterator]
+    close: Callable[[Iterator], Iterator]
 
 
 def check_model_size(shape: tuple[int, ...]) -> None:
@@ -40,8 +52,9 @@ def check_model_size(shape: tuple[int, ...]) -> None:
         raise ValueError(f"A model of shape {shape} exceeds {MAX_MODEL_CELLS:,} cells; use fewer terms or topics")
 
 
-def _row(block: bytes | None = None, tally: bytes | None = None) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([block], pa.binary()), pa.array([tally], pa.binary())], names=_FIELDS)
+def _row(place: int | None = None, **values: bytes | pa.Scalar) -> pa.RecordBatch:
+    binaries = (pa.array([values.get(name)], pa.binary()) for name in _FIELDS)
+    return pa.record_batch([pa.array([place], pa.int64()), *binaries], names=["place", *_FIELDS])
 
 
 def _tally_row(tally: np.ndarray) -> pa.RecordBatch:
@@ -91,16 +104,17 @@ def tally_rows(
 class BlockSet(Generic[Block]):
     """Dataclass blocks cached across the cluster. Use it in a ``with`` statement to free the cache.
 
+    If the class names the fields that steps change in ``STATE``, its others are serialized only once.
     Every ``CHECKPOINT_INTERVAL`` iterations the blocks go to the shared folder. If an executor is
     lost in between, Spark replays its blocks from there, so steps must be deterministic.
     """
 
-    def __init__(self, kind: type[Block], tasks: int, tally_shape: tuple[int, ...]) -> None:
-        check_model_size(tally_shape)
-        self._kind = kind
+    def __init__(self, kind: type[Block], tasks: int, tally_shape: tuple[int, ...], links: Links | None = None) -> None:
+        self._codec = _BlockCodec(kind, links)
         self._tasks = tasks
         self._shape = tally_shape
         self._rows: DataFrame | None = None
+        self._checkpoints = RollingCheckpoint()
         self._models_since_checkpoint: list[Broadcast] = []
 
     def __enter__(self) -> BlockSet[Block]:
@@ -116,11 +130,11 @@ class BlockSet(Generic[Block]):
 
     def advance(self, step: Callable[[Block, Any, np.ndarray], None], model: Any) -> np.ndarray:
         """Update each block in place with ``step(block, model, tally)``, and return the summed tally."""
-        kind, shared = self._kind, self._rows.sparkSession.sparkContext.broadcast(model)
+        codec, shared = self._codec, self._rows.sparkSession.sparkContext.broadcast(model)
         self._models_since_checkpoint.append(shared)
 
         def stepped(batches: Batches, tally: np.ndarray) -> Iterator[Block]:
-            for block in _unpack(batches, kind):
+            for block in codec.read(batches):
                 step(block, shared.value, tally)
                 yield block
 
@@ -132,34 +146,35 @@ class BlockSet(Generic[Block]):
 
     def measure(self, add: Callable[[Block, Any, np.ndarray], None], model: Any, shape: tuple[int, ...]) -> np.ndarray:
         """Sum ``add(block, model, tally)`` over the blocks without changing them."""
-        kind = self._kind
+        codec = self._codec
 
         def add_blocks(batches: Batches, shared_model: Any, tally: np.ndarray) -> None:
-            for block in _unpack(batches, kind):
+            for block in codec.read(batches):
                 add(block, shared_model, tally)
 
         return tally_rows(self._rows, self._tasks, add_blocks, model, shape)
 
     def export(self, to_rows: Callable[..., pa.RecordBatch], schema: str, *model: Any) -> DataFrame:
-        """The rows ``to_rows(block, *model)``. After an ``advance``, save them before the blocks move on."""
-        kind, shared = self._kind, self._rows.sparkSession.sparkContext.broadcast(model)
+        """The rows ``to_rows(block, *model)``. Save them before the blocks move on."""
+        codec, shared = self._codec, self._rows.sparkSession.sparkContext.broadcast(model)
         return self._rows.mapInArrow(
-            lambda batches: (to_rows(block, *shared.value) for block in _unpack(batches, kind)), schema
+            lambda batches: (to_rows(block, *shared.value) for block in codec.read(batches)), schema
         )
 
     def _produce(
         self, source: DataFrame, blocks: Callable[[Batches, np.ndarray], Iterable[Block]], durable: bool
     ) -> np.ndarray:
-        shape, names = self._shape, [field.name for field in dataclasses.fields(self._kind)]
+        codec, shape = self._codec, self._shape
 
         def task(batches: Batches) -> Batches:
             tally = np.zeros(shape)
-            for block in blocks(batches, tally):
-                yield _row(block=pickle.dumps([getattr(block, name) for name in names], pickle.HIGHEST_PROTOCOL))
+            yield from codec.write(blocks(batches, tally))
             yield _tally_row(tally)
 
         produced = source.mapInArrow(task, _SCHEMA)
-        produced = checkpoint(produced) if durable else produced.persist()
+        if codec.links:
+            produced = produced.sortWithinPartitions("place")
+        produced = self._checkpoints.take(produced) if durable else produced.persist()
         try:
             return _sum_tallies(produced, self._tasks, shape)
         finally:
@@ -175,5 +190,37 @@ class BlockSet(Generic[Block]):
             self._models_since_checkpoint.pop().destroy()
 
 
-def _unpack(batches: Batches, kind: type[Block]) -> Iterator[Block]:
-    return (kind(*pickle.loads(packed)) for packed in _values(batches, "block"))
+class _BlockCodec:
+    """Turns one task's blocks into rows and back. A block that was read remembers its place and its fixed bytes."""
+
+    def __init__(self, kind: type, links: Links | None) -> None:
+        names = [field.name for field in dataclasses.fields(kind) if field.init]
+        self.links = links
+        self._kind = kind
+        self._state = getattr(kind, "STATE", names)
+        self._fixed = [name for name in names if name not in self._state]
+
+    def read(self, batches: Batches) -> Iterator:
+        rows = (row for batch in batches for row in zip(batch["place"], batch["fixed"], batch["state"]))
+        blocks = (self._block(place, fixed, state) for place, fixed, state in rows if place.is_valid)
+        return self.links.open(blocks) if self.links else blocks
+
+    def write(self, blocks: Iterable) -> Batches:
+        placed = map(self._placed, blocks, itertools.count())
+        for block in self.links.close(placed) if self.links else placed:
+            place, fixed = block.stored
+            yield _row(place, fixed=fixed, state=self._pickled(block, self._state))
+
+    def _block(self, place: pa.Scalar, fixed: pa.Scalar, state: pa.Scalar) -> Any:
+        block = self._kind(**pickle.loads(fixed.as_buffer()), **pickle.loads(state.as_buffer()))
+        block.stored = place.as_py(), fixed
+        return block
+
+    def _placed(self, block: Any, place: int) -> Any:
+        if not hasattr(block, "stored"):
+            block.stored = place, self._pickled(block, self._fixed)
+        return block
+
+    @staticmethod
+    def _pickled(block: Any, names: Iterable[str]) -> bytes:
+        return pickle.dumps({name: getattr(block, name) for name in names}, pickle.HIGHEST_PROTOCOL)

@@ -6,11 +6,13 @@ Paths go through Hadoop's file system API, so they may name any store that Spark
 from __future__ import annotations
 
 import atexit
+import json
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +52,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class RollingCheckpoint:
+    """Checkpoints of successive states, each of which frees the one that this object made before it."""
+
+    def __init__(self) -> None:
+        self._latest: str | None = None
+
+    def take(self, rows: DataFrame) -> DataFrame:
+        """``checkpoint(rows)``. The previous result may not be read afterwards."""
+        saved, superseded = checkpoint(rows), self._latest
+        self._latest = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        if superseded is not None:
+            file_system, created = _resolve(rows.sparkSession, superseded)
+            file_system.delete(created, True)
+        return saved
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -72,10 +90,40 @@ def parent_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).getParent().toString()
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """How many levels below its file system's root ``path`` lies."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, with the scheme of the file system on which Spark would look for it."""
     file_system, hadoop_path = _resolve(spark, path)
-    return file_system.makeQualified(hadoop_path).depth()
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder within one file system."""
+    file_system, target_path = _resolve(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], target_path):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
+def write_settings(spark: SparkSession, settings: Mapping[str, Any], path: str) -> None:
+    """Write a few values as a new JSON file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    stream = file_system.create(hadoop_path, False)
+    try:
+        stream.write(json.dumps(settings, indent=2).encode())
+    finally:
+        stream.close()
+
+
+def read_settings(spark: SparkSession, path: str) -> dict[str, Any]:
+    """What ``write_settings`` wrote; nothing if the file is absent."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        return {}
+    stream = file_system.open(hadoop_path)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -106,8 +154,7 @@ def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
     try:
         yield staging
         refuse_existing(spark, path)
-        if not file_system.rename(staging_path, _resolve(spark, path)[1]):
-            raise OSError(f"Could not rename {staging} to {path}")
+        move(spark, staging, path)
     except Exception:
         file_system.delete(staging_path, True)
         raise
@@ -138,13 +185,13 @@ class CreatedFolders:
 class Workspace:
     """A scratch folder for the intermediate tables of one job, removed when its ``with`` block ends.
 
-    It lies in the shared folder, so its tables outlive any executor. A result that is needed after
-    the block must be cut loose from them with ``checkpoint``.
+    It gets a new name in the shared folder, or in ``parent``, so its tables outlive any executor. A
+    result that is needed after the block must be cut loose from them with ``checkpoint``.
     """
 
-    def __init__(self, spark: SparkSession, label: str) -> None:
+    def __init__(self, spark: SparkSession, label: str, parent: str | None = None) -> None:
         self._spark = spark
-        self._folder = scratch_path(spark, label)
+        self._folder = f"{parent}/{label}-{uuid.uuid4().hex}" if parent else scratch_path(spark, label)
 
     def __enter__(self) -> Workspace:
         return self
@@ -153,9 +200,13 @@ class Workspace:
         file_system, created = _resolve(self._spark, self._folder)
         file_system.delete(created, True)
 
+    def new_path(self) -> str:
+        """An unused path inside the workspace."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into a compressed table, and free the shuffle files that led to it."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         settings = rows.sparkSession.conf
         previous = settings.get(_SHUFFLE_CLEANUP_SETTING)
         settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
