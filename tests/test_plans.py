@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from topicloom.operators import coherence
 from topicloom.plans.catalog import QUERIES
+from topicloom.runtime import sizing
 
 NEVER = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -47,3 +49,33 @@ def test_per_document_queries_read_two_columns_and_shuffle_no_tokens(plan_of, na
 @pytest.mark.parametrize("name", ["motion_paragraphs", "extract_motion_text", "representative_documents"])
 def test_hot_groups_are_trimmed_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(name))
+
+
+def shuffled_columns(rows):
+    """The columns that each exchange of a plan carries."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", line)) for line in re.findall(r"\(\d+\) Exchange\nInput .*", plan)]
+
+
+@pytest.fixture
+def large_input(monkeypatch):
+    """Plans are made as for a table with enough splits for every core."""
+    monkeypatch.setattr(sizing, "SPREAD_BYTES_PER_CORE", 0)
+
+
+@pytest.mark.parametrize("name", ["bag_of_words", "count_vectors", "motion_term_presence", "infer_motion_topics"])
+def test_a_large_corpus_is_encoded_without_any_shuffle(spark, sample_dir, large_input, name):
+    assert shuffled_columns(QUERIES[name](spark, sample_dir)) == []
+
+
+@pytest.mark.parametrize("name", ["build_vocabulary", "stop_word_hits", "motion_cloud_weights"])
+def test_counting_a_large_corpus_shuffles_only_counts(spark, sample_dir, large_input, name):
+    exchanges = shuffled_columns(QUERIES[name](spark, sample_dir))
+    assert exchanges and not set().union(*exchanges) & {"text", "tokens", "terms", "pos", "buf"}
+
+
+def test_windows_of_a_large_corpus_are_counted_in_one_pass(spark, sample_dir, large_input, plan_of, monkeypatch):
+    passes, checkpoint = [], coherence.checkpoint
+    monkeypatch.setattr(coherence, "checkpoint", lambda rows: passes.append(shuffled_columns(rows)) or checkpoint(rows))
+    assert "text:string" not in plan_of("npmi_coherence")
+    assert len(passes) == 1 and not set().union(*passes[0]) & {"text", "tokens"}

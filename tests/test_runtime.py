@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, rows_of
+from topicloom.operators import ranking
 from topicloom.operators.ranking import number_rows, top_per_group
 from topicloom.runtime import iteration, storage
 from topicloom.runtime.sizing import collect_bounded, fits_broadcast, lookup
@@ -80,6 +81,20 @@ def test_numbering_has_no_gaps_across_many_ranges(spark):
     assert [row.number for row in numbered] == list(range(7, 1_007))
 
 
+def test_many_first_rows_are_numbered_without_one_task(spark, monkeypatch):
+    rows = spark.range(500).selectExpr("id % 7 AS n", "string(id) AS term")
+    in_one_task = ranking.first_rows(rows, ["-n", "term"], 200, "place")
+    monkeypatch.setattr(ranking, "MOST_ROWS_IN_ONE_TASK", 10)
+    assert_same_rows(ranking.first_rows(rows, ["-n", "term"], 200, "place"), in_one_task)
+
+
+def test_a_workspace_removes_its_own_folder_and_nothing_beside_it(spark, tmp_path):
+    (tmp_path / "kept").touch()
+    with storage.Workspace(spark, "work", str(tmp_path)) as workspace:
+        result = storage.checkpoint(workspace.save(spark.range(5)))
+    assert [path.name for path in tmp_path.iterdir()] == ["kept"] and result.count() == 5
+
+
 @pytest.mark.parametrize("limit", [3, 1_200])
 def test_top_per_group_is_exact_with_and_without_salting(spark, limit):
     rows = spark.range(6_000).selectExpr("nullif(id % 2, 1) AS kind", "id")

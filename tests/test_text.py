@@ -2,6 +2,7 @@
 
 import math
 
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, run_sql, write_data_folder
@@ -9,11 +10,12 @@ from topicloom.functions.markup import strip_markup
 from topicloom.operators import lexicon
 from topicloom.operators.extraction import extract_text
 from topicloom.operators.terms import occurrences
+from topicloom.operators.vocabulary import bag_of_words
 from topicloom.plans import coherence, ingestion, preprocessing
 from topicloom.plans.catalog import QUERIES
 from topicloom.plans.sql import load_sql
 from topicloom.runtime import sizing
-from topicloom.sources.tables import read_table
+from topicloom.sources.tables import read_lexicon, read_motion_texts, read_table
 
 
 def test_each_extraction_rule(spark, awkward_dir):
@@ -73,10 +75,26 @@ def test_without_word_tables_a_plural_needs_its_singular_in_the_corpus(spark):
     assert [row.term for row in terms.collect()] == ["children", "trade", "market", "one", "market", "many", "tariffs"]
 
 
-def test_vocabulary_without_word_tables(spark, awkward_dir):
-    entries = sorted(preprocessing.vocabulary_without_lexicon(spark, awkward_dir).collect())
-    assert entries == sorted(entries, key=lambda entry: (-entry.n, entry.term))
-    assert {"the", "markets", "calls"}.isdisjoint(entry.term for entry in entries)
+def test_vocabulary_without_word_tables_is_not_misled_by_typos(spark, tmp_path):
+    # The second text's misspellings are made up for the test.
+    texts = ["The process, access and news: hiss, tariffs, markets, knives, others"] * 100 + ["proces acces his tariff"]
+    texts += ["a new market knife, other"] * 10
+    folder = write_data_folder(tmp_path, {"motions": [(doc_id, str(doc_id), text) for doc_id, text in enumerate(texts)]})
+    counts = {"knife": 110, "market": 110, **dict.fromkeys("access hiss news others process tariffs".split(), 100)}
+    counts |= {"new": 10, "acces": 1, "proces": 1, "tariff": 1}
+    entries = sorted(preprocessing.vocabulary_without_lexicon(spark, folder).collect())
+    assert entries == [(term_id, *entry) for term_id, entry in enumerate(counts.items())]
+
+
+def test_a_codebook_is_broadcast_by_its_own_size(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lexicon, "FETCH_BYTES", 0)
+    large, terms = read_lexicon(spark, awkward_dir), pa.table({"term_id": [0, 1], "term": ["market", "peace"]})
+    small = large.codebook(terms)
+    monkeypatch.setattr(lexicon, "BROADCAST_ROWS", 2)
+    oversized = large.codebook(terms)
+    assert small.is_small and not large.is_small and not oversized.is_small
+    assert_same_rows(*(bag_of_words(read_motion_texts(spark, awkward_dir), codebook) for codebook in (small, oversized)))
 
 
 def test_coherence_of_a_tiny_corpus(spark, tmp_path):

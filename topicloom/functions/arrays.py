@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,10 +11,19 @@ def collect_ordered(value: str, order: str) -> Column:
     return F.expr(f"sort_array(collect_list(struct({order}, {value} AS value))).value")
 
 
-def collect_ordered_ids(value: str, order: str) -> Column:
-    """``collect_ordered`` for non-negative int values: one packed long sorts faster than a struct."""
-    packed = f"shiftleft(bigint({order}), 32) + {value}"
-    return F.expr(f"transform(sort_array(collect_list({packed})), item -> int(item & {2**31 - 1}))")
+def run_lengths(rows: DataFrame, column: str) -> DataFrame:
+    """Reduce an array column to its distinct values, ascending, and add their ``counts``."""
+    # Once sorted, a value's repeats form a run, whose length is the distance between two run ends.
+    ends = "array_compact(transform(ordered, (value, at) -> if(value <=> get(ordered, at + 1), NULL, at + 1)))"
+    return (
+        rows.selectExpr(f"* EXCEPT ({column})", f"sort_array({column}) AS ordered")
+        .selectExpr("*", f"{ends} AS ends")
+        .selectExpr(
+            "* EXCEPT (ordered, ends)",
+            f"array_distinct(ordered) AS {column}",
+            "transform(ends, (stop, run) -> stop - if(run = 0, 0, ends[run - 1])) AS counts",
+        )
+    )
 
 
 def first_largest(values: str, tolerance: float = 0.0) -> Column:

@@ -106,7 +106,7 @@ class EmBlock(CellBlock):
         np.add.at(counts.T, n_terms + self.split_ids[split], self.segment_counts.T[split])
 
 
-def emission_probabilities(term_counts: np.ndarray, pseudo_count: float) -> np.ndarray:
-    """Each topic's distribution over terms: ``(n_tw + c) / (n_t + Vc)``."""
+def emission_probabilities(term_counts: np.ndarray, pseudo_count: float | np.ndarray) -> np.ndarray:
+    """Each topic's distribution over the terms in the last axis: ``(n_tw + c) / (n_t + Vc)``."""
     smoothed = term_counts + pseudo_count
-    return smoothed / smoothed.sum(axis=1, keepdims=True)
+    return smoothed / smoothed.sum(axis=-1, keepdims=True)

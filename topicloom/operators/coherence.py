@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from topicloom.operators.lexicon import Codebook, Lexicon
 from topicloom.operators.terms import explode_tokens, kept_tokens
 from topicloom.operators.word_lists import WordLists
-from topicloom.runtime.sizing import colocate, lookup
+from topicloom.runtime.sizing import lookup
 from topicloom.runtime.storage import checkpoint
 
 # Stands for "any word of the list" among the ranks, which start at 1.
 ANY_RANK = 0
+# Stands for a word that is in every window, so that its count is the number of windows.
+_EVERYWHERE = ""
 _IS_PAIR = "word_a IS NOT NULL"
 
 
@@ -159,9 +161,13 @@ def _shared_windows(documents: DataFrame, codebook: Codebook, width: int) -> Dat
     """
     from_first = "shiftleft(-1L, greatest(first - 64 * block, 0))"
     up_to_last = "shiftrightunsigned(-1L, greatest(64 * block + 63 - last, 0))"
+    marker = documents.sparkSession.range(1, numPartitions=1).select(F.lit(_EVERYWHERE), F.lit(_EVERYWHERE))
+    with_marker = Codebook(codebook.table.select("token", "term").union(marker), codebook.is_small)
+    last = "if(pos = 0, windows, least(pos, windows)) - 1"
     blocks = (
-        codebook.translate(explode_tokens(documents))
-        .selectExpr("doc_id", "term", f"greatest(pos - {width - 1}, 0) AS first", "least(pos, windows - 1) AS last")
+        with_marker.translate(explode_tokens(documents.withColumn("tokens", F.array_prepend("tokens", _EVERYWHERE))))
+        .selectExpr("doc_id", "term", f"greatest(pos - {width}, 0) AS first", f"{last} AS last")
+        .where("first <= last")
         .selectExpr("*", "explode(sequence(shiftright(first, 6), shiftright(last, 6))) AS block")
         .groupBy("doc_id", "block", "term")
         .agg(F.expr(f"bit_or({from_first} & {up_to_last}) AS mask"))
@@ -176,7 +182,7 @@ def npmi(corpus: DataFrame, lexicon: Lexicon, lists: WordLists, width: int = 10)
 
     A window is ``width`` consecutive terms, or all of a shorter document.
     """
-    documents = kept_tokens(colocate(corpus.select("doc_id", "text"), "doc_id"), lexicon).selectExpr(
+    documents = kept_tokens(corpus.select("doc_id", "text"), lexicon).selectExpr(
         "*", f"if(size(tokens) = 0, 0, greatest(size(tokens) - {width - 1}, 1)) AS windows"
     )
     counts = checkpoint(_shared_windows(documents, lists.codebook(lexicon), width))
@@ -191,7 +197,7 @@ def npmi(corpus: DataFrame, lexicon: Lexicon, lists: WordLists, width: int = 10)
         .join(counts, ["term_a", "term_b"], "left")
         .join(alone.toDF("term_a", "n_a"), "term_a", "left")
         .join(alone.toDF("term_b", "n_b"), "term_b", "left")
-        .withColumn("total", documents.selectExpr("sum(windows)").scalar())
+        .withColumn("total", alone.where(F.col("term_a") == _EVERYWHERE).select(F.sum("n")).scalar())
         .selectExpr("list_id", f"{score} AS score")
     )
     return lists.summarize(scores, "avg(score) AS npmi")

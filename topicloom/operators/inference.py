@@ -17,11 +17,11 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, Stru
 from topicloom.functions.arrays import first_largest
 from topicloom.functions.dates import in_previous_period
 from topicloom.kernels import ragged
-from topicloom.kernels.mixture import BLOCK_TOKENS, CellBlock, emission_probabilities
+from topicloom.kernels.mixture import BLOCK_TOKENS, CellBlock
 from topicloom.operators.lexicon import Lexicon
 from topicloom.operators.model import PRIOR, TopicModel
 from topicloom.operators.vocabulary import bag_of_words
-from topicloom.runtime.iteration import Batches, check_model_size
+from topicloom.runtime.iteration import Batches
 
 UPDATES = 20
 TIE_TOLERANCE = 1e-9
@@ -36,8 +36,7 @@ def _apply_model(
     kind: DataType,
 ) -> DataFrame:
     """Replace the bags' array columns by the column ``compute(batch, emission probabilities)``."""
-    check_model_size(model.weights.shape)
-    emission = bags.sparkSession.sparkContext.broadcast(emission_probabilities(model.weights, beta))
+    emission = model.shared_emission(bags.sparkSession, beta)
     kept = [field for field in bags.schema if not isinstance(field.dataType, ArrayType)]
     names = [field.name for field in kept]
 
@@ -66,10 +65,13 @@ def explode_shares(mixes: DataFrame) -> DataFrame:
     return mixes.selectExpr("* EXCEPT (shares)", "posexplode(shares) AS (topic, share)")
 
 
-def leading_topics(corpus: DataFrame, lexicon: Lexicon, model: TopicModel) -> DataFrame:
+def leading_topics(
+    corpus: DataFrame, lexicon: Lexicon, model: TopicModel, alpha: float = PRIOR, beta: float = PRIOR
+) -> DataFrame:
     """``(doc_id, n_known, topic, share)`` for every document; the last two are null without known terms."""
     texts = corpus.select("doc_id", "text")
-    leaders = infer_mixes(texts, lexicon, model).withColumn("topic", first_largest("shares", TIE_TOLERANCE))
+    mixes = infer_mixes(texts, lexicon, model, alpha, beta)
+    leaders = mixes.withColumn("topic", first_largest("shares", TIE_TOLERANCE))
     tags = leaders.selectExpr("doc_id", "n_tokens", "topic", "shares[topic] AS share")
     return texts.join(tags, "doc_id", "left").selectExpr("doc_id", "coalesce(n_tokens, 0) AS n_known", "topic", "share")
 

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import words
 from topicloom.runtime.sizing import BROADCAST_ROWS, estimated_bytes, fits_broadcast, lookup, spread
-from topicloom.runtime.storage import scratch_path
+from topicloom.runtime.storage import Workspace, scratch_path
 
 MIN_TOKEN_LENGTH = 3
 MAX_INLINE_STOP_WORDS = 5_000
@@ -62,6 +63,10 @@ IRREGULAR_NOUNS = {
     "teeth": "tooth",
     "wives": "wife",
 }
+# Nouns that only look like the plural of another common word.
+INVARIANT_NOUNS = ("news", "means", "series", "species", "economics", "politics")
+# Without noun tables, a plural is reduced only if its singular is at least this frequent beside it.
+MIN_SINGULAR_SHARE = 0.1
 
 
 @dataclass(frozen=True, eq=False)
@@ -79,6 +84,13 @@ class Codebook:
         """Replace ``token`` by the table's columns, and drop the rows of other tokens."""
         return lookup(tokens, self.table, "token", "inner", broadcast=self.is_small).drop("token")
 
+    @cached_property
+    def shared(self) -> Broadcast[pa.Table]:
+        """A small codebook as tasks look it up, broadcast once however often it is used."""
+        if not self.is_small:
+            raise ValueError("Only a small codebook can be broadcast")
+        return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow().combine_chunks())
+
 
 class Lexicon:
     """Word tables of any size: ``stop_words(word)``, ``nouns(lemma)`` and ``exceptions(form, lemma)``.
@@ -127,9 +139,17 @@ class Lexicon:
             .where("term != token")
         )
 
-    def lemmatize(self, tokens: DataFrame) -> DataFrame:
-        """Add ``term``: the noun lemma of ``token``, or the token itself if it has none."""
-        matched = lookup(tokens, self.rewrites, "token", "left", broadcast=self.is_small)
+    @cached_property
+    def lemmas(self) -> Codebook:
+        """``rewrites`` as a codebook."""
+        return Codebook(self.rewrites, self.is_small)
+
+    def lemmatize(self, tokens: DataFrame, *, counted: bool = False) -> DataFrame:
+        """Add ``term``: the noun lemma of ``token``, or the token itself. ``counted`` tokens have no hot key."""
+        if counted and not self.is_small:
+            matched = tokens.join(self.rewrites, "token", "left")
+        else:
+            matched = lookup(tokens, self.rewrites, "token", "left", broadcast=self.is_small)
         return matched.selectExpr(*tokens.columns, "coalesce(term, token) AS term")
 
     def spellings(self, terms: DataFrame) -> DataFrame:
@@ -139,9 +159,22 @@ class Lexicon:
         return spelled.join(self.stop_words.selectExpr("word AS token"), "token", "anti")
 
     def codebook(self, terms: pa.Table) -> Codebook:
-        """The codebook for a fetched table with one row per ``term``."""
+        """The codebook for a fetched table with one row per ``term``. It may be small though the lexicon is not."""
         spelled = self.spellings(self._spark.createDataFrame(terms))
-        return Codebook(spelled, self.is_small and terms.num_rows <= BROADCAST_ROWS)
+        fetched = spelled.limit(BROADCAST_ROWS + 1).toArrow()
+        if fetched.num_rows > BROADCAST_ROWS:
+            return Codebook(spelled, is_small=False)
+        return Codebook(self._spark.createDataFrame(fetched), is_small=True)
+
+
+class StoredLexicon(Lexicon):
+    """A stop list, and a stored table of ``rewrites`` in place of the noun tables that would give it."""
+
+    def __init__(self, stop_words: DataFrame, rewrites: DataFrame) -> None:
+        self.stop_words = stop_words
+        self.rewrites = rewrites
+        self.is_small = fits_broadcast(rewrites)
+        self._spark = rewrites.sparkSession
 
 
 class FetchedLexicon(Lexicon):
@@ -208,15 +241,26 @@ def default_stop_words(spark: SparkSession) -> DataFrame:
 
 
 def lexicon_from_corpus(corpus: DataFrame) -> Lexicon:
-    """A lexicon for a corpus without word lists: a plural is reduced if its singular also occurs."""
+    """A lexicon for a corpus without word lists: a plural is reduced if its singular is in real use too.
+
+    The singular must be no stop word, and occur at least a tenth as often as the plural. That bar
+    rises with the corpus, so typos never reach it. Words that end in "ss" are no plurals.
+    """
     spark = corpus.sparkSession
+    stop_words, path = default_stop_words(spark), scratch_path(spark, "corpus-lemmas")
     texts = spread(corpus.select("doc_id", "text"), "doc_id")
-    # Written out rather than checkpointed, so that its true size decides whether it is broadcast.
-    nouns_path = scratch_path(spark, "corpus-nouns")
-    texts.select(F.explode(words("text", MIN_TOKEN_LENGTH)).alias("lemma")).distinct().write.parquet(nouns_path)
-    exceptions = pa.table({"form": list(IRREGULAR_NOUNS), "lemma": list(IRREGULAR_NOUNS.values())})
-    return load_lexicon(
-        default_stop_words(spark),
-        spark.read.schema("lemma string").parquet(nouns_path),
-        spark.createDataFrame(exceptions),
-    )
+    tokens = texts.select(F.explode(words("text", MIN_TOKEN_LENGTH)).alias("token"))
+
+    token = F.col("token")
+    irregular = F.create_map(*(F.lit(word) for pair in IRREGULAR_NOUNS.items() for word in pair))[token]
+    regular = (F.regexp_replace(token, f"{plural}$", singular) for plural, singular in NOUN_ENDINGS)
+    singulars = F.when(irregular.isNull(), F.array(*regular)).otherwise(F.array(irregular))
+    with Workspace(spark, "token-counts") as workspace:
+        counts = tokens.groupBy("token").agg(F.expr("count(*) AS n"))
+        counts = workspace.save(counts.join(stop_words.selectExpr("word AS token"), "token", "anti"))
+        plurals = counts.where(~token.endswith("ss") & ~token.isin(*INVARIANT_NOUNS))
+        candidates = plurals.withColumn("term", F.explode(singulars)).where("term != token")
+        supported = candidates.join(counts.toDF("term", "uses"), "term").where(f"uses >= {MIN_SINGULAR_SHARE} * n")
+        # Written out rather than checkpointed, so that its true size decides whether it is broadcast.
+        supported.groupBy("token").agg(F.expr("min_by(term, struct(length(term), term)) AS term")).write.parquet(path)
+    return StoredLexicon(stop_words, spark.read.schema("token string, term string").parquet(path))

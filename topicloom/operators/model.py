@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.kernels import ragged
+from topicloom.kernels.mixture import emission_probabilities
 from topicloom.operators.lexicon import Codebook, Lexicon
 from topicloom.operators.vocabulary import VOCABULARY_SIZE, bag_of_words, build_vocabulary
+from topicloom.runtime.iteration import check_model_size
 from topicloom.runtime.storage import checkpoint
 
 TOPICS = 10
@@ -25,11 +28,14 @@ class TopicModel:
     """``weights[topic, i]``: the assigned or expected tokens of the term in row ``i`` of ``terms``.
 
     ``terms`` is ``(term_id, term, ...)`` in ``term_id`` order. A model's size depends on its
-    vocabulary and topics alone, never on the corpus.
+    vocabulary and topics alone, never on the corpus. What it broadcasts it broadcasts once, however
+    many batches of a stream it is applied to.
     """
 
     terms: pa.Table
     weights: np.ndarray
+    _codebooks: dict[Lexicon, Codebook] = field(default_factory=dict, init=False, repr=False)
+    _emissions: dict[float, Broadcast] = field(default_factory=dict, init=False, repr=False)
 
     def topic_terms(self, spark: SparkSession) -> DataFrame:
         """The whole matrix as rows of ``topic``, the columns of ``terms``, and ``weight``."""
@@ -39,8 +45,17 @@ class TopicModel:
 
     def codebook(self, lexicon: Lexicon) -> Codebook:
         """A codebook that gives each token of a known term that term's column in ``weights`` as ``term_id``."""
-        columns = np.arange(self.terms.num_rows, dtype=np.int32)
-        return lexicon.codebook(pa.table({"term_id": columns, "term": self.terms["term"]}))
+        if lexicon not in self._codebooks:
+            columns = np.arange(self.terms.num_rows, dtype=np.int32)
+            self._codebooks[lexicon] = lexicon.codebook(pa.table({"term_id": columns, "term": self.terms["term"]}))
+        return self._codebooks[lexicon]
+
+    def shared_emission(self, spark: SparkSession, beta: float) -> Broadcast[np.ndarray]:
+        """Each topic's distribution over terms under the topic prior ``beta``, as a broadcast."""
+        if beta not in self._emissions:
+            check_model_size(self.weights.shape)
+            self._emissions[beta] = spark.sparkContext.broadcast(emission_probabilities(self.weights, beta))
+        return self._emissions[beta]
 
     def without_unused_terms(self) -> TopicModel:
         """The model without the terms that have no weight in any topic."""
@@ -69,6 +84,10 @@ class EncodedCorpus:
 
 def encode_corpus(corpus: DataFrame, lexicon: Lexicon, vocabulary_size: int = VOCABULARY_SIZE) -> EncodedCorpus:
     """Build the vocabulary and encode every document, so that training and scoring never reread text."""
-    terms = build_vocabulary(corpus, lexicon, vocabulary_size).fetch()
+    return encode_with_terms(corpus, lexicon, build_vocabulary(corpus, lexicon, vocabulary_size).fetch())
+
+
+def encode_with_terms(corpus: DataFrame, lexicon: Lexicon, terms: pa.Table) -> EncodedCorpus:
+    """Encode every document with the vocabulary ``(term_id, term, n)``, where ``n`` counts this corpus's tokens."""
     bags = checkpoint(bag_of_words(corpus, lexicon.codebook(terms)))
     return EncodedCorpus(terms, bags, int(terms["n"].to_numpy().sum()))

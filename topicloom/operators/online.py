@@ -6,8 +6,6 @@ model, and sum their expected topic-term counts (Cappé and Moulines, 2009).
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,20 +18,20 @@ from topicloom.operators.lexicon import Lexicon
 from topicloom.operators.model import PRIOR, SEED, TOPICS, EncodedCorpus, TopicModel
 from topicloom.operators.segments import training_tasks
 from topicloom.operators.vocabulary import bag_of_words
-from topicloom.runtime.iteration import Batches, check_model_size, tally_rows
+from topicloom.runtime import iteration
+from topicloom.runtime.iteration import Batches, tally_rows
 from topicloom.runtime.sizing import distinct_periods
 from topicloom.runtime.storage import checkpoint
 
-MODEL_UPDATES = 20
-FEWEST_BATCHES = 4
-FEWEST_BATCH_TOKENS = 250_000
+BATCHES = 5
+PASSES = 4
 FEWEST_TOKENS_PER_TASK = 40_000
 # The n-th update moves the model n ** -STEP_DECAY of the way to its mini-batch (Hoffman et al., 2010).
 STEP_DECAY = 0.51
 
 
-def expected_counts(bags: DataFrame, tasks: int, weights: np.ndarray, alpha: float, beta: float) -> np.ndarray:
-    """The expected topic-term counts of the bags under a model's ``weights``."""
+def expected_counts(bags: DataFrame, tasks: int, emission: np.ndarray, alpha: float) -> np.ndarray:
+    """The expected topic-term counts of the bags, given each term's probability in each topic."""
 
     def add(batches: Batches, emission: np.ndarray, counts: np.ndarray) -> None:
         for batch in ragged.rebatch(batches, "term_ids", BLOCK_TOKENS):
@@ -41,7 +39,7 @@ def expected_counts(bags: DataFrame, tasks: int, weights: np.ndarray, alpha: flo
             cell_emission = emission.take(block.terms, axis=1)
             block.add_by_term(block.split(block.infer(cell_emission, alpha, UPDATES), cell_emission), counts)
 
-    return tally_rows(bags.selectExpr("term_ids"), tasks, add, emission_probabilities(weights, beta), weights.shape)
+    return tally_rows(bags.selectExpr("term_ids"), tasks, add, emission, emission.shape)
 
 
 def fit_online(
@@ -49,15 +47,15 @@ def fit_online(
     topics: int = TOPICS,
     alpha: float = PRIOR,
     beta: float = PRIOR,
-    updates: int = MODEL_UPDATES,
+    batches: int = BATCHES,
+    passes: int = PASSES,
     seed: int = SEED,
 ) -> TopicModel:
     """Fit a model by stepwise EM, updating it after each mini-batch.
 
-    Every document belongs to one mini-batch, and only whole passes are made. A large corpus is
-    read once; a small one is read again until there have been ``updates`` updates.
+    The documents are hashed into ``batches`` mini-batches and each is used ``passes`` times,
+    whatever the size of the corpus.
     """
-    batches = min(updates, max(FEWEST_BATCHES, corpus.n_tokens // FEWEST_BATCH_TOKENS))
     tasks = training_tasks(corpus.bags, corpus.n_tokens // batches, FEWEST_TOKENS_PER_TASK)
     frequencies = corpus.terms["n"].to_numpy()
     weights = np.random.default_rng(seed).dirichlet(np.full(topics, 5.0), len(frequencies)).T * frequencies
@@ -70,8 +68,9 @@ def fit_online(
         .persist()
     )
     try:
-        for update in range(math.ceil(updates / batches) * batches):
-            counts = expected_counts(dealt.where(f"batch = {update % batches}"), tasks, weights, alpha, beta)
+        for update in range(passes * batches):
+            batch = dealt.where(f"batch = {update % batches}")
+            counts = expected_counts(batch, tasks, emission_probabilities(weights, beta), alpha)
             if counts.any():
                 step = (update + 1) ** -STEP_DECAY
                 weights += step * (counts * corpus.n_tokens / counts.sum() - weights)
@@ -98,7 +97,7 @@ def absorb(
     tasks = bags.rdd.getNumPartitions()
     weights = earlier = retention * model.weights
     for _ in range(passes):
-        weights = earlier + expected_counts(bags, tasks, weights, alpha, beta)
+        weights = earlier + expected_counts(bags, tasks, emission_probabilities(weights, beta), alpha)
     return TopicModel(model.terms, weights)
 
 
@@ -120,28 +119,32 @@ def fit_by_period(
     """
     periods = distinct_periods(corpus.bags, period)
     topics, n_terms = base.weights.shape
-    check_model_size((topics, len(periods), n_terms))
     if not periods:
         return {}
     times = np.array(periods, dtype=float)
     fading = np.nan_to_num(carry_over ** np.abs(times[:, None] - times))
     np.fill_diagonal(fading, 1.0)
 
-    # Every period gets its own copy of the vocabulary, so one pass updates all periods.
-    offsets = pa.table({"period": pa.array(periods, pa.int64()), "shift": np.arange(len(periods)) * n_terms})
-    shifts = F.broadcast(corpus.bags.sparkSession.createDataFrame(offsets))
+    # Every period gets its own copy of the vocabulary, so one pass updates as many periods as fit a broadcast.
+    together, places = max(1, iteration.MAX_MODEL_CELLS // base.weights.size), np.arange(len(periods))
+    layout = {"period": pa.array(periods, pa.int64()), "first": places - places % together, "slot": places % together}
+    slots = F.broadcast(corpus.bags.sparkSession.createDataFrame(pa.table(layout)))
     tasks = training_tasks(corpus.bags, corpus.n_tokens, FEWEST_TOKENS_PER_TASK)
     shifted = (
-        corpus.bags.join(shifts, corpus.bags[period].eqNullSafe(shifts["period"]))
+        corpus.bags.join(slots, corpus.bags[period].eqNullSafe(slots["period"]))
         .repartition(tasks, "doc_id")
-        .selectExpr("transform(term_ids, term -> int(term + shift)) AS term_ids")
+        .selectExpr("first", f"transform(term_ids, term -> int(term + slot * {n_terms})) AS term_ids")
         .persist()
     )
     counts = np.zeros((topics, len(periods), n_terms))
     try:
         for _ in range(iterations):
-            tied = fading @ counts + base.weights[:, None] / len(periods)
-            counts = expected_counts(shifted, tasks, tied.reshape(topics, -1), alpha, beta).reshape(counts.shape)
+            # Each period's topics are distributions of their own, or topics already large in it would grow.
+            emission = emission_probabilities(fading @ counts + base.weights[:, None] / len(periods), beta)
+            for first in range(0, len(periods), together):
+                bags, group = shifted.where(f"first = {first}"), slice(first, first + together)
+                found = expected_counts(bags, tasks, emission[:, group].reshape(topics, -1), alpha)
+                counts[:, group] = found.reshape(topics, -1, n_terms)
     finally:
         shifted.unpersist()
     return {value: TopicModel(corpus.terms, counts[:, index]) for index, value in enumerate(periods)}

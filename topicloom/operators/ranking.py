@@ -9,16 +9,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.runtime.sizing import shuffle_partitions
 from topicloom.runtime.storage import checkpoint
 
-RANKING_SALTS = 64
+MOST_ROWS_IN_ONE_TASK = 100_000
 # monotonically_increasing_id() holds a row's place in its partition in the low 33 bits.
 _PLACE_BITS = 33
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], limit: int, number: str) -> DataFrame:
     """The first ``limit`` rows by the ascending SQL expressions ``order``, numbered from 0 in ``number``."""
-    entry = f"struct(struct({', '.join(order)}) AS sort_key, struct(*) AS fields)"
+    sort_key = f"struct({', '.join(order)}) AS sort_key"
+    if limit > MOST_ROWS_IN_ONE_TASK:
+        numbered = number_rows(rows.selectExpr("*", sort_key), ["sort_key"], number).where(f"{number} < {limit}")
+        return numbered.selectExpr(f"int({number}) AS {number}", *rows.columns)
+    entry = f"struct({sort_key}, struct(*) AS fields)"
     kept = rows.orderBy(*map(F.expr, order)).limit(limit).selectExpr(f"sort_array(collect_list({entry})) AS entries")
     return kept.selectExpr(f"posexplode(entries.fields) AS ({number}, fields)").selectExpr(number, "fields.*")
 
@@ -30,7 +35,8 @@ def top_per_group(rows: DataFrame, group: str, order: str, limit: int) -> DataFr
     each group is first trimmed in salted slices; either way no task sorts a whole group.
     """
     if limit >= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = _ranked(rows, f"{group}, pmod(hash(*), {RANKING_SALTS})", order, limit).drop("rank")
+        slices = f"{group}, pmod(hash(*), {shuffle_partitions(rows.sparkSession)})"
+        rows = _ranked(rows, slices, order, limit).drop("rank")
     return _ranked(rows, group, order, limit)
 
 

@@ -8,21 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from topicloom.functions.arrays import collect_ordered
+from topicloom.functions.arrays import collect_ordered, run_lengths
 from topicloom.functions.text import words
 from topicloom.operators.lexicon import MIN_TOKEN_LENGTH, Codebook, Lexicon
-from topicloom.runtime.sizing import colocate, fits_broadcast, lookup, spread
+from topicloom.runtime.iteration import Batches
+from topicloom.runtime.sizing import fits_broadcast, lookup, spread
 from topicloom.runtime.storage import checkpoint
 
 
-def document_columns(corpus: DataFrame) -> list[str]:
-    """The columns that identify and describe a document: all but its text."""
-    return [name for name in corpus.columns if name != "text"]
-
-
 def tokenize(corpus: DataFrame, min_length: int = 1) -> DataFrame:
     """Replace ``text`` by ``tokens``, its lower-case words. Null text gives null."""
     return spread(corpus, "doc_id").withColumn("tokens", words("text", min_length)).drop("text")
@@ -59,10 +59,38 @@ def coded_occurrences(corpus: DataFrame, codebook: Codebook) -> DataFrame:
     return codebook.translate(explode_tokens(tokenize(corpus, MIN_TOKEN_LENGTH)))
 
 
+def recode(documents: DataFrame, codebook: Codebook, column: str, name: str, *, keep_others: bool = False) -> DataFrame:
+    """Replace the array ``tokens`` by the array ``name`` of their ``column`` in the codebook, in the same order.
+
+    Other tokens are dropped, or with ``keep_others`` stand for themselves. A document that is left
+    without any gives no row. With a small codebook every array is recoded where it lies.
+    """
+    if not codebook.is_small:
+        matched = lookup(explode_tokens(documents), codebook.table.select("token", column), "token", "left", broadcast=False)
+        values = matched.withColumn(column, F.coalesce(column, "token")) if keep_others else matched.dropna(subset=column)
+        return values.groupBy(*documents.drop("tokens").columns).agg(collect_ordered(column, "pos").alias(name))
+
+    shared = codebook.shared
+
+    def look_up(batches: Batches) -> Batches:
+        for batch in batches:
+            tokens = batch["tokens"].flatten()
+            values = shared.value[column].take(pc.index_in(tokens, shared.value["token"])).combine_chunks()
+            if keep_others:
+                values = pc.coalesce(values, tokens)
+            owners = pc.list_parent_indices(batch["tokens"]).filter(values.is_valid())
+            offsets = np.searchsorted(owners, np.arange(batch.num_rows + 1))
+            recoded = batch.drop_columns("tokens").append_column(name, pa.ListArray.from_arrays(offsets, values.drop_null()))
+            yield recoded.filter(np.diff(offsets) > 0)
+
+    value_type = ArrayType(codebook.table.schema[column].dataType)
+    return documents.mapInArrow(look_up, documents.drop("tokens").schema.add(name, value_type))
+
+
 def token_counts(corpus: DataFrame, lexicon: Lexicon, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, token, n, term)``. Tokens are counted first, so that each is lemmatized only once."""
     tokens = explode_tokens(kept_tokens(corpus, lexicon))
-    return lexicon.lemmatize(tokens.groupBy(*by, "token").agg(F.expr("count(*) AS n")))
+    return lexicon.lemmatize(tokens.groupBy(*by, "token").agg(F.expr("count(*) AS n")), counted=True)
 
 
 def term_counts(corpus: DataFrame, lexicon: Lexicon, by: Sequence[str] = ()) -> DataFrame:
@@ -72,13 +100,12 @@ def term_counts(corpus: DataFrame, lexicon: Lexicon, by: Sequence[str] = ()) ->
 
 def _frequencies(corpus: DataFrame, lexicon: Lexicon, by: Sequence[str]) -> DataFrame:
     """``term_frequencies`` with ``leads``, which counts every document once, under one of its terms."""
-    texts = colocate(corpus.select("doc_id", "text", *by), "doc_id")
+    documents = kept_tokens(corpus.select("doc_id", "text", *by), lexicon)
     # A document lists all its terms and then its distinct ones, so one aggregation finds both counts.
     return (
-        occurrences(texts, lexicon)
-        .groupBy("doc_id", *by)
-        .agg(F.expr("collect_list(term) AS terms"))
-        .selectExpr(*by, "size(terms) AS length", "posexplode(terms || array_distinct(terms)) AS (place, term)")
+        recode(documents, lexicon.lemmas, "term", "terms", keep_others=True)
+        .selectExpr("*", "size(terms) AS length")
+        .selectExpr(*by, "length", "posexplode(terms || array_distinct(terms)) AS (place, term)")
         .groupBy(*by, "term")
         .agg(
             F.expr("count_if(place < length) AS n"),
@@ -96,10 +123,20 @@ def term_frequencies(corpus: DataFrame, lexicon: Lexicon, by: Sequence[str] = ()
 def document_cloud_weights(corpus: DataFrame, lexicon: Lexicon, max_words: int = 5_000) -> DataFrame:
     """``(doc_id, term, n, weight)``: each document's top terms, scaled by its highest count."""
     by_count = "OVER (PARTITION BY doc_id ORDER BY n DESC, term ROWS UNBOUNDED PRECEDING)"
+    by_term = "PARTITION BY doc_id ORDER BY term"
+    counted = run_lengths(kept_tokens(corpus.select("doc_id", "text"), lexicon), "tokens")
+    tokens = counted.selectExpr("doc_id", "inline_outer(arrays_zip(tokens, counts)) AS (token, n)").where("n > 0")
+    # Spellings of one term are merged by a window, so that the counts are shuffled only once.
     return (
-        occurrences(colocate(corpus.select("doc_id", "text"), "doc_id"), lexicon)
-        .groupBy("doc_id", "term")
-        .agg(F.expr("count(*) AS n"))
+        lexicon.lemmatize(tokens)
+        .selectExpr(
+            "doc_id",
+            "term",
+            f"sum(n) OVER ({by_term} RANGE CURRENT ROW) AS n",
+            f"lag(term) OVER ({by_term}) IS DISTINCT FROM term AS is_first",
+        )
+        .where("is_first")
+        .drop("is_first")
         .selectExpr("*", f"row_number() {by_count} AS rank", f"n / first(n) {by_count} AS weight")
         .where(f"rank <= {max_words}")
         .drop("rank")
@@ -109,14 +146,13 @@ def document_cloud_weights(corpus: DataFrame, lexicon: Lexicon, max_words: int =
 def stop_word_hits(corpus: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``(word, is_domain, n_tokens, n_docs)``: how much text each stop word removes."""
     listed = stop_words.groupBy("word").agg(F.expr("bool_or(list_name = 'domain') AS is_domain"))
-    texts = colocate(corpus.select("doc_id", "text"), "doc_id")
-    tokens = texts.select("doc_id", F.explode(words("text")).alias("word"))
+    # A document lists all its words and then its distinct ones, so one aggregation finds both counts.
+    documents = tokenize(corpus.select("doc_id", "text")).selectExpr("tokens", "size(tokens) AS length")
+    tokens = documents.selectExpr("length", "posexplode_outer(tokens || array_distinct(tokens)) AS (place, word)")
     hits = (
         lookup(tokens, stop_words.select("word"), "word", "semi", broadcast=fits_broadcast(stop_words))
-        .groupBy("doc_id", "word")
-        .agg(F.expr("count(*) AS n"))
         .groupBy("word")
-        .agg(F.expr("sum(n) AS n_tokens"), F.expr("count(*) AS n_docs"))
+        .agg(F.expr("count_if(place < length) AS n_tokens"), F.expr("count_if(place >= length) AS n_docs"))
     )
     return listed.join(hits, "word", "left").fillna(0, ["n_tokens", "n_docs"])
 

@@ -8,11 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.functions.arrays import collect_ordered, collect_ordered_ids
+from topicloom.functions.arrays import collect_ordered, run_lengths
 from topicloom.functions.text import ANY_LETTER, words
 from topicloom.operators.lexicon import MIN_TOKEN_LENGTH, Codebook, Lexicon
 from topicloom.operators.ranking import first_rows, top_per_group
-from topicloom.operators.terms import coded_occurrences, document_columns, term_counts
+from topicloom.operators.terms import recode, term_counts, tokenize
 from topicloom.runtime.sizing import BROADCAST_ROWS, lookup, spread
 
 VOCABULARY_SIZE = 5_000
@@ -86,26 +86,13 @@ def bag_of_words(corpus: DataFrame, codebook: Codebook) -> DataFrame:
 
     Documents without a vocabulary term give no row. A bag is never larger than the one text it encodes.
     """
-    return (
-        coded_occurrences(corpus, codebook)
-        .groupBy(*document_columns(corpus))
-        .agg(collect_ordered_ids("term_id", "pos").alias("term_ids"), F.expr("int(count(*)) AS n_tokens"))
-    )
+    bags = recode(tokenize(corpus, MIN_TOKEN_LENGTH), codebook, "term_id", "term_ids")
+    return bags.withColumn("n_tokens", F.size("term_ids"))
 
 
 def count_vectors(bags: DataFrame) -> DataFrame:
     """Reduce each bag's ``term_ids`` to the distinct ones, ascending, and add their ``counts``."""
-    # Once sorted, each term's repeats form a run, whose length is the distance between two run ends.
-    ends = "filter(sequence(1, n_tokens), stop -> stop = n_tokens OR ordered[stop] != ordered[stop - 1])"
-    return (
-        bags.selectExpr("* EXCEPT (term_ids)", "sort_array(term_ids) AS ordered")
-        .selectExpr("*", f"{ends} AS ends")
-        .selectExpr(
-            "* EXCEPT (n_tokens, ordered, ends)",
-            "array_distinct(ordered) AS term_ids",
-            "transform(ends, (stop, run) -> stop - if(run = 0, 0, ends[run - 1])) AS counts",
-        )
-    )
+    return run_lengths(bags.drop("n_tokens"), "term_ids")
 
 
 def term_cells(vectors: DataFrame) -> DataFrame:

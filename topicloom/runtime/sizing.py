@@ -5,13 +5,12 @@ from __future__ import annotations
 import math
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 10 << 20
 BROADCAST_ROWS = 1_000_000
 SPREAD_BYTES_PER_CORE = 16 << 20
-JOIN_SALTS = 32
 MAX_PERIODS = 100_000
 
 
@@ -39,11 +38,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores(rows.sparkSession), *keys) if _leaves_cores_idle(rows) else rows
 
 
-def colocate(rows: DataFrame, key: str) -> DataFrame:
-    """Partition by ``key`` before rows multiply, so that later steps on that key shuffle nothing."""
-    return rows.repartition(cores(rows.sparkSession), key) if _leaves_cores_idle(rows) else rows.repartition(key)
-
-
 def partition_count(spark: SparkSession, items: int, *, fewest_items: int, most_items: int) -> int:
     """One partition per core, unless each would then hold too few items to pay off, or too many."""
     return max(2, min(cores(spark), items // fewest_items), math.ceil(items / most_items))
@@ -52,14 +46,11 @@ def partition_count(spark: SparkSession, items: int, *, fewest_items: int, most_
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str, *, broadcast: bool) -> DataFrame:
     """Join skewed ``rows`` to a lookup table without sending a hot key to one task.
 
-    The table is broadcast if the caller has shown it to be small. Otherwise it is replicated
-    under several salts and each key's rows are dealt out among the replicas.
+    The table is broadcast if the caller has shown it to be small, and the join is salted otherwise.
     """
     if broadcast:
         return rows.join(F.broadcast(table), key, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(JOIN_SALTS)))
-    replicas = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
-    return salted.join(replicas, [key, "_salt"], how).drop("_salt")
+    return salted_join(rows, table, key, F.struct(*rows.columns), how)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -67,11 +58,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join two large tables when one ``key`` may hold most of ``rows``; ``how`` is inner or left.
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str | Column, how: str = "inner") -> DataFrame:
+    """Join two large tables when one ``key`` may hold most of ``rows``; ``how`` is inner, left, semi or anti.
 
     A key's rows are dealt out by ``spread_by`` over as many salts as there are partitions, and a row
-    of ``table`` is copied only to the salts that its key uses. ``rows`` is read twice, so save it first.
+    of ``table`` is copied only to the salts that its key uses. ``rows`` is read twice.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
     in_use = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"))
