@@ -153,7 +153,7 @@ def test_a_job_can_score_as_older_reports_did(spark, awkward_dir, tmp_path):
         ("merge {data}/motions.parquet {data}/motion_files.parquet {out}", "version-00000001/corpus"),
         ("audit {data}/motion_files.parquet {out}/rejects", "rejects"),
         ("study {data}/motion_files.parquet {out} --lexicon {data} --sweeps 0 --iterations 0", "quarantine"),
-        ("resume {data} {out} --sweeps 21", "version-00000021/tokens"),
+        ("resume {data} {out} --sweeps 21", "version-00000021/run_tokens.parquet"),
         ("publish {data} {out}/topics {out}/scores", "scores"),
         ("stream vocabulary {data} {out}", "dictionary/version-00000000"),
     ],

@@ -8,7 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.awkward_data import TABLES
+from tests.support import assert_same_rows, rows_of, run_sql, write_data_folder
+from topicloom import cli
 from topicloom.jobs.publishing import read_cooccurrence, store_cooccurrence
 from topicloom.operators import cooccurrence, sketches
 from topicloom.operators.model import encode_corpus
@@ -47,6 +49,19 @@ def test_neighbours_are_exact_across_cells_when_a_third_are_copies(spark, docume
     assert_true_neighbours(rows_of(found), range(documents), counts)
 
 
+@pytest.mark.parametrize("documents", [4_000, 32_000])
+def test_nine_in_ten_neighbours_are_true_ones_among_hundreds_of_cells(spark, documents):
+    draw = np.random.default_rng(3)
+    counts = draw.multinomial(draw.integers(50, 400, documents), draw.dirichlet(np.full(10, 0.5), documents))
+    table = pa.table({"doc_id": range(documents), "counts": counts.tolist(), "n_tokens": counts.sum(axis=1)})
+    found = nearest_documents(spark.createDataFrame(table), cell_documents=100).toArrow().to_pandas()
+    assert len(found.drop_duplicates(["doc_id", "neighbour_id"])) == 5 * documents
+
+    vectors, sample = np.sqrt(counts / counts.sum(axis=1, keepdims=True)), found[found.doc_id < 400]
+    fifth_best = np.sort(vectors[:400] @ vectors.T)[:, -6]
+    assert (sample.similarity >= fifth_best[sample.doc_id] - 1e-9).mean() >= 0.9
+
+
 def test_neighbours_of_the_saved_documents(spark, sample_dir):
     counts = document_topic_counts(spark, sample_dir)
     found = saved_model.similar_documents_by_topic(spark, sample_dir)
@@ -97,6 +112,13 @@ def test_stored_pair_counts_do_not_depend_on_bands_or_shards(spark, awkward_dir,
     assert {row.term_id: row.doc_freq for row in terms.entries.collect()} == Counter(a for bag in bags for a in bag)
 
 
+def test_topics_are_scored_from_an_existing_store_without_the_corpus(spark, awkward_dir, tmp_path, monkeypatch):
+    cli.main(["pairs", write_data_folder(tmp_path, TABLES)])
+    monkeypatch.delattr(coherence, "read_motion_texts")
+    expected = run_sql(awkward_dir, load_sql("stored_pair_coherence"))
+    assert_same_rows(coherence.stored_pair_coherence(spark, str(tmp_path)), expected)
+
+
 def test_frequent_terms_stay_within_their_error_bound(spark):
     values = np.random.default_rng(0).zipf(1.3, 60_000).astype(str)
     truth, counters = Counter(values.tolist()), 100

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import TABLES
-from tests.support import assert_same_rows, run_sql, write_rows
+from tests.support import assert_same_rows, run_sql, write_data_folder, write_rows
 from topicloom.plans.sql import load_sql
 from topicloom.plans.streams import stream_topic_model_update
 from topicloom.sources.tables import read_saved_run
@@ -99,3 +99,39 @@ def test_the_model_absorbs_every_known_token_once(spark, awkward_dir, tmp_path,
         added = np.reshape([row.weight for row in sorted(result.collect())], saved.weights.shape) - saved.weights
         assert added.min() >= 0
         assert added.sum(axis=0) == pytest.approx([arrived.get(term, 0) for term in saved.terms["term"].to_pylist()])
+
+
+def test_a_one_file_batch_reads_and_rewrites_only_its_own_partition(spark, empty_dir, tmp_path, monkeypatch):
+    def deliveries(count, day):
+        return spark.range(count).selectExpr(
+            "id AS delivery_id", "id || '.xml' AS path", "'<CONTENT>trade' AS raw", f"timestamp_seconds({day}) AS modified_at"
+        )
+
+    def partitions(paths):
+        return {part for path in paths for part in str(path).split("/") if part.startswith("part=")}
+
+    monkeypatch.setattr(state, "COMPACTION_INTERVAL", 2)
+    job = STREAMS["term_counts"](spark, empty_dir, str(tmp_path), partitions=8).job
+    job.process(deliveries(100, day=1), 0)
+    before, read, read_folders = set(tmp_path.rglob("*.parquet")), [], state.read_folders
+    monkeypatch.setattr(state, "read_folders", lambda *given: read.extend(given[1]) or read_folders(*given))
+
+    job.process(deliveries(1, day=2), 1)
+
+    changed = before ^ set(tmp_path.rglob("*.parquet"))
+    assert len(partitions(before)) == 8 and len(partitions(read)) == 1 and partitions(changed) == partitions(read)
+    assert any("base" in path.parts and "corpus" in path.parts for path in changed)
+    assert job.result().collect() == [("trade", 100, 100)]
+    with pytest.raises(ValueError, match="is partitioned by"):
+        STREAMS["term_counts"](spark, empty_dir, str(tmp_path), partitions=9)
+
+
+def test_themed_arrivals_go_to_their_own_topic(spark, themed_words, tmp_path):
+    vocabulary = sorted({word for words in themed_words for word in words})
+    tables = {
+        "run_vocab": list(enumerate(vocabulary)),
+        "run_tokens": [(i, pos, i, ord(word[0]) - ord("a")) for i, word in enumerate(vocabulary) for pos in range(20)],
+        "motions": [(doc_id, str(doc_id), " ".join(words)) for doc_id, words in enumerate(themed_words)],
+    }
+    cells = stream_topic_model_update(spark, write_data_folder(tmp_path, tables)).collect()
+    assert sum(row.weight - 20 for row in cells if row.topic == ord(row.term[0]) - ord("a")) > 0.95 * 18_000

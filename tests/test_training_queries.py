@@ -92,6 +92,33 @@ def test_the_whole_study(rows_from, check_topics):
         check_topics(scored(topics))
 
 
+def test_a_kept_run_ends_like_an_unbroken_job_and_describes_every_motion(rows_from):
+    motions, topics = rows_from("train_and_keep_gibbs_run"), {row.topic: row for row in rows_from("gibbs_topic_job")}
+    assert len(motions) == 300
+    for row in motions:
+        assert len(row.term_ids) == 60 and row.shares == pytest.approx(np.bincount(row.topics, minlength=10) / 60)
+        terms, weights, coherence = topics[row.tag][1:]
+        assert (row.label, row.coherence) == (f"Topic #{row.tag} : {' '.join(terms)}", pytest.approx(coherence))
+        assert row.cloud_weights == pytest.approx(np.array(weights) / weights[0])
+    assert mean(row.shares[row.tag] for row in motions) > 0.7
+
+
+def test_a_published_model_accounts_for_every_token_and_motion(rows_from, occurrences):
+    topics, job = sorted(rows_from("train_and_publish_em_model")), sorted(rows_from("em_topic_job"))
+    assert np.sum([row.weights for row in topics], axis=0) == pytest.approx(sorted(occurrences.values(), reverse=True))
+    assert sum(row.n_docs_led for row in topics) == 300
+    for row, same in zip(topics, job, strict=True):
+        assert row.mix_total == pytest.approx(sum(row.weights)) and row.coherence == pytest.approx(same.coherence)
+        assert row.label == f"Topic #{row.topic} : {' '.join(same.terms)}"
+
+
+def test_without_a_saved_model_or_lists_all_terms_are_new_and_no_topic_grows(rows_from, occurrences):
+    cells = rows_from("discover_new_topics")
+    assert len(cells) == 12 * len(occurrences) and all(row.is_new_term for row in cells)
+    assert sum(row.weight for row in cells) == pytest.approx(18_000)
+    assert rows_from("grow_seeded_topics") == []
+
+
 def test_initial_assignments_are_uniform(rows_from):
     tokens = rows_from("init_topic_assignments")
     assert sorted((row.doc_id, row.pos) for row in tokens) == list(product(range(300), range(60)))

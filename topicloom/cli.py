@@ -15,11 +15,11 @@ from topicloom.operators.em import ITERATIONS, EmSettings, fit_em, fit_em_mllib
 from topicloom.operators.evaluation import MEASURES
 from topicloom.operators.gibbs import SWEEPS
 from topicloom.operators.lexicon import Lexicon
-from topicloom.operators.model import SEED, TOPICS
+from topicloom.operators.model import SEED, TOPICS, encode_corpus
 from topicloom.operators.vocabulary import VOCABULARY_SIZE
 from topicloom.plans.catalog import QUERIES
 from topicloom.runtime.session import build_session
-from topicloom.sources.tables import read_lexicon, read_saved_run
+from topicloom.sources.tables import read_lexicon, read_motion_texts, read_saved_run
 from topicloom.sources.wordnet import import_wordnet
 from topicloom.streaming.catalog import STREAMS
 
@@ -27,6 +27,9 @@ Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 _SOURCE_HELP = "a folder of XML files, or a table of deliveries whose name ends in .parquet"
+_CORPUS_HELP = "a Parquet table with doc_id and text"
+_RUN_HELP = "the folder in which the run is kept"
+_SAVED_HELP = "a kept run, or a data folder with a stopped sampler"
 _DATA_HELP = "the folder that holds the Parquet tables"
 
 
@@ -35,12 +38,12 @@ def _lexicon(spark: SparkSession, args: Arguments) -> Lexicon | None:
 
 
 def _corpus_options(spark: SparkSession, args: Arguments) -> dict:
-    return {
-        "lexicon": _lexicon(spark, args),
-        "vocabulary_size": args.vocabulary_size,
-        "measure": args.measure,
-        "trial_documents": args.trial_documents,
-    }
+    names = ("vocabulary_size", "measure", "trial_documents", "keep", "sweeps", "iterations")
+    return {"lexicon": _lexicon(spark, args), **_given(args, *names)}
+
+
+def _given(args: Arguments, *names: str) -> dict:
+    return {name: value for name in names if (value := getattr(args, name, None)) is not None}
 
 
 def _wordnet(spark: SparkSession, args: Arguments) -> None:
@@ -67,16 +70,32 @@ def _gibbs(spark: SparkSession, args: Arguments) -> DataFrame:
     """Find and score a corpus's topics by Gibbs sampling."""
     chain = Chain(args.topics, args.alpha, args.beta, args.seed)
     paths = args.corpus, args.topics_dir, args.scores_dir
-    return training.gibbs_job(spark, *paths, chain=chain, sweeps=args.sweeps, **_corpus_options(spark, args))
+    return training.gibbs_job(spark, *paths, chain=chain, **_corpus_options(spark, args))
 
 
 def _em(spark: SparkSession, args: Arguments) -> DataFrame:
     """Find and score a corpus's topics by expectation-maximization."""
     settings, fit = EmSettings(args.topics, args.alpha, args.beta, args.seed), fit_em_mllib if args.mllib else fit_em
     paths = args.corpus, args.topics_dir, args.scores_dir
-    return training.em_job(
-        spark, *paths, settings=settings, iterations=args.iterations, fit=fit, **_corpus_options(spark, args)
-    )
+    return training.em_job(spark, *paths, settings=settings, fit=fit, **_corpus_options(spark, args))
+
+
+def _train_gibbs(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train the sampler and keep its state, model, mixes, labels and reports. Carries on after a stop."""
+    chain = Chain(args.topics, args.alpha, args.beta, args.seed)
+    return training.train_gibbs_run(spark, args.corpus, args.target, chain=chain, **_corpus_options(spark, args))
+
+
+def _train_em(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train by expectation-maximization and keep the model, mixes, labels and reports. Carries on after a stop."""
+    settings = EmSettings(args.topics, args.alpha, args.beta, args.seed)
+    return training.train_em_model(spark, args.corpus, args.target, settings=settings, **_corpus_options(spark, args))
+
+
+def _pairs(spark: SparkSession, args: Arguments) -> None:
+    """Store a data folder's pair counts in it, so that candidate topics can be scored without the corpus."""
+    corpus = encode_corpus(read_motion_texts(spark, args.data_dir), read_lexicon(spark, args.data_dir))
+    publishing.store_cooccurrence(corpus, f"{args.data_dir}/cooccurrence")
 
 
 def _study(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -98,7 +117,7 @@ def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job. Started again on the same target, it carries on where it stopped."""
-    job, stream = STREAMS[args.name](spark, args.data_dir, args.target)
+    job, stream = STREAMS[args.name](spark, args.data_dir, args.target, **_given(args, "run", "partitions"))
     job.start(stream, args.every).awaitTermination()
 
 
@@ -109,14 +128,14 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser for all subcommands. Each stores the function that runs it as ``run``."""
+    """The parser for all subcommands. Each stores the function that runs it as ``command``."""
     parser = argparse.ArgumentParser(prog="topicloom", description="Find and score the topics of a text corpus.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
 
     def add(run: Command, **positionals: str) -> argparse.ArgumentParser:
         summary = inspect.getdoc(run)
-        command = subcommands.add_parser(run.__name__.lstrip("_"), help=summary, description=summary)
-        command.set_defaults(run=run)
+        command = subcommands.add_parser(run.__name__.lstrip("_").replace("_", "-"), help=summary, description=summary)
+        command.set_defaults(command=run)
         for name, meaning in positionals.items():
             command.add_argument(name, help=meaning)
         return command
@@ -130,31 +149,37 @@ def build_parser() -> argparse.ArgumentParser:
     add(_audit, source=_SOURCE_HELP, target="a new folder for the rejected deliveries")
 
     reports = {"topics_dir": "a new folder for the topics", "scores_dir": "a new folder for the scores"}
-    gibbs, em = (add(run, corpus="a Parquet table with doc_id and text", **reports) for run in (_gibbs, _em))
+    gibbs, em = (add(run, corpus=_CORPUS_HELP, **reports) for run in (_gibbs, _em))
     study = add(_study, source=_SOURCE_HELP, target="where the corpus is saved, or was by an earlier run")
-    for command in (gibbs, em, study):
+    train_gibbs, train_em = (add(run, corpus=_CORPUS_HELP, target=_RUN_HELP) for run in (_train_gibbs, _train_em))
+    for command in (gibbs, em, study, train_gibbs, train_em):
         command.add_argument("--lexicon", metavar="DIR", help="the folder of the stop list and noun tables")
-    for command, defaults in ((gibbs, Chain()), (em, EmSettings())):
+    for command, defaults in ((gibbs, Chain()), (train_gibbs, Chain()), (em, EmSettings()), (train_em, EmSettings())):
         command.add_argument("--topics", type=int, default=TOPICS)
         command.add_argument("--alpha", type=float, default=defaults.alpha, help="the document prior")
         command.add_argument("--beta", type=float, default=defaults.beta, help="the topic prior")
         command.add_argument("--seed", type=int, default=SEED)
         command.add_argument("--vocabulary-size", type=int, default=VOCABULARY_SIZE)
+    for command in (gibbs, em):
+        command.add_argument("--keep", metavar="DIR", help="also keep the run here, and carry on from it after a stop")
         command.add_argument("--measure", choices=MEASURES, default=MEASURES[0], help="how to score coherence")
         command.add_argument("--trial-documents", type=int, metavar="N", help="train on the first N documents only")
-    for command in (em, study):
+    for command in (em, study, train_em):
         command.add_argument("--iterations", type=int, default=ITERATIONS)
     em.add_argument("--mllib", action="store_true", help="use Spark ML's optimizer")
 
-    resume = add(_resume, data_dir=_DATA_HELP, target="where the states are saved")
-    for command in (gibbs, study, resume):
+    resume = add(_resume, data_dir=_SAVED_HELP, target=_RUN_HELP)
+    for command in (gibbs, study, resume, train_gibbs):
         command.add_argument("--sweeps", type=int, default=SWEEPS)
-    add(_publish, data_dir=_DATA_HELP, **reports)
+    add(_publish, data_dir=_SAVED_HELP, **reports)
+    add(_pairs, data_dir=_DATA_HELP)
 
     stream = add(_stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("data_dir", help=_DATA_HELP)
     stream.add_argument("target", help="where the job keeps its tables and offsets")
+    stream.add_argument("--run", metavar="DIR", help="for tags and model: a kept run to use as the model")
+    stream.add_argument("--partitions", type=int, help="for corpus and term_counts: how many parts to keep files in")
     stream.add_argument("--every", metavar="INTERVAL", help="keep following, e.g. '1 minute'; by default only catch up")
 
     query = add(_query)
@@ -172,7 +197,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("topicloom").setLevel(logging.INFO)
     try:
-        summary = args.run(build_session(), args)
+        summary = args.command(build_session(), args)
     except FileExistsError as error:
         raise SystemExit(str(error)) from error
     if summary is not None:

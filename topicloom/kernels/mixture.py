@@ -77,17 +77,20 @@ class EmBlock(CellBlock):
     segment_counts: np.ndarray
 
     @classmethod
-    def pack(cls, batch: pa.RecordBatch, topic_column: str, counts: np.ndarray, n_terms: int) -> EmBlock:
-        """Start from one topic per token, and add those assignments to ``counts``."""
-        terms, lengths = ragged.from_arrow(batch["term_ids"])
-        topics, _ = ragged.from_arrow(batch[topic_column])
+    def pack(cls, batch: pa.RecordBatch, counts: np.ndarray, n_terms: int) -> EmBlock:
+        """Start from each segment's ``mix`` of counts or else its tokens' ``topics``, and add those to ``counts``."""
+        if "mix" in batch.schema.names:
+            segment_counts = ragged.from_arrow(batch["mix"])[0].reshape(-1, len(counts)).T
+        else:
+            (terms, lengths), (topics, _) = ragged.from_arrow(batch["term_ids"]), ragged.from_arrow(batch["topics"])
+            segment_counts = ragged.crosstab(topics, ragged.owners(lengths), (len(counts), len(lengths)))
+            counts += ragged.crosstab(topics, terms, counts.shape)
         block = cls(
             **vars(CellBlock.from_bags(batch["term_ids"])),
             doc_ids=batch["doc_id"].to_numpy(),
             split_ids=batch["split_id"].to_numpy(),
-            segment_counts=ragged.crosstab(topics, ragged.owners(lengths), (len(counts), len(lengths))).astype(float),
+            segment_counts=segment_counts.astype(float, order="C"),
         )
-        counts += ragged.crosstab(topics, terms, counts.shape)
         block._add_split_documents(counts, n_terms)
         return block
 

@@ -58,8 +58,8 @@ def _could_beat(squared_distances: np.ndarray, floors: np.ndarray) -> np.ndarray
     return 1 - squared_distances / 2 > floors + SIMILARITY_TOLERANCE
 
 
-def other_leaves(tree: Tree, points: np.ndarray, floors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each leaf with the rows of outside points that might find a similarity above their floor in it.
+def other_leaves(tree: Tree, points: np.ndarray, floors: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each leaf with the rows, and squared distances, of outside points that might beat their floor in it.
 
     ``floors`` is read as the search goes, so raising it meanwhile prunes the leaves still to come.
     """
@@ -67,7 +67,7 @@ def other_leaves(tree: Tree, points: np.ndarray, floors: np.ndarray) -> Iterator
     def visit(node: Tree, rows: np.ndarray, at_home: np.ndarray, distance: np.ndarray, box: dict):
         if isinstance(node, int):
             if not at_home.all():
-                yield node, rows[~at_home]
+                yield node, rows[~at_home], distance[~at_home]
             return
         axis, cut, lower, upper = node
         values = points[rows, axis]
@@ -82,6 +82,17 @@ def other_leaves(tree: Tree, points: np.ndarray, floors: np.ndarray) -> Iterator
     return visit(tree, np.arange(len(points)), np.ones(len(points), bool), np.zeros(len(points)), {})
 
 
+def closest_leaves(tree: Tree, points: np.ndarray, floors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(rows, leaves)``: for each point, the ``most`` closest of its ``other_leaves``."""
+    floors = floors.copy()
+    leaves, distances = np.full((len(points), most), -1, np.int32), np.full((len(points), most), np.inf)
+    for leaf, rows, distance in other_leaves(tree, points, floors):
+        farthest = distances[rows].argmax(axis=1)
+        leaves[rows, farthest], distances[rows, farthest] = leaf, distance
+        floors[rows] = np.maximum(floors[rows], 1 - distances[rows].max(axis=1) / 2)
+    return np.nonzero(leaves >= 0)[0], leaves[leaves >= 0]
+
+
 def nearest(
     queries: np.ndarray, query_ids: np.ndarray, floors: np.ndarray, points: np.ndarray, point_ids: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -111,6 +122,6 @@ def nearest(
         floors[rows] = best[rows].min(axis=1)
 
     for visits in (home_leaves(tree, queries), other_leaves(tree, queries, floors)):
-        for leaf, rows in visits:
+        for leaf, rows, *_ in visits:
             search(leaf, rows)
     return best_rows, best

@@ -23,26 +23,24 @@ from topicloom.runtime.iteration import Batches
 from topicloom.runtime.sizing import cores, lookup
 
 BAND_CELLS = 25_000_000
-FEWEST_SHARD_TOKENS = 30_000_000
-SHARDS_PER_CORE = 8
+SHARD_TOKENS = 100_000_000
+PAIRS_PER_STEP = 1 << 18
 OUTPUT_BATCH_TERMS = 32
 PIVOT_TERMS = 32
 
 
-def pair_counts(
-    corpus: EncodedCorpus, band_cells: int = BAND_CELLS, shard_tokens: int = FEWEST_SHARD_TOKENS
-) -> DataFrame:
+def pair_counts(corpus: EncodedCorpus, band_cells: int = BAND_CELLS, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """``(term_a, term_b, n_docs)`` for term ids that share a document, with ``term_a < term_b``.
 
-    Documents are divided into shards and first terms into bands, with a task for each shard and band.
+    Documents are divided into shards of ``shard_tokens`` and first terms into bands, with a task for each of both.
     """
     spark, n_terms = corpus.bags.sparkSession, corpus.terms.num_rows
-    shards = max(1, min(SHARDS_PER_CORE * cores(spark), corpus.n_tokens // shard_tokens))
+    shards = max(1, math.ceil(corpus.n_tokens / shard_tokens))
     bands = max(1, math.ceil(n_terms**2 / band_cells), cores(spark) // shards)
 
     first_task = f"int(pmod(xxhash64(doc_id), {shards})) * {bands}"
     counts = (
-        corpus.bags.selectExpr("doc_id", "array_distinct(term_ids) AS term_ids")
+        corpus.bags.selectExpr("doc_id", "sort_array(array_distinct(term_ids)) AS term_ids")
         .selectExpr("term_ids", f"explode(sequence({first_task}, {first_task} + {bands - 1})) AS task")
         .repartitionById(shards * bands, "task")
         .mapInArrow(lambda batches: _count_band(batches, bands, n_terms), "term_a int, term_b int, n_docs bigint")
@@ -55,10 +53,14 @@ def _count_band(batches: Batches, bands: int, n_terms: int) -> Batches:
     matrix, band = np.zeros((math.ceil(n_terms / bands), n_terms), np.int64), 0
     for batch in batches:
         band = batch["task"][0].as_py() % bands
-        values, lengths = ragged.from_arrow(batch["term_ids"])
-        for terms in np.split(values.astype(np.intp), ragged.starts(lengths)[1:]):
-            row_starts = terms[terms % bands == band] // bands * n_terms
-            np.add.at(matrix.ravel(), (row_starts[:, None] + terms).ravel(), 1)
+        terms, lengths = ragged.from_arrow(batch["term_ids"])
+        # Terms ascend within a document, so each pairs with those after it, which fills one triangle.
+        firsts = np.flatnonzero(terms % bands == band)
+        n_partners = np.repeat(np.cumsum(lengths), lengths)[firsts] - firsts - 1
+        steps = np.flatnonzero(np.diff(np.cumsum(n_partners) // PAIRS_PER_STEP)) + 1
+        for first, n in zip(np.split(firsts, steps), np.split(n_partners, steps)):
+            partners = terms[np.repeat(first + 1 - ragged.starts(n), n) + np.arange(n.sum())]
+            np.add.at(matrix.ravel(), np.repeat(terms[first] // bands * np.intp(n_terms), n) + partners, 1)
 
     for start in range(0, len(matrix), OUTPUT_BATCH_TERMS):
         counts = matrix[start : start + OUTPUT_BATCH_TERMS]

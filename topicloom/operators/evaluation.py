@@ -13,6 +13,7 @@ from topicloom.functions.dates import in_previous_period
 from topicloom.kernels.matching import best_pairing
 from topicloom.operators.coherence import legacy_umass, shared_documents, umass
 from topicloom.operators.model import TOP_TERMS, EncodedCorpus, TopicModel
+from topicloom.operators.topics import LABEL
 from topicloom.operators.vocabulary import term_presence
 from topicloom.operators.word_lists import WordLists
 from topicloom.runtime.storage import checkpoint
@@ -55,11 +56,14 @@ def score_models(
     corpus: EncodedCorpus, models: Sequence[TopicModel], measure: str = "umass", count: int = TOP_TERMS
 ) -> DataFrame:
     """``describe_models`` with each topic's ``coherence`` by one of ``MEASURES``, in one pass over the corpus."""
-    described = describe_models(corpus.bags.sparkSession, models, count)
+    return score_topics(describe_models(corpus.bags.sparkSession, models, count), term_presence(corpus.bags), measure)
+
+
+def score_topics(described: DataFrame, occurrences: DataFrame, measure: str = "umass") -> DataFrame:
+    """Add to ``describe_models`` each topic's ``coherence`` in the rows ``(doc_id, term_id)``."""
     topics = described.selectExpr("*", "shiftleft(bigint(model), 32) + topic AS list_id")
     lists = WordLists(topics.selectExpr("list_id", "term_ids AS words"), is_small=True)
-    occurrences = lists.keep_listed(term_presence(corpus.bags).withColumnRenamed("term_id", "term"))
-    counts = shared_documents(occurrences, lists)
+    counts = shared_documents(lists.keep_listed(occurrences.selectExpr("doc_id", "term_id AS term")), lists)
     if measure == "umass":
         scores = umass(counts, lists)
     else:
@@ -67,6 +71,12 @@ def score_models(
     return checkpoint(topics.join(scores, "list_id").select(*described.columns, "coherence"))
 
 
+def summarize_topics(scored: DataFrame) -> DataFrame:
+    """``(topic, terms, label, cloud_weights, coherence)`` for the scored topics that have any tokens."""
+    scaled = "transform(weights, weight -> weight / weights[0]) AS cloud_weights"
+    return scored.where("size(terms) > 0").selectExpr("topic", "terms", f"{LABEL} AS label", scaled, "coherence")
+
+
 def mark_best_model(scored: DataFrame) -> DataFrame:
     """Add each model's ``mean_coherence``, and ``is_best`` for the highest, ties to the earliest model."""
     means = scored.selectExpr("*", "avg(coherence) OVER (PARTITION BY model) AS mean_coherence")

@@ -76,18 +76,15 @@ class EncodedCorpus:
     bags: DataFrame
     n_tokens: int
 
-    def restricted_to(self, bags: DataFrame) -> EncodedCorpus:
-        """The same vocabulary over some of the bags, as for a trial run."""
+    @classmethod
+    def of_bags(cls, terms: pa.Table, bags: DataFrame) -> EncodedCorpus:
+        """Checkpoint and count bags that were not all that the vocabulary was built from."""
         kept = checkpoint(bags)
-        return EncodedCorpus(self.terms, kept, kept.agg(F.sum("n_tokens")).first()[0] or 0)
+        return cls(terms, kept, kept.agg(F.sum("n_tokens")).first()[0] or 0)
 
 
 def encode_corpus(corpus: DataFrame, lexicon: Lexicon, vocabulary_size: int = VOCABULARY_SIZE) -> EncodedCorpus:
     """Build the vocabulary and encode every document, so that training and scoring never reread text."""
-    return encode_with_terms(corpus, lexicon, build_vocabulary(corpus, lexicon, vocabulary_size).fetch())
-
-
-def encode_with_terms(corpus: DataFrame, lexicon: Lexicon, terms: pa.Table) -> EncodedCorpus:
-    """Encode every document with the vocabulary ``(term_id, term, n)``, where ``n`` counts this corpus's tokens."""
+    terms = build_vocabulary(corpus, lexicon, vocabulary_size).fetch()
     bags = checkpoint(bag_of_words(corpus, lexicon.codebook(terms)))
     return EncodedCorpus(terms, bags, int(terms["n"].to_numpy().sum()))

@@ -1,14 +1,16 @@
-"""Each document's nearest neighbours by topic mix, exactly and without comparing all pairs.
+"""Each document's nearest neighbours by topic mix, without comparing all pairs.
 
 The square roots of a document's topic shares form a unit vector, and similarity is the inner
 product. Space is cut into cells of similar population. A document first searches its own cell,
-then travels only to the cells that could still hold something nearer. Documents with equal mixes
-are dealt out over many cells, and find each other without travelling.
+then travels to the cells that could still hold something nearer, but only to the closest few.
+So the work per document is bounded, and the result is exact for all but the documents with more
+cells in reach. Those with equal mixes are dealt out over many cells, and need not travel.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from topicloom.kernels import ragged
-from topicloom.kernels.nearest import Tree, grow_tree, home_leaves, leaf_count, nearest, other_leaves
+from topicloom.kernels.nearest import Tree, closest_leaves, grow_tree, home_leaves, leaf_count, nearest
 from topicloom.operators.ranking import top_per_group
 from topicloom.runtime.iteration import Batches
-from topicloom.runtime.sizing import partition_count
+from topicloom.runtime.sizing import partition_count, shuffle_partitions
 from topicloom.runtime.storage import checkpoint
 
 FEWEST_CELL_DOCUMENTS = 1_000
@@ -27,9 +29,12 @@ MOST_CELL_DOCUMENTS = 50_000
 # The sample only places the cuts between cells; every document is searched and searchable.
 SAMPLE_PER_CELL = 1_000
 MAX_SAMPLE = 1_000_000
+MOST_VISITS = 24
 
-_POINTS = "cell int, doc_id bigint, point array<double>"
-_SEARCHES = f"{_POINTS}, floor double, neighbour_ids array<bigint>, similarities array<double>"
+_SEARCHES = (
+    "cell int, doc_id bigint, point array<double>, is_visitor boolean, "
+    "floor double, neighbour_ids array<bigint>, similarities array<double>"
+)
 _NO_FLOOR = -1.0
 
 
@@ -50,12 +55,20 @@ def nearest_documents(histograms: DataFrame, count: int = 5, cell_documents: int
                 cell[rows] = leaf
             yield batch.add_column(0, "cell", cell)
 
-    def per_cell(rows: DataFrame, search: Callable[[pa.Table], pa.Table]) -> DataFrame:
-        return rows.repartitionById(leaf_count(tree.value), "cell").groupBy("cell").applyInArrow(search, _SEARCHES)
+    def per_cell(rows: DataFrame, search: Callable[[pa.Table, Batches], Iterator[pa.Table]]) -> DataFrame:
+        """Run ``search(residents, visitors)`` on each cell. Only its residents are ever held in memory."""
 
-    placed = points.mapInArrow(assign_cells, _POINTS)
-    searches = per_cell(placed, lambda cell: _search_own_cell(cell, tree.value, count))
-    answers = per_cell(searches, lambda cell: _search_for_visitors(cell, count))
+        def task(batches: Batches) -> Batches:
+            for residents, visitors in _cells(batches):
+                for table in search(residents, visitors):
+                    yield from table.combine_chunks().to_batches()
+
+        dealt = rows.repartitionById(min(leaf_count(tree.value), shuffle_partitions(spark)), "cell")
+        return dealt.sortWithinPartitions("cell", "is_visitor").mapInArrow(task, _SEARCHES)
+
+    placed = points.mapInArrow(assign_cells, "cell int, doc_id bigint, point array<double>")
+    searches = per_cell(placed.selectExpr("*", "false AS is_visitor"), lambda cell, _: _set_out(cell, tree.value, count))
+    answers = per_cell(searches, lambda residents, visitors: _receive(residents, visitors, count))
     candidates = answers.selectExpr(
         "doc_id", "inline(arrays_zip(neighbour_ids, similarities)) AS (neighbour_id, similarity)"
     ).where("neighbour_id != doc_id")
@@ -82,27 +95,39 @@ def _answer(queries: pa.Table, floors: np.ndarray, residents: pa.Table, count: i
         _matrix(queries["point"]), query_ids, floors, _matrix(residents["point"]), resident_ids, count
     )
     return (
-        queries.select(["cell", "doc_id", "point"])
+        queries.select(["cell", "doc_id", "point", "is_visitor"])
         .append_column("floor", [similarities.min(axis=1)])
         .append_column("neighbour_ids", ragged.to_arrow(np.where(rows >= 0, resident_ids[rows], query_ids[:, None])))
         .append_column("similarities", ragged.to_arrow(similarities))
     )
 
 
-def _search_own_cell(cell: pa.Table, tree: Tree, count: int) -> pa.Table:
-    """The cell's residents with their local neighbours, and an unanswered visit to each cell still in reach."""
+def _cells(batches: Batches) -> Iterator[tuple[pa.Table, Batches]]:
+    """From rows sorted by cell, residents first: each cell's residents, and its visitors a batch at a time."""
+
+    def runs() -> Batches:
+        for batch in filter(len, batches):
+            keys = 2 * batch["cell"].to_numpy() + batch["is_visitor"].to_numpy(zero_copy_only=False)
+            yield from (batch[start:end] for start, end in pairwise([0, *np.flatnonzero(np.diff(keys)) + 1, len(keys)]))
+
+    for _, cell in groupby(runs(), key=lambda run: run["cell"][0].as_py()):
+        kinds = groupby(cell, key=lambda run: run["is_visitor"][0].as_py())
+        yield pa.Table.from_batches(next(kinds)[1]), (run for _, visitors in kinds for run in visitors)
+
+
+def _set_out(cell: pa.Table, tree: Tree, count: int) -> Iterator[pa.Table]:
+    """The cell's residents with their local neighbours, and an unanswered visit to the closest cells in reach."""
     residents = _answer(cell, np.full(cell.num_rows, _NO_FLOOR), cell, count)
-    travellers = residents.select(["doc_id", "point", "floor"]).combine_chunks()
-    visits = [
-        travellers.take(rows).add_column(0, "cell", [np.full(len(rows), leaf, np.int32)])
-        for leaf, rows in other_leaves(tree, _matrix(cell["point"]), residents["floor"].to_numpy())
-    ]
-    return pa.concat_tables([residents, *visits], promote_options="default").combine_chunks()
-
-
-def _search_for_visitors(cell: pa.Table, count: int) -> pa.Table:
-    residents, visitors = cell.filter(cell["neighbour_ids"].is_valid()), cell.filter(cell["neighbour_ids"].is_null())
-    if not visitors.num_rows:
-        return residents
-    answered = _answer(visitors, visitors["floor"].to_numpy(), residents, count)
-    return pa.concat_tables([residents, answered.cast(residents.schema)])
+    yield residents
+    rows, leaves = closest_leaves(tree, _matrix(cell["point"]), residents["floor"].to_numpy(), MOST_VISITS)
+    for start in range(0, len(rows), cell.num_rows):
+        going = residents.take(rows[start : start + cell.num_rows])
+        unanswered = [pa.nulls(going.num_rows, going[name].type) for name in ("neighbour_ids", "similarities")]
+        visits = [leaves[start : start + cell.num_rows], going["doc_id"], going["point"], np.ones(going.num_rows, bool)]
+        yield pa.table([*visits, going["floor"], *unanswered], residents.schema)
+
+
+def _receive(residents: pa.Table, visitors: Batches, count: int) -> Iterator[pa.Table]:
+    yield residents
+    for batch in visitors:
+        yield _answer(pa.table(batch), batch["floor"].to_numpy(), residents, count).cast(residents.schema)

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.operators import corpus_stats, inference
-from topicloom.sources.tables import read_lexicon, read_motion_texts, read_motions_by_year, read_saved_run, read_table
+from topicloom.operators.search import search_documents
+from topicloom.sources.tables import (
+    read_lexicon,
+    read_motion_texts,
+    read_motions_by_year,
+    read_saved_run,
+    read_table,
+    read_word_lists,
+)
 
 
 def _mixes(motions: DataFrame, data_dir: str) -> DataFrame:
@@ -40,3 +48,9 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each year's text the saved dictionary misses, and which words, to tell when to retrain."""
     motions, vocabulary = read_motions_by_year(spark, data_dir), read_saved_run(spark, data_dir).vocabulary
     return corpus_stats.drift(motions, read_lexicon(spark, data_dir), vocabulary, "tabled_year")
+
+
+def search_motions_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best motions for each word list, also those that discuss its theme in other words."""
+    motions, model = read_motion_texts(spark, data_dir), read_saved_run(spark, data_dir).model
+    return search_documents(motions, read_lexicon(spark, data_dir), model, read_word_lists(spark, data_dir))

@@ -7,16 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.functions.arrays import collect_ordered
 from topicloom.jobs import training
+from topicloom.jobs.runs import read_mixes
 from topicloom.kernels.gibbs import Chain
-from topicloom.operators import assignments, em, evaluation, gibbs, online
+from topicloom.operators import assignments, em, evaluation, gibbs, guided, inference, online
 from topicloom.operators.model import PRIOR, SEED, TOPICS, EncodedCorpus, encode_corpus
-from topicloom.operators.segments import segments_of_corpus
+from topicloom.operators.segments import chunks_of_corpus, segments_of_corpus
 from topicloom.operators.vocabulary import VOCABULARY_SIZE
 from topicloom.plans.preprocessing import bag_of_words
 from topicloom.runtime.storage import checkpoint, scratch_path
-from topicloom.sources.models import read_model_rows, write_model
-from topicloom.sources.tables import read_corpus, read_lexicon, read_motions_by_year, table_path
+from topicloom.sources.models import read_model_rows, read_trained_model, write_model
+from topicloom.sources.tables import (
+    SAVED_SWEEPS,
+    read_corpus,
+    read_lexicon,
+    read_motion_texts,
+    read_motions_by_year,
+    read_saved_run,
+    read_word_lists,
+    table_path,
+)
+from topicloom.sources.versions import latest_version
 
 LARGE_VOCABULARY_SIZE = 20_000
 TOPIC_COUNTS = (5, 10, 20)
@@ -63,6 +75,49 @@ def files_to_scored_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.study(spark, deliveries, scratch_path(spark, "study"), read_lexicon(spark, data_dir))
 
 
+def train_and_keep_gibbs_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the sampler in two sittings, and read each motion's tokens, mix, tag and label from the kept run."""
+    corpus, target = table_path(data_dir, "motions"), scratch_path(spark, "gibbs-run")
+    training.train_gibbs_run(spark, corpus, target, sweeps=SAVED_SWEEPS, save_interval=SAVED_SWEEPS)
+    summary = training.train_gibbs_run(spark, corpus, target, save_interval=SAVED_SWEEPS)
+
+    # A motion's tokens are never more than the one text that they came from.
+    tokens = read_saved_run(spark, target).tokens.groupBy("doc_id")
+    tokens = tokens.agg(collect_ordered("int(term_id)", "pos").alias("term_ids"), collect_ordered("topic", "pos").alias("topics"))
+    shares = read_mixes(spark, target).groupBy("doc_id").agg(collect_ordered("share", "topic").alias("shares"))
+    model, priors = read_trained_model(spark, target)
+    tags = inference.leading_topics(read_motion_texts(spark, data_dir), read_lexicon(spark, target), model, *priors)
+    motions = tokens.join(shares, "doc_id").join(tags, "doc_id")
+    # One row per topic.
+    return motions.join(F.broadcast(summary), "topic", "left").selectExpr(
+        "doc_id", "term_ids", "topics", "shares", "topic AS tag", "label", "cloud_weights", "coherence"
+    )
+
+
+def train_and_publish_em_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train once by expectation-maximization, and read each topic's weights, reach and label from the kept model."""
+    target = scratch_path(spark, "em-run")
+    summary = training.train_em_model(spark, table_path(data_dir, "motions"), target)
+
+    cells = read_model_rows(spark, f"{latest_version(spark, target)}/model")
+    weights = cells.groupBy("topic").agg(collect_ordered("weight", "term_id").alias("weights"))
+    mixes = read_mixes(spark, target).selectExpr("*", "row_number() OVER (PARTITION BY doc_id ORDER BY n DESC, topic) AS rank")
+    reach = mixes.groupBy("topic").agg(F.expr("sum(n) AS mix_total"), F.expr("count_if(rank = 1) AS n_docs_led"))
+    return weights.join(reach, "topic").join(summary.drop("terms"), "topic", "left")
+
+
+def discover_new_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Themes that the saved model lacks: two further topics, learned while its own stay as they are."""
+    saved = read_saved_run(spark, data_dir).model
+    extended = guided.extend_model(saved, read_motion_texts(spark, data_dir), read_lexicon(spark, data_dir))
+    return extended.topic_terms(spark).drop("term_id")
+
+
+def grow_seeded_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysts' word lists grown into full topics, to see which further words belong to each."""
+    return guided.grow_topics(_encoded(spark, data_dir), read_word_lists(spark, data_dir))
+
+
 def init_topic_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sampler's starting state: a uniformly random topic for every token."""
     return gibbs.initial_assignments(bag_of_words(spark, data_dir))
@@ -75,7 +130,7 @@ def gibbs_convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gibbs_motion_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each motion's topic mix after training the sampler on the whole corpus."""
-    with gibbs.start_sampler(segments_of_corpus(_encoded(spark, data_dir))) as sampler:
+    with gibbs.start_sampler(chunks_of_corpus(_encoded(spark, data_dir))) as sampler:
         sampler.run_until(gibbs.SWEEPS)
         mixes = checkpoint(assignments.document_topics(sampler.assignments(), TOPICS))
     return mixes.withColumn("n_tokens", F.expr("int(n_tokens)"))
@@ -98,7 +153,7 @@ def em_motion_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each motion's topic mix after training by expectation-maximization on the whole corpus."""
     with em.start_em(segments_of_corpus(_encoded(spark, data_dir))) as trainer:
         trainer.run(em.ITERATIONS)
-        mixes = checkpoint(trainer.document_topics())
+        mixes = checkpoint(trainer.document_topics().drop("n"))
     return mixes.withColumn("n_tokens", F.expr("int(n_tokens)"))
 
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.functions.dates import utc_year
 from topicloom.kernels.gibbs import Chain
-from topicloom.operators.lexicon import Lexicon, load_lexicon
+from topicloom.operators.lexicon import Lexicon, StoredLexicon, load_lexicon
 from topicloom.operators.saved_run import SavedRun
 from topicloom.operators.vocabulary import Vocabulary
 from topicloom.operators.word_lists import WordLists
 from topicloom.runtime.sizing import fits_broadcast
-from topicloom.runtime.storage import exists
+from topicloom.runtime.storage import exists, read_settings
+from topicloom.sources.versions import latest_version
 
 SCHEMAS = {
     "motions": "doc_id bigint, path string, text string, sponsor_id bigint, tabled_at timestamp, saved_at timestamp",
@@ -27,8 +28,10 @@ SCHEMAS = {
 }
 CORPUS_SCHEMA = "doc_id bigint, text string"
 LEXICON_TABLES = ("stop_words", "noun_lexicon", "noun_exceptions")
+REWRITES_SCHEMA = "token string, term string"
+SETTINGS_FILE = "settings.json"
 
-# The sampler whose state run_tokens holds, and where it was stopped.
+# The sampler that a state without a settings file is taken to come from, and where it was stopped.
 SAVED_CHAIN = Chain(topics=10, alpha=0.1, beta=0.1)
 SAVED_SWEEPS = 20
 
@@ -64,10 +67,19 @@ def has_lexicon(spark: SparkSession, data_dir: str) -> bool:
 
 
 def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    """The stop list and noun tables of a data folder."""
+    """The stop list and noun tables of a data folder, or the lexicon that a run was trained with."""
+    data_dir = latest_version(spark, data_dir)
+    if exists(spark, rewrites := table_path(data_dir, "noun_rewrites")):
+        return StoredLexicon(read_table(spark, data_dir, "stop_words"), spark.read.schema(REWRITES_SCHEMA).parquet(rewrites))
     return load_lexicon(*(read_table(spark, data_dir, name) for name in LEXICON_TABLES))
 
 
+def write_lexicon(lexicon: Lexicon, folder: str) -> None:
+    """Save what ``read_lexicon`` needs to treat later texts as the training texts were."""
+    lexicon.stop_words.write.parquet(table_path(folder, "stop_words"))
+    lexicon.rewrites.write.parquet(table_path(folder, "noun_rewrites"))
+
+
 def read_word_lists(spark: SparkSession, data_dir: str) -> WordLists:
     """The candidate topics of a data folder."""
     table = read_table(spark, data_dir, "topic_lists")
@@ -75,10 +87,13 @@ def read_word_lists(spark: SparkSession, data_dir: str) -> WordLists:
 
 
 def read_saved_run(spark: SparkSession, data_dir: str) -> SavedRun:
-    """The stopped sampler of a data folder."""
+    """The stopped sampler of a data folder, or the latest state of a run that this library saved."""
+    data_dir = latest_version(spark, data_dir)
+    settings = read_settings(spark, f"{data_dir}/{SETTINGS_FILE}")
+    chain, sweeps = (Chain(**settings["chain"]), settings["sweep"]) if settings else (SAVED_CHAIN, SAVED_SWEEPS)
     tokens = read_table(spark, data_dir, "run_tokens").withColumnRenamed("run_doc_id", "doc_id")
     entries = read_table(spark, data_dir, "run_vocab")
-    return SavedRun(tokens, Vocabulary(entries, fits_broadcast(entries)), SAVED_CHAIN, SAVED_SWEEPS)
+    return SavedRun(tokens, Vocabulary(entries, fits_broadcast(entries)), chain, sweeps)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:

@@ -42,9 +42,7 @@ class VersionedFolder:
 
     def read(self, versions: Sequence[int], schema: str) -> DataFrame:
         """The Parquet rows of these versions together; an empty table for no versions."""
-        if not versions:
-            return self._spark.createDataFrame([], schema).limit(0)
-        return self._spark.read.schema(schema).parquet(*map(self.path, versions))
+        return read_folders(self._spark, [*map(self.path, versions)], schema)
 
     @contextmanager
     def write(self, version: int) -> Iterator[str]:
@@ -57,3 +55,17 @@ class VersionedFolder:
         for older in self.versions():
             if older < version:
                 self._created.discard(self.path(older))
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    """The Parquet rows of these folders together; an empty table for no folders."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def latest_version(spark: SparkSession, folder: str) -> str:
+    """Where the latest version in ``folder`` lies; the folder itself if it holds no versions."""
+    versions = VersionedFolder(spark, str(folder))
+    latest = versions.latest()
+    return folder if latest is None else versions.path(latest)

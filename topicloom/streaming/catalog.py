@@ -7,9 +7,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.sources.tables import read_lexicon, read_saved_run, read_word_lists, stream_table
+from topicloom.sources.models import read_trained_model
+from topicloom.sources.tables import read_lexicon, read_word_lists, stream_table
 from topicloom.streaming.counts import CoherenceMonitor, LiveVocabulary, MonthlyTopTerms
-from topicloom.streaming.files import CorpusIngest, RevisedTermCounts
+from topicloom.streaming.files import CORPUS_PARTITIONS, CorpusIngest, RevisedTermCounts
 from topicloom.streaming.models import ModelUpdater, TopicTagger
 from topicloom.streaming.state import StreamJob
 
@@ -25,14 +26,14 @@ class WiredJob(NamedTuple):
         return self.job.catch_up(self.stream)
 
 
-def corpus(spark: SparkSession, data_dir: str, target: str) -> WiredJob:
+def corpus(spark: SparkSession, data_dir: str, target: str, partitions: int = CORPUS_PARTITIONS) -> WiredJob:
     """``CorpusIngest`` on the delivered files."""
-    return WiredJob(CorpusIngest(spark, target), stream_table(spark, data_dir, "motion_files"))
+    return WiredJob(CorpusIngest(spark, target, partitions), stream_table(spark, data_dir, "motion_files"))
 
 
-def term_counts(spark: SparkSession, data_dir: str, target: str) -> WiredJob:
+def term_counts(spark: SparkSession, data_dir: str, target: str, partitions: int = CORPUS_PARTITIONS) -> WiredJob:
     """``RevisedTermCounts`` on the delivered files."""
-    job = RevisedTermCounts(spark, target, read_lexicon(spark, data_dir))
+    job = RevisedTermCounts(spark, target, read_lexicon(spark, data_dir), partitions)
     return WiredJob(job, stream_table(spark, data_dir, "motion_files"))
 
 
@@ -54,18 +55,18 @@ def coherence(spark: SparkSession, data_dir: str, target: str) -> WiredJob:
     return WiredJob(job, stream_table(spark, data_dir, "motions"))
 
 
-def tags(spark: SparkSession, data_dir: str, target: str) -> WiredJob:
-    """``TopicTagger`` with the saved model, on the motions."""
-    job = TopicTagger(spark, target, read_lexicon(spark, data_dir), read_saved_run(spark, data_dir).model)
+def tags(spark: SparkSession, data_dir: str, target: str, run: str | None = None) -> WiredJob:
+    """``TopicTagger`` on the motions, with a kept ``run`` or else the data folder's saved model."""
+    job = TopicTagger(spark, target, read_lexicon(spark, run or data_dir), *read_trained_model(spark, run or data_dir))
     return WiredJob(job, stream_table(spark, data_dir, "motions"))
 
 
-def model(spark: SparkSession, data_dir: str, target: str) -> WiredJob:
-    """``ModelUpdater`` from the saved model, on the motions."""
-    job = ModelUpdater(spark, target, read_lexicon(spark, data_dir), read_saved_run(spark, data_dir).model)
+def model(spark: SparkSession, data_dir: str, target: str, run: str | None = None) -> WiredJob:
+    """``ModelUpdater`` on the motions, from a kept ``run`` or else the data folder's saved model."""
+    job = ModelUpdater(spark, target, read_lexicon(spark, run or data_dir), *read_trained_model(spark, run or data_dir))
     return WiredJob(job, stream_table(spark, data_dir, "motions"))
 
 
-STREAMS: dict[str, Callable[[SparkSession, str, str], WiredJob]] = {
+STREAMS: dict[str, Callable[..., WiredJob]] = {
     wire.__name__: wire for wire in (corpus, term_counts, vocabulary, monthly_terms, coherence, tags, model)
 }

@@ -12,7 +12,8 @@ from topicloom.operators.ranking import top_per_group
 from topicloom.operators.terms import coded_occurrences, term_frequencies
 from topicloom.operators.vocabulary import VOCABULARY_SIZE, most_frequent
 from topicloom.operators.word_lists import WordLists
-from topicloom.streaming.state import IncrementalTable, SnapshotTable, StreamJob, sum_by
+from topicloom.runtime.storage import Workspace
+from topicloom.streaming.state import IncrementalTable, PartitionedTable, SnapshotTable, StreamJob, sum_by
 
 _FREQUENCIES = "term string, n bigint, n_docs bigint"
 
@@ -28,8 +29,13 @@ class LiveVocabulary(StreamJob):
         self._dictionary = SnapshotTable(spark, f"{target}/dictionary", f"term_id int, {_FREQUENCIES}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.apply(batch_id, term_frequencies(batch, self._lexicon))
-        self._dictionary.publish(batch_id, most_frequent(self._counts.read(), self._size).entries)
+        with Workspace(self.spark, "batch") as workspace:
+            arrived = workspace.save(term_frequencies(batch, self._lexicon))
+            self._counts.apply(batch_id, arrived)
+            # Counts only grow, so no term can enter the dictionary without occurring in this batch.
+            contenders = arrived.select("term").union(self._dictionary.read().select("term"))
+            totals = sum_by("term")(self._counts.unmerged().join(contenders, "term", "semi"))
+            self._dictionary.publish(batch_id, most_frequent(totals, self._size).entries)
 
     def result(self) -> DataFrame:
         """``(term_id, term, n, n_docs)`` per dictionary entry."""
@@ -43,9 +49,8 @@ class MonthlyTopTerms(StreamJob):
         super().__init__(spark, target)
         self._lexicon = lexicon
         self._count = count
-        self._counts = IncrementalTable(
-            spark, f"{target}/counts", f"month_start date, {_FREQUENCIES}", sum_by("month_start", "term")
-        )
+        schema, by_month = f"month_start date, {_FREQUENCIES}", "100 * year(month_start) + month(month_start)"
+        self._counts = PartitionedTable(spark, f"{target}/counts", schema, sum_by("month_start", "term"), by_month)
         self._leaders = SnapshotTable(spark, f"{target}/top_terms", f"month_start date, rank int, {_FREQUENCIES}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -54,7 +59,7 @@ class MonthlyTopTerms(StreamJob):
 
         # The calendar bounds this broadcast.
         touched = F.broadcast(dated.select("month_start").distinct())
-        counts = self._counts.read().join(touched, "month_start", "semi")
+        counts = self._counts.read(self._counts.touched_by(dated))
         revised = top_per_group(counts, "month_start", "n DESC, term", self._count)
         self._leaders.publish(batch_id, self._leaders.read().join(touched, "month_start", "anti").unionByName(revised))
 

@@ -9,20 +9,24 @@ from topicloom.operators.extraction import extract_text
 from topicloom.operators.lexicon import Lexicon
 from topicloom.operators.terms import term_frequencies
 from topicloom.runtime.storage import checkpoint
-from topicloom.streaming.state import IncrementalTable, StreamJob, sum_by
+from topicloom.streaming.state import IncrementalTable, PartitionedTable, StreamJob, sum_by
+
+# Choose more for a corpus of terabytes. The number is fixed when a job first starts.
+CORPUS_PARTITIONS = 32
 
 
 class CorpusIngest(StreamJob):
     """Keeps the plain text of every current file, whatever order the deliveries arrive in."""
 
-    def __init__(self, spark: SparkSession, target: str) -> None:
+    def __init__(self, spark: SparkSession, target: str, partitions: int = CORPUS_PARTITIONS) -> None:
         super().__init__(spark, target)
         schema = "path string, delivery_id bigint, modified_at timestamp, rule string, text string"
-        self.corpus = IncrementalTable(spark, f"{target}/corpus", schema, latest_per_path)
+        by_path = f"pmod(xxhash64(path), {partitions})"
+        self.corpus = PartitionedTable(spark, f"{target}/corpus", schema, latest_per_path, by_path)
 
     def stored_versions(self, files: DataFrame) -> DataFrame:
-        """What is stored under the files' paths. For a batch of ordinary size this shuffles none of the corpus."""
-        return self.corpus.unmerged().join(files.select("path").distinct(), "path", "semi")
+        """What is stored under the files' paths, read from their partitions alone."""
+        return self.corpus.unmerged(self.corpus.touched_by(files)).join(files.select("path").distinct(), "path", "semi")
 
     def accepted(self, batch: DataFrame) -> DataFrame:
         """The texts of the batch's files that are newer than every stored version of their path."""
@@ -40,10 +44,10 @@ class CorpusIngest(StreamJob):
 class RevisedTermCounts(StreamJob):
     """Keeps term counts over the current files, taking back the terms of each replaced version."""
 
-    def __init__(self, spark: SparkSession, target: str, lexicon: Lexicon) -> None:
+    def __init__(self, spark: SparkSession, target: str, lexicon: Lexicon, partitions: int = CORPUS_PARTITIONS) -> None:
         super().__init__(spark, target)
         self._lexicon = lexicon
-        self._files = CorpusIngest(spark, target)
+        self._files = CorpusIngest(spark, target, partitions)
         self._counts = IncrementalTable(
             spark, f"{target}/counts", "term string, n bigint, n_files bigint", sum_by("term")
         )

@@ -6,20 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.operators.inference import leading_topics
 from topicloom.operators.lexicon import Lexicon
-from topicloom.operators.model import TopicModel
+from topicloom.operators.model import PRIOR, TopicModel
 from topicloom.operators.online import absorb
 from topicloom.sources.models import read_model, read_model_rows, write_model
 from topicloom.sources.versions import VersionedFolder
 from topicloom.streaming.state import StreamJob
 
+Priors = tuple[float, float]
+
 _TAGS_SCHEMA = "doc_id bigint, n_known int, topic int, share double"
 
 
 class TopicTagger(StreamJob):
     """Appends each arriving motion's leading topic under a fixed model to a table."""
 
-    def __init__(self, spark: SparkSession, target: str, lexicon: Lexicon, model: TopicModel) -> None:
+    def __init__(
+        self, spark: SparkSession, target: str, lexicon: Lexicon, model: TopicModel, priors: Priors = (PRIOR, PRIOR)
+    ) -> None:
         super().__init__(spark, target)
+        self._priors = priors
         self._lexicon = lexicon
         self._model = model
         self._tags = VersionedFolder(spark, f"{target}/tags")
@@ -27,7 +32,7 @@ class TopicTagger(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if not self._tags.has(batch_id):
             with self._tags.write(batch_id) as staging:
-                leading_topics(batch, self._lexicon, self._model).write.parquet(staging)
+                leading_topics(batch, self._lexicon, self._model, *self._priors).write.parquet(staging)
 
     def result(self) -> DataFrame:
         """``(doc_id, n_known, topic, share)`` per motion."""
@@ -38,9 +43,16 @@ class ModelUpdater(StreamJob):
     """Trains a model on, one batch at a time, and saves it after each so that a restart carries on."""
 
     def __init__(
-        self, spark: SparkSession, target: str, lexicon: Lexicon, initial: TopicModel, retention: float = 1.0
+        self,
+        spark: SparkSession,
+        target: str,
+        lexicon: Lexicon,
+        initial: TopicModel,
+        priors: Priors = (PRIOR, PRIOR),
+        retention: float = 1.0,
     ) -> None:
         super().__init__(spark, target)
+        self._priors = priors
         self._lexicon = lexicon
         self._initial = initial
         self._retention = retention
@@ -51,8 +63,9 @@ class ModelUpdater(StreamJob):
             return
         previous = self._models.latest()
         model = self._initial if previous is None else read_model(self.spark, self._models.path(previous))
+        alpha, beta = self._priors
         with self._models.write(batch_id) as staging:
-            write_model(self.spark, absorb(model, batch, self._lexicon, self._retention), staging)
+            write_model(self.spark, absorb(model, batch, self._lexicon, self._retention, alpha=alpha, beta=beta), staging)
         self._models.discard_before(batch_id - 1)
 
     def result(self) -> DataFrame:

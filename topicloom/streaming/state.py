@@ -7,13 +7,15 @@ as one version with that number and skips it if it is there already, so replays
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topicloom.sources.versions import VersionedFolder
+from topicloom.runtime.storage import Workspace, child_names, move, read_settings, write_settings
+from topicloom.sources.versions import VersionedFolder, read_folders
 
 COMPACTION_INTERVAL = 16
 
@@ -39,10 +41,13 @@ class SnapshotTable:
                 rows.write.parquet(staging)
             self._folder.discard_before(previous)
 
-    def read(self, batch_id: int | None = None) -> DataFrame:
-        """The rows that a batch published, by default the latest; none before the first batch."""
-        batch_id = self.latest_batch() if batch_id is None else batch_id
-        return self._folder.read([batch_id] if batch_id >= 0 else [], self._schema)
+    def folders(self, batch_id: int) -> list[str]:
+        """Where the rows that a batch published lie; nowhere for batch -1."""
+        return [self._folder.path(batch_id)] if batch_id >= 0 else []
+
+    def read(self) -> DataFrame:
+        """The rows that the latest batch published; none before the first batch."""
+        return self._folder.read(self._folder.versions()[-1:], self._schema)
 
 
 class IncrementalTable:
@@ -53,6 +58,7 @@ class IncrementalTable:
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, merge: Merge) -> None:
+        self._spark = spark
         self._schema = schema
         self._merge = merge
         self._base = SnapshotTable(spark, f"{root}/base", schema)
@@ -60,26 +66,84 @@ class IncrementalTable:
 
     def apply(self, batch_id: int, changes: DataFrame) -> None:
         """Add a batch's changes, unless they have been added."""
-        compacted = self._base.latest_batch()
-        if max([compacted, *self._changes.versions()]) >= batch_id:
+        self.append(batch_id, changes.write.parquet)
+
+    def append(self, batch_id: int, write: Callable[[str], None]) -> None:
+        """``apply`` the changes that ``write(path)`` puts at a path."""
+        compacted, versions = self._base.latest_batch(), self._changes.versions()
+        if max([compacted, *versions]) >= batch_id:
             return
         with self._changes.write(batch_id) as staging:
-            changes.write.parquet(staging)
-        if batch_id - compacted >= COMPACTION_INTERVAL:
+            write(staging)
+        if 1 + sum(version > compacted for version in versions) >= COMPACTION_INTERVAL:
             self._base.publish(batch_id, self.read())
             self._changes.discard_before(compacted + 1)
 
+    def folders(self) -> list[str]:
+        """Where the base and all changes since lie."""
+        compacted = self._base.latest_batch()
+        since = (batch_id for batch_id in self._changes.versions() if batch_id > compacted)
+        return [*self._base.folders(compacted), *map(self._changes.path, since)]
+
     def unmerged(self) -> DataFrame:
         """The base and all changes since. Filter these before merging when only some keys matter."""
-        compacted = self._base.latest_batch()
-        since = [batch_id for batch_id in self._changes.versions() if batch_id > compacted]
-        return self._base.read(compacted).unionByName(self._changes.read(since, self._schema))
+        return read_folders(self._spark, self.folders(), self._schema)
 
     def read(self) -> DataFrame:
         """The table after the last batch."""
         return self._merge(self.unmerged())
 
 
+class PartitionedTable:
+    """An ``IncrementalTable`` per value of ``partition``, an integer SQL expression of the key with few values.
+
+    A batch reads, writes and compacts only the partitions that it has rows for.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, merge: Merge, partition: str) -> None:
+        self._spark = spark
+        self._root = root
+        self._schema = schema
+        self._merge = merge
+        self._partition = f"int({partition}) AS part"
+        self._parts: dict[int, IncrementalTable] = {}
+        recorded = read_settings(spark, f"{root}/layout.json")
+        if not recorded:
+            write_settings(spark, {"partition": partition}, f"{root}/layout.json")
+        elif recorded["partition"] != partition:
+            raise ValueError(f"{root} is partitioned by {recorded['partition']}, not by {partition}")
+
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        """The partitions in which the keys of these rows lie."""
+        return [row.part for row in rows.selectExpr(self._partition).distinct().collect()]
+
+    def apply(self, batch_id: int, changes: DataFrame) -> None:
+        """Add a batch's changes to each partition that does not have them yet. One job writes them all."""
+        with Workspace(self._spark, "_staging", self._root) as workspace:
+            staged = workspace.new_path()
+            dealt = changes.selectExpr("*", self._partition).hint("rebalance", "part")
+            dealt.write.partitionBy("part").parquet(staged)
+            for part in self._parts_in(staged):
+                self._part(part).append(batch_id, partial(move, self._spark, f"{staged}/part={part}"))
+
+    def unmerged(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """``IncrementalTable.unmerged`` of these partitions, by default of all."""
+        parts = self._parts_in(self._root) if parts is None else parts
+        return read_folders(self._spark, [path for part in parts for path in self._part(part).folders()], self._schema)
+
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """These partitions, by default all, after the last batch."""
+        return self._merge(self.unmerged(parts))
+
+    def _parts_in(self, folder: str) -> list[int]:
+        return [int(name.removeprefix("part=")) for name in child_names(self._spark, folder) if name.startswith("part=")]
+
+    def _part(self, part: int) -> IncrementalTable:
+        if part not in self._parts:
+            self._parts[part] = IncrementalTable(self._spark, f"{self._root}/part={part}", self._schema, self._merge)
+        return self._parts[part]
+
+
 def sum_by(*keys: str) -> Merge:
     """A merge that adds up all other columns, and drops the keys whose ``n`` has fallen to zero."""
 
