@@ -25,7 +25,9 @@ def column(result, name):
 
 
 def test_the_dictionary_has_5000_terms(spark, crowded_dir):
-    assert column(preprocessing.build_vocabulary(spark, crowded_dir).orderBy("term_id"), "term") == ["zebra", *WORDS[:4_999]]
+    assert column(
+        preprocessing.build_vocabulary(spark, crowded_dir).orderBy("term_id"), "term"
+    ) == ["zebra", *WORDS[:4_999]]
 
 
 def test_the_large_dictionary_has_20000_terms(spark, crowded_dir):

@@ -40,7 +40,9 @@ def test_added_topics_take_the_themes_that_the_model_lacks(spark, themed_dir, th
     weights = np.array([[100.0 * (word[0] == theme) for word in known] for theme in "abcdefgh"])
     model = TopicModel(pa.table({"term_id": range(len(known)), "term": known}), weights)
 
-    extended = guided.extend_model(model, read_motion_texts(spark, themed_dir), read_lexicon(spark, themed_dir), iterations=30)
+    extended = guided.extend_model(
+        model, read_motion_texts(spark, themed_dir), read_lexicon(spark, themed_dir), iterations=30
+    )
 
     terms = extended.terms["term"]
     leading = [terms.take(columns).to_pylist() for columns in extended.heaviest()]

@@ -81,7 +81,9 @@ def test_ingest_loses_no_hidden_or_empty_file_and_reuses_only_its_own_corpus(spa
     (source / "empty.xml").touch()
 
     corpus = ingest.ingest(spark, str(source), target)
-    assert rows_of(corpus.select("path", "text")) == [(name, name) for name in (".c.xml", "_b.xml", "a.xml", "d:[1].xml")]
+    assert rows_of(corpus.select("path", "text")) == [
+        (name, name) for name in (".c.xml", "_b.xml", "a.xml", "d:[1].xml")
+    ]
     assert rows_of(spark.read.parquet(f"{target}/quarantine").select("path", "raw")) == [("empty.xml", "")]
     for other_source, spaced in ((drop_folder, False), (source, True)):
         with pytest.raises(FileExistsError, match="Refusing to reuse"):

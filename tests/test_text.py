@@ -79,7 +79,9 @@ def test_vocabulary_without_word_tables_is_not_misled_by_typos(spark, tmp_path):
     # The second text's misspellings are made up for the test.
     texts = ["The process, access and news: hiss, tariffs, markets, knives, others"] * 100 + ["proces acces his tariff"]
     texts += ["a new market knife, other"] * 10
-    folder = write_data_folder(tmp_path, {"motions": [(doc_id, str(doc_id), text) for doc_id, text in enumerate(texts)]})
+    folder = write_data_folder(
+        tmp_path, {"motions": [(doc_id, str(doc_id), text) for doc_id, text in enumerate(texts)]}
+    )
     counts = {"knife": 110, "market": 110, **dict.fromkeys("access hiss news others process tariffs".split(), 100)}
     counts |= {"new": 10, "acces": 1, "proces": 1, "tariff": 1}
     entries = sorted(preprocessing.vocabulary_without_lexicon(spark, folder).collect())
@@ -94,7 +96,9 @@ def test_a_codebook_is_broadcast_by_its_own_size(spark, awkward_dir, monkeypatch
     monkeypatch.setattr(lexicon, "BROADCAST_ROWS", 2)
     oversized = large.codebook(terms)
     assert small.is_small and not large.is_small and not oversized.is_small
-    assert_same_rows(*(bag_of_words(read_motion_texts(spark, awkward_dir), codebook) for codebook in (small, oversized)))
+    assert_same_rows(
+        *(bag_of_words(read_motion_texts(spark, awkward_dir), codebook) for codebook in (small, oversized))
+    )
 
 
 def test_coherence_of_a_tiny_corpus(spark, tmp_path):

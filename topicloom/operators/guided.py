@@ -56,7 +56,9 @@ def grow_topics(corpus: EncodedCorpus, lists: WordLists, iterations: int = ITERA
     known = Vocabulary.from_arrow(spark, corpus.terms).encode(lists.ranked())
     by_list = known.groupBy("list_id").agg(F.expr("sort_array(collect_list(term_id)) AS seeds"))
     distinct = by_list.groupBy("seeds").agg(F.expr("min(list_id) AS list_id"))
-    topics = collect_bounded(distinct, MAX_MODEL_CELLS // max(n_terms, 1), "The list of seeded topics").sort_by("list_id")
+    topics = collect_bounded(
+        distinct, MAX_MODEL_CELLS // max(n_terms, 1), "The list of seeded topics"
+    ).sort_by("list_id")
     if not topics.num_rows:
         return spark.createDataFrame([], "list_id bigint, term string, is_seed boolean, weight double")
 

@@ -67,7 +67,9 @@ def nearest_documents(histograms: DataFrame, count: int = 5, cell_documents: int
         return dealt.sortWithinPartitions("cell", "is_visitor").mapInArrow(task, _SEARCHES)
 
     placed = points.mapInArrow(assign_cells, "cell int, doc_id bigint, point array<double>")
-    searches = per_cell(placed.selectExpr("*", "false AS is_visitor"), lambda cell, _: _set_out(cell, tree.value, count))
+    searches = per_cell(
+        placed.selectExpr("*", "false AS is_visitor"), lambda cell, _: _set_out(cell, tree.value, count)
+    )
     answers = per_cell(searches, lambda residents, visitors: _receive(residents, visitors, count))
     candidates = answers.selectExpr(
         "doc_id", "inline(arrays_zip(neighbour_ids, similarities)) AS (neighbour_id, similarity)"

@@ -45,7 +45,9 @@ def search_documents(
     passes = max(1, math.ceil(lists.table.count() / LISTS_PER_PASS))
     bags = checkpoint(bags) if passes > 1 else bags
     blocks = (lists.ranked().where(f"pmod(xxhash64(list_id), {passes}) = {block}").toArrow() for block in range(passes))
-    hits = reduce(DataFrame.union, (_best_of_each_batch(bags, model, _queries(block, model), count) for block in blocks))
+    hits = reduce(
+        DataFrame.union, (_best_of_each_batch(bags, model, _queries(block, model), count) for block in blocks)
+    )
     ranked = top_per_group(hits, "list_id", "level DESC, doc_id", count)
     return ranked.select("list_id", "rank", "doc_id", "n_matched", "score")
 
@@ -58,7 +60,9 @@ def _queries(words: pa.Table, model: TopicModel) -> dict[int, np.ndarray]:
 
 
 def _best_of_each_batch(bags: DataFrame, model: TopicModel, queries: dict[int, np.ndarray], count: int) -> DataFrame:
-    emission, shared = model.shared_emission(bags.sparkSession, PRIOR), bags.sparkSession.sparkContext.broadcast(queries)
+    emission, shared = model.shared_emission(bags.sparkSession, PRIOR), bags.sparkSession.sparkContext.broadcast(
+        queries
+    )
 
     def rank(batches: Batches) -> Batches:
         for batch in ragged.rebatch(batches, "term_ids", BLOCK_TOKENS):

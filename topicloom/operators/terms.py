@@ -66,8 +66,12 @@ def recode(documents: DataFrame, codebook: Codebook, column: str, name: str, *,
     without any gives no row. With a small codebook every array is recoded where it lies.
     """
     if not codebook.is_small:
-        matched = lookup(explode_tokens(documents), codebook.table.select("token", column), "token", "left", broadcast=False)
-        values = matched.withColumn(column, F.coalesce(column, "token")) if keep_others else matched.dropna(subset=column)
+        matched = lookup(
+            explode_tokens(documents), codebook.table.select("token", column), "token", "left", broadcast=False
+        )
+        values = matched.withColumn(column, F.coalesce(column, "token")) if keep_others else matched.dropna(
+            subset=column
+        )
         return values.groupBy(*documents.drop("tokens").columns).agg(collect_ordered(column, "pos").alias(name))
 
     shared = codebook.shared
@@ -80,7 +84,9 @@ def recode(documents: DataFrame, codebook: Codebook, column: str, name: str, *,
                 values = pc.coalesce(values, tokens)
             owners = pc.list_parent_indices(batch["tokens"]).filter(values.is_valid())
             offsets = np.searchsorted(owners, np.arange(batch.num_rows + 1))
-            recoded = batch.drop_columns("tokens").append_column(name, pa.ListArray.from_arrays(offsets, values.drop_null()))
+            recoded = batch.drop_columns("tokens").append_column(
+                name, pa.ListArray.from_arrays(offsets, values.drop_null())
+            )
             yield recoded.filter(np.diff(offsets) > 0)
 
     value_type = ArrayType(codebook.table.schema[column].dataType)

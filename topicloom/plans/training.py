@@ -83,7 +83,9 @@ def train_and_keep_gibbs_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # A motion's tokens are never more than the one text that they came from.
     tokens = read_saved_run(spark, target).tokens.groupBy("doc_id")
-    tokens = tokens.agg(collect_ordered("int(term_id)", "pos").alias("term_ids"), collect_ordered("topic", "pos").alias("topics"))
+    tokens = tokens.agg(
+        collect_ordered("int(term_id)", "pos").alias("term_ids"), collect_ordered("topic", "pos").alias("topics")
+    )
     shares = read_mixes(spark, target).groupBy("doc_id").agg(collect_ordered("share", "topic").alias("shares"))
     model, priors = read_trained_model(spark, target)
     tags = inference.leading_topics(read_motion_texts(spark, data_dir), read_lexicon(spark, target), model, *priors)
@@ -101,7 +103,9 @@ def train_and_publish_em_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     cells = read_model_rows(spark, f"{latest_version(spark, target)}/model")
     weights = cells.groupBy("topic").agg(collect_ordered("weight", "term_id").alias("weights"))
-    mixes = read_mixes(spark, target).selectExpr("*", "row_number() OVER (PARTITION BY doc_id ORDER BY n DESC, topic) AS rank")
+    mixes = read_mixes(spark, target).selectExpr(
+        "*", "row_number() OVER (PARTITION BY doc_id ORDER BY n DESC, topic) AS rank"
+    )
     reach = mixes.groupBy("topic").agg(F.expr("sum(n) AS mix_total"), F.expr("count_if(rank = 1) AS n_docs_led"))
     return weights.join(reach, "topic").join(summary.drop("terms"), "topic", "left")
 

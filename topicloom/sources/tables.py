@@ -70,7 +70,9 @@ def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     """The stop list and noun tables of a data folder, or the lexicon that a run was trained with."""
     data_dir = latest_version(spark, data_dir)
     if exists(spark, rewrites := table_path(data_dir, "noun_rewrites")):
-        return StoredLexicon(read_table(spark, data_dir, "stop_words"), spark.read.schema(REWRITES_SCHEMA).parquet(rewrites))
+        return StoredLexicon(
+            read_table(spark, data_dir, "stop_words"), spark.read.schema(REWRITES_SCHEMA).parquet(rewrites)
+        )
     return load_lexicon(*(read_table(spark, data_dir, name) for name in LEXICON_TABLES))
 
 

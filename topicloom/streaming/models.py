@@ -65,7 +65,9 @@ class ModelUpdater(StreamJob):
         model = self._initial if previous is None else read_model(self.spark, self._models.path(previous))
         alpha, beta = self._priors
         with self._models.write(batch_id) as staging:
-            write_model(self.spark, absorb(model, batch, self._lexicon, self._retention, alpha=alpha, beta=beta), staging)
+            write_model(
+                self.spark, absorb(model, batch, self._lexicon, self._retention, alpha=alpha, beta=beta), staging
+            )
         self._models.discard_before(batch_id - 1)
 
     def result(self) -> DataFrame:

@@ -136,7 +136,9 @@ class PartitionedTable:
         return self._merge(self.unmerged(parts))
 
     def _parts_in(self, folder: str) -> list[int]:
-        return [int(name.removeprefix("part=")) for name in child_names(self._spark, folder) if name.startswith("part=")]
+        return [
+            int(name.removeprefix("part=")) for name in child_names(self._spark, folder) if name.startswith("part=")
+        ]
 
     def _part(self, part: int) -> IncrementalTable:
         if part not in self._parts:
