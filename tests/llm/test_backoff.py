@@ -68,7 +68,9 @@ def test_query_scores_every_document(spark, sample_dir):
 
 
 def test_repeated_rows_and_null_ids_are_documents_of_their_own(spark):
-    documents = frame(spark, [(1, "a b"), (1, "a b"), (None, "c")]).withColumns({"block": F.lit(1), "n_words": F.lit("")})
+    documents = frame(spark, [(1, "a b"), (1, "a b"), (None, "c")]).withColumns(
+        {"block": F.lit(1), "n_words": F.lit("")}
+    )
     rows = stupid_backoff_scores(documents, order=2).select("doc_id", "n_unseen", "n_full_matches").collect()
     assert Counter(map(tuple, rows)) == {(1, 0, 1): 2, (None, 1, 0): 1}
 

@@ -34,7 +34,9 @@ def least_reachable(count: int, links) -> list[int]:
 
 def brute_force(sets: list[set], percent: int) -> list[int]:
     pairs = combinations(enumerate(sets), 2)
-    return least_reachable(len(sets), ((i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)))
+    return least_reachable(
+        len(sets), ((i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b))
+    )
 
 
 def run_tree(sets: list[set], percent: int) -> list[int]:
@@ -106,7 +108,9 @@ def test_query_matches_brute_force(spark, sample_dir):
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     draw = random.Random(3)
     long, other, nameless = prose(draw, 30_000), prose(draw, 40), prose(draw, 40)
-    rows = [(5, long), (3, edited(draw, long)), (None, long), (7, other), (7, other), (7, "same id"), (8, None), (9, "")]
+    rows = [
+        (5, long), (3, edited(draw, long)), (None, long), (7, other), (7, other), (7, "same id"), (8, None), (9, "")
+    ]
     documents = frame(spark, [*rows, (None, nameless)]).withColumns({"identity": F.lit("mine"), "size": F.lit(1)})
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns

@@ -37,7 +37,9 @@ def kneser_ney(texts: list[str], order: int):
         followers = [n for other, n in counts[len(ngram)].items() if other[:-1] == ngram[:-1]]
         if not followers:
             return probability(ngram[1:])
-        return (max(counts[len(ngram)][ngram] - 0.75, 0) + 0.75 * len(followers) * probability(ngram[1:])) / sum(followers)
+        return (
+            max(counts[len(ngram)][ngram] - 0.75, 0) + 0.75 * len(followers) * probability(ngram[1:])
+        ) / sum(followers)
 
     return probability
 
@@ -46,7 +48,9 @@ def kneser_ney(texts: list[str], order: int):
 def test_cross_entropies_match_the_textbook_model(spark, order):
     draw = random.Random(1)
     corpora = {"aa": [prose(draw, 15, "abcé") for _ in range(6)], "bb": [prose(draw, 15, "cdeЖ") for _ in range(6)]}
-    rows = [(lang, text) for lang, texts in corpora.items() for text in texts] + [(None, "abc"), ("cc", None), ("dd", "1")]
+    rows = [
+        (lang, text) for lang, texts in corpora.items() for text in texts
+    ] + [(None, "abc"), ("cc", None), ("dd", "1")]
     models = fit_language_models(frame(spark, rows, TRAINING), order=order)
     assert models.languages == ["aa", "bb"]
 
@@ -56,9 +60,13 @@ def test_cross_entropies_match_the_textbook_model(spark, order):
     for doc_id, text in enumerate(texts):
         row, counts = found[doc_id], Counter(ngrams(text, order))
         if not counts:
-            assert (row["language"], row["best_language"], row["score"], row["cross_entropy"]) == ("und", "und", 0, None)
+            assert (
+                row["language"], row["best_language"], row["score"], row["cross_entropy"]
+            ) == ("und", "und", 0, None)
             continue
-        bits = {lang: -sum(n * math.log2(p(g)) for g, n in counts.items()) / counts.total() for lang, p in textbook.items()}
+        bits = {
+            lang: -sum(n * math.log2(p(g)) for g, n in counts.items()) / counts.total() for lang, p in textbook.items()
+        }
         assert row["cross_entropy"] == pytest.approx(min(bits.values())) == bits[row["best_language"]]
         assert 0.5 <= row["score"] <= 1
 

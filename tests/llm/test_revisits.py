@@ -59,17 +59,23 @@ def test_validators_decide_the_outcome(spark):
     ]
     records = []
     for number, (stored, fresh, _) in enumerate(cases):
-        records += [response("r", f"http://x/{number}", 1, *stored), revisit(str(number), f"HTTP://X/{number}#", 2, *fresh)]
+        records += [
+            response("r", f"http://x/{number}", 1, *stored), revisit(str(number), f"HTTP://X/{number}#", 2, *fresh)
+        ]
     found = sorted(resolve(spark, records))
     assert [row.outcome for row in found] == [outcome for _, _, outcome in cases]
     assert all((row.payload is None) == (row.headers is None) == (row.outcome == "mismatch") for row in found)
 
 
 def test_only_permitted_headers_are_merged(spark):
-    stored = ["Content-Length: 4", "Content-Type: text/html", "Set-Cookie: a", "Set-Cookie: b", "X-Old: kept", "X-Hop: 1"]
+    stored = [
+        "Content-Length: 4", "Content-Type: text/html", "Set-Cookie: a", "Set-Cookie: b", "X-Old: kept", "X-Hop: 1"
+    ]
     fresh = ["Content-Length: 0", "SET-COOKIE: c", "Connection: close, X-Hop", "X-Hop: 2", "X-New: folded\r\n\tline"]
     long = "x" * 3_000_000
-    (row,) = resolve(spark, [response("r", "http://x/", 1, *stored, payload=long), revisit("v", "http://x/", 2, *fresh)])
+    (row,) = resolve(
+        spark, [response("r", "http://x/", 1, *stored, payload=long), revisit("v", "http://x/", 2, *fresh)]
+    )
     assert row.payload == long
     assert [": ".join(entry) for entry in row.headers] == [
         "content-length: 4",

@@ -114,7 +114,9 @@ def test_sequences_give_every_document_back(spark):
     texts = [*ODD_TEXTS, *SPECIAL_TEXTS, "a " * 63, "a " * 64, "a " * 127]
     pieces = cut_into_pieces(numbered(spark, texts), tokenizer_path(PACKING_TOKENIZER), capacity=64)
     packed = pack_pieces(pieces, capacity=64, group_pieces=40)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()
+    }
     restored = defaultdict(list)
     for row in packed.orderBy("piece").collect():
         assert row.start == len(restored[row.doc_id]) == 64 * row.piece

@@ -49,8 +49,12 @@ def test_automaton_finds_the_closest_term_like_brute_force(terms, words, max_edi
 def test_misspellings_count_and_quotations_do_not(spark):
     model = ToxicityModel({"nitwit": 1.0, "blockhead*": 1.0, "dolt": 1.0}, harmless=("bolt",))
     abuse = ["what a NITWIT!", "such a n1twit", "you nitwt", "you, n!twit", "blockheaded again", 'a " and then nitwit']
-    abuse += ['"fine" nitwit "fine"', "he said so, you nitwit, you dolt", prose(random.Random(1), 50_000, "xyz") + " dolt"]
-    innocent = ['He said "you nitwit" and left', "She wrote “nitwit”", "«dolt»", "the word dolt is rude", "tighten the bolt"]
+    abuse += [
+        '"fine" nitwit "fine"', "he said so, you nitwit, you dolt", prose(random.Random(1), 50_000, "xyz") + " dolt"
+    ]
+    innocent = [
+        'He said "you nitwit" and left', "She wrote “nitwit”", "«dolt»", "the word dolt is rude", "tighten the bolt"
+    ]
     found = by_id(score_toxicity(numbered(spark, [*abuse, *innocent, *ODD_TEXTS]), model))
     assert [doc_id for doc_id in sorted(found) if found[doc_id]["score"] >= 0.5] == list(range(len(abuse)))
     assert all(0 <= row["score"] <= 1 for row in found.values())

@@ -69,7 +69,9 @@ def _ngrams(block: Block, width: int) -> np.ndarray:
     return window_hashes(block.words, block.bounds, width)[1]
 
 
-def _score_block(block: Block, joined: pa.Table, order: int, backoff: float, corpus_words: int, held_out: bool) -> Fields:
+def _score_block(
+    block: Block, joined: pa.Table, order: int, backoff: float, corpus_words: int, held_out: bool
+) -> Fields:
     lengths = np.diff(block.bounds)
     owner = ragged.owners(lengths).astype(np.int32)
 

@@ -28,7 +28,9 @@ def canonical_url(url: Column) -> Column:
     scheme, authority, path, query = (F.regexp_extract(bare, _URL, group) for group in range(1, 5))
     origin = F.regexp_replace(F.lower(F.concat(scheme, F.lit("://"), authority)), r"\.(?=:\d*$|$)", "")
     origin = F.regexp_replace(origin, r"^(http://.*):(?:80)?$|^(https://.*):(?:443)?$", "$1$2")
-    parameters = F.filter(F.split(_normal_escapes(query), "&"), lambda part: (part != "") & ~part.rlike(_TRACKING_PARAMETER))
+    parameters = F.filter(
+        F.split(_normal_escapes(query), "&"), lambda part: (part != "") & ~part.rlike(_TRACKING_PARAMETER)
+    )
     resource = F.concat(origin, _without_dot_segments(_normal_escapes(path)))
     whole = F.concat_ws("?", resource, F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit("")))
     return F.when(authority != "", whole).otherwise(F.nullif(bare, F.lit("")))

@@ -154,7 +154,9 @@ def _describe_sets(block: Block, joined: pa.Table, words: int, threshold: Fracti
         "n_shared": n_shared,
         "typicality": sums(np.log(frequency[kept]), bounds) / np.maximum(size, 1),
         "shared": [part.tobytes() for part in np.split(shared, bounds[1:-1])],
-        "prefix": pa.ListArray.from_arrays(bounds_of(n_prefix), shared[ragged.places(n_shared) < n_prefix[owner[kept]]]),
+        "prefix": pa.ListArray.from_arrays(
+            bounds_of(n_prefix), shared[ragged.places(n_shared) < n_prefix[owner[kept]]]
+        ),
         "n_leading": n_shared + 1 - _ceiling(2 * size * above, above + below),
     }
 
@@ -178,7 +180,9 @@ def _similar_components(sets: DataFrame, threshold: Fraction, tile_weight: int,
     split = F.col("tiles") > 1
     deals = F.array(_deal("tiles", 0), _deal("tiles", 1) + F.col("tiles"))
     tiles = F.when(F.col("node") == F.col("cell"), F.sequence(F.lit(0), F.col("tiles") - 1))
-    dealt = members.select("cell", "node", F.explode(tiles.when(split, deals).otherwise(F.array(F.lit(0)))).alias("tile"))
+    dealt = members.select(
+        "cell", "node", F.explode(tiles.when(split, deals).otherwise(F.array(F.lit(0)))).alias("tile")
+    )
     roots = connected_components(_tree_links(dealt.withColumn("root", F.col("node")), sets, threshold), workspace)
     if members.where(split).isEmpty():
         return roots
@@ -196,7 +200,9 @@ def _cell_members(sets: DataFrame, threshold: Fraction, tile_weight: int, worksp
     visits = workspace.save(visits.join(sets.select("node", "size", "n_shared"), "node"))
 
     weighed = visits.withColumn("weight", F.col("n_shared") + SET_WEIGHT)
-    totals = weighed.groupBy("cell").agg(_tiles(F.col("weight"), tile_weight).alias("tiles"), F.min("size").alias("least"))
+    totals = weighed.groupBy("cell").agg(
+        _tiles(F.col("weight"), tile_weight).alias("tiles"), F.min("size").alias("least")
+    )
     least_union = F.col("size") + F.greatest("least", "n_shared") - F.col("n_shared")
     reachable = F.col("n_shared") * threshold.denominator >= least_union * threshold.numerator
     members = salted_join(weighed, totals, "cell", "node").where(reachable)

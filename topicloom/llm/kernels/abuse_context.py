@@ -33,7 +33,9 @@ class Passages:
     """The lower-case ``words`` of a block of texts, and where quotations lie among them."""
 
     def __init__(self, texts: pa.Array) -> None:
-        texts = pc.replace_substring_regex(pc.replace_substring_regex(texts, _QUOTATION_MARKS, '"'), _OTHER_PUNCTUATION, " ")
+        texts = pc.replace_substring_regex(
+            pc.replace_substring_regex(texts, _QUOTATION_MARKS, '"'), _OTHER_PUNCTUATION, " "
+        )
         written = split_words(texts, _WORD_BYTES, fold_case=True)
         plain = pc.ascii_trim(pc.utf8_lower(written.vocabulary), _DISGUISES).dictionary_encode()
         self.words = replace(written, ids=plain.indices.to_numpy()[written.ids], vocabulary=plain.dictionary)

@@ -103,7 +103,9 @@ class FuzzyLexicon:
         number = self._numbers.setdefault(frozenset(fewest.items()), len(self._states))
         if number == len(self._states):
             ends = [(edits, *self._accepts[node]) for node, edits in fewest.items() if node in self._accepts]
-            self._matches.append(min(((edits, term) for edits, term, allowed in ends if edits <= allowed), default=(0, -1)))
+            self._matches.append(
+                min(((edits, term) for edits, term, allowed in ends if edits <= allowed), default=(0, -1))
+            )
             self._states.append(fewest)
             if number == len(self._transitions):
                 self._transitions = np.vstack([self._transitions, np.full_like(self._transitions, _UNKNOWN)])

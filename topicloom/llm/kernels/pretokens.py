@@ -43,7 +43,9 @@ class Segmenter:
 
         # No cut may fall inside an added token, or part it from the white space before it.
         in_added = set("".join(self._added).encode())
-        self._after_space = bytes(byte not in _SPACE_LEADS | {c.encode()[0] for c in self._added} for byte in range(256))
+        self._after_space = bytes(
+            byte not in _SPACE_LEADS | {c.encode()[0] for c in self._added} for byte in range(256)
+        )
         self._after_letter = bytes(chr(byte) in string.punctuation and byte not in in_added for byte in range(256))
 
     def check(self) -> None:

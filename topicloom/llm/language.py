@@ -57,7 +57,9 @@ def fit_language_models(
     held_back = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
     with Workspace(training.sparkSession, "languages") as workspace:
         counts = workspace.save(_ngram_counts(spread(texts).withColumn("held_back", held_back), order))
-        sizes = collect_bounded(counts.groupBy("lang").agg(F.sum("n").alias("n")), MAX_LANGUAGES, "The list of languages")
+        sizes = collect_bounded(
+            counts.groupBy("lang").agg(F.sum("n").alias("n")), MAX_LANGUAGES, "The list of languages"
+        )
         languages, characters = (column.to_pylist() for column in sizes.sort_by("lang").columns)
         # Of the n-grams of one length and language, at most x can each make up one x-th of its characters.
         floors = {lang: n * order * len(languages) / max_ngrams for lang, n in zip(languages, characters)}
@@ -99,7 +101,9 @@ def _ngram_counts(texts: DataFrame, order: int) -> DataFrame:
     return partial.groupBy("lang", "held_back", "ngram").agg(F.sum("n").alias("n"))
 
 
-def _smooth(counts: DataFrame, floors: dict[str, float], order: int, discount: float, max_ngrams: int) -> list[HashArrays]:
+def _smooth(
+    counts: DataFrame, floors: dict[str, float], order: int, discount: float, max_ngrams: int
+) -> list[HashArrays]:
     """One model per language of ``floors``, without the n-grams that occur less often than its floor."""
     if not floors:
         return []
@@ -129,7 +133,9 @@ def _calibrate(texts: DataFrame, languages: list[str], models: list[HashArrays],
             yield {"language": language, "bin": _bin(ngrams.cross_entropies(shared.value)[lettered, language])}
 
     histogram = np.zeros((len(languages), _BINS))
-    costs = map_blocks(spread(texts), own_cost, "language int, bin int", _BLOCK_BYTES).groupBy("language", "bin").count()
+    costs = map_blocks(
+        spread(texts), own_cost, "language int, bin int", _BLOCK_BYTES
+    ).groupBy("language", "bin").count()
     language, bins, n = (column.to_numpy() for column in collect_bounded(costs, histogram.size, "The calibration"))
     shared.destroy()
     histogram[language, bins] = n

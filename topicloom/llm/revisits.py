@@ -81,11 +81,15 @@ def _with_latest_response(events: DataFrame) -> DataFrame:
     is_placed = F.col("url").isNotNull() & F.col("warc_date").isNotNull()
     with Workspace(events.sparkSession, "revisits") as workspace:
         events = workspace.save(events.where(is_placed | ~F.col("is_response")))
-        sliced = workspace.save(events.repartitionByRange("url", *time_order).withColumn("slice", F.spark_partition_id()))
+        sliced = workspace.save(
+            events.repartitionByRange("url", *time_order).withColumn("slice", F.spark_partition_id())
+        )
 
         latest = F.max(F.when(F.col("is_response"), F.struct(*time_order))).alias("latest")
         earlier_slices = Window.partitionBy("url").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-        handed_on = sliced.groupBy("url", "slice").agg(latest).withColumn("latest", F.max("latest").over(earlier_slices))
+        handed_on = sliced.groupBy("url", "slice").agg(latest).withColumn(
+            "latest", F.max("latest").over(earlier_slices)
+        )
         seeds = handed_on.where(F.col("latest").isNotNull()).select("url", "slice", "latest.*")
 
         so_far = Window.partitionBy("url", "slice").orderBy(*time_order).rowsBetween(Window.unboundedPreceding, 0)

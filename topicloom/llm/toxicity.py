@@ -121,7 +121,9 @@ def _count_uses(texts: DataFrame) -> DataFrame:
                 table = ragged.crosstab(2 * term + held_back[text], toxic[text], (2 * len(terms), 2))
                 rows = np.flatnonzero(table.any(axis=1))
                 n_clean, n_toxic = table[rows].T
-                yield {"term": terms.take(rows // 2), "held_back": rows % 2 == 1, "n_toxic": n_toxic, "n_clean": n_clean}
+                yield {
+                    "term": terms.take(rows // 2), "held_back": rows % 2 == 1, "n_toxic": n_toxic, "n_clean": n_clean
+                }
 
     partial = map_blocks(texts, count, "term string, held_back boolean, n_toxic bigint, n_clean bigint")
     return _totals(partial, "term", "held_back")
@@ -134,7 +136,9 @@ def _totals(counts: DataFrame, *keys: str) -> DataFrame:
 def _learn_lexicon(counts: DataFrame, texts: DataFrame, rules: LexiconRules) -> ToxicityModel:
     totals, n_toxic, n_all = _totals(counts, "term"), F.col("n_toxic"), F.col("n_toxic") + F.col("n_clean")
     precise = totals.where((n_toxic >= rules.min_uses) & (n_toxic >= rules.min_precision * n_all))
-    ranked = precise.select("term", (n_toxic / (n_all + DOUBT)).alias("weight"), n_toxic).orderBy(F.desc("n_toxic"), "term")
+    ranked = precise.select(
+        "term", (n_toxic / (n_all + DOUBT)).alias("weight"), n_toxic
+    ).orderBy(F.desc("n_toxic"), "term")
     model = ToxicityModel(_without_bystanders(ranked.limit(rules.max_terms).toArrow(), texts.where("toxic")))
 
     def look_alikes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +189,9 @@ def _fit_curve(scored: DataFrame) -> tuple[float, float, float]:
     """Logistic regression, shrunk towards the defaults, on a histogram of all rows with bins 5% wide."""
     bins = [F.expm1(F.round(20 * F.log1p(name)) / 20) for name in ("evidence", "n_words")]
     histogram = scored.groupBy(*bins).agg(F.count_if("toxic"), F.count("*")).toDF("evidence", "n_words", "n_toxic", "n")
-    table = collect_bounded(histogram, 1_000_000, "The calibration").sort_by([("evidence", "ascending"), ("n_words", "ascending")])
+    table = collect_bounded(histogram, 1_000_000, "The calibration").sort_by(
+        [("evidence", "ascending"), ("n_words", "ascending")]
+    )
     evidence, n_words, n_toxic, n = (column.to_numpy() for column in table.columns)
 
     features, coefficients = _features(evidence, n_words), np.array(DEFAULT_COEFFICIENTS)
@@ -201,7 +207,9 @@ def _fit_curve(scored: DataFrame) -> tuple[float, float, float]:
 def _verdict(documents: DataFrame, model: ToxicityModel) -> Column:
     ranked = sorted(model.terms, key=lambda term: (-model.terms[term], term))
     tables = (ranked, np.array([model.terms[term] for term in ranked]), pa.array(model.harmless, pa.large_string()))
-    shared, coefficients, max_edits = documents.sparkSession.sparkContext.broadcast(tables), model.coefficients, model.max_edits
+    shared, coefficients, max_edits = documents.sparkSession.sparkContext.broadcast(
+        tables
+    ), model.coefficients, model.max_edits
 
     def start_task() -> Callable[[pa.Array], Fields]:
         terms, term_weights, harmless = shared.value
