@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from topicloom.llm.decontamination import drop_contaminated
 from topicloom.llm.jaccard import drop_near_duplicates
 from topicloom.llm.line_templates import TemplateRules, drop_template_lines
-from topicloom.llm.packing import cut_into_pieces, pack_pieces
+from topicloom.llm.packing import cut_into_pieces, pack_pieces, packing_groups
 from topicloom.llm.quality import drop_low_quality, fit_quality_model
 from topicloom.llm.queries import PACKING_TOKENIZER
 from topicloom.llm.tables import labelled_texts, read_benchmark, read_documents
@@ -48,7 +48,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, piece, start, length, ids, sequence_id, offset)``: all tokens, placed in sequences of 2,048."""
-    return pack_pieces(cut_into_pieces(docs, tokenizer_path(PACKING_TOKENIZER)))
+    return pack_pieces(cut_into_pieces(docs, tokenizer_path(PACKING_TOKENIZER)), packing_groups(docs))
 
 
 STAGES = [

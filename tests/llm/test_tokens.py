@@ -20,7 +20,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, prose, sample_r
 from topicloom.llm.kernels.best_fit import BestFit
 from topicloom.llm.kernels.memo import Memo
 from topicloom.llm.kernels.pretokens import Segmenter
-from topicloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
+from topicloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, packing_groups
 from topicloom.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, packing_plan, token_counts
 from topicloom.llm.token_counts import count_tokens
 from topicloom.llm.tokenizer_files import tokenizer_path
@@ -113,7 +113,7 @@ def test_best_fit_takes_the_tightest_bin_like_a_linear_scan(case):
 def test_sequences_give_every_document_back(spark):
     texts = [*ODD_TEXTS, *SPECIAL_TEXTS, "a " * 63, "a " * 64, "a " * 127]
     pieces = cut_into_pieces(numbered(spark, texts), tokenizer_path(PACKING_TOKENIZER), capacity=64)
-    packed = pack_pieces(pieces, capacity=64, group_pieces=40)
+    packed = pack_pieces(pieces, groups=3, capacity=64)
     sequences = {
         row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()
     }
@@ -128,7 +128,7 @@ def test_packing_is_tight_and_independent_of_the_partitioning(spark):
     draw = random.Random(2)
     rows = [(draw.choice([None, *range(50)]), draw.randint(1, 60), "mine", 1) for _ in range(3000)]
     pieces = frame(spark, rows, "doc_id bigint, length bigint, offset string, group int")
-    first, second = (pack_pieces(pieces.repartition(n), capacity=100, group_pieces=1000) for n in (1, 5))
+    first, second = (pack_pieces(pieces.repartition(n), groups=3, capacity=100) for n in (1, 5))
     placed = first.toArrow().to_pylist()
     assert len(placed) == len(rows) and {row["group"] for row in placed} == {1}
     assert assert_gapless(placed, 100) <= 1.01 * sum(row[1] for row in rows) / 100
@@ -149,4 +149,5 @@ def test_packing_query(spark, sample_dir):
 def test_empty_tables(spark):
     nothing = numbered(spark, [])
     assert count_tokens(nothing, tokenizer_path(COUNTING_TOKENIZER)).collect() == []
-    assert assemble_sequences(pack_pieces(cut_into_pieces(nothing, tokenizer_path(PACKING_TOKENIZER)))).collect() == []
+    pieces = cut_into_pieces(nothing, tokenizer_path(PACKING_TOKENIZER))
+    assert assemble_sequences(pack_pieces(pieces, packing_groups(nothing))).collect() == []

@@ -23,10 +23,9 @@ from topicloom.llm.kernels.memo import Memo
 from topicloom.llm.kernels.pretokens import Segmenter
 from topicloom.llm.tokenizer_files import share_tokenizer
 from topicloom.runtime.sizing import spread
-from topicloom.runtime.storage import checkpoint
 
 SEQUENCE_TOKENS = 2048
-GROUP_PIECES = 50_000
+GROUP_DOCUMENTS = 50_000
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -65,18 +64,20 @@ def cut_into_pieces(
     return map_blocks(spread(documents.select(F.col("doc_id").cast("bigint"), whole_text())), cut, _PIECES)
 
 
-def pack_pieces(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
+def packing_groups(documents: DataFrame, group_documents: int = GROUP_DOCUMENTS) -> int:
+    """In how many groups to pack the pieces of these documents. Each group costs up to one part-filled sequence."""
+    return max(1, math.ceil(documents.count() / group_documents))
+
+
+def pack_pieces(pieces: DataFrame, groups: int, *, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``capacity``, replacing such columns.
 
-    Pieces are dealt by a hash of the row into groups of about ``group_pieces``. Spark sorts each
-    group by decreasing length and streams it through best fit. Every group is a random sample of
-    the lengths, so it packs about as tightly as the whole would. Equal lengths are ordered by the
-    hash, so the result does not depend on the partitioning. Offsets are gapless from 0, and
-    repeated rows are each placed.
+    Pieces are dealt into ``groups`` by a hash of the row. Spark sorts each group by decreasing
+    length and streams it through best fit. Every group is a random sample of the lengths, so it
+    packs about as tightly as the whole would. Equal lengths are ordered by the hash, so the result
+    does not depend on the partitioning. Offsets are gapless from 0, and repeated rows are each placed.
     """
-    saved = checkpoint(wrap(pieces))
-    groups = max(1, math.ceil(saved.count() / group_pieces))
-    dealt = saved.select(
+    dealt = wrap(pieces).select(
         "row", F.pmod(F.xxhash64("row"), F.lit(groups)).alias("group"), F.coalesce("row.length", F.lit(0)).alias("size")
     )
 
@@ -92,7 +93,7 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS, group_pie
             yield pa.record_batch([batch["row"], *places], names=["row", "sequence_id", "offset"])
 
     ordered = dealt.repartition("group").sortWithinPartitions("group", F.desc("size"), F.xxhash64("row"))
-    schema = StructType([saved.schema["row"]]).add("sequence_id", "long").add("offset", "long")
+    schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     return unwrap(ordered.mapInArrow(place, schema), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 

@@ -10,7 +10,7 @@ from topicloom.llm.decontamination import find_contamination
 from topicloom.llm.jaccard import near_duplicate_groups
 from topicloom.llm.language import fit_language_models, identify_language
 from topicloom.llm.line_templates import find_template_lines
-from topicloom.llm.packing import cut_into_pieces, pack_pieces
+from topicloom.llm.packing import cut_into_pieces, pack_pieces, packing_groups
 from topicloom.llm.quality import fit_quality_model, judge_quality
 from topicloom.llm.tables import labelled_texts, read_benchmark, read_documents, read_texts
 from topicloom.llm.token_counts import count_tokens
@@ -92,8 +92,9 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = cut_into_pieces(read_texts(spark, data_dir), tokenizer_path(PACKING_TOKENIZER))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    texts = read_texts(spark, data_dir)
+    pieces = cut_into_pieces(texts, tokenizer_path(PACKING_TOKENIZER))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), packing_groups(texts))
 
 
 def _in_fold(fold: int, *, of: int) -> Column:
