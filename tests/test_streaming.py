@@ -104,7 +104,10 @@ def test_the_model_absorbs_every_known_token_once(spark, awkward_dir, tmp_path,
 def test_a_one_file_batch_reads_and_rewrites_only_its_own_partition(spark, empty_dir, tmp_path, monkeypatch):
     def deliveries(count, day):
         return spark.range(count).selectExpr(
-            "id AS delivery_id", "id || '.xml' AS path", "'<CONTENT>trade' AS raw", f"timestamp_seconds({day}) AS modified_at"
+            "id AS delivery_id",
+            "id || '.xml' AS path",
+            "'<CONTENT>trade' AS raw",
+            f"timestamp_seconds({day}) AS modified_at",
         )
 
     def partitions(paths):
