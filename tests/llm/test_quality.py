@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, prose, sample_rows
-from topicloom.llm.quality import drop_low_quality, fit_quality_model, judge_quality
+from topicloom.llm.quality import assess_quality, drop_low_quality, fit_quality_model
 from topicloom.llm.queries import quality_verdicts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -42,7 +42,7 @@ def test_base_measures_match_their_definitions(spark):
     on_the_edge = ["a b c d e " * 2 + prose(draw, filler) for filler in (39, 40)]
     texts = [*ODD_TEXTS, *on_the_edge, *("".join(draw.choices("ab \n#", k=draw.randrange(400))) for _ in range(200))]
     documents = numbered(spark, texts)
-    rows = by_id(judge_quality(documents, fit_quality_model(documents, documents)))
+    rows = by_id(assess_quality(documents, fit_quality_model(documents, documents)))
     for doc_id, text in enumerate(texts):
         assert base_measures(text).items() <= rows[doc_id].items()
         assert rows[doc_id]["kept"] != rows[doc_id]["base_failed"]
@@ -53,7 +53,7 @@ def test_score_is_the_mean_log_ratio_of_unhashed_ngrams(spark):
     texts = ["the cat sat, the dog ran", "the dog sat down.", "BUY!! NOW!! the cat", None, "$$$ $$$ $$$"]
     raw, trusted = (Counter(g for text in part for g in ngrams(text)) for part in (texts, texts[:2]))
     model = fit_quality_model(numbered(spark, texts), numbered(spark, texts[:2]), buckets=1 << 22)
-    rows = by_id(judge_quality(numbered(spark, texts), model))
+    rows = by_id(assess_quality(numbered(spark, texts), model))
     for doc_id, text in enumerate(texts):
         ratios = [math.log((trusted[g] + 1) / (raw[g] * trusted.total() / raw.total() + 1)) for g in ngrams(text)]
         assert rows[doc_id]["log_ratio"] == pytest.approx(sum(ratios) / max(len(ratios), 1))
@@ -64,7 +64,7 @@ def test_junk_is_rejected_among_documents_whose_labels_were_not_used(spark, corp
     good = {row["doc_id"]: row["quality"] == 1 for row in sample_rows(corpus_dir, "labels")}
     documents = frame(spark, texts.items())
     trusted = frame(spark, [(doc_id, texts[doc_id]) for doc_id in good if good[doc_id] and doc_id % 2])
-    rows = by_id(judge_quality(documents, fit_quality_model(documents, trusted)))
+    rows = by_id(assess_quality(documents, fit_quality_model(documents, trusted)))
     unseen = [doc_id for doc_id in good if doc_id % 2 == 0 and not rows[doc_id]["base_failed"]]
     assert sum(not good[doc_id] for doc_id in unseen) >= 10
     assert sum(rows[doc_id]["kept"] == good[doc_id] for doc_id in unseen) >= 0.98 * len(unseen)
@@ -82,7 +82,7 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     documents = frame(spark, [(1, text), (1, text), (None, text), (2, None)])
     documents = documents.withColumns({"kept": F.lit("mine"), "row": F.lit(7), "a.b": F.lit(8)})
     model = fit_quality_model(documents, documents)
-    assert sorted(row.kept for row in judge_quality(documents, model).collect()) == [False, True, True, True]
+    assert sorted(row.kept for row in assess_quality(documents, model).collect()) == [False, True, True, True]
     remaining = drop_low_quality(documents, model)
     assert remaining.columns == documents.columns
     assert [row[1:] for row in remaining.collect()] == [(text, "mine", 7, 8)] * 3
@@ -90,6 +90,6 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 
 def test_empty_tables_leave_only_the_base_rules(spark):
     nothing, documents = numbered(spark, []), numbered(spark, [prose(random.Random(3), 30), "short"])
-    assert judge_quality(nothing, fit_quality_model(nothing, nothing)).count() == 0
+    assert assess_quality(nothing, fit_quality_model(nothing, nothing)).count() == 0
     for model in (fit_quality_model(documents, nothing), fit_quality_model(nothing, documents)):
         assert [row.doc_id for row in drop_low_quality(documents, model).collect()] == [0]

@@ -59,7 +59,7 @@ def fit_quality_model(
     return QualityModel(np.log((trusted_counts + smoothing) / (predicted + smoothing)), threshold)
 
 
-def judge_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
+def assess_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add these columns to every row, in place of any with the same names. Words are runs without ASCII space.
 
     - ``n_words``, and ``word_chars``: the code points in them
@@ -76,7 +76,7 @@ def judge_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def drop_low_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with their own columns untouched."""
+    """The rows that ``assess_quality`` keeps, with their own columns untouched."""
     return unwrap(with_fields(spread(documents), _verdict(documents, model)).where("kept"))
 
 
@@ -107,13 +107,13 @@ def _bucket_counts(documents: DataFrame, buckets: int) -> np.ndarray:
 def _verdict(documents: DataFrame, model: QualityModel) -> Column:
     log_ratios, threshold = documents.sparkSession.sparkContext.broadcast(model.log_ratios), model.threshold
 
-    def judge(texts: pa.Array) -> Fields:
+    def assess(texts: pa.Array) -> Fields:
         base = _base_measures(texts)
         failed = (base["n_words"] < MIN_WORDS) | (100 * base["n_repeat_words"] > MAX_REPEAT_PERCENT * base["n_words"])
         score = _mean_log_ratio(texts, log_ratios.value)
         return {**base, "base_failed": failed, "kept": ~failed & (score >= threshold), "log_ratio": score}
 
-    return per_text(lambda: judge, _VERDICT)
+    return per_text(lambda: assess, _VERDICT)
 
 
 def _mean_log_ratio(texts: pa.Array, log_ratios: np.ndarray) -> np.ndarray:

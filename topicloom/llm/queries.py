@@ -11,7 +11,7 @@ from topicloom.llm.jaccard import near_duplicate_groups
 from topicloom.llm.language import fit_language_models, identify_language
 from topicloom.llm.line_templates import find_template_lines
 from topicloom.llm.packing import cut_into_pieces, pack_pieces, packing_groups
-from topicloom.llm.quality import fit_quality_model, judge_quality
+from topicloom.llm.quality import assess_quality, fit_quality_model
 from topicloom.llm.tables import labelled_texts, read_benchmark, read_documents, read_texts
 from topicloom.llm.token_counts import count_tokens
 from topicloom.llm.tokenizer_files import tokenizer_path
@@ -26,7 +26,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep each document, with the documents labelled as good for the trusted target."""
     texts = read_texts(spark, data_dir)
     trusted = labelled_texts(texts, data_dir, "quality").where("quality = 1")
-    return judge_quality(texts, fit_quality_model(texts, trusted)).drop("text")
+    return assess_quality(texts, fit_quality_model(texts, trusted)).drop("text")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
