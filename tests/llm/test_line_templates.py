@@ -19,6 +19,14 @@ def brute_force(texts: list[str | None], rules: TemplateRules) -> list[str | Non
         masked = ["<*>" if re.search("[0-9@]|://", token) else token for token in raw]
         return (len(raw), *masked[: rules.depth]), masked if set(masked) != {"<*>"} else raw
 
+    def stretches(line: str) -> list[tuple]:
+        leaf, tokens = parse(line)
+        count = sum(
+            (len(tokens) - fields) / max(len(tokens), 1) >= rules.similarity for fields in range(len(tokens) + 1)
+        )
+        rest = tokens[rules.depth :]
+        return [(leaf, i, *rest[i * len(rest) // count : (i + 1) * len(rest) // count]) for i in range(count)]
+
     def template(line: str) -> tuple:
         leaf, tokens = parse(line)
         counts = [support[leaf, field] for field in enumerate(tokens)]
@@ -27,7 +35,9 @@ def brute_force(texts: list[str | None], rules: TemplateRules) -> list[str | Non
         return tuple(token if agreed or not similar else "<*>" for token, agreed in zip(tokens, agrees))
 
     lines = [(text, line) for text in texts if text for line in text.split("\n")]
-    support = Counter((leaf, field) for _, line in lines for leaf, tokens in [parse(line)] for field in enumerate(tokens))
+    seen = Counter(stretch for _, line in lines for stretch in stretches(line))
+    candidates = [parse(line) for _, line in lines if any(seen[s] >= rules.min_documents for s in stretches(line))]
+    support = Counter((leaf, field) for leaf, tokens in candidates for field in enumerate(tokens))
     holders = defaultdict(dict)
     for text, line in lines:
         holders[template(line)][text] = True
@@ -63,7 +73,9 @@ def test_random_lines_match_brute_force_using_built_in_functions_only(spark, mon
     draw, rules = random.Random(2), TemplateRules(depth=1, similarity=0.6, min_documents=3, keep_first=True)
 
     def line() -> str:
-        return " ".join(draw.choices(["a", "b", "c", "7", "8", "x@y", "\t"], [9, 4, 1, 1, 1, 1, 1], k=draw.randrange(7)))
+        return " ".join(
+            draw.choices(["a", "b", "c", "7", "8", "x@y", "\t"], [9, 4, 1, 1, 1, 1, 1], k=draw.randrange(7))
+        )
 
     texts = [*ODD_TEXTS, *("\n".join(line() for _ in range(draw.randrange(5))) for _ in range(150))]
     result = find_template_lines(numbered(spark, texts), rules)

@@ -65,7 +65,7 @@ def _mark(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     """The wrapped documents with their ``dropped`` lines, which are null where there are none."""
     with Workspace(documents.sparkSession, "line-templates") as workspace:
         lines = _lines_in_shared_leaves(documents, rules, workspace)
-        templates = _templates(lines, rules, workspace)
+        templates = _templates(_candidate_forms(lines, rules, workspace), rules, workspace)
         parsed = workspace.save(salted_join(lines.select("identity", "line_no", "form"), templates, "form", "identity"))
 
         by_id = F.struct(F.col("identity.doc_id").isNull().alias("no_id"), "identity")
@@ -99,17 +99,43 @@ def _lines_in_shared_leaves(documents: DataFrame, rules: TemplateRules, workspac
         shared = shared.withColumn("raw", tokens).withColumn("masked", _masked(F.col("raw")))
         has_constant = F.exists("masked", lambda token: token != WILDCARD)
         shared = shared.withColumn("tokens", F.when(has_constant, F.col("masked")).otherwise(F.col("raw")))
-        return workspace.save(shared.select("identity", "line_no", "leaf", "tokens", F.xxhash64("tokens").alias("form")))
+        return workspace.save(
+            shared.select("identity", "line_no", "leaf", "tokens", F.xxhash64("tokens").alias("form"))
+        )
 
 
-def _templates(lines: DataFrame, rules: TemplateRules, workspace: Workspace) -> DataFrame:
-    """``(form, template, template_id)`` for each distinct form of line.
+def _candidate_forms(lines: DataFrame, rules: TemplateRules, workspace: Workspace) -> DataFrame:
+    """``(form, leaf, tokens, n)`` for the distinct forms of line that could have a recurring template.
 
-    A token's support is the number of the leaf's lines that have it in the same place. It is a
-    variable field if that is at most half the median support in its own line. The rule is relative,
-    so it tells apart several templates in one leaf, and means the same in a corpus of any size.
+    The larger the corpus, the more prose shares a leaf by chance. But cut a line into one more
+    stretch than it may have variable fields, and some stretch has none. All lines of its template
+    have that very stretch, so a line without any recurring one can be passed over.
+    """
+    forms = workspace.save(
+        lines.groupBy("form", "leaf").agg(F.first("tokens").alias("tokens"), F.count("*").alias("n"))
+    )
+    count = F.floor(F.size("tokens") * (1 - rules.similarity) + 1e-9) + 1
+
+    def border(index: Column) -> Column:
+        return rules.depth + F.floor(index * F.greatest(F.size("tokens") - rules.depth, F.lit(0)) / count)
+
+    def stretch(index: Column) -> Column:
+        return F.xxhash64("leaf", index, F.slice("tokens", border(index) + 1, border(index + 1) - border(index)))
+
+    stretches = forms.select(
+        "form", "n", F.explode(F.transform(F.sequence(F.lit(0), count - 1), stretch)).alias("stretch")
+    )
+    recurring = stretches.groupBy("stretch").agg(F.sum("n").alias("lines")).where(F.col("lines") >= rules.min_documents)
+    return forms.join(salted_join(stretches, recurring, "stretch", "form"), "form", "left_semi")
+
+
+def _templates(forms: DataFrame, rules: TemplateRules, workspace: Workspace) -> DataFrame:
+    """``(form, template, template_id)`` for each of the forms.
+
+    A token's support is the number of the leaf's candidate lines that have it in the same place. It
+    is a variable field if that is at most half the median support in its own line. The rule is
+    relative, so it tells apart several templates in one leaf, and means the same at any size.
     """
-    forms = lines.groupBy("form", "leaf").agg(F.first("tokens").alias("tokens"), F.count("*").alias("n"))
     fields = forms.select("form", "leaf", "n", F.posexplode("tokens").alias("place", "token"))
     fields = workspace.save(fields.withColumn("field", F.xxhash64("leaf", "place", "token")).drop("leaf"))
     support = fields.groupBy("field").agg(F.sum("n").alias("support"))
