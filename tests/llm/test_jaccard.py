@@ -16,6 +16,7 @@ from topicloom.llm.components import connected_components
 from topicloom.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from topicloom.llm.kernels.signature_tree import Level, link_similar
 from topicloom.llm.queries import near_duplicates
+from topicloom.runtime import sizing
 from topicloom.runtime.storage import Workspace
 
 
@@ -66,7 +67,9 @@ def test_tree_prunes_both_near_copies_and_sets_that_only_share_a_passage(monkeyp
     assert sum(compared) < 20 * len(sets)
 
 
-def test_components_of_long_paths_and_hubs(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, sizing.BROADCAST_BYTES])
+def test_components_of_long_paths_and_hubs(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", broadcast_bytes)
     draw = random.Random(1)
     path = draw.sample(range(40), 40)
     links = [*zip(path, path[1:]), *((99, node) for node in range(50, 90)), (95, 96), (95, 96)]
@@ -94,7 +97,7 @@ def test_groups_match_brute_force_whether_or_not_cells_are_split(spark, tile_wei
     rows = by_id(near_duplicate_groups(numbered(spark, texts), words=4, threshold=0.85, tile_weight=tile_weight))
     sets = [shingles(text, 4) for text in texts]
     roots = brute_force(sets, 85)
-    expected = [(i, len(sets[i]), root, roots.count(root) - 1) for i, root in enumerate(roots)]
+    expected = [(i, len(sets[i]), root, roots.count(root)) for i, root in enumerate(roots)]
     assert [tuple(rows[i].values()) for i in range(len(texts))] == expected
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.runtime.sizing import salted_join
+from topicloom.runtime.sizing import fits_broadcast, lookup
 from topicloom.runtime.storage import Workspace
 
 
@@ -14,22 +14,23 @@ def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
 
     The least node itself gets no row. Every pass hangs each node under its least neighbour, moves
     its other links there, and halves all paths (Liu and Tarjan 2019). Passes are polylogarithmic
-    in number, the links never grow, and a hub's links are salted.
+    in number and the links never grow. Joins are salted, unless the nodes are few enough to broadcast.
     """
-    links = workspace.save(links.distinct())
-    while not _are_stars(links):
-        parents = workspace.save(links.groupBy("node").agg(F.min("root").alias("parent")))
-        half_done = workspace.save(salted_join(links, parents, "node", spread_by="root"))
-        ends = salted_join(half_done, parents.toDF("root", "beyond"), "root", spread_by="node", how="left")
+    while True:
+        links = workspace.save(links.distinct())
+        nodes = workspace.save(_parents(links))
+        parents, small = nodes.select("node", "parent"), fits_broadcast(nodes)
+        if nodes.where("has_other_links").isEmpty():
+            return parents.toDF("node", "root")
+        ends = lookup(links, parents, "node", "inner", broadcast=small)
+        ends = lookup(ends, parents.toDF("root", "beyond"), "root", "left", broadcast=small)
         near = F.when(F.col("parent") == F.col("root"), F.col("node")).otherwise(F.col("parent"))
         far = F.coalesce("beyond", "root")
-        moved = ends.where(near != far).select(F.greatest(near, far).alias("node"), F.least(near, far).alias("root"))
-        links = workspace.save(moved.distinct())
-    return links
+        links = ends.where(near != far).select(F.greatest(near, far).alias("node"), F.least(near, far).alias("root"))
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a root appears in no other link."""
-    ends = links.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
-    uses = ends.groupBy("end").agg(F.max("has_root").alias("has_root"), F.count("*").alias("n"))
-    return uses.where("has_root = 1 AND n > 1").count() == 0
+def _parents(links: DataFrame) -> DataFrame:
+    """``(node, parent, has_other_links)`` for every node that has a lesser neighbour."""
+    ends = links.union(links.select("root", F.lit(None)))
+    nodes = ends.groupBy("node").agg(F.min("root").alias("parent"), (F.count("*") > 1).alias("has_other_links"))
+    return nodes.where(F.col("parent").isNotNull())

@@ -40,6 +40,8 @@ THRESHOLD = 0.8
 TILE_WEIGHT = 1 << 19
 # A set weighs this much more than its shingles, which also bounds the number of sets in a tile.
 SET_WEIGHT = 256
+# Tiles are cut this small wherever that costs no further copies, so that a large cell keeps many tasks busy.
+SMALL_TILE_SETS = 64
 
 _SETS = (
     "identity struct<doc_id: bigint, text_hash: bigint>, size bigint, fingerprint struct<low: bigint, high: bigint>, "
@@ -50,19 +52,19 @@ _SETS = (
 def near_duplicate_groups(
     documents: DataFrame, *, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, tile_weight: int = TILE_WEIGHT
 ) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, n_links)`` for every row.
+    """``(doc_id, n_shingles, component_id, component_size)`` for every row.
 
     A text's set is its distinct runs of ``words`` words, or its whole word sequence if that is
     shorter. Words are runs without ASCII space, after lowering A-Z. Two rows are linked when their
     Jaccard similarity is at least ``threshold``, compared in exact arithmetic. ``component_id`` is
-    the least id that a row reaches through links, and ``n_links`` the number of other rows it reaches.
+    the least id that a row reaches through links, and ``component_size`` how many rows, itself included.
 
     A null or wordless text has no shingles and no links. Rows with repeated or null ids are
     documents of their own; a component without any id gets null. Other columns are ignored.
     ``tile_weight`` bounds a task's memory and never changes the result.
     """
     groups = _groups(documents, words, threshold, tile_weight)
-    return groups.select("identity.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
+    return groups.select("identity.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "component_size")
 
 
 def drop_near_duplicates(
@@ -78,7 +80,7 @@ def drop_near_duplicates(
 
 
 def _groups(documents: DataFrame, words: int, threshold: float, tile_weight: int) -> DataFrame:
-    """``(identity, n_shingles, first, n_links)``, where ``first`` is the identity of the component's first row."""
+    """``(identity, n_shingles, first, component_size)``, where ``first`` identifies the component's first row."""
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle has at least one word, and the threshold is above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
@@ -98,9 +100,9 @@ def _groups(documents: DataFrame, words: int, threshold: float, tile_weight: int
         totals = rooted.groupBy("root").agg(F.min("first")["identity"].alias("first"), F.sum("n_rows").alias("n_rows"))
         named = salted_join(rooted.select("fingerprint", "root"), totals, "root", spread_by="fingerprint")
         linked = salted_join(candidates.select("identity", "size", "fingerprint", "node"), named, "fingerprint", "node")
-        alone = rows.where(F.col("n_shared") == 0).select("identity", "size", "identity", F.lit(0))
-        everything = linked.select("identity", "size", "first", F.col("n_rows") - 1).union(alone)
-        return checkpoint(everything.toDF("identity", "n_shingles", "first", "n_links"))
+        alone = rows.where(F.col("n_shared") == 0).select("identity", "size", "identity", F.lit(1))
+        everything = linked.select("identity", "size", "first", "n_rows").union(alone)
+        return checkpoint(everything.toDF("identity", "n_shingles", "first", "component_size"))
 
 
 def _shingle_sets(documents: DataFrame, words: int, threshold: Fraction, workspace: Workspace) -> DataFrame:
@@ -186,8 +188,8 @@ def _similar_components(sets: DataFrame, threshold: Fraction, tile_weight: int,
     roots = connected_components(_tree_links(dealt.withColumn("root", F.col("node")), sets, threshold), workspace)
     if members.where(split).isEmpty():
         return roots
-    rest = _unsettled_tiles(workspace.save(_with_roots(members.where(split), roots)), tile_weight)
-    return connected_components(roots.union(_tree_links(workspace.save(rest), sets, threshold)), workspace)
+    rest = workspace.save(_unsettled_tiles(workspace.save(_with_roots(members.where(split), roots)), tile_weight))
+    return roots if rest.isEmpty() else connected_components(roots.union(_tree_links(rest, sets, threshold)), workspace)
 
 
 def _cell_members(sets: DataFrame, threshold: Fraction, tile_weight: int, workspace: Workspace) -> DataFrame:
@@ -219,8 +221,10 @@ def _unsettled_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
     cells = weights.groupBy("cell").agg(
         F.max(F.struct("weight", "n", "root")).alias("main"), F.sum("weight").alias("weight"), F.sum("n").alias("n")
     )
-    outer = F.least(F.ceil((F.col("weight") - F.col("main.weight")) / tile_weight), F.col("n") - F.col("main.n"))
-    inner = F.least(F.ceil(F.col("main.weight") / tile_weight), F.col("main.n"))
+    stragglers = F.col("n") - F.col("main.n")
+    outer = F.least(F.ceil((F.col("weight") - F.col("main.weight")) / tile_weight), stragglers)
+    by_count = F.col("main.n") / F.greatest(stragglers, F.lit(SMALL_TILE_SETS))
+    inner = F.least(F.ceil(F.greatest(F.col("main.weight") / tile_weight, by_count)), F.col("main.n"))
     cells = cells.select("cell", F.col("main.root").alias("main"), outer.alias("outer"), inner.alias("inner"))
 
     placed = salted_join(members, cells.where("outer > 0"), "cell", "node")
@@ -247,7 +251,8 @@ def _tree_links(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
 
 def _tiles(weight: Column, tile_weight: int) -> Column:
     """How many tiles a cell needs. Very long sets still come several to a tile, or none would meet another."""
-    return F.ceil(F.sum(F.least(weight, F.lit(tile_weight // 4 + 1))) / tile_weight)
+    by_weight = F.sum(F.least(weight, F.lit(tile_weight // 4 + 1))) / tile_weight
+    return F.ceil(F.greatest(by_weight, F.count("*") / SMALL_TILE_SETS))
 
 
 def _deal(count: str, seed: int) -> Column:
