@@ -6,7 +6,8 @@ the validators agree.
 
 The as-of join is a running "last response" over records that are range-partitioned by URL and
 time. A URL with a third of all captures thus spreads over a third of the partitions, and only one
-record per URL and partition is handed on to the next. Payloads take no part in that sort.
+record per URL and partition is handed on to the next. Payloads take no part in that sort, and are
+shuffled once.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.llm.http import canonical_url, merge_headers, parse_headers, status_code, validators_agree
-from topicloom.runtime.sizing import salted_join
+from topicloom.runtime.sizing import shuffle_partitions
 from topicloom.runtime.storage import Workspace, checkpoint
 
 NOT_MODIFIED_PROFILE = "/revisit/server-not-modified"
@@ -39,7 +40,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Of responses at the same instant, the one with the greatest id counts as the latest. Repeated
     responses count once, repeated revisits each get their row, and null ids are carried along.
     """
-    key = F.xxhash64("record_id", "target_uri", "warc_date", "http_head").alias("key")
+    described = F.struct("record_id", "target_uri", F.col("warc_date").cast("string"), "http_head")
+    key = F.unhex(F.md5(F.to_json(described))).alias("key")
     status, kind = status_code(F.col("http_head")), F.lower("warc_type")
     is_full = (kind == "response") & (status == 200) & F.col("truncated").isNull() & F.col("payload").isNotNull()
     is_revisit = (kind == "revisit") & (F.col("profile").endswith(NOT_MODIFIED_PROFILE) | (status == 304))
@@ -52,13 +54,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     revisits = _with_latest_response(events)
 
-    stored = records.where(is_full).select(
-        F.struct("record_id", key).alias("response"), F.struct("warc_date", "http_head", "payload").alias("stored")
-    )
-    stored = stored.groupBy("response").agg(F.max("stored").alias("stored"))
-    paired = salted_join(revisits, stored, "response", spread_by="record", how="left").withColumns(
-        {"old": parse_headers(F.col("stored.http_head")), "new": parse_headers(F.col("fresh_head"))}
-    )
+    stored = F.struct("record_id", "warc_date", "http_head", "payload").alias("stored")
+    paired = _with_stored_responses(revisits, records.where(is_full).select(key.alias("response"), stored))
+    paired = paired.withColumn("old", parse_headers(F.col("stored.http_head")))
+    paired = paired.withColumn("new", parse_headers(F.col("fresh_head")))
     paired = paired.withColumn("agree", validators_agree(F.col("old"), F.col("new")))
     outcome = F.when(F.col("stored").isNull(), "orphan").when(F.col("agree"), "validated")
     resolved = F.col("stored").isNotNull() & F.coalesce("agree", F.lit(True))
@@ -67,7 +66,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "url",
         "warc_date",
         outcome.when(resolved, "unverified").otherwise("mismatch").alias("outcome"),
-        F.col("response.record_id").alias("response_id"),
+        F.col("stored.record_id").alias("response_id"),
         F.col("stored.warc_date").alias("response_date"),
         F.when(resolved, merge_headers(F.col("old"), F.col("new"))).alias("headers"),
         F.when(resolved, F.col("stored.payload")).alias("payload"),
@@ -75,7 +74,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def _with_latest_response(events: DataFrame) -> DataFrame:
-    """The revisits among the events, each with the ``record`` of the latest earlier ``response`` for its URL."""
+    """The revisits among the events, each with the key of the latest earlier ``response`` for its URL."""
     # A revisit sorts before a response of the same instant, and so does not see it.
     time_order = ["warc_date", "is_response", "record"]
     is_placed = F.col("url").isNotNull() & F.col("warc_date").isNotNull()
@@ -93,6 +92,21 @@ def _with_latest_response(events: DataFrame) -> DataFrame:
         seeds = handed_on.where(F.col("latest").isNotNull()).select("url", "slice", "latest.*")
 
         so_far = Window.partitionBy("url", "slice").orderBy(*time_order).rowsBetween(Window.unboundedPreceding, 0)
-        response = F.last(F.when(F.col("is_response"), F.col("record")), ignorenulls=True).over(so_far)
+        response = F.last(F.when(F.col("is_response"), F.col("record.key")), ignorenulls=True).over(so_far)
         seeded = sliced.unionByName(seeds, allowMissingColumns=True).withColumn("response", response)
         return checkpoint(seeded.where(~F.col("is_response")).drop("is_response", "slice"))
+
+
+def _with_stored_responses(revisits: DataFrame, responses: DataFrame) -> DataFrame:
+    """Left-join on ``response``. Only a much-revisited one is salted, and its payload copied once per salt."""
+    # A response is hot if it has more than one of so many shares of the revisits, which bounds the broadcast.
+    share = revisits.count() / (4 * shuffle_partitions(revisits.sparkSession)) + 1
+    counts = revisits.groupBy("response").agg(F.ceil(F.count("*") / share).alias("salts"))
+    hot, salts = F.broadcast(counts.where("salts > 1")), F.coalesce("salts", F.lit(1))
+
+    # Orphans share the null key, and go anywhere.
+    salt = F.when(F.col("response").isNull(), F.xxhash64("record")).otherwise(F.pmod(F.xxhash64("record"), salts))
+    salted = revisits.join(hot, "response", "left").withColumn("salt", salt)
+    copies = responses.join(hot, "response", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    once = copies.groupBy("response", "salt").agg(F.max("stored").alias("stored"))
+    return salted.join(once, ["response", "salt"], "left")
