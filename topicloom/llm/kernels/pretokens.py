@@ -40,6 +40,7 @@ class Segmenter:
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._drops_spaces = self._split(" a") == ["a"]
+        self._lowers = self._normalizer is not None and self._normalizer.normalize_str("A") == "a"
 
         # No cut may fall inside an added token, or part it from the white space before it.
         in_added = set("".join(self._added).encode())
@@ -90,7 +91,9 @@ class Segmenter:
         return [token_id for pre_token in self.pre_tokens(fragment) for token_id in self.ids(pre_token)]
 
     def _plain_pre_tokens(self, text: str) -> list[str]:
-        if self._normalizer is not None:
+        if text.isascii() and text.removeprefix(" ").isalpha():
+            text = text.lower() if self._lowers else text
+        elif self._normalizer is not None:
             text = self._normalizer.normalize_str(text)
         word = text.removeprefix(" ")
         if not word.isalpha():
