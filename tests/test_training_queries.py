@@ -77,7 +77,7 @@ def test_topic_jobs(rows_from, check_topics, occurrences, job):
     assert all(total <= occurrences[term] + 1e-6 for term, total in totals.items())
 
 
-def test_the_sampler_recovers_as_many_themes_as_a_sequential_one(spark, themed_dir):
+def test_the_sampler_recovers_most_themes_on_average_over_many_seeds(spark, themed_dir):
     corpus = encode_corpus(read_motion_texts(spark, themed_dir), read_lexicon(spark, themed_dir))
     described = describe_models(spark, fit_gibbs(corpus, [Chain(seed=seed) for seed in range(16)])).collect()
     models = grouped(described, "model").values()

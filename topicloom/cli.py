@@ -117,7 +117,10 @@ def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job. Started again on the same target, it carries on where it stopped."""
-    job, stream = STREAMS[args.name](spark, args.data_dir, args.target, **_given(args, "run", "partitions"))
+    options = _given(args, "run", "partitions")
+    if misplaced := options.keys() - inspect.signature(STREAMS[args.name]).parameters.keys():
+        raise SystemExit(f"The stream {args.name} takes no --{min(misplaced)}")
+    job, stream = STREAMS[args.name](spark, args.data_dir, args.target, **options)
     job.start(stream, args.every).awaitTermination()
 
 

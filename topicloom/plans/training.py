@@ -21,6 +21,7 @@ from topicloom.sources.models import read_model_rows, read_trained_model, write_
 from topicloom.sources.tables import (
     SAVED_SWEEPS,
     read_corpus,
+    read_kept_lexicon,
     read_lexicon,
     read_motion_texts,
     read_motions_by_year,
@@ -88,7 +89,7 @@ def train_and_keep_gibbs_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     shares = read_mixes(spark, target).groupBy("doc_id").agg(collect_ordered("share", "topic").alias("shares"))
     model, priors = read_trained_model(spark, target)
-    tags = inference.leading_topics(read_motion_texts(spark, data_dir), read_lexicon(spark, target), model, *priors)
+    tags = inference.leading_topics(read_corpus(spark, corpus), read_kept_lexicon(spark, target), model, *priors)
     motions = tokens.join(shares, "doc_id").join(tags, "doc_id")
     # One row per topic.
     return motions.join(F.broadcast(summary), "topic", "left").selectExpr(

@@ -67,17 +67,20 @@ def has_lexicon(spark: SparkSession, data_dir: str) -> bool:
 
 
 def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    """The stop list and noun tables of a data folder, or the lexicon that a run was trained with."""
-    data_dir = latest_version(spark, data_dir)
-    if exists(spark, rewrites := table_path(data_dir, "noun_rewrites")):
-        return StoredLexicon(
-            read_table(spark, data_dir, "stop_words"), spark.read.schema(REWRITES_SCHEMA).parquet(rewrites)
-        )
+    """The stop list and noun tables of a data folder."""
     return load_lexicon(*(read_table(spark, data_dir, name) for name in LEXICON_TABLES))
 
 
+def read_kept_lexicon(spark: SparkSession, run: str) -> Lexicon | None:
+    """The lexicon that a run was trained with, unless it began from a state that came without one."""
+    state = latest_version(spark, run)
+    if not exists(spark, path := table_path(state, "noun_rewrites")):
+        return None
+    return StoredLexicon(read_table(spark, state, "stop_words"), spark.read.schema(REWRITES_SCHEMA).parquet(path))
+
+
 def write_lexicon(lexicon: Lexicon, folder: str) -> None:
-    """Save what ``read_lexicon`` needs to treat later texts as the training texts were."""
+    """Save what ``read_kept_lexicon`` needs to treat later texts as the training texts were."""
     lexicon.stop_words.write.parquet(table_path(folder, "stop_words"))
     lexicon.rewrites.write.parquet(table_path(folder, "noun_rewrites"))
 

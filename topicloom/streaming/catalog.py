@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.sources.models import read_trained_model
-from topicloom.sources.tables import read_lexicon, read_word_lists, stream_table
+from topicloom.sources.tables import read_kept_lexicon, read_lexicon, read_word_lists, stream_table
 from topicloom.streaming.counts import CoherenceMonitor, LiveVocabulary, MonthlyTopTerms
 from topicloom.streaming.files import CORPUS_PARTITIONS, CorpusIngest, RevisedTermCounts
 from topicloom.streaming.models import ModelUpdater, TopicTagger
@@ -57,16 +57,21 @@ def coherence(spark: SparkSession, data_dir: str, target: str) -> WiredJob:
 
 def tags(spark: SparkSession, data_dir: str, target: str, run: str | None = None) -> WiredJob:
     """``TopicTagger`` on the motions, with a kept ``run`` or else the data folder's saved model."""
-    job = TopicTagger(spark, target, read_lexicon(spark, run or data_dir), *read_trained_model(spark, run or data_dir))
+    job = TopicTagger(spark, target, *_trained(spark, data_dir, run or data_dir))
     return WiredJob(job, stream_table(spark, data_dir, "motions"))
 
 
 def model(spark: SparkSession, data_dir: str, target: str, run: str | None = None) -> WiredJob:
     """``ModelUpdater`` on the motions, from a kept ``run`` or else the data folder's saved model."""
-    job = ModelUpdater(spark, target, read_lexicon(spark, run or data_dir), *read_trained_model(spark, run or data_dir))
+    job = ModelUpdater(spark, target, *_trained(spark, data_dir, run or data_dir))
     return WiredJob(job, stream_table(spark, data_dir, "motions"))
 
 
+def _trained(spark: SparkSession, data_dir: str, run: str) -> tuple:
+    """A run's lexicon, model and priors. The data folder's lexicon stands in if the run has none."""
+    return read_kept_lexicon(spark, run) or read_lexicon(spark, data_dir), *read_trained_model(spark, run)
+
+
 STREAMS: dict[str, Callable[..., WiredJob]] = {
     wire.__name__: wire for wire in (corpus, term_counts, vocabulary, monthly_terms, coherence, tags, model)
 }
