@@ -54,8 +54,8 @@ def stupid_backoff_scores(
         joined = []
         for width in range(1, order + 1):
             ngrams_of = partial(_ngrams, width=width)
-            wanted = ngram_tables.explode_ngrams(scored, ngrams_of, model.buckets)
-            seen = wanted if held_out else ngram_tables.explode_ngrams(model, ngrams_of, model.buckets)
+            wanted = ngram_tables.explode_ngrams(scored, ngrams_of, model.bucket_bits)
+            seen = wanted if held_out else ngram_tables.explode_ngrams(model, ngrams_of, model.bucket_bits)
             # An n-gram that occurs once is in no other document, so leaving it out changes no score.
             table = ngram_tables.count_table(seen, min_count=2 if held_out else 1)
             joined.append(workspace.save(ngram_tables.join_counts(wanted, table).withColumn("width", F.lit(width))))

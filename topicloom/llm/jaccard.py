@@ -109,7 +109,7 @@ def _shingle_sets(documents: DataFrame, words: int, threshold: Fraction, workspa
     """One row of ``_SETS`` per document, numbered by ``node``."""
     with Workspace(documents.sparkSession, "shingles") as interim:
         corpus = ngram_tables.hash_corpus(documents, interim)
-        shingles = ngram_tables.explode_ngrams(corpus, lambda block: _shingles(block, words)[1], corpus.buckets)
+        shingles = ngram_tables.explode_ngrams(corpus, lambda block: _shingles(block, words)[1], corpus.bucket_bits)
         counts = interim.save(ngram_tables.join_counts(shingles, ngram_tables.count_table(shingles, min_count=2)))
         sets = ngram_tables.per_block(corpus, counts, partial(_describe_sets, words=words, threshold=threshold), _SETS)
         return workspace.save(sets.withColumn("node", F.monotonically_increasing_id()))

@@ -4,12 +4,13 @@ This is a group-by and an equi-join on the n-gram's 64-bit hash. One row per occ
 shuffle several times the corpus, so the relations are stored by columns instead:
 
 - ``blocks``: a few megabytes of documents per row, as hashed words
-- exploded n-grams ``(block, bucket, hashes, counts)``: one block's distinct n-grams in one range of hashes
-- the count table ``(bucket, hashes, counts)``: the corpus's n-grams in one range of hashes
+- exploded n-grams ``(block, bucket, keys, counts)``: one block's distinct n-grams in one bucket
+- the count table ``(bucket, keys, counts)``: the corpus's n-grams in one bucket
 - their join ``(block, bucket, counts)``
 
-An n-gram leaves a block once however often it occurs, so no word, line or passage is a hot key.
-Buckets grow in number with the corpus, never in size, and nothing is broadcast.
+A hash's leading bits are its bucket and the next 48 its key. Buckets grow in number with the
+corpus, so at any size about four n-grams in a billion are mistaken for another. An n-gram leaves a
+block once however often it occurs, so no word, line or passage is a hot key. Nothing is broadcast.
 """
 
 from __future__ import annotations
@@ -25,18 +26,20 @@ from pyspark.sql import functions as F
 
 from topicloom.llm.frames import Fields, arrow_schema, identity, map_blocks, whole_text
 from topicloom.llm.kernels.arrays import bounds_of, find, pack, run_starts, unpack
-from topicloom.llm.kernels.words import NON_SPACE, hash_strings, split_words
+from topicloom.llm.kernels.words import NON_SPACE, hash_strings, split_words, utf8_bytes
 from topicloom.runtime.sizing import shuffle_partitions, spread
 from topicloom.runtime.storage import Workspace
 
 BUCKET_NGRAMS = 1 << 20
+# Widths in bytes of a key, of a count within a block, and of a count in the corpus.
+_KEY, _COUNT, _TOTAL = 6, 4, 6
 
 _BLOCKS = (
     "identities array<struct<doc_id: bigint, text_hash: bigint>>, n_words bigint, "
     "lengths binary, vocabulary binary, ids binary"
 )
-_EXPLODED = "block bigint, bucket bigint, hashes binary, counts binary"
-_COUNT_TABLE = "bucket bigint, hashes binary, counts binary"
+_EXPLODED = "block bigint, bucket bigint, keys binary, counts binary"
+_COUNT_TABLE = "bucket bigint, keys binary, counts binary"
 _JOINED = "block bigint, bucket bigint, counts binary"
 
 
@@ -51,11 +54,11 @@ class Block:
 
 @dataclass(frozen=True)
 class HashedCorpus:
-    """A corpus that was split into words once and saved in blocks."""
+    """A corpus that was split into words once and saved in blocks. Its tables have ``2 ** bucket_bits`` buckets."""
 
     blocks: DataFrame
     n_words: int
-    buckets: int
+    bucket_bits: int
 
 
 def hash_corpus(documents: DataFrame, workspace: Workspace) -> HashedCorpus:
@@ -76,43 +79,39 @@ def hash_corpus(documents: DataFrame, workspace: Workspace) -> HashedCorpus:
     blocks = workspace.save(encoded.withColumn("block", F.monotonically_increasing_id()))
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     buckets = max(4 * shuffle_partitions(documents.sparkSession), math.ceil(n_words / BUCKET_NGRAMS))
-    return HashedCorpus(blocks, n_words, buckets)
+    return HashedCorpus(blocks, n_words, math.ceil(math.log2(buckets)))
 
 
-def explode_ngrams(corpus: HashedCorpus, ngrams_of: Callable[[Block], np.ndarray], buckets: int) -> DataFrame:
-    """The hashes ``ngrams_of(block)`` of every block, counted within it and partitioned into ``buckets`` ranges."""
+def explode_ngrams(corpus: HashedCorpus, ngrams_of: Callable[[Block], np.ndarray], bucket_bits: int) -> DataFrame:
+    """The hashes ``ngrams_of(block)`` of every block, counted within it and partitioned into buckets."""
     schema = arrow_schema(_EXPLODED)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
+            for row, block in enumerate(batch["block"].to_pylist()):
                 hashes, counts = np.unique(ngrams_of(_block(batch, row)), return_counts=True)
-                bucket = ((hashes >> 32) * np.uint64(buckets) >> 32).view(np.int64)
-                edges = np.append(np.flatnonzero(run_starts(bucket)), len(bucket))
-                ranges = list(map(slice, edges[:-1], edges[1:]))
-                columns = [
-                    np.full(len(ranges), batch["block"][row].as_py()),
-                    bucket[edges[:-1]],
-                    [_pack_sorted(hashes[part]) for part in ranges],
-                    [pack(counts[part]) for part in ranges],
-                ]
-                yield pa.record_batch(columns, schema)
+                bucket, keys = hashes >> (64 - bucket_bits), (hashes << bucket_bits) >> (64 - 8 * _KEY)
+                firsts = np.flatnonzero(run_starts(bucket))
+                bounds = np.append(firsts, len(hashes))
+                lists = _to_binary(keys, bounds, _KEY), _to_binary(counts, bounds, _COUNT)
+                yield pa.record_batch([np.full(len(firsts), block), bucket[firsts].view(np.int64), *lists], schema)
 
     return corpus.blocks.mapInArrow(explode, _EXPLODED)
 
 
 def count_table(exploded: DataFrame, min_count: int = 1) -> DataFrame:
-    """Sum the exploded n-grams by hash, and keep those that occur ``min_count`` times or more."""
+    """Sum the exploded n-grams by bucket and key, and keep those that occur ``min_count`` times or more."""
     schema = arrow_schema(_COUNT_TABLE)
 
     def add_up(rows: pa.Table) -> pa.Table:
-        hashes = np.concatenate([_unpack_sorted(packed.as_py()) for packed in rows["hashes"]])
-        order = np.argsort(hashes, kind="stable")
-        hashes = hashes[order]
-        firsts = np.flatnonzero(run_starts(hashes))
-        totals = np.add.reduceat(_unpack_counts(rows)[order], firsts)
+        (keys, _), (counts, _) = _from_binary(rows["keys"], _KEY), _from_binary(rows["counts"], _COUNT)
+        order = np.argsort(keys, kind="stable")
+        firsts = np.flatnonzero(run_starts(keys[order]))
+        totals = np.add.reduceat(counts[order], firsts)
         kept = totals >= min_count
-        return pa.table([rows["bucket"][:1], [_pack_sorted(hashes[firsts[kept]])], [pack(totals[kept])]], schema)
+        bounds = np.array([0, kept.sum()])
+        lists = _to_binary(keys[order[firsts[kept]]], bounds, _KEY), _to_binary(totals[kept], bounds, _TOTAL)
+        return pa.table([rows["bucket"][:1], *lists], schema)
 
     return exploded.groupBy("bucket").applyInArrow(add_up, _COUNT_TABLE)
 
@@ -122,16 +121,18 @@ def join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
     schema = arrow_schema(_JOINED)
 
     def join(ngrams: pa.Table, entry: pa.Table) -> pa.Table:
-        known = _unpack_sorted(entry["hashes"][0].as_py()) if entry.num_rows else np.empty(0, np.uint64)
-        counts = np.append(_unpack_counts(entry), 0)
-        found = [pack(counts[find(known, _unpack_sorted(packed.as_py()))]) for packed in ngrams["hashes"]]
-        return pa.table([ngrams["block"], ngrams["bucket"], found], schema)
+        (known, _), (totals, _) = _from_binary(entry["keys"], _KEY), _from_binary(entry["counts"], _TOTAL)
+        wanted, bounds = _from_binary(ngrams["keys"], _KEY)
+        found = np.append(totals, 0)[find(known, wanted)]
+        return pa.table([ngrams["block"], ngrams["bucket"], _to_binary(found, bounds, _TOTAL)], schema)
 
     return exploded.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(join, _JOINED)
 
 
-def per_block(corpus: HashedCorpus, joined: DataFrame, finish: Callable[[Block, pa.Table], Fields], schema: str):
-    """The DataFrame of the rows ``finish(block, its rows of joined)``, over all blocks."""
+def per_block(
+    corpus: HashedCorpus, joined: DataFrame, finish: Callable[[Block, pa.Table], Fields], schema: str
+) -> DataFrame:
+    """The rows ``finish(block, its rows of joined)``, over all blocks."""
     fields = arrow_schema(schema)
 
     def apply(block: pa.Table, counts: pa.Table) -> pa.Table:
@@ -142,7 +143,7 @@ def per_block(corpus: HashedCorpus, joined: DataFrame, finish: Callable[[Block,
 
 def corpus_counts(joined: pa.Table) -> np.ndarray:
     """From one block's joined rows: the count of each of its distinct n-grams, in the order of their hashes."""
-    return _unpack_counts(joined.sort_by("bucket"))
+    return _from_binary(joined.sort_by("bucket")["counts"], _TOTAL)[0]
 
 
 def _block(rows: pa.Table | pa.RecordBatch, row: int) -> Block:
@@ -150,14 +151,14 @@ def _block(rows: pa.Table | pa.RecordBatch, row: int) -> Block:
     return Block(rows["identities"][row].values, vocabulary[ids.view(np.int64)], bounds_of(lengths))
 
 
-def _unpack_counts(rows: pa.Table) -> np.ndarray:
-    parts = [unpack(packed.as_py()) for packed in rows["counts"]]
-    return np.concatenate(parts).view(np.int64) if parts else np.empty(0, np.int64)
+def _to_binary(values: np.ndarray, bounds: np.ndarray, width: int) -> pa.BinaryArray:
+    """One binary value per list of 64-bit integers, with the low ``width`` bytes of each."""
+    data = values.view([("low", f"V{width}"), ("high", f"V{8 - width}")])["low"].tobytes()
+    buffers = [None, pa.py_buffer((bounds * width).astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def _pack_sorted(hashes: np.ndarray) -> bytes:
-    return pack(np.diff(hashes, prepend=np.uint64(0)))
-
-
-def _unpack_sorted(packed: bytes) -> np.ndarray:
-    return np.cumsum(unpack(packed))
+def _from_binary(lists: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = utf8_bytes(lists.cast(pa.large_binary()).combine_chunks())
+    overlapping = np.ndarray(len(data) // width, "<i8", data + bytes(8), strides=width)
+    return overlapping & ((1 << 8 * width) - 1), bounds // width
