@@ -162,7 +162,7 @@ def _open_sampler(
             yield block
 
     tasks = training_tasks(rows, segments.n_tokens * len(chains), FEWEST_DRAWS_PER_TASK)
-    dealt, has_chunks = deal_documents(rows, tasks)
+    dealt, has_chunks = deal_documents(rows, segments.documents, tasks)
     # Documents of similar length share a block, which keeps its lockstep wide to the end.
     dealt = dealt.sortWithinPartitions(F.expr("if(is_chunk, 0, size(term_ids))"), "doc_id", "segment")
     links = Links(open_documents, partial(close_documents, n_topics=layout.topics)) if has_chunks else None

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from topicloom.operators.model import EncodedCorpus
 from topicloom.runtime.sizing import collect_bounded, partition_count
+from topicloom.runtime.storage import checkpoint
 
 CHUNK_TOKENS = 32_768
 # Many short pieces spread evenly over tasks.
@@ -35,14 +36,16 @@ class Segments:
     """``rows`` of ``(doc_id, segment, term_ids, ...)``, holding ``n_tokens`` tokens in all.
 
     ``segment`` is the position at which the piece begins, and term ids run from 0 to ``n_terms - 1``.
-    Rows for the sampler have ``is_chunk``. Rows for expectation-maximization have ``split_id``,
-    which numbers the ``n_split`` split documents from 0 and is -1 for the others.
+    For the sampler, rows have ``is_chunk``, and ``documents`` lists ``(doc_id, n_tokens, is_chunk)``.
+    For expectation-maximization they have ``split_id``, which numbers the ``n_split`` split
+    documents from 0 and is -1 for the others.
     """
 
     rows: DataFrame
     n_tokens: int
     n_terms: int
     n_split: int = 0
+    documents: DataFrame | None = None
 
 
 def training_tasks(rows: DataFrame, n_tokens: int, fewest_tokens: int) -> int:
@@ -62,31 +65,34 @@ def random_topics(topics: int, seed: int) -> Column:
 
 def chunks_of_corpus(corpus: EncodedCorpus, chunk_tokens: int = CHUNK_TOKENS) -> Segments:
     """An encoded corpus as the sampler takes it."""
-    rows = corpus.bags.selectExpr("doc_id", f"n_tokens > {chunk_tokens} AS is_chunk", _slices(chunk_tokens))
-    return Segments(rows, corpus.n_tokens, corpus.terms.num_rows)
+    documents = corpus.bags.withColumn("is_chunk", F.col("n_tokens") > chunk_tokens)
+    rows = documents.selectExpr("doc_id", "is_chunk", _slices(chunk_tokens))
+    return Segments(rows, corpus.n_tokens, corpus.terms.num_rows, documents=documents)
 
 
 def chunks_of_tokens(tokens: DataFrame, n_terms: int, n_tokens: int, chunk_tokens: int = CHUNK_TOKENS) -> Segments:
     """Rows of ``(doc_id, pos, term_id, topic)`` as the sampler takes them, with their ``positions`` and ``topics``."""
     placed = tokens.withColumn("segment", F.expr(_segment_start(chunk_tokens)))
-    chunked = placed.groupBy("doc_id").agg(F.expr("min(segment) < max(segment) AS is_chunk")).where("is_chunk")
+    is_chunk = F.expr("min(segment) < max(segment) AS is_chunk")
+    documents = checkpoint(placed.groupBy("doc_id").agg(F.expr("count(*) AS n_tokens"), is_chunk))
+    chunked = documents.where("is_chunk").drop("n_tokens")
     rows = _gather(placed, "doc_id", "segment").join(chunked, "doc_id", "left").fillna(False, ["is_chunk"])
-    return Segments(rows, n_tokens, n_terms)
+    return Segments(rows, n_tokens, n_terms, documents=documents)
 
 
-def deal_documents(chunks: DataFrame, tasks: int) -> tuple[DataFrame, bool]:
+def deal_documents(chunks: DataFrame, documents: DataFrame, tasks: int) -> tuple[DataFrame, bool]:
     """Partition the sampler's rows by document, with about equal tokens per task. Also tells if any is a chunk.
 
     Documents are hashed into a few lots per task, and each lot, largest first, goes to the emptiest task.
     """
-    lotted = chunks.withColumn("lot", F.expr(f"pmod(xxhash64(doc_id), {tasks * LOTS_PER_TASK})"))
-    sizes = lotted.groupBy("lot").agg(F.expr("sum(size(term_ids)) AS n"), F.expr("bool_or(is_chunk) AS has_chunks"))
+    lot = F.expr(f"pmod(xxhash64(doc_id), {tasks * LOTS_PER_TASK}) AS lot")
+    sizes = documents.groupBy(lot).agg(F.expr("sum(n_tokens) AS n"), F.expr("bool_or(is_chunk) AS has_chunks"))
     lots = collect_bounded(sizes, tasks * LOTS_PER_TASK, "The list of lots").sort_by([("n", "descending")])
     loads, chosen = [(0, task) for task in range(tasks)], []
     for n in lots["n"].to_pylist():
         chosen.append(heapq.heapreplace(loads, (loads[0][0] + n, loads[0][1]))[1])
     plan = chunks.sparkSession.createDataFrame(pa.table({"lot": lots["lot"], "task": pa.array(chosen, pa.int32())}))
-    dealt = lotted.join(F.broadcast(plan), "lot", "left").repartitionById(tasks, "task")
+    dealt = chunks.select("*", lot).join(F.broadcast(plan), "lot", "left").repartitionById(tasks, "task")
     return dealt.drop("lot", "task"), any(lots["has_chunks"].to_pylist())
 
 
