@@ -23,7 +23,7 @@ from topicloom.llm.kernels.arrays import sums
 from topicloom.llm.kernels.memo import Memo
 from topicloom.llm.kernels.pretokens import Segmenter
 from topicloom.llm.tokenizer_files import share_tokenizer
-from topicloom.runtime.sizing import spread
+from topicloom.runtime.sizing import collect_bounded, spread
 from topicloom.runtime.storage import Workspace, checkpoint
 
 # Together these bound the broadcast side of the join.
@@ -45,9 +45,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, *, frequent: int = F
     texts = spread(documents.select(F.col("doc_id").cast("bigint"), whole_text()))
     with Workspace(spark, "token-counts") as workspace:
         pieces = workspace.save(_piece_counts(texts, tokenizer))
-        short = pieces.where(F.octet_length("pre_token") <= LONGEST_FREQUENT_BYTES)
-        head = short.orderBy(F.desc("n")).limit(frequent).drop("n").toArrow()
-        frequencies = _frequencies(texts, tokenizer, spark.sparkContext.broadcast(head))
+        frequencies = _frequencies(texts, tokenizer, spark.sparkContext.broadcast(_most_frequent(pieces, frequent)))
         rows = workspace.save(frequencies.withColumn("row_id", F.monotonically_increasing_id()))
 
         tail = rows.select("row_id", F.inline("rare")).join(pieces.drop("n").hint("shuffle_hash"), "pre_token")
@@ -89,6 +87,16 @@ def _piece_counts(texts: DataFrame, tokenizer: Broadcast[str]) -> DataFrame:
     return totals.mapInArrow(count_pieces, "pre_token string, n bigint, n_pieces bigint")
 
 
+def _most_frequent(pieces: DataFrame, count: int) -> pa.Table:
+    """At most ``count`` of the commonest short pre-tokens. A histogram finds the cut, so nothing is sorted."""
+    short = pieces.where(F.octet_length("pre_token") <= LONGEST_FREQUENT_BYTES)
+    levelled = short.withColumn("level", F.floor(16 * F.log2("n")))
+    histogram = levelled.groupBy("level").count().toArrow().sort_by([("level", "descending")])
+    levels = histogram["level"].filter(np.cumsum(histogram["count"].to_numpy()) <= count).to_pylist()
+    head = levelled.where(F.col("level").isin(levels)).select("pre_token", "n_pieces")
+    return collect_bounded(head, count, "The list of frequent pre-tokens")
+
+
 def _frequencies(texts: DataFrame, tokenizer: Broadcast[str], head: Broadcast[pa.Table]) -> DataFrame:
     """Per document, the tokens of its pre-tokens that are in ``head``, and the frequencies of the ``rare`` rest."""
 
