@@ -48,6 +48,7 @@ def per_text(
             describe = describe or start_task()
             for block in blocks(texts, block_bytes):
                 yield pa.RecordBatch.from_pydict(describe(texts[block]), fields).to_struct_array()
+        _release_memory()
 
     return F.arrow_udf(compute, StructType.fromDDL(schema))(whole_text(column))
 
@@ -65,6 +66,7 @@ def map_blocks(
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in task(batch[block] for batch in batches for block in blocks(batch["text"], block_bytes)):
             yield pa.RecordBatch.from_pydict(result, fields)
+        _release_memory()
 
     return rows.mapInArrow(compute, schema)
 
@@ -98,6 +100,11 @@ def identity(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.struct(F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash")).alias("identity")
 
 
+def _release_memory() -> None:
+    """Python workers outlive their task, and would otherwise keep all the memory that Arrow ever gave them."""
+    pa.default_memory_pool().release_unused()
+
+
 def _limit_batches(spark: SparkSession) -> None:
     """Unless the session says otherwise, send Python one block at a time. This saves memory and changes no result."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:

@@ -27,6 +27,7 @@ from topicloom.runtime.sizing import spread
 SEQUENCE_TOKENS = 2048
 GROUP_DOCUMENTS = 50_000
 
+_BLOCK_BYTES = 2 << 20
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -61,7 +62,8 @@ def cut_into_pieces(
                 "ids": pa.Array.from_buffers(pa.large_binary(), len(length), buffers),
             }
 
-    return map_blocks(spread(documents.select(F.col("doc_id").cast("bigint"), whole_text())), cut, _PIECES)
+    texts = spread(documents.select(F.col("doc_id").cast("bigint"), whole_text()))
+    return map_blocks(texts, cut, _PIECES, _BLOCK_BYTES)
 
 
 def packing_groups(documents: DataFrame, group_documents: int = GROUP_DOCUMENTS) -> int:
