@@ -19,6 +19,11 @@ def to_arrow(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray | list[int]) -> pa.ListArray:
+    """The Arrow list column that ``from_arrow`` takes apart."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths, dtype=np.int64)), values)
+
+
 def starts(lengths: np.ndarray) -> np.ndarray:
     """Where each list begins among the values."""
     return np.cumsum(lengths) - lengths
@@ -61,3 +66,18 @@ def rebatch(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterat
                 pending, room = [], size
     if pending:
         yield pa.concat_batches(pending)
+
+
+def batches_of(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Regroup rows so that every batch but the last has exactly ``rows`` of them."""
+    pending: list[pa.RecordBatch] = []
+    room = rows
+    for batch in batches:
+        while batch.num_rows >= room:
+            yield pa.concat_batches([*pending, batch[:room]])
+            pending, batch, room = [], batch[room:], rows
+        if batch.num_rows:
+            pending.append(batch)
+            room -= batch.num_rows
+    if pending:
+        yield pa.concat_batches(pending)
