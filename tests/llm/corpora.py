@@ -6,6 +6,7 @@ import random
 from collections.abc import Iterable
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -53,3 +54,11 @@ def by_id(result: DataFrame) -> dict[int, dict]:
 
 def sample_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
+
+
+def run_sql(statement: str, **tables: DataFrame) -> pa.Table:
+    """Run DuckDB SQL over DataFrames."""
+    with duckdb.connect() as connection:
+        for name, rows in tables.items():
+            connection.register(name, rows.toArrow())
+        return connection.sql(statement).to_arrow_table()

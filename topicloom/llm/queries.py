@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from topicloom.llm.backoff import stupid_backoff_scores
 from topicloom.llm.decontamination import find_contamination
+from topicloom.llm.divergence import audit_sources
+from topicloom.llm.frames import whole_text
 from topicloom.llm.jaccard import near_duplicate_groups
 from topicloom.llm.language import fit_language_models, identify_language
+from topicloom.llm.lexical_search import search_documents
 from topicloom.llm.line_templates import find_template_lines
 from topicloom.llm.packing import cut_into_pieces, pack_pieces, packing_groups
 from topicloom.llm.quality import assess_quality, fit_quality_model
+from topicloom.llm.substrings import remove_repeats
 from topicloom.llm.tables import labelled_texts, read_benchmark, read_documents, read_texts
 from topicloom.llm.token_counts import count_tokens
 from topicloom.llm.tokenizer_files import tokenizer_path
@@ -20,6 +24,7 @@ from topicloom.llm.toxicity import fit_toxicity_model, score_toxicity
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 1024
+REPEAT_WORDS = 35
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +102,23 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), packing_groups(texts))
 
 
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from every other source of its language, and the 200 terms that it overuses most."""
+    return audit_sources(read_documents(spark, data_dir))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by BM25."""
+    return search_documents(read_texts(spark, data_dir), read_benchmark(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeats of 35 words or more, with a digest of the words that stay."""
+    single_spaced = F.trim(F.regexp_replace(whole_text(), r"\s{2,}|[\t-\r]", " "))
+    cleaned = remove_repeats(read_texts(spark, data_dir), REPEAT_WORDS)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
 def _in_fold(fold: int, *, of: int) -> Column:
     """Whether the CRC-32 of a document's id leaves this remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
