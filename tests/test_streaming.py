@@ -1,6 +1,8 @@
 """Streams give the batch answer whatever the batches, the arrival order and the stops."""
 
 import random
+import threading
+import time
 from contextlib import contextmanager
 
 import numpy as np
@@ -8,12 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import TABLES
-from tests.support import assert_same_rows, run_sql, write_data_folder, write_rows
+from tests.support import assert_same_rows, run_sql, utc, write_data_folder, write_rows
 from topicloom.plans.sql import load_sql
 from topicloom.plans.streams import stream_topic_model_update
 from topicloom.sources.tables import read_saved_run
 from topicloom.sources.versions import VersionedFolder
-from topicloom.streaming import state
 from topicloom.streaming.catalog import STREAMS
 
 BATCHES = 3
@@ -35,7 +36,6 @@ def follow_with_stops(spark, tmp_path, monkeypatch, name, table):
             raise InterruptedError("stopped by the test")
 
     monkeypatch.setattr(VersionedFolder, "write", write_then_stop)
-    monkeypatch.setattr(state, "COMPACTION_INTERVAL", 2)
     stops = 0
     for batch in range(BATCHES):
         write_rows(data_dir / f"{table}.parquet" / f"{batch}.parquet", table, rows[batch::BATCHES])
@@ -66,29 +66,76 @@ def test_stream_equals_batch(spark, awkward_dir, tmp_path, monkeypatch, name, ta
     assert_same_rows(result, run_sql(awkward_dir, load_sql(statement)))
 
 
-def test_revisions_take_back_words_and_late_older_versions_change_nothing(spark, empty_dir, tmp_path):
-    job = STREAMS["term_counts"](spark, empty_dir, str(tmp_path)).job
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Add ``(path, day, raw)`` deliveries as a further file, and wire a stream to the folder."""
+    data_dir = tmp_path / "data"
+    for table in ("stop_words", "noun_lexicon", "noun_exceptions"):
+        write_rows(data_dir / f"{table}.parquet", table, [])
 
-    def deliver(batch_id, day, raw):
-        batch = spark.range(1).selectExpr(
-            f"{day}L AS delivery_id", "'a.xml' AS path", f"'{raw}' AS raw", f"timestamp_seconds({day}) AS modified_at"
-        )
-        job.process(batch, batch_id)
-        return sorted(job.result().collect())
+    def add(name, files):
+        rows = [(10_000 * day + i, path, raw, *[utc(2013, 1, day)] * 2) for i, (path, day, raw) in enumerate(files)]
+        write_rows(data_dir / "motion_files.parquet" / f"{time.time_ns()}.parquet", "motion_files", rows)
+        return STREAMS[name](spark, str(data_dir), str(tmp_path / "target"))
 
-    assert deliver(0, 2, "<CONTENT>trade trade peace") == [("peace", 1, 1), ("trade", 2, 1)]
-    assert deliver(1, 4, "<CONTENT>trade border") == [("border", 1, 1), ("trade", 1, 1)]
-    assert deliver(2, 3, "<CONTENT>late") == [("border", 1, 1), ("trade", 1, 1)]
-    assert deliver(3, 5, "withdrawn") == []
+    return add
 
 
-def test_compaction_keeps_the_rows_and_frees_old_changes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(state, "COMPACTION_INTERVAL", 2)
-    table = state.IncrementalTable(spark, str(tmp_path), "key bigint, n bigint", state.sum_by("key"))
-    for batch_id in [0, 1, 1, 2, 3, 3, 4]:
-        table.apply(batch_id, spark.range(1).selectExpr(f"{batch_id % 2}L AS key", "1L AS n"))
-    assert sorted(table.read().collect()) == [(0, 3), (1, 2)]
-    assert VersionedFolder(spark, str(tmp_path / "changes")).versions() == [2, 3, 4]
+def test_revisions_take_back_words_and_late_older_versions_change_nothing(deliver):
+    def counts_after(day, raw):
+        return sorted(deliver("term_counts", [("a.xml", day, raw)]).catch_up().collect())
+
+    assert counts_after(2, "<CONTENT>trade trade peace") == [("peace", 1, 1), ("trade", 2, 1)]
+    assert counts_after(4, "<CONTENT>trade border") == [("border", 1, 1), ("trade", 1, 1)]
+    assert counts_after(3, "<CONTENT>late") == [("border", 1, 1), ("trade", 1, 1)]
+    assert counts_after(5, "withdrawn") == []
+
+
+def test_a_batch_updates_only_its_own_keys(deliver):
+    def word(number):
+        return "x" + "".join(chr(ord("a") + int(digit)) for digit in f"{number:04}")
+
+    deliver("term_counts", [(f"{i}.xml", 1, f"<CONTENT>trade {word(i)}") for i in range(3_000)]).catch_up()
+    job, stream = deliver("term_counts", [(f"{i}.xml", 2, "<CONTENT>trade peace") for i in range(1_000)])
+    touched = []
+    for stage in job.stages(stream):
+        query = stage.trigger(availableNow=True).start()
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        touched.append((query.lastProgress.numInputRows, state.numRowsUpdated, state.numRowsTotal))
+
+    assert touched == [(1_000, 1_000, 3_000), (1_002, 1_002, 3_002)]
+    expected = [("peace", 1_000, 1_000), ("trade", 3_000, 3_000), *((word(i), 1, 1) for i in range(1_000, 3_000))]
+    assert sorted(job.result().collect()) == expected
+
+
+def test_a_large_batch_neither_reads_nor_rewrites_stored_texts(deliver, tmp_path):
+    deliver("corpus", [(f"{i}.xml", 2, "<CONTENT>old") for i in range(2_000)]).catch_up()
+    stored = {path: path.read_bytes() for path in (tmp_path / "target" / "corpus").rglob("*.parquet")}
+    for path in stored:
+        path.write_bytes(b"made unreadable for the test")
+
+    one_hot_path = [("0.xml", 1, "<CONTENT>late")] * 30_000
+    deliver("corpus", [(f"{i}.xml", 1 + 2 * (i % 2), "<CONTENT>new") for i in range(1_000)] + one_hot_path).catch_up()
+
+    for path, content in stored.items():
+        assert path.read_bytes() == b"made unreadable for the test"
+        path.write_bytes(content)
+    corpus = deliver("corpus", []).catch_up()
+    assert sorted(corpus.groupBy("text").count().collect()) == [("new", 500), ("old", 1_500)]
+
+
+def test_following_runs_both_queries_until_one_is_stopped(spark, deliver):
+    job, stream = deliver("term_counts", [])
+    follower = threading.Thread(target=job.follow, args=(stream, "200 milliseconds"), daemon=True)
+    follower.start()
+    deliver("term_counts", [("a.xml", 1, "<CONTENT>trade")])
+    deadline = time.monotonic() + 120
+    while not (counts := job.result().collect()) and time.monotonic() < deadline:
+        time.sleep(0.5)
+    spark.streams.active[0].stop()
+    follower.join(60)
+    assert counts == [("trade", 1, 1)] and not spark.streams.active
 
 
 def test_the_model_absorbs_every_known_token_once(spark, awkward_dir, tmp_path, monkeypatch):
@@ -101,34 +148,6 @@ def test_the_model_absorbs_every_known_token_once(spark, awkward_dir, tmp_path,
         assert added.sum(axis=0) == pytest.approx([arrived.get(term, 0) for term in saved.terms["term"].to_pylist()])
 
 
-def test_a_one_file_batch_reads_and_rewrites_only_its_own_partition(spark, empty_dir, tmp_path, monkeypatch):
-    def deliveries(count, day):
-        return spark.range(count).selectExpr(
-            "id AS delivery_id",
-            "id || '.xml' AS path",
-            "'<CONTENT>trade' AS raw",
-            f"timestamp_seconds({day}) AS modified_at",
-        )
-
-    def partitions(paths):
-        return {part for path in paths for part in str(path).split("/") if part.startswith("part=")}
-
-    monkeypatch.setattr(state, "COMPACTION_INTERVAL", 2)
-    job = STREAMS["term_counts"](spark, empty_dir, str(tmp_path), partitions=8).job
-    job.process(deliveries(100, day=1), 0)
-    before, read, read_folders = set(tmp_path.rglob("*.parquet")), [], state.read_folders
-    monkeypatch.setattr(state, "read_folders", lambda *given: read.extend(given[1]) or read_folders(*given))
-
-    job.process(deliveries(1, day=2), 1)
-
-    changed = before ^ set(tmp_path.rglob("*.parquet"))
-    assert len(partitions(before)) == 8 and len(partitions(read)) == 1 and partitions(changed) == partitions(read)
-    assert any("base" in path.parts and "corpus" in path.parts for path in changed)
-    assert job.result().collect() == [("trade", 100, 100)]
-    with pytest.raises(ValueError, match="is partitioned by"):
-        STREAMS["term_counts"](spark, empty_dir, str(tmp_path), partitions=9)
-
-
 def test_themed_arrivals_go_to_their_own_topic(spark, themed_words, tmp_path):
     vocabulary = sorted({word for words in themed_words for word in words})
     tables = {

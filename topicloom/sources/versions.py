@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -44,6 +45,11 @@ class VersionedFolder:
         """The Parquet rows of these versions together; an empty table for no versions."""
         return read_folders(self._spark, [*map(self.path, versions)], schema)
 
+    def stream(self, schema: str) -> DataFrame:
+        """The Parquet rows of all versions, present and future, as a stream."""
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self._root)
+        return self._spark.readStream.schema(schema).parquet(f"{literal}/{_PREFIX}*")
+
     @contextmanager
     def write(self, version: int) -> Iterator[str]:
         """Yield a path to write to, which becomes the version once the block succeeds."""

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.sources.models import read_trained_model
 from topicloom.sources.tables import read_kept_lexicon, read_lexicon, read_word_lists, stream_table
+from topicloom.sources.xml_folder import stream_xml_folder
 from topicloom.streaming.counts import CoherenceMonitor, LiveVocabulary, MonthlyTopTerms
-from topicloom.streaming.files import CORPUS_PARTITIONS, CorpusIngest, RevisedTermCounts
+from topicloom.streaming.files import CorpusIngest, FolderIngest, RevisedTermCounts
 from topicloom.streaming.models import ModelUpdater, TopicTagger
 from topicloom.streaming.state import StreamJob
 
@@ -26,14 +27,19 @@ class WiredJob(NamedTuple):
         return self.job.catch_up(self.stream)
 
 
-def corpus(spark: SparkSession, data_dir: str, target: str, partitions: int = CORPUS_PARTITIONS) -> WiredJob:
+def folder(spark: SparkSession, drop_folder: str, target: str) -> WiredJob:
+    """``FolderIngest`` on a folder of XML files."""
+    return WiredJob(FolderIngest(spark, target), stream_xml_folder(spark, drop_folder, f"{target}/ledger"))
+
+
+def corpus(spark: SparkSession, data_dir: str, target: str) -> WiredJob:
     """``CorpusIngest`` on the delivered files."""
-    return WiredJob(CorpusIngest(spark, target, partitions), stream_table(spark, data_dir, "motion_files"))
+    return WiredJob(CorpusIngest(spark, target), stream_table(spark, data_dir, "motion_files"))
 
 
-def term_counts(spark: SparkSession, data_dir: str, target: str, partitions: int = CORPUS_PARTITIONS) -> WiredJob:
+def term_counts(spark: SparkSession, data_dir: str, target: str) -> WiredJob:
     """``RevisedTermCounts`` on the delivered files."""
-    job = RevisedTermCounts(spark, target, read_lexicon(spark, data_dir), partitions)
+    job = RevisedTermCounts(spark, target, read_lexicon(spark, data_dir))
     return WiredJob(job, stream_table(spark, data_dir, "motion_files"))
 
 
@@ -73,5 +79,5 @@ def _trained(spark: SparkSession, data_dir: str, run: str) -> tuple:
 
 
 STREAMS: dict[str, Callable[..., WiredJob]] = {
-    wire.__name__: wire for wire in (corpus, term_counts, vocabulary, monthly_terms, coherence, tags, model)
+    wire.__name__: wire for wire in (folder, corpus, term_counts, vocabulary, monthly_terms, coherence, tags, model)
 }

@@ -12,62 +12,66 @@ from topicloom.operators.ranking import top_per_group
 from topicloom.operators.terms import coded_occurrences, term_frequencies
 from topicloom.operators.vocabulary import VOCABULARY_SIZE, most_frequent
 from topicloom.operators.word_lists import WordLists
-from topicloom.runtime.storage import Workspace
-from topicloom.streaming.state import IncrementalTable, PartitionedTable, SnapshotTable, StreamJob, sum_by
+from topicloom.streaming.state import CountingJob, SnapshotTable, StreamJob
 
 _FREQUENCIES = "term string, n bigint, n_docs bigint"
 
 
-class LiveVocabulary(StreamJob):
+class LiveVocabulary(CountingJob):
     """Counts every term, also those outside the dictionary, and publishes the dictionary after each batch."""
 
     def __init__(self, spark: SparkSession, target: str, lexicon: Lexicon, size: int = VOCABULARY_SIZE) -> None:
-        super().__init__(spark, target)
+        super().__init__(spark, target, "term string", ["n", "n_docs"])
         self._lexicon = lexicon
         self._size = size
-        self._counts = IncrementalTable(spark, f"{target}/counts", _FREQUENCIES, sum_by("term"))
         self._dictionary = SnapshotTable(spark, f"{target}/dictionary", f"term_id int, {_FREQUENCIES}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with Workspace(self.spark, "batch") as workspace:
-            arrived = workspace.save(term_frequencies(batch, self._lexicon))
-            self._counts.apply(batch_id, arrived)
-            # Counts only grow, so no term can enter the dictionary without occurring in this batch.
-            contenders = arrived.select("term").union(self._dictionary.read().select("term"))
-            totals = sum_by("term")(self._counts.unmerged().join(contenders, "term", "semi"))
-            self._dictionary.publish(batch_id, most_frequent(totals, self._size).entries)
+        self.changes.append(batch_id, term_frequencies(batch, self._lexicon))
+
+    def publish(self, updated: DataFrame, batch_id: int) -> None:
+        contenders = _contenders(updated, self._dictionary.read(), "term")
+        self._dictionary.publish(batch_id, most_frequent(contenders, self._size).entries)
 
     def result(self) -> DataFrame:
         """``(term_id, term, n, n_docs)`` per dictionary entry."""
         return self._dictionary.read()
 
 
-class MonthlyTopTerms(StreamJob):
-    """Publishes each month's leading terms, ranking anew only the months that a batch touches."""
+class MonthlyTopTerms(CountingJob):
+    """Counts every term by month, and publishes each month's leading terms after each batch."""
 
     def __init__(self, spark: SparkSession, target: str, lexicon: Lexicon, count: int = 10) -> None:
-        super().__init__(spark, target)
+        super().__init__(spark, target, "month_start date, term string", ["n", "n_docs"])
         self._lexicon = lexicon
         self._count = count
-        schema, by_month = f"month_start date, {_FREQUENCIES}", "100 * year(month_start) + month(month_start)"
-        self._counts = PartitionedTable(spark, f"{target}/counts", schema, sum_by("month_start", "term"), by_month)
         self._leaders = SnapshotTable(spark, f"{target}/top_terms", f"month_start date, rank int, {_FREQUENCIES}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.where("tabled_at IS NOT NULL").withColumn("month_start", utc_month_start("tabled_at"))
-        self._counts.apply(batch_id, term_frequencies(dated, self._lexicon, ["month_start"]))
+        self.changes.append(batch_id, term_frequencies(dated, self._lexicon, ["month_start"]))
 
-        # The calendar bounds this broadcast.
-        touched = F.broadcast(dated.select("month_start").distinct())
-        counts = self._counts.read(self._counts.touched_by(dated))
-        revised = top_per_group(counts, "month_start", "n DESC, term", self._count)
-        self._leaders.publish(batch_id, self._leaders.read().join(touched, "month_start", "anti").unionByName(revised))
+    def publish(self, updated: DataFrame, batch_id: int) -> None:
+        contenders = _contenders(updated, self._leaders.read(), "month_start", "term")
+        self._leaders.publish(batch_id, top_per_group(contenders, "month_start", "n DESC, term", self._count))
 
     def result(self) -> DataFrame:
         """``(month_start, rank, term, n, n_docs)`` per month and leading term."""
         return self._leaders.read()
 
 
+def _contenders(updated: DataFrame, leaders: DataFrame, *keys: str) -> DataFrame:
+    """Counts only grow, so the new leaders are among the old ones and the keys that have just changed."""
+    both = updated.union(leaders.select(*updated.columns))
+    return both.groupBy(*keys).agg(F.expr("max(n) AS n"), F.expr("max(n_docs) AS n_docs"))
+
+
+def _accumulate(table: SnapshotTable, batch_id: int, counts: DataFrame) -> None:
+    """Add to the ``n`` of a table whose size does not depend on the corpus."""
+    grouped = table.read().unionByName(counts).groupBy(counts.drop("n").columns)
+    table.publish(batch_id, grouped.agg(F.expr("sum(n) AS n")))
+
+
 class CoherenceMonitor(StreamJob):
     """Publishes the UMass coherence of fixed word lists over everything received, after each batch."""
 
@@ -75,21 +79,16 @@ class CoherenceMonitor(StreamJob):
         super().__init__(spark, target)
         self._codebook = lists.codebook(lexicon)
         self._lists = lists
-        self._pairs = IncrementalTable(
-            spark,
-            f"{target}/pairs",
-            "list_id bigint, rank_a int, rank_b int, n bigint",
-            sum_by("list_id", "rank_a", "rank_b"),
-        )
-        self._received = IncrementalTable(spark, f"{target}/received", "n bigint", sum_by())
+        self._pairs = SnapshotTable(spark, f"{target}/pairs", "list_id bigint, rank_a int, rank_b int, n bigint")
+        self._received = SnapshotTable(spark, f"{target}/received", "n bigint")
         self._scores = SnapshotTable(
             spark, f"{target}/scores", "list_id bigint, n_motions bigint, n_pairs int, coherence double"
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         terms = coded_occurrences(batch.select("doc_id", "text"), self._codebook)
-        self._pairs.apply(batch_id, shared_documents(terms, self._lists))
-        self._received.apply(batch_id, batch.selectExpr("count(*) AS n"))
+        _accumulate(self._pairs, batch_id, shared_documents(terms, self._lists))
+        _accumulate(self._received, batch_id, batch.selectExpr("count(*) AS n"))
         self._scores.publish(batch_id, self._current_scores())
 
     def _current_scores(self) -> DataFrame:

@@ -1,69 +1,128 @@
-"""Streams of delivered files, in which a path's newest version replaces its earlier ones."""
+"""Streams of files: a drop folder, and deliveries in which a path's newest version replaces its earlier ones."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from topicloom.operators.deliveries import current_files, latest_per_path, newer_than
+from topicloom.operators.deliveries import latest_per_path, wanted_files
 from topicloom.operators.extraction import extract_text
 from topicloom.operators.lexicon import Lexicon
 from topicloom.operators.terms import term_frequencies
+from topicloom.runtime.iteration import Batches
 from topicloom.runtime.storage import checkpoint
-from topicloom.streaming.state import IncrementalTable, PartitionedTable, StreamJob, sum_by
+from topicloom.streaming.state import AppendTable, CountingJob, StreamJob
+
+_VERSION = "modified bigint, delivery_id bigint, text binary"
+_REVISION = f"path string, {_VERSION}, rule string, replaced binary"
+
+
+def revisions(deliveries: DataFrame, *, with_replaced: bool = False) -> DataFrame:
+    """A stream of ``(path, delivery_id, modified_at, rule, text, replaced)``, with a row whenever a path is renewed.
+
+    The state store has each path's newest version. Only ``with_replaced`` does it also have that
+    version's text, to give as ``replaced`` when the next one comes.
+    """
+    versions = wanted_files(deliveries).selectExpr("path", "unix_micros(modified_at) AS modified", "delivery_id", "raw")
+    texts = extract_text(versions.mapInArrow(_newest_of_each_batch, versions.schema))
+    # Bytes pass through Python unchanged, even where they are not UTF-8.
+    by_path = texts.selectExpr("path", "modified", "delivery_id", "binary(text) AS text", "rule").groupBy("path")
+    accept = partial(_accept_if_newer, keep_text=with_replaced)
+    return by_path.applyInPandasWithState(accept, _REVISION, _VERSION, "update", GroupStateTimeout.NoTimeout).selectExpr(
+        "path",
+        "delivery_id",
+        "timestamp_micros(modified) AS modified_at",
+        "rule",
+        "string(text) AS text",
+        "string(replaced) AS replaced",
+    )
+
+
+def _newest_of_each_batch(batches: Batches) -> Batches:
+    """A path that is sent over and over leaves a task once per Arrow batch, so it is no hot key."""
+    for batch in batches:
+        ordered = batch.sort_by([("modified", "descending"), ("delivery_id", "descending")])
+        yield ordered.take(np.unique(ordered["path"].dictionary_encode().indices, return_index=True)[1])
+
+
+def _accept_if_newer(
+    key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState, keep_text: bool
+) -> Iterator[pd.DataFrame]:
+    newest = max((row for rows in arrivals for row in rows.to_numpy().tolist()), key=lambda row: row[1:3])
+    _, modified, delivery_id, text, _ = newest
+    if not state.exists or (modified, delivery_id) > state.get[:2]:
+        replaced = state.get[2] if state.exists else None
+        state.update((modified, delivery_id, text if keep_text else None))
+        yield pd.DataFrame([[*newest, replaced]], columns=[field.split()[0] for field in _REVISION.split(",")])
+
+
+class FolderIngest(StreamJob):
+    """Appends the plain text of every file that lands in a drop folder to a table, exactly once."""
+
+    def __init__(self, spark: SparkSession, target: str) -> None:
+        super().__init__(spark, target)
+        self._texts = AppendTable(spark, f"{target}/texts", "path string, n_bytes bigint, rule string, text string")
 
-# Choose more for a corpus of terabytes. The number is fixed when a job first starts.
-CORPUS_PARTITIONS = 32
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._texts.append(batch_id, extract_text(batch))
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Spark cannot bound a Python source by what is available now, so this runs until a listing has nothing new."""
+        query = self.stages(stream)[0].start()
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return self.result()
+
+    def result(self) -> DataFrame:
+        """``(path, n_bytes, rule, text)`` per file."""
+        return self._texts.read()
 
 
 class CorpusIngest(StreamJob):
     """Keeps the plain text of every current file, whatever order the deliveries arrive in."""
 
-    def __init__(self, spark: SparkSession, target: str, partitions: int = CORPUS_PARTITIONS) -> None:
+    def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
         schema = "path string, delivery_id bigint, modified_at timestamp, rule string, text string"
-        by_path = f"pmod(xxhash64(path), {partitions})"
-        self.corpus = PartitionedTable(spark, f"{target}/corpus", schema, latest_per_path, by_path)
-
-    def stored_versions(self, files: DataFrame) -> DataFrame:
-        """What is stored under the files' paths, read from their partitions alone."""
-        return self.corpus.unmerged(self.corpus.touched_by(files)).join(files.select("path").distinct(), "path", "semi")
+        self._versions = AppendTable(spark, f"{target}/corpus", schema)
 
-    def accepted(self, batch: DataFrame) -> DataFrame:
-        """The texts of the batch's files that are newer than every stored version of their path."""
-        files = current_files(batch.select("path", "delivery_id", "modified_at", "raw"))
-        return extract_text(newer_than(files, self.stored_versions(batch)))
+    def stages(self, stream: DataFrame) -> list[DataStreamWriter]:
+        return [self._stateful_stage(revisions(stream), self.process, "offsets")]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.corpus.apply(batch_id, self.accepted(batch))
+        self._versions.append(batch_id, batch.drop("replaced"))
 
     def result(self) -> DataFrame:
         """``(path, delivery_id, rule, text)`` per current file."""
-        return self.corpus.read().drop("modified_at")
+        return latest_per_path(self._versions.read()).drop("modified_at")
 
 
-class RevisedTermCounts(StreamJob):
+class RevisedTermCounts(CountingJob):
     """Keeps term counts over the current files, taking back the terms of each replaced version."""
 
-    def __init__(self, spark: SparkSession, target: str, lexicon: Lexicon, partitions: int = CORPUS_PARTITIONS) -> None:
-        super().__init__(spark, target)
+    def __init__(self, spark: SparkSession, target: str, lexicon: Lexicon) -> None:
+        super().__init__(spark, target, "term string", ["n", "n_files"])
         self._lexicon = lexicon
-        self._files = CorpusIngest(spark, target, partitions)
-        self._counts = IncrementalTable(
-            spark, f"{target}/counts", "term string, n bigint, n_files bigint", sum_by("term")
-        )
+
+    def stages(self, stream: DataFrame) -> list[DataStreamWriter]:
+        renewed = revisions(stream, with_replaced=True)
+        return [self._stateful_stage(renewed, self.process, "offsets"), self._summing_stage()]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        added = checkpoint(self._files.accepted(batch))
-        replaced = latest_per_path(self._files.stored_versions(added))
-        signed = added.selectExpr("delivery_id AS doc_id", "text", "1 AS sign").unionByName(
-            replaced.selectExpr("delivery_id AS doc_id", "text", "-1 AS sign")
-        )
-        counts = term_frequencies(signed, self._lexicon, ["sign"])
-        changes = counts.selectExpr("term", "sign * n AS n", "sign * n_docs AS n_files")
-        # The counts go first: until the corpus is updated, a replay finds the same replaced versions.
-        self._counts.apply(batch_id, changes)
-        self._files.corpus.apply(batch_id, added)
+        signed = batch.selectExpr("stack(2, text, 1, replaced, -1) AS (text, sign)")
+        texts = checkpoint(signed.withColumn("doc_id", F.monotonically_increasing_id()))
+        counts = term_frequencies(texts, self._lexicon, ["sign"]).groupBy("term")
+        self.changes.append(batch_id, counts.agg(F.expr("sum(sign * n) AS n"), F.expr("sum(sign * n_docs) AS n_files")))
 
     def result(self) -> DataFrame:
         """``(term, n, n_files)`` per term that a current file holds."""
-        return self._counts.read()
+        return self.totals().where("n != 0")

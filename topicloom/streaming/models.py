@@ -10,7 +10,7 @@ from topicloom.operators.model import PRIOR, TopicModel
 from topicloom.operators.online import absorb
 from topicloom.sources.models import read_model, read_model_rows, write_model
 from topicloom.sources.versions import VersionedFolder
-from topicloom.streaming.state import StreamJob
+from topicloom.streaming.state import AppendTable, StreamJob
 
 Priors = tuple[float, float]
 
@@ -27,16 +27,14 @@ class TopicTagger(StreamJob):
         self._priors = priors
         self._lexicon = lexicon
         self._model = model
-        self._tags = VersionedFolder(spark, f"{target}/tags")
+        self._tags = AppendTable(spark, f"{target}/tags", _TAGS_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._tags.has(batch_id):
-            with self._tags.write(batch_id) as staging:
-                leading_topics(batch, self._lexicon, self._model, *self._priors).write.parquet(staging)
+        self._tags.append(batch_id, leading_topics(batch, self._lexicon, self._model, *self._priors))
 
     def result(self) -> DataFrame:
         """``(doc_id, n_known, topic, share)`` per motion."""
-        return self._tags.read(self._tags.versions(), _TAGS_SCHEMA)
+        return self._tags.read()
 
 
 class ModelUpdater(StreamJob):

@@ -1,4 +1,7 @@
-"""Tables that a stream updates exactly once per micro-batch.
+"""Streaming jobs, and the tables that they update exactly once per micro-batch.
+
+What a job remembers per key lies in Spark's state store, so a batch touches only its own keys. The
+store has as many partitions as ``spark.sql.shuffle.partitions`` had when the job first started.
 
 After a stop, Spark replays the unfinished batch under the same number. Each table writes a batch
 as one version with that number and skips it if it is there already, so replays change nothing.
@@ -7,19 +10,17 @@ as one version with that number and skips it if it is there already, so replays
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
-from functools import partial
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from topicloom.runtime.storage import Workspace, child_names, move, read_settings, write_settings
-from topicloom.sources.versions import VersionedFolder, read_folders
+from pyspark.sql.streaming import DataStreamWriter
 
-COMPACTION_INTERVAL = 16
+from topicloom.runtime.storage import Workspace, child_names
+from topicloom.sources.versions import VersionedFolder
 
-Merge = Callable[[DataFrame], DataFrame]
+Sink = Callable[[DataFrame, int], None]
 
 
 class SnapshotTable:
@@ -41,123 +42,35 @@ class SnapshotTable:
                 rows.write.parquet(staging)
             self._folder.discard_before(previous)
 
-    def folders(self, batch_id: int) -> list[str]:
-        """Where the rows that a batch published lie; nowhere for batch -1."""
-        return [self._folder.path(batch_id)] if batch_id >= 0 else []
-
     def read(self) -> DataFrame:
         """The rows that the latest batch published; none before the first batch."""
         return self._folder.read(self._folder.versions()[-1:], self._schema)
 
 
-class IncrementalTable:
-    """A table to which every batch appends its changes, so that a batch costs no full rewrite.
+class AppendTable:
+    """A table to which every batch adds its rows. Nothing in it is ever read back or rewritten to do so."""
 
-    ``merge`` folds rows of the same key into one, and must give the same result however they are
-    grouped. Readers merge on the fly, and every few batches the changes are folded into a base.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, merge: Merge) -> None:
-        self._spark = spark
+    def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
         self._schema = schema
-        self._merge = merge
-        self._base = SnapshotTable(spark, f"{root}/base", schema)
-        self._changes = VersionedFolder(spark, f"{root}/changes")
-
-    def apply(self, batch_id: int, changes: DataFrame) -> None:
-        """Add a batch's changes, unless they have been added."""
-        self.append(batch_id, changes.write.parquet)
-
-    def append(self, batch_id: int, write: Callable[[str], None]) -> None:
-        """``apply`` the changes that ``write(path)`` puts at a path."""
-        compacted, versions = self._base.latest_batch(), self._changes.versions()
-        if max([compacted, *versions]) >= batch_id:
-            return
-        with self._changes.write(batch_id) as staging:
-            write(staging)
-        if 1 + sum(version > compacted for version in versions) >= COMPACTION_INTERVAL:
-            self._base.publish(batch_id, self.read())
-            self._changes.discard_before(compacted + 1)
-
-    def folders(self) -> list[str]:
-        """Where the base and all changes since lie."""
-        compacted = self._base.latest_batch()
-        since = (batch_id for batch_id in self._changes.versions() if batch_id > compacted)
-        return [*self._base.folders(compacted), *map(self._changes.path, since)]
-
-    def unmerged(self) -> DataFrame:
-        """The base and all changes since. Filter these before merging when only some keys matter."""
-        return read_folders(self._spark, self.folders(), self._schema)
-
-    def read(self) -> DataFrame:
-        """The table after the last batch."""
-        return self._merge(self.unmerged())
-
+        self._folder = VersionedFolder(spark, root)
 
-class PartitionedTable:
-    """An ``IncrementalTable`` per value of ``partition``, an integer SQL expression of the key with few values.
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Add a batch's rows, unless they have been added."""
+        if not self._folder.has(batch_id):
+            with self._folder.write(batch_id) as staging:
+                rows.write.parquet(staging)
 
-    A batch reads, writes and compacts only the partitions that it has rows for.
-    """
+    def read(self) -> DataFrame:
+        """The rows of all batches so far."""
+        return self._folder.read(self._folder.versions(), self._schema)
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, merge: Merge, partition: str) -> None:
-        self._spark = spark
-        self._root = root
-        self._schema = schema
-        self._merge = merge
-        self._partition = f"int({partition}) AS part"
-        self._parts: dict[int, IncrementalTable] = {}
-        recorded = read_settings(spark, f"{root}/layout.json")
-        if not recorded:
-            write_settings(spark, {"partition": partition}, f"{root}/layout.json")
-        elif recorded["partition"] != partition:
-            raise ValueError(f"{root} is partitioned by {recorded['partition']}, not by {partition}")
-
-    def touched_by(self, rows: DataFrame) -> list[int]:
-        """The partitions in which the keys of these rows lie."""
-        return [row.part for row in rows.selectExpr(self._partition).distinct().collect()]
-
-    def apply(self, batch_id: int, changes: DataFrame) -> None:
-        """Add a batch's changes to each partition that does not have them yet. One job writes them all."""
-        with Workspace(self._spark, "_staging", self._root) as workspace:
-            staged = workspace.new_path()
-            dealt = changes.selectExpr("*", self._partition).hint("rebalance", "part")
-            dealt.write.partitionBy("part").parquet(staged)
-            for part in self._parts_in(staged):
-                self._part(part).append(batch_id, partial(move, self._spark, f"{staged}/part={part}"))
-
-    def unmerged(self, parts: Iterable[int] | None = None) -> DataFrame:
-        """``IncrementalTable.unmerged`` of these partitions, by default of all."""
-        parts = self._parts_in(self._root) if parts is None else parts
-        return read_folders(self._spark, [path for part in parts for path in self._part(part).folders()], self._schema)
-
-    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
-        """These partitions, by default all, after the last batch."""
-        return self._merge(self.unmerged(parts))
-
-    def _parts_in(self, folder: str) -> list[int]:
-        return [
-            int(name.removeprefix("part=")) for name in child_names(self._spark, folder) if name.startswith("part=")
-        ]
-
-    def _part(self, part: int) -> IncrementalTable:
-        if part not in self._parts:
-            self._parts[part] = IncrementalTable(self._spark, f"{self._root}/part={part}", self._schema, self._merge)
-        return self._parts[part]
-
-
-def sum_by(*keys: str) -> Merge:
-    """A merge that adds up all other columns, and drops the keys whose ``n`` has fallen to zero."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        sums = (F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in keys)
-        return rows.groupBy(*keys).agg(*sums).where("n != 0")
-
-    return merge
+    def stream(self) -> DataFrame:
+        """The rows of all batches, present and future."""
+        return self._folder.stream(self._schema)
 
 
 class StreamJob(ABC):
-    """A job that folds each micro-batch into tables under ``target``, where it also keeps its offsets."""
+    """A job that folds each micro-batch into tables under ``target``, where it also keeps its offsets and state."""
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         self.spark = spark
@@ -171,12 +84,70 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow the stream at an interval such as ``'1 minute'``; without one, stop once caught up."""
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.target}/offsets")
-        return writer.trigger(**({"processingTime": interval} if interval else {"availableNow": True})).start()
+    def stages(self, stream: DataFrame) -> list[DataStreamWriter]:
+        """The job's queries, each of which feeds the next."""
+        return [self._stage(stream, self.process, "offsets")]
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, and return the result."""
-        self.start(stream).awaitTermination()
+        for stage in self.stages(stream):
+            stage.trigger(availableNow=True).start().awaitTermination()
         return self.result()
+
+    def follow(self, stream: DataFrame, interval: str) -> None:
+        """Look for arrivals at an interval such as ``'1 minute'``, until one of the job's queries stops or fails."""
+        with ExitStack() as running:
+            queries = []
+            for stage in self.stages(stream):
+                queries.append(stage.trigger(processingTime=interval).start())
+                running.callback(queries[-1].stop)
+            while not any(query.awaitTermination(1) for query in queries):
+                pass
+
+    def _stage(self, rows: DataFrame, sink: Sink, name: str) -> DataStreamWriter:
+        writer = rows.writeStream.outputMode("update").foreachBatch(sink)
+        return writer.option("checkpointLocation", f"{self.target}/{name}")
+
+    def _stateful_stage(self, rows: DataFrame, sink: Sink, name: str) -> DataStreamWriter:
+        """Computing a batch is what updates the state, so it is computed exactly once, whatever the sink reads."""
+
+        def save_first(batch: DataFrame, batch_id: int) -> None:
+            with Workspace(self.spark, "batch") as workspace:
+                sink(workspace.save(batch), batch_id)
+
+        return self._stage(rows, save_first, name)
+
+
+class CountingJob(StreamJob):
+    """A job whose ``process`` appends to ``changes``, which a second query sums by ``keys`` in the state store.
+
+    Spark allows few joins and aggregations before a stateful one. The table in between lifts that
+    limit, and has at most one row per batch and key, so no key is hot.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, keys: str, counts: Sequence[str]) -> None:
+        super().__init__(spark, target)
+        self._counts = counts
+        schema = ", ".join([keys, *(f"{name} bigint" for name in counts)])
+        self.changes = AppendTable(spark, f"{target}/changes", schema)
+
+    def publish(self, updated: DataFrame, batch_id: int) -> None:
+        """Act on the new totals of the keys that have changed. By default, they are only stored."""
+
+    def totals(self) -> DataFrame:
+        """The current totals of all keys ever seen, read from the state store."""
+        nothing = self.spark.createDataFrame([], self.changes.stream().schema)
+        if not any(name.isdigit() for name in child_names(self.spark, f"{self.target}/totals/commits")):
+            return nothing
+        state = self.spark.read.format("statestore").load(f"{self.target}/totals")
+        # The store calls every sum "sum", and only a cast tells fields apart by their place.
+        sums = F.col("value").cast(nothing.select(*self._counts).schema)
+        return state.withColumn("value", sums).select("key.*", "value.*")
+
+    def stages(self, stream: DataFrame) -> list[DataStreamWriter]:
+        return [*super().stages(stream), self._summing_stage()]
+
+    def _summing_stage(self) -> DataStreamWriter:
+        changes = self.changes.stream()
+        sums = changes.groupBy(changes.drop(*self._counts).columns).agg(*(F.sum(n).alias(n) for n in self._counts))
+        return self._stateful_stage(sums, self.publish, "totals")
