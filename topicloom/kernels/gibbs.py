@@ -49,7 +49,7 @@ class Chain:
         return default if self.alpha is None else self.alpha, default if self.beta is None else self.beta
 
 
-def _scramble(values: np.ndarray) -> np.ndarray:
+def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 mixing function (Steele, Lea and Flood, 2014)."""
     values = values + 0x9E3779B97F4A7C15
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
@@ -149,14 +149,20 @@ class GibbsBlock:
 
     def uniforms(self, seed: int, sweep: int) -> np.ndarray:
         """A number in ``[0, 1)`` per token, fixed by the seed, the sweep, the document and the token's position."""
-        stream = _scramble(_scramble(np.array([seed]).astype(np.uint64)) + sweep)
-        keys = _scramble(_scramble(self.doc_ids.astype(np.uint64) + stream))
-        bits = _scramble(keys.take(self.rows) + self.token_positions().astype(np.uint64))
+        stream = scramble(scramble(np.array([seed]).astype(np.uint64)) + sweep)
+        keys = scramble(scramble(self.doc_ids.astype(np.uint64) + stream))
+        bits = scramble(keys.take(self.rows) + self.token_positions().astype(np.uint64))
         return (bits >> 11).view(np.int64) * 2.0**-53
 
-    def sweep(self, index: int, chain: Chain, counts: np.ndarray, sweep: int) -> np.ndarray:
-        """Redraw every token's topic in text order, in proportion to ``(n_dt + a)(n_tw + b) / (n_t + Vb)``."""
-        alpha, beta = chain.priors
+    def sweep(
+        self, index: int, chain: Chain, counts: np.ndarray, sweep: int, alphas: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Redraw every token's topic in text order, in proportion to ``(n_dt + a)(n_tw + b) / (n_t + Vb)``.
+
+        ``alphas`` gives each topic a document prior of its own, in place of the chain's.
+        """
+        alpha, beta = chain.priors if alphas is None else (alphas, chain.priors[1])
+        per_topic = np.broadcast_to(alpha, len(counts)).tolist()
         own = self.segment_counts(index, len(counts))
         seen = self.progress[index] if self.is_chunk else Progress(own, own)
         if seen.term_weights is None:
@@ -176,7 +182,7 @@ class GibbsBlock:
             inputs = cells[rest] - used.start, drawn[rest], uniforms[rest]
             in_document, weights = document[row].tolist(), cell_weights[used].tolist()
             drawn[rest] = _draw_one_by_one(
-                *(values.tolist() for values in inputs), in_document, elsewhere[row].tolist(), weights, alpha
+                *(values.tolist() for values in inputs), in_document, elsewhere[row].tolist(), weights, per_topic
             )
             if self.is_chunk:
                 document[row], seen.term_weights[self.cell_terms[used]] = in_document, weights
@@ -216,7 +222,7 @@ def _draw_in_lockstep(
     document: np.ndarray,
     elsewhere: np.ndarray,
     cell_weights: np.ndarray,
-    alpha: float,
+    alpha: float | np.ndarray,
 ) -> None:
     """Redraw one token of many segments per step, updating the arrays in place.
 
@@ -253,20 +259,20 @@ def _draw_one_by_one(
     own: list[float],
     elsewhere: list[float],
     cell_weights: list[list[float]],
-    alpha: float,
+    alphas: list[float],
 ) -> list[int]:
     """Finish one long segment, with the very same arithmetic as ``_draw_in_lockstep``."""
-    pull = [(count + alpha) / (count + others) for count, others in zip(own, elsewhere)]
+    pull = [(count + alpha) / (count + others) for count, others, alpha in zip(own, elsewhere, alphas)]
     drawn = []
     for cell, topic, uniform in zip(cells, topics, uniforms):
         weights = cell_weights[cell]
         weights[topic] -= 1.0
         own[topic] = count = own[topic] - 1.0
-        pull[topic] = (count + alpha) / (count + elsewhere[topic])
+        pull[topic] = (count + alphas[topic]) / (count + elsewhere[topic])
         cumulative = [*accumulate(map(mul, pull, weights))]
         topic = bisect_left(cumulative, uniform * cumulative[-1])
         weights[topic] += 1.0
         own[topic] = count = own[topic] + 1.0
-        pull[topic] = (count + alpha) / (count + elsewhere[topic])
+        pull[topic] = (count + alphas[topic]) / (count + elsewhere[topic])
         drawn.append(topic)
     return drawn

@@ -128,8 +128,14 @@ class BlockSet(Generic[Block]):
         """Build and checkpoint the blocks with ``pack(batches, tally)``, and return the summed tally."""
         return self._produce(rows, pack, durable=True)
 
-    def advance(self, step: Callable[[Block, Any, np.ndarray], None], model: Any) -> np.ndarray:
-        """Update each block in place with ``step(block, model, tally)``, and return the summed tally."""
+    def advance(
+        self, step: Callable[[Block, Any, np.ndarray], None], model: Any, shape: tuple[int, ...] | None = None
+    ) -> np.ndarray:
+        """Update each block in place with ``step(block, model, tally)``, and return the summed tally.
+
+        The tally keeps its shape unless a new ``shape`` is given.
+        """
+        self._shape = shape or self._shape
         codec, shared = self._codec, self._rows.sparkSession.sparkContext.broadcast(model)
         self._models_since_checkpoint.append(shared)
 
