@@ -13,6 +13,7 @@ from itertools import combinations
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -119,3 +120,14 @@ def themed_texts(themes: int, documents: int, length: int = 60, words_per_theme:
 def themes_found(term_lists: Iterable[Sequence[str]]) -> set[str]:
     """The themes of ``themed_texts`` that fill a whole list by themselves."""
     return {terms[0][0] for terms in term_lists if len({term[0] for term in terms}) == 1}
+
+
+def perplexity(term_lists: Sequence[Sequence], topic_lists: Sequence[Sequence[int]], topics: int, prior: float) -> float:
+    """The perplexity of a sampler's state, straight from its definition."""
+    documents = np.repeat(np.arange(len(term_lists)), [*map(len, term_lists)])
+    terms, assigned = np.unique(np.concatenate(term_lists), return_inverse=True)[1], np.concatenate(topic_lists)
+    mixes, emissions = np.full((len(term_lists), topics), prior), np.full((topics, terms.max() + 1), prior)
+    np.add.at(mixes, (documents, assigned), 1)
+    np.add.at(emissions, (assigned, terms), 1)
+    predicted = (mixes / mixes.sum(axis=1, keepdims=True)) @ (emissions / emissions.sum(axis=1, keepdims=True))
+    return math.exp(-np.log(predicted[documents, terms]).mean())

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import Row
 
-from tests.support import run_side_by_side, themes_found, umass
+from tests.support import perplexity, run_side_by_side, themes_found, umass
 from topicloom.kernels.gibbs import Chain
 from topicloom.operators.evaluation import describe_models
 from topicloom.operators.gibbs import fit_gibbs
@@ -210,3 +210,42 @@ def test_the_two_trainers_find_matching_topics(rows_from, check_topics):
     check_topics([(row.em_terms, row.em_coherence) for row in pairs])
     assert all(row.n_shared == len({*row.gibbs_terms} & {*row.em_terms}) for row in pairs)
     assert sum(row.n_shared for row in pairs) >= 60
+
+
+def test_a_thousand_topics_fit_far_better_than_chance(rows_from, themed_words, occurrences):
+    rows, documents = sorted(rows_from("thousand_topic_job")), [set(words) for words in themed_words]
+    assert [row.terms for row in rows] == themed_words
+    cells = Counter(cell for row in rows for cell in zip(row.topics, row.terms, strict=True))
+    for row in rows:
+        assert row.lead_topic == min(row.topics, key=lambda topic: (-row.topics.count(topic), topic))
+        ranked = sorted((-n, -occurrences[term], term) for (topic, term), n in cells.items() if topic == row.lead_topic)
+        assert row.lead_terms == [term for *_, term in ranked[:10]]
+        assert row.coherence == pytest.approx(umass(row.lead_terms, documents))
+    by_chance = np.random.default_rng(0).integers(1_000, size=np.shape(themed_words))
+    fitted = perplexity(themed_words, [row.topics for row in rows], 1_000, 0.001)
+    assert fitted < 0.6 * perplexity(themed_words, by_chance, 1_000, 0.001)
+
+
+def test_topics_of_phrases_account_for_every_word(rows_from, occurrences):
+    rows, spelled = rows_from("phrase_topic_job"), Counter()
+    for term, cells in grouped(rows, "term").items():
+        assert sorted(cell.topic for cell in cells) == [*range(10)] and sum(cell.weight for cell in cells) == cells[0].n
+        spelled.update(term.split() * cells[0].n)
+    assert spelled == occurrences
+
+
+def test_the_number_of_topics_is_learned(rows_from, check_topics, occurrences):
+    rows = sorted(rows_from("learn_topic_count"))
+    assert [row.topic for row in rows] == [*range(len(rows))]
+    assert [sum(row.weights) for row in rows] == sorted((row.n_tokens for row in rows if row.n_tokens), reverse=True)
+    assert np.sum([row.weights for row in rows], axis=0).tolist() == sorted(occurrences.values(), reverse=True)
+    large = [(row.terms, row.coherence) for row in rows if row.n_tokens >= 0.01 * occurrences.total()]
+    check_topics(large, fewest_themes=10)
+    assert len(large) <= 12
+
+
+def test_a_refresh_of_an_unchanged_corpus_carries_every_token(rows_from, themed_words):
+    rows = rows_from("refresh_run_after_revisions")
+    old, new = (np.array([row[column] for row in rows]) for column in ("old_topics", "topics"))
+    assert {row.action for row in rows} == {"kept"} and old.shape == new.shape == np.shape(themed_words)
+    assert old.min() >= 0 and 0.5 < np.mean(old == new) < 1

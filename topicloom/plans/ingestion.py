@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.functions.markup import strip_markup
 from topicloom.jobs import ingest
-from topicloom.operators import extraction
+from topicloom.operators import extraction, word_splitting
 from topicloom.operators.deliveries import current_files, distinct_deliveries
 from topicloom.runtime.sizing import spread
-from topicloom.runtime.storage import scratch_path
-from topicloom.sources.tables import read_table, table_path
+from topicloom.runtime.storage import scratch_path, stored
+from topicloom.sources.tables import read_motion_texts, read_table, table_path
 
 
 def ingest_motion_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +46,22 @@ def fused_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.fused_words(current_files(read_table(spark, data_dir, "motion_files")))
 
 
+def split_fused_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fused words split into their likeliest parts, with the cuts checked against the seams of the delivered files."""
+    return word_splitting.check_splits(read_motion_texts(spark, data_dir), _seamed_tokens(spark, data_dir))
+
+
+def fused_split_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision and recall of splitting, by number of parts, to tell whether a corpus is safe to repair."""
+    seamed = _seamed_tokens(spark, data_dir)
+    checked = word_splitting.check_splits(read_motion_texts(spark, data_dir), seamed)
+    return word_splitting.split_accuracy(checked, seamed)
+
+
+def _seamed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored(extraction.seamed_tokens(current_files(read_table(spark, data_dir, "motion_files"))), "seams")
+
+
 def strip_page_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page without its tags: once with plain deletion, once with spaces that keep words apart."""
     return spread(read_table(spark, data_dir, "pages"), "page_id").select(

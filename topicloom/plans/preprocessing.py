@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.operators import corpus, corpus_stats, terms, vocabulary
+from topicloom.operators import corpus, corpus_stats, phrases, terms, vocabulary, word_splitting
 from topicloom.operators.lexicon import Lexicon, lexicon_from_corpus
 from topicloom.operators.ranking import number_rows
 from topicloom.runtime.storage import checkpoint
@@ -63,6 +63,23 @@ def vocabulary_without_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.build_vocabulary(motions, lexicon_from_corpus(motions)).entries
 
 
+def repaired_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dictionary after fused words have been split, so that their parts count as the words they are."""
+    motions, lexicon = _motions(spark, data_dir)
+    return vocabulary.build_vocabulary(word_splitting.repair_texts(motions), lexicon).entries
+
+
+def significant_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word sequences of the general documents that recur far more often than chance, with counts and scores."""
+    documents = phrases.term_sequences(read_table(spark, data_dir, "documents"), read_lexicon(spark, data_dir))
+    return phrases.learn_phrases(checkpoint(documents)).selectExpr("phrase", "n_terms", "n", "array_max(scores) AS score")
+
+
+def merge_document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each general document rewritten with the corpus's significant phrases as single terms."""
+    return phrases.phrased_documents(read_table(spark, data_dir, "documents"), read_lexicon(spark, data_dir))
+
+
 def vocabulary_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary's 20 most and 20 least frequent entries."""
     return vocabulary.vocabulary_ends(vocabulary.build_vocabulary(*_motions(spark, data_dir)))

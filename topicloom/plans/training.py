@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import collect_ordered
-from topicloom.jobs import training
+from topicloom.jobs import ingest, refresh, training
+from topicloom.jobs.large_model import LARGE_VOCABULARY_SIZE, read_large_run, train_large_model
 from topicloom.jobs.runs import read_mixes
 from topicloom.kernels.gibbs import Chain
-from topicloom.operators import assignments, em, evaluation, gibbs, guided, inference, online
+from topicloom.operators import assignments, em, evaluation, gibbs, guided, inference, online, sharded
+from topicloom.operators.lexicon import Codebook
 from topicloom.operators.model import PRIOR, SEED, TOPICS, EncodedCorpus, encode_corpus
 from topicloom.operators.segments import chunks_of_corpus, segments_of_corpus
+from topicloom.operators.terms import recode
 from topicloom.operators.vocabulary import VOCABULARY_SIZE
 from topicloom.plans.preprocessing import bag_of_words
 from topicloom.runtime.storage import checkpoint, scratch_path
@@ -31,7 +34,6 @@ from topicloom.sources.tables import (
 )
 from topicloom.sources.versions import latest_version
 
-LARGE_VOCABULARY_SIZE = 20_000
 TOPIC_COUNTS = (5, 10, 20)
 DOCUMENT_PRIORS = (0.1, 1.0)
 TOPIC_PRIORS = (0.01, 0.1)
@@ -111,6 +113,51 @@ def train_and_publish_em_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.join(reach, "topic").join(summary.drop("terms"), "topic", "left")
 
 
+def thousand_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, score and keep 1,000 topics over 20,000 terms, and read each motion's topics from the kept run."""
+    target = scratch_path(spark, "large-run")
+    summary = train_large_model(spark, table_path(data_dir, "motions"), target)
+    run = read_large_run(spark, target)
+
+    motions = sharded.with_lead_topic(run.documents).withColumnRenamed("term_ids", "tokens")
+    spellings = Codebook(run.vocabulary.entries.selectExpr("term_id AS token", "term"), run.vocabulary.is_small)
+    # One row per topic.
+    leads = F.broadcast(summary.selectExpr("topic AS lead_topic", "terms AS lead_terms", "coherence"))
+    described = recode(motions, spellings, "term", "terms").join(leads, "lead_topic")
+    return described.select("doc_id", "terms", "topics", "lead_topic", "lead_terms", "coherence")
+
+
+def phrase_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten scored topics of the general documents, whose terms can be phrases learned from those documents."""
+    target = scratch_path(spark, "phrase-topics")
+    summary = training.phrase_job(spark, table_path(data_dir, "documents"), target)
+    cells = read_model_rows(spark, f"{target}/model").join(summary, "topic", "left")
+    return cells.selectExpr("topic", "term", "n", "bigint(weight) AS weight", "coalesce(coherence, 0) AS coherence")
+
+
+def learn_topic_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find and score the motions' topics in one run that learns how many there are."""
+    target = scratch_path(spark, "learned-topics")
+    summary = training.hdp_job(spark, table_path(data_dir, "motions"), target)
+    cells = read_model_rows(spark, f"{target}/model").selectExpr("topic", "term_id", "bigint(weight) AS n")
+    topics = cells.groupBy("topic").agg(F.expr("sum(n) AS n_tokens"), collect_ordered("n", "term_id").alias("weights"))
+    return topics.join(summary.select("topic", "terms", "coherence"), "topic")
+
+
+def refresh_run_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a sampler run, merge the delivered files into its corpus, and bring the run up to date."""
+    corpus, folder = table_path(data_dir, "motions"), scratch_path(spark, "refresh")
+    first, revised, second = f"{folder}/first", f"{folder}/corpus", f"{folder}/second"
+    training.train_gibbs_run(spark, corpus, first, save_interval=gibbs.SWEEPS)
+    motions = ingest.merge(spark, corpus, table_path(data_dir, "motion_files"), revised)
+    refresh.refresh_run(
+        spark, first, f"{latest_version(spark, revised)}/corpus", second, save_interval=refresh.REFRESH_SWEEPS
+    )
+    final = read_saved_run(spark, second).tokens.groupBy("doc_id").agg(collect_ordered("topic", "pos").alias("topics"))
+    refreshed = motions.join(refresh.read_carried(spark, second), "doc_id").join(final, "doc_id")
+    return refreshed.select("path", "action", "term_ids", "old_topics", "topics")
+
+
 def discover_new_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Themes that the saved model lacks: two further topics, learned while its own stay as they are."""
     saved = read_saved_run(spark, data_dir).model
