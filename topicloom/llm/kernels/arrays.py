@@ -44,6 +44,14 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def runs(marked: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``(starts, ends)`` of the longest runs of marked places that cross none of the bounds."""
+    inside = np.pad(marked, 1)
+    edges = inside[1:] != inside[:-1]
+    edges[bounds] = True
+    return np.flatnonzero(edges & inside[1:]), np.flatnonzero(edges & inside[:-1])
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in ascending order, many times faster than ``np.unique`` on wide integers."""
     ordered = np.sort(values)
