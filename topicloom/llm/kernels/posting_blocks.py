@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 from topicloom.kernels import ragged
-from topicloom.llm.kernels.arrays import bounds_of, distinct
+from topicloom.llm.kernels.arrays import bounds_of, distinct, find
 
 BLOCK_DOCUMENTS = 8
 SUMMARY_WIDTH = 64
@@ -105,9 +105,14 @@ class BlockedIndex:
         self._first_block = np.searchsorted(terms.to_numpy(), np.arange(n_terms + 1))
         self._first_member = bounds_of(self._sizes)[self._first_block]
         self._first_summary = bounds_of(widths)[self._first_block]
-        self._impacts = np.zeros((n_terms, n_documents), np.int32)
-        self._impacts[np.repeat(terms.to_numpy(), self._sizes), self._members] = impacts.flatten().to_numpy()
-        self._ceilings = self._impacts.max(axis=1).astype(np.int64)
+        self._n_documents = n_documents
+        posted, values = np.repeat(terms.to_numpy(), self._sizes), impacts.flatten().to_numpy().astype(np.int64)
+        self._ceilings = np.zeros(n_terms, np.int64)
+        np.maximum.at(self._ceilings, posted, values)
+        # The forward index: impacts by ``term * n_documents + document``, with a last zero for absent cells.
+        cells = posted.astype(np.int64) * n_documents + self._members
+        order = np.argsort(cells)
+        self._cells, self._impacts = cells[order], np.append(values[order], 0)
         self.work: Counter[str] = Counter()
 
     def search(
@@ -122,7 +127,7 @@ class BlockedIndex:
         weight_of = np.zeros(len(self._ceilings), np.int64)
         weight_of[terms] = weights
         reach = np.cumsum((weights * self._ceilings[terms])[::-1])[::-1]
-        unseen = np.ones(self._impacts.shape[1], bool)
+        unseen = np.ones(self._n_documents, bool)
         best, scores = np.empty(0, np.int64), np.empty(0, np.int64)
         for place, term in enumerate(terms[:lists].tolist()):
             if reach[place] < floor:
@@ -131,8 +136,8 @@ class BlockedIndex:
             found = members[self._promising(term, weight_of, reach[place], floor) & unseen[members]]
             unseen[members] = False
             if len(found):
-                best = np.append(best, found)
-                scores = np.append(scores, weights[place:] @ self._impacts[terms[place:, None], found])
+                impacts = self._impacts[find(self._cells, terms[place:, None] * self._n_documents + found)]
+                best, scores = np.append(best, found), np.append(scores, weights[place:] @ impacts)
                 kept = np.lexsort((best, -scores))[: min(k, np.count_nonzero(scores >= floor))]
                 best, scores = best[kept], scores[kept]
                 floor = scores[-1] if len(kept) == k else floor

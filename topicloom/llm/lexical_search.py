@@ -185,6 +185,7 @@ def _index(vectors: DataFrame, plan: Broadcast[_Plan]) -> DataFrame:
     schema = arrow_schema(_SHARDS)
 
     def build(batches: Batches) -> Batches:
+        matrix = np.empty(n_terms * shard_documents, np.int32)
         for shard in ragged.batches_of(batches, shard_documents):
             shard = shard.sort_by("doc_id")
             (terms, lengths), counts = ragged.from_arrow(shard["terms"]), shard["counts"].flatten().to_numpy()
@@ -192,7 +193,8 @@ def _index(vectors: DataFrame, plan: Broadcast[_Plan]) -> DataFrame:
             values = 10**9 * counts // (1000 * counts + _K1 * shard["damping"].to_numpy()[document])
             scoring = (terms >= 0) & (values > 0)
             if scoring.any():
-                impacts = np.zeros((n_terms, shard.num_rows), np.int32)
+                impacts = matrix[: n_terms * shard.num_rows].reshape(n_terms, -1)
+                impacts.fill(0)
                 impacts[terms[scoring], document[scoring]] = values[scoring]
                 columns = shard["doc_id"], build_blocks(impacts, plan.value.coordinates)
                 yield pa.record_batch([ragged.to_lists(column, [len(column)]) for column in columns], schema)
