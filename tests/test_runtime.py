@@ -1,5 +1,6 @@
 """Shared storage, size-dependent joins, ranking and the training loop."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
 from types import SimpleNamespace
@@ -133,3 +134,11 @@ def test_blocks_survive_the_loss_of_every_cached_copy(spark, monkeypatch):
 def test_an_oversized_model_is_refused():
     with pytest.raises(ValueError, match="fewer terms or topics"):
         iteration.check_model_size((1_000, 1_000_000))
+
+
+def test_overlapping_saves_leave_the_session_as_they_found_it(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with storage.Workspace(spark, "test") as workspace, ThreadPoolExecutor(4) as pool:
+        saved = pool.map(lambda n: workspace.save(spark.range(n).repartition(2)).count(), range(8))
+        assert list(saved) == [*range(8)]
+    assert spark.conf.get(setting) == "false"

@@ -9,6 +9,7 @@ import atexit
 import json
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -76,7 +77,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """``checkpoint`` as a table, whose true size can then decide whether it is broadcast."""
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.options(**_SCRATCH_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -189,6 +190,30 @@ class CreatedFolders:
             file_system.delete(created, True)
 
 
+class _ShuffleCleanup:
+    """Has Spark free each query's shuffle files. The setting is session-wide, so the last thread out restores it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._settings, self._lock, self._threads = spark.conf, threading.Lock(), 0
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> _ShuffleCleanup:
+        return vars(spark).setdefault("_shuffle_cleanup", cls(spark))
+
+    def __enter__(self) -> None:
+        with self._lock:
+            if not self._threads:
+                self._previous = self._settings.get(_SHUFFLE_CLEANUP_SETTING)
+                self._settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+            self._threads += 1
+
+    def __exit__(self, *_: object) -> None:
+        with self._lock:
+            self._threads -= 1
+            if not self._threads:
+                self._settings.set(_SHUFFLE_CLEANUP_SETTING, self._previous)
+
+
 class Workspace:
     """A scratch folder for the intermediate tables of one job, removed when its ``with`` block ends.
 
@@ -214,11 +239,6 @@ class Workspace:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into a compressed table, and free the shuffle files that led to it."""
         path = self.new_path()
-        settings = rows.sparkSession.conf
-        previous = settings.get(_SHUFFLE_CLEANUP_SETTING)
-        settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-        try:
+        with _ShuffleCleanup.of(rows.sparkSession):
             rows.write.options(**_SCRATCH_OPTIONS).parquet(path)
-        finally:
-            settings.set(_SHUFFLE_CLEANUP_SETTING, previous)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
