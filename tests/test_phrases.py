@@ -22,7 +22,8 @@ from topicloom.sources.tables import table_path
 
 
 def sequence_counts(documents, longest=5):
-    spans = ((terms, at, at + n) for terms in documents for n in range(1, longest + 1) for at in range(len(terms) - n + 1))
+    sizes = range(1, longest + 1)
+    spans = ((terms, at, at + n) for terms in documents for n in sizes for at in range(len(terms) - n + 1))
     return Counter(tuple(terms[start:end]) for terms, start, end in spans)
 
 
@@ -46,7 +47,7 @@ def brute_force(documents, rules=PhraseRules()):
 
 
 def frame(spark, documents):
-    return spark.createDataFrame(list(enumerate(documents)), "doc_id bigint, terms array<string>")
+    return spark.createDataFrame([*enumerate(map(" ".join, documents))], "doc_id bigint, terms string")
 
 
 @pytest.fixture(scope="module")
@@ -66,9 +67,12 @@ def test_near_ties_merge_from_the_left(length, draw):
     assert joined_places(phrases, 4) == set(range(1, length)) - set(accumulate(map(len, units)))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [sizing.BROADCAST_BYTES, 0])
-def test_counts_and_units_match_brute_force(spark, documents, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(sizing, "BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("as_if_huge", [False, True])
+def test_counts_and_units_match_brute_force(spark, documents, monkeypatch, as_if_huge):
+    if as_if_huge:
+        monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
+        monkeypatch.setattr("topicloom.operators.phrases.MOST_FILTER_WORDS", 1)
+        monkeypatch.setattr("topicloom.operators.phrases.BLOCK_BYTES", 300)
     rows, counts, expected = frame(spark, documents), sequence_counts(documents), brute_force(documents)
     frequent = sorted((" ".join(terms), len(terms), n) for terms, n in counts.items() if n >= 5)
     assert sorted(frequent_sequences(rows, 5, 5).collect()) == frequent

@@ -1,34 +1,43 @@
 """Learning the phrases of a corpus, and making each a single term (El-Kishky et al. 2014).
 
-Sequences are counted one length at a time. A sequence can only be frequent where both its shorter
-ends are, so each level reads just the places that survived the level before. The tables grow with
-the corpus: they are broadcast while they are small, and joined with salted keys beyond that.
+Sequences are counted one length at a time. One can only be frequent where both its shorter ends
+are, so a Bloom filter of each level tells the next which places to count. The filter's size is
+bounded. Where it errs it lets through too much, which costs time and changes no count.
 
-Documents are ``(doc_id, terms)`` with a unique ``doc_id``. A phrase is its terms joined by single spaces.
+Documents are ``(doc_id, terms)`` with a unique ``doc_id``. Their terms, like those of a phrase, are
+one string in which single spaces part them.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import collect_ordered
 from topicloom.kernels import ragged
 from topicloom.kernels.agglomeration import joined_places
+from topicloom.kernels.sequences import Sequences, filter_bits, may_hold
 from topicloom.operators.lexicon import Codebook, Lexicon
 from topicloom.operators.model import EncodedCorpus
 from topicloom.operators.terms import kept_tokens, recode
 from topicloom.operators.vocabulary import VOCABULARY_SIZE, most_frequent
 from topicloom.runtime.iteration import Batches
-from topicloom.runtime.sizing import fits_broadcast, lookup
-from topicloom.runtime.storage import Workspace, checkpoint, stored
+from topicloom.runtime.sizing import collect_bounded, fits_broadcast, lookup, shuffle_partitions
+from topicloom.runtime.storage import Workspace, stored
+
+# A filter has one 64-bit word for every two sequences, but no more than this many.
+MOST_FILTER_WORDS = 1 << 23
+BLOCK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -49,11 +58,11 @@ class PhraseRules:
 
 
 def term_sequences(corpus: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``(doc_id, terms)`` for every document, in text order; empty for those without terms."""
+    """``(doc_id, terms)`` for every document, saved for the passes to come; empty for those without terms."""
     # Recoding drops empty documents, so each gets a blank first token for the while.
     padded = kept_tokens(corpus.select("doc_id", "text"), lexicon).withColumn("tokens", F.array_prepend("tokens", ""))
     lemmatized = recode(padded, lexicon.lemmas, "term", "terms", keep_others=True)
-    return lemmatized.selectExpr("doc_id", "slice(terms, 2, size(terms)) AS terms")
+    return stored(lemmatized.selectExpr("doc_id", "ltrim(array_join(terms, ' ')) AS terms"), "terms")
 
 
 def frequent_sequences(documents: DataFrame, max_terms: int, min_count: int) -> DataFrame:
@@ -62,16 +71,12 @@ def frequent_sequences(documents: DataFrame, max_terms: int, min_count: int) ->
     Occurrences may overlap, but never span two documents.
     """
     with Workspace(documents.sparkSession, "sequences") as workspace:
-        runs, levels = _runs(documents, max_terms), []
+        levels: list[DataFrame] = []
         for length in range(1, max_terms + 1):
-            runs = runs.where(F.size("run") >= length)
-            # Nearly all occurrences are of frequent terms, so pairs are not worth pruning.
-            if length > 2:
-                for first in (1, 2):
-                    runs = _having(runs, _spelled(first, length - 1), levels[-1], fits_broadcast(levels[-1]))
-                runs = workspace.save(runs)
-            counts = runs.groupBy(_spelled(1, length), F.lit(length).alias("n_terms")).agg(F.count("*").alias("n"))
-            levels.append(workspace.save(counts.where(F.col("n") >= min_count)))
+            count = partial(_count_sequences, length=length, shorter=_filter_of(levels[-1]) if levels else None)
+            counts = documents.select("terms").mapInArrow(count, "phrase string, n bigint")
+            totals = counts.groupBy("phrase").agg(F.lit(length).alias("n_terms"), F.sum("n").alias("n"))
+            levels.append(workspace.save(totals.where(F.col("n") >= min_count)))
         return stored(reduce(DataFrame.union, levels), "sequences")
 
 
@@ -82,7 +87,8 @@ def learn_phrases(documents: DataFrame, rules: PhraseRules = PhraseRules()) -> D
     ``(f(ab) - f(a) f(b) / N) / sqrt(f(ab))``, where f counts occurrences.
     """
     counts = frequent_sequences(documents, rules.max_terms, rules.min_count)
-    n_terms = documents.selectExpr("sum(size(terms))").first()[0] or 1
+    spaces = "octet_length(terms) - octet_length(replace(terms, ' '))"
+    n_terms = documents.where("terms != ''").selectExpr(f"sum(1 + {spaces})").first()[0] or 1
     cuts = counts.where("n_terms > 1").selectExpr("*", "explode(sequence(1, n_terms - 1)) AS cut")
     for part, words in (("a", "cut"), ("b", "cut - n_terms")):
         cuts = cuts.selectExpr("*", f"substring_index(phrase, ' ', {words}) AS {part}")
@@ -98,31 +104,26 @@ def merge_phrases(documents: DataFrame, phrases: DataFrame, rules: PhraseRules =
 
     ``phrases`` come from ``learn_phrases``, on these documents or any others.
     """
-    small = fits_broadcast(phrases)
-    openings = phrases.selectExpr("substring_index(phrase, ' ', 2) AS phrase")
-    runs = _having(_runs(documents, rules.max_terms).where("size(run) > 1"), _spelled(1, 2), openings, small)
-    candidates = runs.withColumn("length", F.expr("explode(sequence(2, size(run)))"))
-    candidates = candidates.select("doc_id", "pos", _spelled(1, "length"))
-    found = lookup(candidates, phrases.select("phrase", "scores"), "phrase", "inner", broadcast=small)
+    locate = partial(_locate_phrases, max_terms=rules.max_terms, phrases=_filter_of(phrases))
+    candidates = documents.mapInArrow(locate, "doc_id bigint, pos int, phrase string")
+    found = lookup(candidates, phrases.select("phrase", "scores"), "phrase", "inner", broadcast=fits_broadcast(phrases))
     # A document has fewer than ``max_terms`` phrases per term.
-    per_document = found.groupBy("doc_id").agg(F.expr("collect_list(struct(pos, scores)) AS found"))
-    marked = documents.join(per_document, "doc_id", "left").selectExpr("doc_id", "terms", "coalesce(found, array())")
-
-    def merge(batches: Batches) -> Batches:
-        return (_merge_batch(*batch.columns, rules.threshold) for batch in batches)
-
-    return marked.toDF("doc_id", "terms", "found").mapInArrow(merge, "doc_id bigint, units array<string>, n_phrases int")
+    dealt = found.repartition(shuffle_partitions(documents.sparkSession), "doc_id")
+    per_document = dealt.groupBy("doc_id").agg(F.expr("collect_list(struct(pos, scores)) AS found"))
+    marked = documents.join(per_document.hint("merge"), "doc_id", "left")
+    merge = partial(_merge_found, threshold=rules.threshold)
+    return marked.mapInArrow(merge, "doc_id bigint, units array<string>, n_phrases int")
 
 
 def phrased_documents(corpus: DataFrame, lexicon: Lexicon, rules: PhraseRules = PhraseRules()) -> DataFrame:
     """``merge_phrases`` on a corpus of texts, with the phrases learned from that corpus."""
-    documents = checkpoint(term_sequences(corpus, lexicon))
+    documents = term_sequences(corpus, lexicon)
     return merge_phrases(documents, learn_phrases(documents, rules), rules)
 
 
 def encode_units(phrased: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> EncodedCorpus:
     """Merged documents as any trainer takes them, over their most frequent words and phrases."""
-    documents = checkpoint(phrased.selectExpr("doc_id", "units AS tokens"))
+    documents = stored(phrased.selectExpr("doc_id", "units AS tokens"), "units")
     counts = documents.selectExpr("explode(tokens) AS term").groupBy("term").agg(F.count("*").alias("n"))
     terms = most_frequent(counts, vocabulary_size).fetch()
     codes = phrased.sparkSession.createDataFrame(terms).selectExpr("term AS token", "term_id")
@@ -130,34 +131,61 @@ def encode_units(phrased: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) ->
     return EncodedCorpus.of_bags(terms, bags.withColumn("n_tokens", F.size("term_ids")))
 
 
-def _runs(documents: DataFrame, length: int) -> DataFrame:
-    """``(doc_id, pos, run)``: at every place, the ``length`` terms from there on, or all that are left."""
-    placed = documents.selectExpr("doc_id", "terms", "posexplode(terms) AS (pos, term)")
-    return placed.selectExpr("doc_id", "pos", f"slice(terms, pos + 1, {length}) AS run")
-
-
-def _spelled(first: int, length: int | str) -> Column:
-    return F.expr(f"array_join(slice(run, {first}, {length}), ' ') AS phrase")
-
-
-def _having(runs: DataFrame, phrase: Column, table: DataFrame, small: bool) -> DataFrame:
-    return lookup(runs.select("*", phrase), table.select("phrase"), "phrase", "semi", broadcast=small).drop("phrase")
-
-
-def _merge_batch(doc_ids: pa.Array, terms: pa.ListArray, found: pa.ListArray, threshold: float) -> pa.RecordBatch:
-    lengths = pc.list_value_length(terms).to_numpy()
-    opens_unit = np.ones(lengths.sum(), bool)
-    for first, hits in zip(ragged.starts(lengths).tolist(), found):
-        places, scores = (column.to_numpy(zero_copy_only=False).tolist() for column in hits.values.flatten())
-        phrases = {(place, place + len(cuts) + 1): cuts.tolist() for place, cuts in zip(places, scores)}
-        opens_unit[[first + place for place in joined_places(phrases, threshold)]] = False
-    unit_starts = np.flatnonzero(opens_unit)
-    unit_terms, document = np.diff(unit_starts, append=len(opens_unit)), ragged.owners(lengths)[unit_starts]
-    units = pc.binary_join(ragged.to_lists(terms.flatten(), unit_terms), " ")
-    return pa.record_batch(
-        {
-            "doc_id": doc_ids,
-            "units": ragged.to_lists(units, np.bincount(document, minlength=len(terms))),
-            "n_phrases": np.bincount(document[unit_terms > 1], minlength=len(terms)).astype(np.int32),
-        }
-    )
+def _filter_of(phrases: DataFrame) -> Broadcast[np.ndarray]:
+    n_words = min(phrases.count() // 2 + 1, MOST_FILTER_WORDS)
+
+    def set_bits(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pa.record_batch([*filter_bits(Sequences(batch["phrase"]).whole_hashes(), n_words)], ["word", "bits"])
+
+    merged = phrases.select("phrase").mapInArrow(set_bits, "word bigint, bits bigint").groupBy("word")
+    filled, words = collect_bounded(merged.agg(F.bit_or("bits")), n_words, "A filter"), np.zeros(n_words, np.int64)
+    words[filled[0].to_numpy()] = filled[1].to_numpy()
+    return phrases.sparkSession.sparkContext.broadcast(words)
+
+
+def _blocks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Sequences]]:
+    for batch in batches:
+        block = np.cumsum(pc.binary_length(batch["terms"]).to_numpy()) // BLOCK_BYTES
+        for first, size in zip(*np.unique(block, return_index=True, return_counts=True)[1:]):
+            yield batch.slice(first, size), Sequences(batch["terms"].slice(first, size))
+
+
+def _count_sequences(batches: Batches, length: int, shorter: Broadcast[np.ndarray] | None) -> Batches:
+    for _, sequences in _blocks(batches):
+        wanted = sequences.left >= length
+        if shorter is not None:
+            frequent = may_hold(shorter.value, sequences.hashes(length - 1))
+            wanted &= frequent & np.roll(frequent, -1)
+        yield pa.record_batch(sequences.spell(np.flatnonzero(wanted), length).value_counts().flatten(), ["phrase", "n"])
+
+
+def _locate_phrases(batches: Batches, max_terms: int, phrases: Broadcast[np.ndarray]) -> Batches:
+    for batch, sequences in _blocks(batches):
+        document, pos = ragged.owners(sequences.lengths), ragged.places(sequences.lengths).astype(np.int32)
+        for length in range(2, max_terms + 1):
+            at = np.flatnonzero((sequences.left >= length) & may_hold(phrases.value, sequences.hashes(length)))
+            found = [batch["doc_id"].take(document[at]), pos[at], sequences.spell(at, length)]
+            yield pa.record_batch(found, ["doc_id", "pos", "phrase"])
+
+
+def _merge_found(batches: Batches, threshold: float) -> Batches:
+    for batch, sequences in _blocks(batches):
+        places, scores = batch["found"].flatten().flatten()
+        sizes, values = pc.list_value_length(scores).to_numpy(), scores.flatten().to_numpy().tolist()
+        hits = zip(places.to_numpy().tolist(), ragged.starts(sizes).tolist(), sizes.tolist())
+        n_hits, opens = pc.list_value_length(batch["found"]).fill_null(0).tolist(), np.ones(len(sequences.terms), bool)
+        for first, n in zip(ragged.starts(sequences.lengths).tolist(), n_hits):
+            phrases = {(pos, pos + n_cuts + 1): values[at : at + n_cuts] for pos, at, n_cuts in islice(hits, n)}
+            opens[[first + place for place in joined_places(phrases, threshold)]] = False
+
+        unit_terms = np.diff(np.flatnonzero(opens), append=len(opens))
+        document = ragged.owners(sequences.lengths)[opens]
+        units = pc.binary_join(ragged.to_lists(sequences.terms, unit_terms), " ")
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "units": ragged.to_lists(units, np.bincount(document, minlength=batch.num_rows)),
+                "n_phrases": np.bincount(document[unit_terms > 1], minlength=batch.num_rows).astype(np.int32),
+            }
+        )

@@ -72,7 +72,7 @@ def repaired_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def significant_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word sequences of the general documents that recur far more often than chance, with counts and scores."""
     documents = phrases.term_sequences(read_table(spark, data_dir, "documents"), read_lexicon(spark, data_dir))
-    return phrases.learn_phrases(checkpoint(documents)).selectExpr("phrase", "n_terms", "n", "array_max(scores) AS score")
+    return phrases.learn_phrases(documents).selectExpr("phrase", "n_terms", "n", "array_max(scores) AS score")
 
 
 def merge_document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
