@@ -49,17 +49,20 @@ def test_neighbours_are_exact_across_cells_when_a_third_are_copies(spark, docume
     assert_true_neighbours(rows_of(found), range(documents), counts)
 
 
-@pytest.mark.parametrize("documents", [4_000, 32_000])
-def test_nine_in_ten_neighbours_are_true_ones_among_hundreds_of_cells(spark, documents):
+@pytest.mark.parametrize(
+    ("documents", "most_visits", "recall"), [(4_000, 24, 0.9), (32_000, 24, 0.9), (16_000, None, 1)]
+)
+def test_recall_among_hundreds_of_cells(spark, documents, most_visits, recall):
     draw = np.random.default_rng(3)
     counts = draw.multinomial(draw.integers(50, 400, documents), draw.dirichlet(np.full(10, 0.5), documents))
     table = pa.table({"doc_id": range(documents), "counts": counts.tolist(), "n_tokens": counts.sum(axis=1)})
-    found = nearest_documents(spark.createDataFrame(table), cell_documents=100).toArrow().to_pandas()
+    found = nearest_documents(spark.createDataFrame(table), cell_documents=100, most_visits=most_visits)
+    found = found.toArrow().to_pandas()
     assert len(found.drop_duplicates(["doc_id", "neighbour_id"])) == 5 * documents
 
     vectors, sample = np.sqrt(counts / counts.sum(axis=1, keepdims=True)), found[found.doc_id < 400]
     fifth_best = np.sort(vectors[:400] @ vectors.T)[:, -6]
-    assert (sample.similarity >= fifth_best[sample.doc_id] - 1e-9).mean() >= 0.9
+    assert (sample.similarity >= fifth_best[sample.doc_id] - 1e-9).mean() >= recall
 
 
 def test_neighbours_of_the_saved_documents(spark, sample_dir):

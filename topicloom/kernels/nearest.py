@@ -82,8 +82,11 @@ def other_leaves(tree: Tree, points: np.ndarray, floors: np.ndarray) -> Iterator
     return visit(tree, np.arange(len(points)), np.ones(len(points), bool), np.zeros(len(points)), {})
 
 
-def closest_leaves(tree: Tree, points: np.ndarray, floors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(rows, leaves)``: for each point, the ``most`` closest of its ``other_leaves``."""
+def closest_leaves(tree: Tree, points: np.ndarray, floors: np.ndarray, most: int | None) -> tuple[np.ndarray, ...]:
+    """``(rows, leaves)``: for each point, the ``most`` closest of its ``other_leaves``, or else all of them."""
+    if most is None:
+        visits = [(rows, np.full(len(rows), leaf, np.int32)) for leaf, rows, _ in other_leaves(tree, points, floors)]
+        return tuple(map(np.concatenate, zip(np.empty((2, 0), np.int32), *visits)))
     floors = floors.copy()
     leaves, distances = np.full((len(points), most), -1, np.int32), np.full((len(points), most), np.inf)
     for leaf, rows, distance in other_leaves(tree, points, floors):

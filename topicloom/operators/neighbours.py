@@ -2,9 +2,8 @@
 
 The square roots of a document's topic shares form a unit vector, and similarity is the inner
 product. Space is cut into cells of similar population. A document first searches its own cell,
-then travels to the cells that could still hold something nearer, but only to the closest few.
-So the work per document is bounded, and the result is exact for all but the documents with more
-cells in reach. Those with equal mixes are dealt out over many cells, and need not travel.
+then travels to all the cells that could still hold something nearer, so the result is exact.
+Those with equal mixes are dealt out over many cells, and need not travel.
 """
 
 from __future__ import annotations
@@ -29,7 +28,6 @@ MOST_CELL_DOCUMENTS = 50_000
 # The sample only places the cuts between cells; every document is searched and searchable.
 SAMPLE_PER_CELL = 1_000
 MAX_SAMPLE = 1_000_000
-MOST_VISITS = 24
 
 _SEARCHES = (
     "cell int, doc_id bigint, point array<double>, is_visitor boolean, "
@@ -38,8 +36,13 @@ _SEARCHES = (
 _NO_FLOOR = -1.0
 
 
-def nearest_documents(histograms: DataFrame, count: int = 5, cell_documents: int = MOST_CELL_DOCUMENTS) -> DataFrame:
-    """``(doc_id, rank, neighbour_id, similarity)`` from documents' ``(doc_id, counts, n_tokens)`` by topic."""
+def nearest_documents(
+    histograms: DataFrame, count: int = 5, cell_documents: int = MOST_CELL_DOCUMENTS, most_visits: int | None = None
+) -> DataFrame:
+    """``(doc_id, rank, neighbour_id, similarity)`` from documents' ``(doc_id, counts, n_tokens)`` by topic.
+
+    ``most_visits`` trades exactness for bounded work: a document then travels only to that many closest cells.
+    """
     spark = histograms.sparkSession
     tie_breaker = "pmod(xxhash64(doc_id), 1000000000000) * 1e-18"
     point = f"array_append(transform(counts, n -> sqrt(n / n_tokens)), {tie_breaker})"
@@ -68,7 +71,7 @@ def nearest_documents(histograms: DataFrame, count: int = 5, cell_documents: int
 
     placed = points.mapInArrow(assign_cells, "cell int, doc_id bigint, point array<double>")
     searches = per_cell(
-        placed.selectExpr("*", "false AS is_visitor"), lambda cell, _: _set_out(cell, tree.value, count)
+        placed.selectExpr("*", "false AS is_visitor"), lambda cell, _: _set_out(cell, tree.value, count, most_visits)
     )
     answers = per_cell(searches, lambda residents, visitors: _receive(residents, visitors, count))
     candidates = answers.selectExpr(
@@ -117,11 +120,11 @@ def _cells(batches: Batches) -> Iterator[tuple[pa.Table, Batches]]:
         yield pa.Table.from_batches(next(kinds)[1]), (run for _, visitors in kinds for run in visitors)
 
 
-def _set_out(cell: pa.Table, tree: Tree, count: int) -> Iterator[pa.Table]:
+def _set_out(cell: pa.Table, tree: Tree, count: int, most_visits: int | None) -> Iterator[pa.Table]:
     """The cell's residents with their local neighbours, and an unanswered visit to the closest cells in reach."""
     residents = _answer(cell, np.full(cell.num_rows, _NO_FLOOR), cell, count)
     yield residents
-    rows, leaves = closest_leaves(tree, _matrix(cell["point"]), residents["floor"].to_numpy(), MOST_VISITS)
+    rows, leaves = closest_leaves(tree, _matrix(cell["point"]), residents["floor"].to_numpy(), most_visits)
     for start in range(0, len(rows), cell.num_rows):
         going = residents.take(rows[start : start + cell.num_rows])
         unanswered = [pa.nulls(going.num_rows, going[name].type) for name in ("neighbour_ids", "similarities")]
