@@ -55,3 +55,9 @@ def test_search_gives_the_same_rows_in_several_passes(spark, awkward_dir, monkey
     monkeypatch.setattr(search, "LISTS_PER_PASS", 3)
     expected = run_sql(awkward_dir, load_sql("search_motions_by_topic"))
     assert_same_rows(search_motions_by_topic(spark, awkward_dir), expected)
+
+
+def test_close_scores_tie_across_a_rounding_step_and_at_the_cut(spark):
+    scores = {9: -1.0000000004, 3: -1.0000000006, 1: -1.000000002, 8: -2.0000000004, 2: -2.0000000006, 0: -3.0}
+    hits = spark.createDataFrame([(1, *hit) for hit in scores.items()], ["list_id", "doc_id", "score"])
+    assert [row.doc_id for row in search.rank_hits(hits, 4).orderBy("rank").collect()] == [3, 9, 1, 2]

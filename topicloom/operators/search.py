@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from topicloom.kernels import ragged
 from topicloom.kernels.mixture import BLOCK_TOKENS, CellBlock
@@ -28,10 +29,10 @@ from topicloom.runtime.storage import checkpoint
 # How many tokens a document needs before its own counts weigh as much as its topics.
 SMOOTHING_TOKENS = 1_000
 LISTS_PER_PASS = 10_000
-# Scores that agree to this many decimals tie.
-TIE_DECIMALS = 9
+# A score ties with the next higher one if it is this close to it.
+TOLERANCE = 1e-9
 
-_HITS = "list_id bigint, doc_id bigint, n_matched int, score double, level double"
+_HITS = "list_id bigint, doc_id bigint, n_matched int, score double"
 
 
 def search_documents(
@@ -48,8 +49,19 @@ def search_documents(
     hits = reduce(
         DataFrame.union, (_best_of_each_batch(bags, model, _queries(block, model), count) for block in blocks)
     )
-    ranked = top_per_group(hits, "list_id", "level DESC, doc_id", count)
-    return ranked.select("list_id", "rank", "doc_id", "n_matched", "score")
+    return rank_hits(checkpoint(hits), count).select("list_id", "rank", "doc_id", "n_matched", "score")
+
+
+def rank_hits(hits: DataFrame, count: int) -> DataFrame:
+    """Each list's best ``count`` rows of ``(list_id, doc_id, score)`` with their ``rank``, ties by lower id."""
+    leaders = top_per_group(hits, "list_id", "score DESC", count)
+    floors = leaders.groupBy("list_id").agg(F.expr(f"min(score) - {TOLERANCE} AS floor"))
+    # Copies score the same, and only the first few of them can be among the best.
+    contenders = top_per_group(hits, "list_id, score", "doc_id", count).join(floors, "list_id").where("score >= floor")
+    by_score = "OVER (PARTITION BY list_id ORDER BY score DESC)"
+    stepped = contenders.selectExpr(*hits.columns, f"lag(score) {by_score} - score > {TOLERANCE} AS steps_down")
+    levelled = stepped.selectExpr("*", f"count_if(steps_down) {by_score} AS level")
+    return top_per_group(levelled, "list_id", "level, doc_id", count).select(*hits.columns, "rank")
 
 
 def _queries(words: pa.Table, model: TopicModel) -> dict[int, np.ndarray]:
@@ -75,13 +87,12 @@ def _best_of_each_batch(bags: DataFrame, model: TopicModel, queries: dict[int, n
                 own[owners[held], np.searchsorted(columns, block.terms[held])] = block.counts[held]
                 smoothed = (own + SMOOTHING_TOKENS * shares @ emission.value[:, columns]) / (lengths + SMOOTHING_TOKENS)
                 scores = np.log(smoothed).sum(axis=1)
-                top = np.lexsort([doc_ids, -scores.round(TIE_DECIMALS)])[:count]
+                top = np.flatnonzero(scores >= np.sort(scores)[-count:][0] - TOLERANCE)
                 hits = {
                     "list_id": np.full(len(top), list_id),
                     "doc_id": doc_ids[top],
                     "n_matched": np.count_nonzero(own[top], axis=1).astype(np.int32),
                     "score": scores[top],
-                    "level": scores[top].round(TIE_DECIMALS),
                 }
                 best.append(pa.record_batch(hits))
             if best:

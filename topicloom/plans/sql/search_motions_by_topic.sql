@@ -14,8 +14,10 @@ scores AS (
     JOIN smoothed USING (term_id)
     LEFT JOIN (SELECT doc_id, term_id, count(*) AS n FROM known GROUP BY ALL) USING (doc_id, term_id)
     GROUP BY list_id, doc_id
-)
-SELECT list_id, row_number() OVER (PARTITION BY list_id ORDER BY round(score, 9) DESC, doc_id)::INT AS rank,
+),
+gaps AS (SELECT *, lag(score, 1, score) OVER (PARTITION BY list_id ORDER BY score DESC) - score AS gap FROM scores),
+levels AS (SELECT *, count_if(gap > 1e-9) OVER (PARTITION BY list_id ORDER BY score DESC) AS level FROM gaps)
+SELECT list_id, row_number() OVER (PARTITION BY list_id ORDER BY level, doc_id)::INT AS rank,
        doc_id, n_matched, score
-FROM scores
+FROM levels
 QUALIFY rank <= 20
