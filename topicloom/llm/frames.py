@@ -84,6 +84,13 @@ def unwrap(wrapped: DataFrame, **added: Column) -> DataFrame:
     return wrapped.select(row.alias("row")).select("row.*")
 
 
+def row_hash(wrapped: DataFrame) -> Column:
+    """A 64-bit hash of all of ``row``. Maps and variants, which Spark does not hash, count by their text."""
+    fields = ((F.col("row")[field.name], field.dataType.simpleString()) for field in wrapped.schema["row"].dataType)
+    hashable = (value.cast("string") if "map<" in kind or "variant" in kind else value for value, kind in fields)
+    return F.xxhash64(*hashable)
+
+
 def with_fields(documents: DataFrame, struct: Column) -> DataFrame:
     """``wrap(documents)`` beside the fields of a struct that is computed once, whatever filter follows."""
     return documents.select(F.struct("*").alias("row"), F.inline(F.array(struct)))
