@@ -4,6 +4,7 @@ import json
 import math
 import random
 import zlib
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from functools import cache
 from pathlib import Path
@@ -20,7 +21,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, prose, sample_r
 from topicloom.llm.kernels.best_fit import BestFit
 from topicloom.llm.kernels.memo import Memo
 from topicloom.llm.kernels.pretokens import Segmenter
-from topicloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, packing_groups
+from topicloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from topicloom.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, packing_plan, token_counts
 from topicloom.llm.token_counts import count_tokens
 from topicloom.llm.tokenizer_files import tokenizer_path
@@ -98,22 +99,33 @@ def test_token_count_query(spark, sample_dir):
         assert (row["n_tokens"], row["over_limit"]) == (n_tokens, n_tokens > 1024)
 
 
-@given(st.integers(1, 40).flatmap(lambda capacity: st.tuples(st.just(capacity), st.lists(st.integers(1, capacity)))))
-def test_best_fit_takes_the_tightest_bin_like_a_linear_scan(case):
-    capacity, sizes = case
+@given(st.integers(1, 40), st.lists(st.tuples(st.integers(1, 40), st.integers(0, 12))))
+def test_best_fit_takes_the_tightest_bin_like_a_linear_scan(capacity, runs):
     bins, rooms = BestFit(capacity), []
-    for size in sizes:
-        tightest = min((room for room in rooms if room >= size), default=capacity)
-        rooms += [capacity] * (tightest == capacity)
-        chosen, offset = bins.place(size)
-        assert rooms[chosen] == tightest == capacity - offset
-        rooms[chosen] -= size
+    for size, count in ((min(size, capacity), count) for size, count in runs):
+        placed = [
+            (chosen, offset + item * size)
+            for first_bin, n_bins, per_bin, offset in bins.place(size, count)
+            for chosen in range(first_bin, first_bin + n_bins)
+            for item in range(per_bin)
+        ]
+        assert len(placed) == count
+        for chosen, offset in placed:
+            tightest = min((room for room in rooms if room >= size), default=capacity)
+            rooms += [capacity] * (tightest == capacity)
+            assert rooms[chosen] == tightest == capacity - offset
+            rooms[chosen] -= size
+
+
+def test_a_trillion_items_need_few_placements():
+    bins, draw = BestFit(2048), random.Random(1)
+    assert sum(len(bins.place(size, draw.randrange(10**9))) for size in range(2048, 0, -1)) < 100_000
 
 
 def test_sequences_give_every_document_back(spark):
     texts = [*ODD_TEXTS, *SPECIAL_TEXTS, "a " * 63, "a " * 64, "a " * 127]
     pieces = cut_into_pieces(numbered(spark, texts), tokenizer_path(PACKING_TOKENIZER), capacity=64)
-    packed = pack_pieces(pieces, groups=3, capacity=64)
+    packed = pack_pieces(pieces, capacity=64)
     sequences = {
         row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()
     }
@@ -128,13 +140,33 @@ def test_packing_is_tight_and_independent_of_the_partitioning(spark):
     draw = random.Random(2)
     rows = [(draw.choice([None, *range(50)]), draw.randint(1, 60), "mine", 1) for _ in range(3000)]
     pieces = frame(spark, rows, "doc_id bigint, length bigint, offset string, group int")
-    first, second = (pack_pieces(pieces.repartition(n), groups=3, capacity=100) for n in (1, 5))
+    first, second = (pack_pieces(pieces.repartition(n), capacity=100) for n in (1, 5))
     placed = first.toArrow().to_pylist()
     assert len(placed) == len(rows) and {row["group"] for row in placed} == {1}
     assert assert_gapless(placed, 100) <= 1.01 * sum(row[1] for row in rows) / 100
     assert Counter(first.collect()) == Counter(second.collect())
 
 
+def test_a_hot_length_and_a_map_column_pack_as_one_global_best_fit_would(spark):
+    draw = random.Random(3)
+    lengths, rooms = [draw.choice([37, draw.randint(1, 100), draw.randint(1, 100)]) for _ in range(120_000)], []
+    for length in sorted(lengths, reverse=True):
+        tightest = bisect_left(rooms, length)
+        insort(rooms, (rooms.pop(tightest) if tightest < len(rooms) else 100) - length)
+    pieces = frame(spark, enumerate(lengths), "doc_id bigint, length bigint").selectExpr("*", "map(1, 2) AS size")
+    placed = pack_pieces(pieces, capacity=100).toArrow().to_pylist()
+    assert len(placed) == len(lengths) and assert_gapless(placed, 100) == len(rooms)
+
+
+def test_a_text_longer_than_a_block_is_counted_and_cut_whole(spark):
+    text = "a long text " * 360_000 + "ends"
+    documents = numbered(spark, [text])
+    assert count_tokens(documents, tokenizer_path(COUNTING_TOKENIZER)).first().n_tokens == 3 * 360_000 + 1
+    pieces = cut_into_pieces(documents, tokenizer_path(PACKING_TOKENIZER)).toArrow().sort_by("piece")
+    ids = np.frombuffer(b"".join(pieces["ids"].to_pylist()), "<u4")
+    assert ids.tolist() == [*library_ids(PACKING_TOKENIZER, text), 0]
+
+
 def test_packing_query(spark, sample_dir):
     rows, expected = packing_plan(spark, sample_dir).toArrow().to_pylist(), []
     for document in sample_rows(sample_dir, "documents"):
@@ -150,4 +182,4 @@ def test_empty_tables(spark):
     nothing = numbered(spark, [])
     assert count_tokens(nothing, tokenizer_path(COUNTING_TOKENIZER)).collect() == []
     pieces = cut_into_pieces(nothing, tokenizer_path(PACKING_TOKENIZER))
-    assert assemble_sequences(pack_pieces(pieces, packing_groups(nothing))).collect() == []
+    assert assemble_sequences(pack_pieces(pieces)).collect() == []

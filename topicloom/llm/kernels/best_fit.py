@@ -1,38 +1,49 @@
-"""Best-fit bin packing in logarithmic time per item (Ding et al. 2024)."""
+"""Best-fit bin packing in logarithmic time per item (Ding et al. 2024), and less for runs of equal items."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+
+class Placement(NamedTuple):
+    """``n_bins`` bins from ``first_bin`` on each take ``per_bin`` items in turn, starting at ``offset``."""
+
+    first_bin: int
+    n_bins: int
+    per_bin: int
+    offset: int
+
 
 class BestFit:
     """Open bins, indexed by a segment tree whose leaf ``r`` stands for the bins with ``r`` units of room.
 
-    Each node holds the greatest room of any bin below it. An unused bin is always on offer.
+    Each node holds the greatest room of any bin below it. An unused bin is always on offer. Bins that
+    were filled alike are one range of numbers, so memory follows from the capacity and not from the items.
     """
 
     def __init__(self, capacity: int) -> None:
         self._capacity = capacity
         self._first_leaf = 1 << capacity.bit_length()
         self._most_room = [0] * (2 * self._first_leaf)
-        self._bins_by_room: dict[int, list[int]] = {}
-        self._bins_used = 0
-        self._set_leaf(capacity, capacity)
+        self._bins_by_room: dict[int, list[range]] = {}
+        self._put_back(range(1 << 62), capacity)
 
-    def place(self, size: int) -> tuple[int, int]:
-        """Put an item into the tightest bin that holds it, the latest among equals. Returns ``(bin, offset)``."""
+    def place(self, size: int, count: int) -> list[Placement]:
+        """Put each of ``count`` equal items into the tightest bin that holds it.
+
+        A bin that has taken one is then the tightest for the next, for as long as they fit.
+        """
         if not 0 < size <= self._capacity:
             raise ValueError(f"An item of size {size} does not fit bins of capacity {self._capacity}")
-        room = self._tightest_room(size)
-        if room == self._capacity:
-            chosen = self._bins_used
-            self._bins_used += 1
-        else:
-            chosen = self._bins_by_room[room].pop()
-            if not self._bins_by_room[room]:
-                self._set_leaf(room, 0)
-        if left := room - size:
-            self._bins_by_room.setdefault(left, []).append(chosen)
-            self._set_leaf(left, left)
-        return chosen, self._capacity - room
+        placements = []
+        while count:
+            room = self._tightest_room(size)
+            per_bin = min(room // size, count)
+            bins = self._take(room, count // per_bin)
+            self._put_back(bins, room - per_bin * size)
+            placements.append(Placement(bins.start, len(bins), per_bin, self._capacity - room))
+            count -= len(bins) * per_bin
+        return placements
 
     def _tightest_room(self, size: int) -> int:
         node = 1
@@ -40,6 +51,18 @@ class BestFit:
             node = 2 * node + (self._most_room[2 * node] < size)
         return node - self._first_leaf
 
+    def _take(self, room: int, most: int) -> range:
+        bins = self._bins_by_room[room].pop()
+        if not self._bins_by_room[room]:
+            self._set_leaf(room, 0)
+        self._put_back(bins[most:], room)
+        return bins[:most]
+
+    def _put_back(self, bins: range, room: int) -> None:
+        if bins and room:
+            self._bins_by_room.setdefault(room, []).append(bins)
+            self._set_leaf(room, room)
+
     def _set_leaf(self, room: int, value: int) -> None:
         tree, node = self._most_room, self._first_leaf + room
         while node and tree[node] != value:

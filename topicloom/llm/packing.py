@@ -13,19 +13,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from topicloom.kernels import ragged
-from topicloom.llm.frames import Fields, map_blocks, unwrap, whole_text, wrap
+from topicloom.llm.frames import Fields, map_blocks, row_hash, unwrap, whole_text, wrap
 from topicloom.llm.kernels.arrays import bounds_of, sums
-from topicloom.llm.kernels.best_fit import BestFit
+from topicloom.llm.kernels.best_fit import BestFit, Placement
 from topicloom.llm.kernels.memo import Memo
 from topicloom.llm.kernels.pretokens import Segmenter
 from topicloom.llm.tokenizer_files import share_tokenizer
-from topicloom.runtime.sizing import spread
+from topicloom.runtime.sizing import collect_bounded, shuffle_partitions, spread
+from topicloom.runtime.storage import stored
 
 SEQUENCE_TOKENS = 2048
-GROUP_DOCUMENTS = 50_000
+TASK_TOKENS = 8_000_000
 
 _BLOCK_BYTES = 2 << 20
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -38,7 +38,7 @@ def cut_into_pieces(
 
     The ids are those of the ``tokenizers`` library without added special tokens. A null or empty
     text is one piece that holds ``end_id``. Rows with null or repeated ids each get their own
-    pieces, and other columns are ignored.
+    pieces, texts of any length are read whole, other columns are ignored, and no rows give none.
     """
     tokenizer = share_tokenizer(documents.sparkSession, tokenizer_file)
 
@@ -66,37 +66,48 @@ def cut_into_pieces(
     return map_blocks(texts, cut, _PIECES, _BLOCK_BYTES)
 
 
-def packing_groups(documents: DataFrame, group_documents: int = GROUP_DOCUMENTS) -> int:
-    """In how many groups to pack the pieces of these documents. Each group costs up to one part-filled sequence."""
-    return max(1, math.ceil(documents.count() / group_documents))
-
-
-def pack_pieces(pieces: DataFrame, groups: int, *, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_pieces(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``capacity``, replacing such columns.
 
-    Pieces are dealt into ``groups`` by a hash of the row. Spark sorts each group by decreasing
-    length and streams it through best fit. Every group is a random sample of the lengths, so it
-    packs about as tightly as the whole would. Equal lengths are ordered by the hash, so the result
-    does not depend on the partitioning. Offsets are gapless from 0, and repeated rows are each placed.
-    """
-    dealt = wrap(pieces).select(
-        "row", F.pmod(F.xxhash64("row"), F.lit(groups)).alias("group"), F.coalesce("row.length", F.lit(0)).alias("size")
-    )
+    The result is that of one best-fit decreasing over all pieces, at any size. That needs only the
+    histogram of their lengths, which has at most ``capacity`` entries. Each piece then finds its
+    place by its rank among those of its length, in built-in SQL.
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, bins = None, None
-        for batch in batches:
-            places = np.empty((2, batch.num_rows), np.int64)
-            for row, (group, size) in enumerate(zip(batch["group"].to_pylist(), batch["size"].to_pylist())):
-                if group != current:
-                    current, bins = group, BestFit(capacity)
-                chosen, offset = bins.place(size)
-                places[:, row] = chosen * groups + group, offset
-            yield pa.record_batch([batch["row"], *places], names=["row", "sequence_id", "offset"])
-
-    ordered = dealt.repartition("group").sortWithinPartitions("group", F.desc("size"), F.xxhash64("row"))
-    schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return unwrap(ordered.mapInArrow(place, schema), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+    Equal lengths are ranked by a hash of the row, so the result does not depend on the partitioning.
+    Sequences are numbered from 0, offsets are gapless from 0, and repeated rows are each placed.
+    Columns of any type are carried along. A null length is refused, and an empty table gives no rows.
+    """
+    spark, wrapped = pieces.sparkSession, wrap(pieces)
+    size = F.coalesce(F.col("row.length").cast("int"), F.lit(0)).alias("size")
+    saved = stored(wrapped.select("row", size, row_hash(wrapped).alias("order")), "pieces")
+    histogram = collect_bounded(saved.groupBy("size").count(), capacity, "The histogram of lengths")
+    counts = dict(zip(*histogram.to_pydict().values()))
+
+    # Even a length that most pieces have is ranked in slices that a task can sort.
+    tasks = max(shuffle_partitions(spark), math.ceil(sum(size * n for size, n in counts.items()) / TASK_TOKENS))
+    sliced = saved.withColumn("slice", F.shiftright("order", 64 - (4 * tasks).bit_length()))
+    earlier = "sum(count) OVER (PARTITION BY size ORDER BY slice) - count AS earlier"
+    slices = sliced.groupBy("size", "slice").count().selectExpr("size", "slice", earlier)
+    ranked = sliced.repartition(tasks, "size", "slice").join(slices.hint("merge"), ["size", "slice"])
+    ranked = ranked.selectExpr("*", "earlier + row_number() OVER (PARTITION BY size, slice ORDER BY order) - 1 AS rank")
+
+    # At most one row per length and range of bins, and a length makes at most two ranges more.
+    plan = F.broadcast(spark.createDataFrame(_best_fit_decreasing(counts, capacity)))
+    placed = ranked.join(plan, F.expr("size = item_size AND rank - first_rank BETWEEN 0 AND n_bins * per_bin - 1"))
+    sequence_id = F.expr("first_bin + (rank - first_rank) div per_bin")
+    return unwrap(placed, sequence_id=sequence_id, offset=F.expr("offset + (rank - first_rank) % per_bin * size"))
+
+
+def _best_fit_decreasing(counts: dict[int, int], capacity: int) -> pa.Table:
+    """The placements of the items of each ``item_size``, each for those from ``first_rank`` on."""
+    bins, rows = BestFit(capacity), []
+    for size in sorted(counts, reverse=True):
+        first_rank = 0
+        for placement in bins.place(size, counts[size]):
+            rows.append({"item_size": size, "first_rank": first_rank, **placement._asdict()})
+            first_rank += placement.n_bins * placement.per_bin
+    names = "item_size", "first_rank", *Placement._fields
+    return pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(names, pa.int64())))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
