@@ -78,3 +78,8 @@ def test_repeated_rows_and_null_ids_are_documents_of_their_own(spark):
 def test_empty_tables(spark):
     assert stupid_backoff_scores(numbered(spark, []), order=1).collect() == []
     assert stupid_backoff_scores(numbered(spark, ["a b"]), numbered(spark, []), order=1).first().n_unseen == 2
+
+
+def test_a_text_longer_than_a_block_is_scored_to_its_end(spark):
+    rows = by_id(stupid_backoff_scores(numbered(spark, ["padding " * 600_000 + "the very end", "the very end"])))
+    assert [(row["n_words"], row["n_full_matches"]) for _, row in sorted(rows.items())] == [(600_003, 1), (3, 1)]

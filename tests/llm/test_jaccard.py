@@ -123,3 +123,9 @@ def test_one_row_of_each_group_stays_with_its_own_columns(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(numbered(spark, [])).collect() == []
+
+
+def test_texts_longer_than_a_block_are_compared_to_their_ends(spark):
+    texts = [" ".join(map(str, range(length))) for length in (700_000, 700_001, 900_000)]
+    rows = by_id(near_duplicate_groups(numbered(spark, texts)))
+    assert [rows[doc_id]["component_id"] for doc_id in range(3)] == [0, 0, 2] and rows[2]["n_shingles"] == 899_996

@@ -88,6 +88,12 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert [row[1:] for row in remaining.collect()] == [(text, "mine", 7, 8)] * 3
 
 
+def test_a_text_longer_than_a_block_is_read_to_its_end(spark):
+    documents = numbered(spark, [" ".join(map(str, range(700_000))) + " 0 1 2 3 4 #"])
+    row = assess_quality(documents, fit_quality_model(documents, documents)).drop("text").first()
+    assert (row.n_words, row.n_repeat_words, row.n_symbols) == (700_006, 10, 1)
+
+
 def test_empty_tables_leave_only_the_base_rules(spark):
     nothing, documents = numbered(spark, []), numbered(spark, [prose(random.Random(3), 30), "short"])
     assert assess_quality(nothing, fit_quality_model(nothing, nothing)).count() == 0

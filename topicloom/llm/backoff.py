@@ -43,7 +43,8 @@ def stupid_backoff_scores(
     histories and pay nothing for that. An unseen word counts as half an occurrence.
     ``n_full_matches`` words were seen with a history of ``order - 1`` words. ``perplexity`` is
     ``10 ** (-log10_score / n_words)``; a null or empty text scores 0 and has none. Rows with null or
-    repeated ids are documents of their own, and other columns are ignored.
+    repeated ids are documents of their own, and other columns are ignored. Texts of any length are
+    read whole, and an empty table gives no rows.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("The order must be at least 1, and the backoff factor above 0 and at most 1")

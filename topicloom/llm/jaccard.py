@@ -61,6 +61,7 @@ def near_duplicate_groups(
 
     A null or wordless text has no shingles and no links. Rows with repeated or null ids are
     documents of their own; a component without any id gets null. Other columns are ignored.
+    Texts of any length are read whole, and an empty table gives no rows.
     ``tile_weight`` bounds a task's memory and never changes the result.
     """
     groups = _groups(documents, words, threshold, tile_weight)

@@ -99,7 +99,8 @@ def search_documents(
     spark = documents.sparkSession
     texts = spread(documents.select(F.col("doc_id").cast("bigint"), whole_text()))
     with Workspace(spark, "search") as workspace:
-        numbered = workspace.save(queries.select(F.monotonically_increasing_id().alias("query"), "item_id", whole_text()))
+        number = F.monotonically_increasing_id().alias("query")
+        numbered = workspace.save(queries.select(number, "item_id", whole_text()))
         results = []
         for batch in _batches(numbered, batch_vocabulary):
             with Workspace(spark, "index") as interim:

@@ -39,6 +39,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     Of responses at the same instant, the one with the greatest id counts as the latest. Repeated
     responses count once, repeated revisits each get their row, and null ids are carried along.
+    Payloads of any size come back whole, and an archive without revisits gives no rows.
     """
     described = F.struct("record_id", "target_uri", F.col("warc_date").cast("string"), "http_head")
     key = F.unhex(F.md5(F.to_json(described))).alias("key")
