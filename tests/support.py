@@ -122,7 +122,7 @@ def themes_found(term_lists: Iterable[Sequence[str]]) -> set[str]:
     return {terms[0][0] for terms in term_lists if len({term[0] for term in terms}) == 1}
 
 
-def perplexity(term_lists: Sequence[Sequence], topic_lists: Sequence[Sequence[int]], topics: int, prior: float) -> float:
+def perplexity(term_lists: Sequence[Sequence], topic_lists: Sequence[Sequence], topics: int, prior: float) -> float:
     """The perplexity of a sampler's state, straight from its definition."""
     documents = np.repeat(np.arange(len(term_lists)), [*map(len, term_lists)])
     terms, assigned = np.unique(np.concatenate(term_lists), return_inverse=True)[1], np.concatenate(topic_lists)

@@ -111,5 +111,6 @@ def test_every_file_is_extracted_once_whether_the_stop_comes_before_or_after_the
             catch_up()
 
     land(folder, ["a b%20.xml"], "<CONTENT>one")
-    expected = [(".hidden.xml", 12, "lines", "one"), ("_empty.xml", 0, "none", None), ("a b%20.xml", 12, "lines", "one")]
+    expected = [(".hidden.xml", 12, "lines", "one"), ("_empty.xml", 0, "none", None)]
+    expected += [("a b%20.xml", 12, "lines", "one")]
     assert catch_up() == expected

@@ -158,6 +158,10 @@ def test_a_job_can_score_as_older_reports_did(spark, awkward_dir, tmp_path):
         ("resume {data} {out} --sweeps 21", "version-00000021/run_tokens.parquet"),
         ("publish {data} {out}/topics {out}/scores", "scores"),
         ("stream vocabulary {data} {out}", "dictionary/version-00000000"),
+        ("train-phrases {data}/motions.parquet {out} --sweeps 1 --max-terms 2 --threshold 1", "phrases"),
+        ("train-hdp {data}/motions.parquet {out} --sweeps 2", "history"),
+        ("refresh {data} {data}/motions.parquet {out} --sweeps 1", "version-00000021/published/topics"),
+        ("split-words {data}/motions.parquet {out}/texts --any-script", "texts"),
     ],
 )
 def test_each_command_writes_its_output(spark, awkward_dir, tmp_path, command, written):
@@ -165,6 +169,16 @@ def test_each_command_writes_its_output(spark, awkward_dir, tmp_path, command, w
     assert list((tmp_path / "out" / written).glob("part-*"))
 
 
+def test_commands_fold_the_files_of_a_drop_folder_into_a_large_model(spark, awkward_dir, tmp_path):
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop" / ".new.xml").write_text("<CONTENT>trade and peace")
+    cli.main(["stream", "folder", f"{tmp_path}/drop", f"{tmp_path}/live"])
+    spark.read.parquet(f"{tmp_path}/live/texts/*").selectExpr("7L AS doc_id", "text").write.parquet(f"{tmp_path}/new")
+    cli.main(["train-large", table_path(awkward_dir, "motions"), f"{tmp_path}/run", "--sweeps=1"])
+    cli.main(["fold-in", f"{tmp_path}/run", f"{tmp_path}/new", f"{tmp_path}/mixes", "--sweeps=1"])
+    assert spark.read.parquet(f"{tmp_path}/mixes").groupBy("doc_id").sum("n", "share").collect() == [(7, 2, 1)]
+
+
 def test_query_command_writes_the_result(spark, awkward_dir, tmp_path):
     cli.main(["query", "tokenize_motions", awkward_dir, "--output", str(tmp_path / "tokens")])
     assert spark.read.parquet(str(tmp_path / "tokens")).count() == len(MOTIONS)

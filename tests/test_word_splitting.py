@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import pytest
 from hypothesis import given
@@ -49,7 +49,8 @@ def test_the_best_path_is_that_of_exhaustive_search_even_among_near_ties(token,
 def test_tokens_of_any_length_are_split(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", broadcast_bytes)
     scores = spark.createDataFrame([("of", -1.0), ("the", -1.0), ("often", -3.0), ("ten", -3.0)], ["word", "score"])
-    tokens = spark.createDataFrame([[token] for token in ("ofthe" * 20_000, "often", "ofx", "tenof", "tenof", "", None)])
+    fused = "ofthe" * 20_000, "often", "ofx", "tenof", "tenof", "", None
+    tokens = spark.createDataFrame([[token] for token in fused])
     splits = sorted(split_tokens(tokens.toDF("token"), scores).collect())
     assert splits == [("ofthe" * 20_000, ["of", "the"] * 20_000, -40_000), ("tenof", ["ten", "of"], -4)]
 
@@ -73,7 +74,8 @@ def test_cuts_are_checked_against_the_seams_of_current_files(spark, tmp_path):
         ("tradepeace", ["trade", "peace"], score, 1, 3, 1),
     ]
     assert sorted(fused_split_accuracy(spark, data_dir).collect()) == [(2, 4, 3, 2, 0.5, 2 / 3), (3, 0, 1, 0, None, 0)]
-    assert sorted(repaired_vocabulary(spark, data_dir).collect()) == [(0, "peace", 4), (1, "trade", 4), (2, "tradea", 1)]
+    repaired = sorted(repaired_vocabulary(spark, data_dir).collect())
+    assert repaired == [(0, "peace", 4), (1, "trade", 4), (2, "tradea", 1)]
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir", "empty_dir"])
@@ -85,7 +87,7 @@ def test_query_matches_exhaustive_search(spark, request, folder):
         return [[token.lower() for token in re.findall("[A-Za-z]+", text or "")] for text in texts]
 
     motions, files = tokens_of("FROM motions"), tokens_of(load_sql("current_motion_texts"))
-    saved, delivered, held = (Counter(t for tokens in each for t in tokens) for each in (motions, files, map(set, motions)))
+    saved, delivered, held = (Counter(chain(*each)) for each in (motions, files, map(set, motions)))
     scores = {word: math.log(n / saved.total()) for word, n in saved.items() if len(word) > 1 and held[word] >= 3}
     chosen = {token: exhaustive(token, scores) for token in saved | delivered}
     assert sorted(row[:5] for row in split_fused_words(spark, data_dir).collect()) == [

@@ -112,7 +112,8 @@ def _fold_in(spark: SparkSession, args: Arguments) -> None:
 def _train_phrases(spark: SparkSession, args: Arguments) -> DataFrame:
     """Learn a corpus's phrases, and find and score topics of words and phrases."""
     chain, rules = Chain(args.topics, args.alpha, args.beta, args.seed), PhraseRules(args.max_terms, args.threshold)
-    return training.phrase_job(spark, args.corpus, args.target, chain=chain, rules=rules, **_corpus_options(spark, args))
+    paths = args.corpus, args.target
+    return training.phrase_job(spark, *paths, chain=chain, rules=rules, **_corpus_options(spark, args))
 
 
 def _train_hdp(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -141,4 +141,5 @@ def _score_word(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -
     scores = sum(np.log(together[other] + 1) for other in sorted(together)) - n_later * np.log(np.maximum(alone, 1))
     resamples = np.arange(len(alone), dtype=np.int32)
     n_pairs = np.where(alone > 0, n_later, 0)
-    yield pa.record_batch({"list_id": [list_id] * len(alone), "resample": resamples, "n_pairs": n_pairs, "score": scores})
+    list_ids = np.full(len(alone), list_id)
+    yield pa.record_batch({"list_id": list_ids, "resample": resamples, "n_pairs": n_pairs, "score": scores})

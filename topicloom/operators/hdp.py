@@ -82,7 +82,8 @@ class TopicList:
     def _regroup(self, tally: np.ndarray) -> list[list[int]]:
         """The rows of the tally that make up each topic after all splits and merges."""
         alive = _alive(tally)
-        splits = (self._ages[alive] >= YOUNGEST_SPLIT) & (split_gain(tally[::2], tally[1::2], self._settings)[alive] > 0)
+        gains = split_gain(tally[2 * alive], tally[2 * alive + 1], self._settings)
+        splits = (self._ages[alive] >= YOUNGEST_SPLIT) & (gains > 0)
         whole = alive[~splits]
         merged = [whole[list(pair)] for pair in best_merges((tally[::2] + tally[1::2])[whole], self._settings)]
         unchanged = np.setdiff1d(whole, merged).astype(int)[:, None]

@@ -69,7 +69,7 @@ def split_tokens(tokens: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def repair_texts(corpus: DataFrame, rules: WordRules = WordRules()) -> DataFrame:
-    """The corpus with each ``text`` reduced to its lower-case words, fused ones split. Texts without any give no row."""
+    """The corpus with each ``text`` reduced to its lower-case words, fused ones split. Wordless texts give no row."""
     frequencies = token_frequencies(corpus, rules)
     splits = split_tokens(frequencies, word_scores(frequencies, rules))
     spaced = Codebook(splits.selectExpr("token", "array_join(words, ' ') AS spaced"), fits_broadcast(splits))

@@ -35,7 +35,8 @@ def revisions(deliveries: DataFrame, *, with_replaced: bool = False) -> DataFram
     # Bytes pass through Python unchanged, even where they are not UTF-8.
     by_path = texts.selectExpr("path", "modified", "delivery_id", "binary(text) AS text", "rule").groupBy("path")
     accept = partial(_accept_if_newer, keep_text=with_replaced)
-    return by_path.applyInPandasWithState(accept, _REVISION, _VERSION, "update", GroupStateTimeout.NoTimeout).selectExpr(
+    renewed = by_path.applyInPandasWithState(accept, _REVISION, _VERSION, "update", GroupStateTimeout.NoTimeout)
+    return renewed.selectExpr(
         "path",
         "delivery_id",
         "timestamp_micros(modified) AS modified_at",
