@@ -44,15 +44,15 @@ def kneser_ney(texts: list[str], order: int):
     return probability
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_cross_entropies_match_the_textbook_model(spark, order):
+@pytest.mark.parametrize(("order", "max_ngrams"), [(1, 10_000), (4, 10_000), (4, 500)])
+def test_cross_entropies_match_the_textbook_model_in_one_pass_or_several(spark, order, max_ngrams):
     draw = random.Random(1)
     corpora = {"aa": [prose(draw, 15, "abcé") for _ in range(6)], "bb": [prose(draw, 15, "cdeЖ") for _ in range(6)]}
     rows = [
         (lang, text) for lang, texts in corpora.items() for text in texts
     ] + [(None, "abc"), ("cc", None), ("dd", "1")]
-    models = fit_language_models(frame(spark, rows, TRAINING), order=order)
-    assert models.languages == ["aa", "bb"]
+    models = fit_language_models(frame(spark, rows, TRAINING), order=order, max_ngrams=max_ngrams)
+    assert models.languages == ["aa", "bb"] and (models.ngrams.n_parts > 1) == (max_ngrams == 500)
 
     texts = [*ODD_TEXTS, "12 ... ́", prose(draw, 9, "abcé"), prose(draw, 9, "CDEж")]
     found = by_id(identify_language(numbered(spark, texts), models))
@@ -76,7 +76,8 @@ def test_an_unknown_language_is_rejected_and_known_ones_at_the_chosen_rate(spark
     alphabets = {"aa": "aaaaabbbccdef", "bb": "defgghhhiiiii"}
     training = [(lang, prose(draw, 30, letters)) for lang, letters in alphabets.items() for _ in range(2000)]
     models = fit_language_models(frame(spark, training, TRAINING), order=3, max_ngrams=600)
-    assert sum(map(sum, (shares > 0 for _, shares, _ in models.models))) <= 600
+    for part in range(models.ngrams.n_parts):
+        assert sum(sum(shares > 0) for _, shares, _ in models.ngrams.load(part, models.languages)) <= 600
 
     texts = [prose(draw, 30, alphabets["aa"]) for _ in range(500)] + [prose(draw, 30, "abcxyz") for _ in range(20)]
     found = by_id(identify_language(numbered(spark, texts), models, reject_rate=0.1))
@@ -99,6 +100,11 @@ def test_ties_repeated_rows_and_clashing_columns(spark):
     assert identify_language(numbered(spark, []), models).collect() == []
 
 
+def test_a_text_longer_than_a_block_is_judged_as_a_whole(spark):
+    models = fit_language_models(frame(spark, [("aa", "ab ab ab"), ("bb", "cd cd cd")], TRAINING))
+    assert identify_language(numbered(spark, ["ab " * 700_000 + "cd " * 710_000]), models).first().language == "bb"
+
+
 def test_nothing_learned_leaves_every_language_undetermined(spark):
     models = fit_language_models(frame(spark, [], TRAINING))
     assert identify_language(numbered(spark, ["text"]), models).first()[2:] == ("und", "und", 0, None, None)

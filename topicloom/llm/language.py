@@ -1,26 +1,32 @@
 """Language identification with one interpolated Kneser-Ney character model per language (Chen and Goodman 1999).
 
-Spark counts and smooths the n-grams of all training texts. The finished models, whose size is
-bounded, are broadcast as sorted hash arrays. A text gets the language under which it costs the
-fewest bits per character, unless that is more than nearly all of the language's own texts cost.
+Spark counts and smooths the n-grams of all training texts, and none is pruned. The models are
+broadcast as sorted hash arrays, in parts of bounded size. A text gets the language under which it costs
+the fewest bits per character, unless that is more than nearly all of the language's own texts cost.
 """
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from topicloom.llm.frames import Fields, add_fields, map_blocks, per_text, whole_text
+from topicloom.kernels import ragged
+from topicloom.llm.frames import Fields, arrow_schema, map_blocks, per_text, unwrap, whole_text, wrap
 from topicloom.llm.kernels.arrays import factorize
 from topicloom.llm.kernels.character_models import CharacterNgrams, HashArrays, hash_arrays
+from topicloom.llm.passes import in_passes
 from topicloom.runtime.sizing import collect_bounded, spread
-from topicloom.runtime.storage import Workspace
+from topicloom.runtime.storage import Workspace, stored
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -29,16 +35,39 @@ CALIBRATION_FOLDS = 10
 _BLOCK_BYTES = 2 << 20
 _BINS_PER_BIT = 500
 _BINS = 20 * _BINS_PER_BIT
+_COSTS = "bits array<double>, n_characters bigint"
 _VERDICT = "language string, best_language string, score double, cross_entropy double, p_value double"
 
 
+@dataclass(frozen=True)
+class NgramTable:
+    """``rows`` of ``(lang, ngram, share)`` for n-grams of all lengths, of which ``max_ngrams`` fit one broadcast.
+
+    Every part has all n-grams of up to ``shared_length`` characters. Longer ones are dealt by that
+    many last characters of their context, so all that bear on one character lie in one part.
+    """
+
+    rows: DataFrame
+    n_parts: int
+    shared_length: int
+    max_ngrams: int
+
+    def load(self, part: int, languages: list[str]) -> list[HashArrays]:
+        """Each language's model within a part. The one after the last has the shared n-grams alone."""
+        context = f"substring(ngram, {-self.shared_length - 1}, {self.shared_length})"
+        wanted = f"length(ngram) <= {self.shared_length} OR pmod(xxhash64(lang, {context}), {self.n_parts}) = {part}"
+        table = collect_bounded(self.rows.where(wanted), self.max_ngrams, "A part of the models")
+        models = (table.filter(pc.equal(table["lang"], lang)).sort_by("ngram") for lang in languages)
+        return [hash_arrays(model["ngram"].combine_chunks(), model["share"].to_numpy()) for model in models]
+
+
 @dataclass(frozen=True)
 class LanguageModels:
-    """Per language, its model and a histogram of the cross-entropies of its own held-back texts."""
+    """The languages' models, and for each a histogram of the cross-entropies of its own held-back texts."""
 
     order: int
     languages: list[str]
-    models: list[HashArrays]
+    ngrams: NgramTable
     calibration: np.ndarray
 
 
@@ -47,8 +76,8 @@ def fit_language_models(
 ) -> LanguageModels:
     """Learn from the whole ``text`` of every row with a ``lang``. Null languages and texts without letters are skipped.
 
-    The models together keep at most ``max_ngrams`` entries, in equal parts per language. The
-    probability of rarer n-grams passes to their shorter contexts. To calibrate, a tenth of the
+    At most ``max_ngrams`` entries are broadcast at a time. Larger models give the same results, in
+    several passes over the texts that they score. To calibrate, a tenth of the
     texts is scored by models of the other nine tenths; the final models then use all of them.
     """
     if order < 1 or not 0 < discount < 1:
@@ -57,15 +86,12 @@ def fit_language_models(
     held_back = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
     with Workspace(training.sparkSession, "languages") as workspace:
         counts = workspace.save(_ngram_counts(spread(texts).withColumn("held_back", held_back), order))
-        sizes = collect_bounded(
-            counts.groupBy("lang").agg(F.sum("n").alias("n")), MAX_LANGUAGES, "The list of languages"
+        names = collect_bounded(counts.select("lang").distinct(), MAX_LANGUAGES, "The list of languages")
+        languages = sorted(names["lang"].to_pylist())
+        final, rehearsal = (
+            _in_parts(stored(_smooth(used, order, discount), "character-models"), max_ngrams)
+            for used in (counts, counts.where(~F.col("held_back")))
         )
-        languages, characters = (column.to_pylist() for column in sizes.sort_by("lang").columns)
-        # Of the n-grams of one length and language, at most x can each make up one x-th of its characters.
-        floors = {lang: n * order * len(languages) / max_ngrams for lang, n in zip(languages, characters)}
-        final = _smooth(counts, floors, order, discount, max_ngrams)
-        floors = {lang: floor * (1 - 1 / CALIBRATION_FOLDS) for lang, floor in floors.items()}
-        rehearsal = _smooth(counts.where(~F.col("held_back")), floors, order, discount, 2 * max_ngrams)
     return LanguageModels(order, languages, final, _calibrate(texts.where(held_back), languages, rehearsal, order))
 
 
@@ -79,9 +105,11 @@ def identify_language(documents: DataFrame, models: LanguageModels, *, reject_ra
     - ``score``: confidence from 0 to 1, which falls with a close runner-up or a rejection
 
     A text that is null or has no letter gets ``und`` twice, score 0 and nulls, as does any text if
-    nothing was learned. Texts are read whole, and repeated rows get equal results.
+    nothing was learned. Texts of any length are read whole, repeated rows get equal results, and no rows give none.
     """
-    return add_fields(spread(documents), _verdict(documents, models, reject_rate))
+    rows = _cross_entropies(documents, models.languages, models.ngrams, models.order)
+    judged = rows.select("row", F.inline(F.array(_verdict(documents, models, reject_rate))))
+    return unwrap(judged, **{name: F.col(name) for name in judged.columns[1:]})
 
 
 def _ngram_counts(texts: DataFrame, order: int) -> DataFrame:
@@ -101,44 +129,60 @@ def _ngram_counts(texts: DataFrame, order: int) -> DataFrame:
     return partial.groupBy("lang", "held_back", "ngram").agg(F.sum("n").alias("n"))
 
 
-def _smooth(
-    counts: DataFrame, floors: dict[str, float], order: int, discount: float, max_ngrams: int
-) -> list[HashArrays]:
-    """One model per language of ``floors``, without the n-grams that occur less often than its floor."""
-    if not floors:
-        return []
+def _smooth(counts: DataFrame, order: int, discount: float) -> DataFrame:
+    """``(lang, ngram, share)``: the discounted probability of every n-gram of every length, given its context."""
     # A shorter n-gram counts once for each distinct character that comes before it.
     longest = counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
     suffixes = longest.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order)))).where("length > 1")
-    extended = suffixes.groupBy("lang", F.right("ngram", "length").alias("ngram")).agg(F.sum("n").alias("n"))
-    shorter = extended.groupBy("lang", F.substr("ngram", F.lit(2)).alias("ngram")).agg(F.sum("n"), F.count("*"))
-    ngrams = longest.withColumn("adjusted", F.col("n")).union(shorter)
+    extended = suffixes.select("lang", F.right("ngram", "length").alias("ngram")).distinct()
+    shorter = extended.groupBy("lang", F.substr("ngram", F.lit(2)).alias("ngram")).count()
 
     context = Window.partitionBy("lang", F.left("ngram", F.length("ngram") - 1))
-    shares = ngrams.withColumn("share", (F.col("adjusted") - discount) / F.sum("adjusted").over(context))
-    floor = F.create_map(*(F.lit(value) for pair in floors.items() for value in pair))[F.col("lang")]
-    table = collect_bounded(shares.where(F.col("n") >= floor).select("lang", "ngram", "share"), max_ngrams, "The model")
-    parts = (table.filter(pc.equal(table["lang"], lang)).sort_by("ngram") for lang in floors)
-    return [hash_arrays(part["ngram"].combine_chunks(), part["share"].to_numpy()) for part in parts]
+    share = (F.col("n") - discount) / F.sum("n").over(context)
+    return longest.union(shorter).select("lang", "ngram", share.alias("share"))
 
 
-def _calibrate(texts: DataFrame, languages: list[str], models: list[HashArrays], order: int) -> np.ndarray:
-    shared = texts.sparkSession.sparkContext.broadcast(models)
+def _in_parts(rows: DataFrame, max_ngrams: int) -> NgramTable:
+    """The shortest n-grams may fill half of a part, and the others on average half of what that leaves."""
+    # One row per length.
+    up_to = np.cumsum([0, *(n for _, n in sorted(rows.groupBy(F.length("ngram")).count().collect()))]).tolist()
+    if up_to[-1] <= max_ngrams:
+        return NgramTable(rows, 1, len(up_to), max_ngrams)
+    shared_length = bisect_right(up_to, max_ngrams // 2) - 1
+    n_parts = math.ceil(2 * (up_to[-1] - up_to[shared_length]) / (max_ngrams - up_to[shared_length]))
+    return NgramTable(rows, n_parts, shared_length, max_ngrams)
+
+
+def _cross_entropies(documents: DataFrame, languages: list[str], table: NgramTable, order: int) -> DataFrame:
+    """The wrapped documents with their ``bits`` per character under each language, and ``n_characters``.
+
+    In all parts but its own, a character costs what the shared n-grams make it cost. A further pass takes that back.
+    """
+
+    def load(part: int) -> tuple[int, list[HashArrays]]:
+        return 1 if part < table.n_parts else 1 - table.n_parts, table.load(part, languages)
+
+    def apply(shared: Broadcast) -> Column:
+        def cost(texts: pa.Array) -> Fields:
+            (weight, models), ngrams = shared.value, CharacterNgrams(texts, order)
+            bits = ragged.to_arrow(weight * ngrams.cross_entropies(models))
+            return {"bits": bits, "n_characters": np.diff(ngrams.bounds)}
+
+        return per_text(lambda: cost, _COSTS, column="row.text", block_bytes=_BLOCK_BYTES)
+
+    scored = in_passes(wrap(spread(documents)), table.n_parts + (table.n_parts > 1), load, apply)
+    total = f"aggregate(passes.bits, array_repeat(0D, {len(languages)}), (a, b) -> zip_with(a, b, (x, y) -> x + y))"
+    return scored.selectExpr("row", f"{total} AS bits", "passes[0].n_characters AS n_characters")
 
-    def own_cost(blocks: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
-        for block in blocks:
-            ngrams = CharacterNgrams(block["text"], order)
-            lettered = np.flatnonzero(np.diff(ngrams.bounds))
-            language = pc.index_in(block["lang"].take(lettered), pa.array(languages, pa.string())).to_numpy()
-            yield {"language": language, "bin": _bin(ngrams.cross_entropies(shared.value)[lettered, language])}
 
+def _calibrate(texts: DataFrame, languages: list[str], table: NgramTable, order: int) -> np.ndarray:
     histogram = np.zeros((len(languages), _BINS))
-    costs = map_blocks(
-        spread(texts), own_cost, "language int, bin int", _BLOCK_BYTES
-    ).groupBy("language", "bin").count()
-    language, bins, n = (column.to_numpy() for column in collect_bounded(costs, histogram.size, "The calibration"))
-    shared.destroy()
-    histogram[language, bins] = n
+    if languages:
+        own = (F.array_position(F.lit(languages), F.col("row.lang")) - 1).cast("int").alias("language")
+        scored = _cross_entropies(texts, languages, table, order).where("n_characters > 0").select(own, "bits")
+        costs = scored.groupBy("language", F.expr(f"least(floor(bits[language] * {_BINS_PER_BIT}), {_BINS - 1})"))
+        language, bins, n = collect_bounded(costs.count(), histogram.size, "The calibration").columns
+        histogram[language.to_numpy(), bins.to_numpy()] = n.to_numpy()
     return histogram
 
 
@@ -151,23 +195,23 @@ def _verdict(documents: DataFrame, models: LanguageModels, reject_rate: float) -
         unknown = F.struct(F.lit(UNDETERMINED), F.lit(UNDETERMINED), F.lit(0.0), F.lit(None), F.lit(None))
         return unknown.cast(f"struct<{_VERDICT}>")
     at_least = np.cumsum(models.calibration[:, ::-1], axis=1)[:, ::-1]
-    shared = documents.sparkSession.sparkContext.broadcast((models.models, (at_least + 1) / (at_least[:, :1] + 1)))
-    order, names = models.order, np.array([*models.languages, UNDETERMINED], object)
+    shared = documents.sparkSession.sparkContext.broadcast((at_least + 1) / (at_least[:, :1] + 1))
+    fields, names = arrow_schema(_VERDICT), np.array([*models.languages, UNDETERMINED], object)
 
-    def identify(texts: pa.Array) -> Fields:
-        (arrays, p_values), ngrams = shared.value, CharacterNgrams(texts, order)
-        bits, characters = ngrams.cross_entropies(arrays), np.diff(ngrams.bounds)
+    def identify(costs: pa.Array, n_characters: pa.Array) -> pa.Array:
+        bits, characters = costs.flatten().to_numpy().reshape(-1, len(names) - 1), n_characters.to_numpy()
         best, least, letterless = bits.argmin(axis=1), bits.min(axis=1), characters == 0
-        p_value = p_values[best, _bin(least)]
+        p_value = shared.value[best, _bin(least)]
         rejected = letterless | (p_value < reject_rate)
         # Characters are far from independent, so the evidence is taken to grow with the root of their number.
         posterior = 1 / np.exp2((least[:, None] - bits) * np.sqrt(characters)[:, None]).sum(axis=1)
-        return {
+        verdict = {
             "language": names[np.where(rejected, -1, best)],
             "best_language": names[np.where(letterless, -1, best)],
             "score": np.where(rejected, p_value, 1) * posterior * ~letterless,
             "cross_entropy": pa.array(least, mask=letterless),
             "p_value": pa.array(p_value, mask=letterless),
         }
+        return pa.RecordBatch.from_pydict(verdict, fields).to_struct_array()
 
-    return per_text(lambda: identify, _VERDICT, block_bytes=_BLOCK_BYTES)
+    return F.arrow_udf(identify, StructType.fromDDL(_VERDICT))("bits", "n_characters")
