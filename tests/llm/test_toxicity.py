@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
 from collections import Counter
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, prose, sample_rows
 from topicloom.llm.kernels.fuzzy_lexicon import FuzzyLexicon
 from topicloom.llm.queries import toxicity_scores
-from topicloom.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from topicloom.llm.toxicity import LexiconRules, ToxicityModel, fit_toxicity_model, score_toxicity
 
 LABELLED = "text string, toxic int"
 
@@ -28,29 +29,66 @@ def edit_distance(a: str, b: str) -> int:
     return min(edit_distance(a[1:], b) + 1, edit_distance(a, b[1:]) + 1, edit_distance(a[1:], b[1:]) + (a[0] != b[0]))
 
 
+def closest(word: str, terms: list[str], max_edits: int) -> tuple[int, int]:
+    found = []
+    for index, term in enumerate(terms):
+        if term.endswith("*"):
+            edits = min(edit_distance(word[:end], term[:-1]) for end in range(len(word) + 1))
+            found += [(edits, index)] * (edits <= min(max_edits, len(term[:-1]) // 7))
+        else:
+            found += [(edits := edit_distance(word, term), index)] * (edits <= min(max_edits, len(term) // 4))
+    return min(found, default=(0, -1))
+
+
+def plain_verdict(tokens: list[str], model: ToxicityModel) -> tuple[list[tuple], float]:
+    """The hits and the score of a text of words and quotation marks, one word at a time."""
+    terms, words, marks, hits = sorted(model.terms, key=lambda term: (-model.terms[term], term)), [], [], []
+    for token in tokens:
+        marks.append(len(words)) if token == '"' else words.append(token.lower())
+    for at, word in enumerate(words):
+        edits, term = closest(word, terms, model.max_edits)
+        if term < 0 or word in model.harmless:
+            continue
+        quotes = zip(marks[::2], marks[1::2])
+        quoted = any(first <= at < end and min(at - first, end - at - 1) <= 8 for first, end in quotes)
+        reported, addressed = "said" in words[max(at - 8, 0) : at], "you" in words[max(at - 8, 0) : at + 9]
+        factor = 0.2 if quoted and (reported or not addressed) else 1.5 if addressed else 1
+        hits.append((at, word, terms[term], edits, model.terms[terms[term]] * 0.7**edits * factor * 0.4**reported))
+    features = 1, math.log(sum(hit[-1] for hit in hits) + 0.05), math.log(len(words) / 100 + 1)
+    return hits, 1 / (1 + math.exp(-sum(a * b for a, b in zip(features, model.coefficients))))
+
+
 @settings(max_examples=300, deadline=None)
 @given(
-    terms=st.lists(st.text("abé", min_size=1, max_size=9) | st.text("abé", min_size=1, max_size=4).map("{}*".format)),
+    terms=st.lists(st.text("abé", min_size=1, max_size=9) | st.text("abé", min_size=1, max_size=9).map("{}*".format)),
     words=st.lists(st.text("aabbéx", max_size=10), max_size=30),
     max_edits=st.integers(0, 2),
 )
 def test_automaton_finds_the_closest_term_like_brute_force(terms, words, max_edits):
-    def closest(word: str) -> tuple[int, int]:
-        found = [(0, i) for i, term in enumerate(terms) if term.endswith("*") and word.startswith(term[:-1])]
-        distances = [(edit_distance(word, term), i) for i, term in enumerate(terms) if not term.endswith("*")]
-        found += [(edits, i) for edits, i in distances if edits <= min(max_edits, len(terms[i]) // 4)]
-        return min(found, default=(0, -1))
-
     words += [term[:2] + term[3:] for term in terms] + [term + "x" for term in terms]
     term, edits = FuzzyLexicon(terms, max_edits).match(pa.array(words, pa.string()))
-    assert list(zip(edits, term)) == list(map(closest, words))
+    assert list(zip(edits, term)) == [closest(word, terms, max_edits) for word in words]
+
+
+def test_hits_context_factors_and_scores_match_a_plain_reading(spark):
+    model, draw = ToxicityModel({"nitwit": 0.9, "blockhead*": 0.6, "dolt": 0.5}, harmless=("bolt",)), random.Random(3)
+    tokens = ["Nitwit", "nitwt", "blokheaded", "blockheads", "dolt", "bolt", "said", "you", '"', '"', *["and"] * 14]
+    texts = [draw.choices(tokens, k=draw.randrange(70)) for _ in range(300)]
+    found = by_id(score_toxicity(numbered(spark, map(" ".join, texts)), model))
+    for doc_id, (hits, score) in enumerate(plain_verdict(text, model) for text in texts):
+        assert [tuple(hit.values()) for hit in found[doc_id]["hits"]] == [*map(pytest.approx, hits)]
+        assert found[doc_id]["score"] == pytest.approx(score)
 
 
 def test_misspellings_count_and_quotations_do_not(spark):
     model = ToxicityModel({"nitwit": 1.0, "blockhead*": 1.0, "dolt": 1.0}, harmless=("bolt",))
     abuse = ["what a NITWIT!", "such a n1twit", "you nitwt", "you, n!twit", "blockheaded again", 'a " and then nitwit']
     abuse += [
-        '"fine" nitwit "fine"', "he said so, you nitwit, you dolt", prose(random.Random(1), 50_000, "xyz") + " dolt"
+        '"fine" nitwit "fine"',
+        "he said so, you nitwit, you dolt",
+        "you blokheaded fool",
+        '"you nitwit"',
+        prose(random.Random(1), 50_000, "xyz") * 16 + " dolt",
     ]
     innocent = [
         'He said "you nitwit" and left', "She wrote “nitwit”", "«dolt»", "the word dolt is rude", "tighten the bolt"
@@ -73,6 +111,28 @@ def test_the_lexicon_is_learned_without_the_rare_words_of_copied_texts(spark):
     assert [found[doc_id]["score"] >= 0.5 for doc_id in range(5)] == [True, True, False, False, False]
 
 
+def test_every_qualifying_word_is_learned_or_the_fit_is_refused(spark):
+    insults = ["zq", "z" * 50, *(f"{number:x}g" for number in range(12_000))]
+    labelled = frame(spark, [(" ".join(insults), 1)] * 3 + [("fine", 0)], LABELLED)
+    assert set(insults) <= fit_toxicity_model(labelled).terms.keys()
+    with pytest.raises(ValueError, match="more than 100 rows"):
+        fit_toxicity_model(labelled, LexiconRules(max_words=100))
+
+
+def test_held_out_accuracy_holds_when_every_insult_is_misspelled(spark):
+    draw, insults = random.Random(4), ["nitwit", "numbskull", "blockheaded", "blockheads"]
+
+    def text(toxic: int, misspelled: bool) -> str:
+        insult = draw.choice(insults)
+        at = draw.randrange(len(insult))
+        written = insult[:at] + draw.choice(["", "0", "q" + insult[at]]) + insult[at + 1 :] if misspelled else insult
+        return f"{prose(draw, 30)} {written * toxic} {prose(draw, 30)}"
+
+    model = fit_toxicity_model(frame(spark, [(text(i % 2, False), i % 2) for i in range(600)], LABELLED))
+    found = by_id(score_toxicity(numbered(spark, [text(i % 2, True) for i in range(400)]), model))
+    assert sum((row["score"] >= 0.5) == doc_id % 2 for doc_id, row in found.items()) >= 0.97 * 400
+
+
 def test_query_is_accurate_on_held_out_labels(spark, corpus_dir):
     found = by_id(toxicity_scores(spark, corpus_dir))
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in found.items())

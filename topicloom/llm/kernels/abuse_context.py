@@ -43,13 +43,17 @@ class Passages:
         self._marks = np.flatnonzero(np.frombuffer(data, np.uint8) == ord('"'))
 
     def context_factors(self, places: np.ndarray) -> np.ndarray:
-        """For the words at these places, a factor that is below 1 for quotation and above 1 for direct abuse."""
+        """For the words at these places, a factor that is below 1 for quotation and above 1 for direct abuse.
+
+        Quotation marks alone do not excuse a word that addresses the reader: someone must be reported to have said it.
+        """
         text = np.searchsorted(self.words.bounds, places, side="right") - 1
         first = np.maximum(places - WINDOW_WORDS, self.words.bounds[text])
         end = np.minimum(places + WINDOW_WORDS + 1, self.words.bounds[text + 1])
         quoted, reported = self._quoted(places, text), self._holds(REPORTING_WORDS, first, places)
-        addressed = self._holds(ADDRESSING_WORDS, first, end) & ~quoted
-        return np.where(quoted, QUOTED, 1) * np.where(reported, REPORTED, 1) * np.where(addressed, ADDRESSED, 1)
+        addressed = self._holds(ADDRESSING_WORDS, first, end)
+        excused = quoted & (reported | ~addressed)
+        return np.select([excused, addressed], [QUOTED, ADDRESSED], 1) * np.where(reported, REPORTED, 1)
 
     def _quoted(self, places: np.ndarray, text: np.ndarray) -> np.ndarray:
         """Whether a word lies between a pair of marks, one of them within its window."""

@@ -16,14 +16,14 @@ from topicloom.llm.kernels.arrays import distinct, find
 from topicloom.llm.kernels.words import code_points
 
 STEM_MARK = "*"
-# A term may be misspelled once for every so many letters.
-LETTERS_PER_EDIT = 4
+# A term may be misspelled once for every so many letters. A stem needs more, since any ending may follow it.
+LETTERS_PER_EDIT, STEM_LETTERS_PER_EDIT = 4, 7
 
 _DEAD, _START, _UNKNOWN = 0, 1, -1
 
 
 class FuzzyLexicon:
-    """Terms in order of priority. One that ends in ``*`` is a stem, and matches the words that begin exactly so."""
+    """Terms in order of priority. One that ends in ``*`` is a stem, and matches the words that begin so."""
 
     def __init__(self, terms: Sequence[str], max_edits: int) -> None:
         self._alphabet = distinct(np.array([ord(letter) for term in terms for letter in term], np.uint32))
@@ -58,18 +58,20 @@ class FuzzyLexicon:
 
     def _insert(self, index: int, term: str, max_edits: int) -> None:
         is_stem = term.endswith(STEM_MARK)
-        allowed = 0 if is_stem else min(max_edits, len(term) // LETTERS_PER_EDIT)
+        allowed = min(max_edits, (len(term) - 1) // STEM_LETTERS_PER_EDIT if is_stem else len(term) // LETTERS_PER_EDIT)
         path = [0]
         for letter in np.searchsorted(self._alphabet, list(map(ord, term.removesuffix(STEM_MARK)))).tolist():
             if letter not in self._children[path[-1]]:
                 self._children[path[-1]][letter] = self._new_node()
             path.append(self._children[path[-1]][letter])
+        if is_stem:
+            if path[-1] not in self._any_ending:
+                ending = self._new_node()
+                self._any_ending |= {path[-1]: ending, ending: ending}
+            path.append(self._any_ending[path[-1]])
         for node in path:
             self._edits_below[node] = max(self._edits_below[node], allowed)
-        if is_stem and path[-1] not in self._any_ending:
-            ending = self._new_node()
-            self._any_ending |= {path[-1]: ending, ending: ending}
-        self._accepts.setdefault(self._any_ending[path[-1]] if is_stem else path[-1], (index, allowed))
+        self._accepts.setdefault(path[-1], (index, allowed))
 
     def _new_node(self) -> int:
         self._children.append({})
@@ -80,7 +82,7 @@ class FuzzyLexicon:
         reached = []
         for node, edits in self._states[source].items():
             if self._any_ending.get(node) == node:
-                reached.append((node, 0))
+                reached.append((node, edits))
             if letter in self._children[node]:
                 reached.append((self._children[node][letter], edits))
             if edits < self._edits_below[node]:  # The letter is an extra one, or stands for another.

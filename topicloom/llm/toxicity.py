@@ -28,7 +28,6 @@ from topicloom.runtime.storage import Workspace
 
 EDIT_FACTOR = 0.7
 STEM_LETTERS = (4, 5, 6, 7)
-SHORTEST_TERM, LONGEST_TERM = 3, 40
 CALIBRATION_FOLDS = 4
 # A term's weight is its precision after adding this many clean uses, so little support means little weight.
 DOUBT = 5
@@ -44,7 +43,8 @@ _VERDICT = f"score double, evidence double, n_words bigint, hits {_HITS}"
 class ToxicityModel:
     """Lower-case ``terms`` with their weights, and ``harmless`` words that are never taken for misspelled terms.
 
-    A term that ends in ``*`` is a stem. Any other may be ``max_edits`` edits off, but only one per four letters.
+    A term that ends in ``*`` is a stem. A match may be ``max_edits`` edits off, but only one per
+    four letters of a word, or seven of a stem.
     """
 
     terms: Mapping[str, float]
@@ -57,13 +57,13 @@ class ToxicityModel:
 class LexiconRules:
     """A term needs ``min_uses`` in toxic texts, which must be the share ``min_precision`` of all its uses.
 
-    The best-supported ``max_terms`` and ``max_harmless`` words are kept, which bounds the broadcast model.
+    Every word that qualifies is kept. The model is broadcast, so fitting fails if the terms, or the
+    harmless words that resemble them, outnumber ``max_words``.
     """
 
     min_uses: int = 3
     min_precision: float = 0.8
-    max_terms: int = 10_000
-    max_harmless: int = 200_000
+    max_words: int = 5_000_000
 
 
 def fit_toxicity_model(labelled: DataFrame, rules: LexiconRules = LexiconRules()) -> ToxicityModel:
@@ -90,8 +90,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     - ``evidence``: the sum of their weights, and ``n_words``
     - ``score``: the probability that the text is toxic
 
-    A null or empty text has no hits and gets the low score of a short clean one. Texts are read
-    whole, and repeated rows get equal results. Of terms that are equally close, the heaviest counts.
+    A null or empty text has no hits and gets the low score of a short clean one. Texts of any length
+    are read whole, repeated rows get equal results, and no rows give none. Of terms that are equally
+    close, the heaviest counts.
     """
     return add_fields(spread(documents), _verdict(documents, model))
 
@@ -104,8 +105,7 @@ def _candidate_terms(words: Words) -> Iterator[tuple[pa.Array, np.ndarray, np.nd
     pairs = distinct(ragged.owners(words.counts) << 32 | words.ids)
     text, word = pairs >> 32, pairs & 0xFFFFFFFF
     letters = pc.utf8_length(words.vocabulary).to_numpy()[word]
-    usable = (letters >= SHORTEST_TERM) & (letters <= LONGEST_TERM)
-    yield words.vocabulary, text[usable], word[usable]
+    yield words.vocabulary, text[letters > 0], word[letters > 0]
     for length in STEM_LETTERS:
         stems = pc.utf8_replace_slice(words.vocabulary, length, 1 << 30, STEM_MARK).dictionary_encode()
         yield stems.dictionary, text[letters > length], stems.indices.to_numpy()[word[letters > length]]
@@ -136,18 +136,17 @@ def _totals(counts: DataFrame, *keys: str) -> DataFrame:
 def _learn_lexicon(counts: DataFrame, texts: DataFrame, rules: LexiconRules) -> ToxicityModel:
     totals, n_toxic, n_all = _totals(counts, "term"), F.col("n_toxic"), F.col("n_toxic") + F.col("n_clean")
     precise = totals.where((n_toxic >= rules.min_uses) & (n_toxic >= rules.min_precision * n_all))
-    ranked = precise.select(
-        "term", (n_toxic / (n_all + DOUBT)).alias("weight"), n_toxic
-    ).orderBy(F.desc("n_toxic"), "term")
-    model = ToxicityModel(_without_bystanders(ranked.limit(rules.max_terms).toArrow(), texts.where("toxic")))
+    weighed = precise.select("term", (n_toxic / (n_all + DOUBT)).alias("weight"), n_toxic)
+    candidates = collect_bounded(weighed, rules.max_words, "The lexicon")
+    model = ToxicityModel(_without_bystanders(candidates, texts.where("toxic")))
 
     def look_alikes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = FuzzyLexicon(list(model.terms), model.max_edits)
         return (batch.filter(lexicon.match(batch["term"])[0] >= 0) for batch in batches)
 
     innocent = totals.where(~F.col("term").endswith(STEM_MARK) & (2 * n_toxic <= n_all))
-    harmless = innocent.mapInArrow(look_alikes, innocent.schema).orderBy(F.desc("n_clean"), "term")
-    return replace(model, harmless=tuple(harmless.limit(rules.max_harmless).toArrow()["term"].to_pylist()))
+    harmless = collect_bounded(innocent.mapInArrow(look_alikes, innocent.schema), rules.max_words, "The harmless words")
+    return replace(model, harmless=tuple(sorted(harmless["term"].to_pylist())))
 
 
 def _without_bystanders(candidates: pa.Table, toxic_texts: DataFrame) -> dict[str, float]:
@@ -207,9 +206,8 @@ def _fit_curve(scored: DataFrame) -> tuple[float, float, float]:
 def _verdict(documents: DataFrame, model: ToxicityModel) -> Column:
     ranked = sorted(model.terms, key=lambda term: (-model.terms[term], term))
     tables = (ranked, np.array([model.terms[term] for term in ranked]), pa.array(model.harmless, pa.large_string()))
-    shared, coefficients, max_edits = documents.sparkSession.sparkContext.broadcast(
-        tables
-    ), model.coefficients, model.max_edits
+    shared = documents.sparkSession.sparkContext.broadcast(tables)
+    coefficients, max_edits = model.coefficients, model.max_edits
 
     def start_task() -> Callable[[pa.Array], Fields]:
         terms, term_weights, harmless = shared.value
