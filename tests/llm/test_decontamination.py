@@ -3,8 +3,10 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, prose, sample_rows
 from topicloom.llm.decontamination import drop_contaminated, find_contamination
-from topicloom.llm.kernels.suffix_array import suffix_array
+from topicloom.llm.kernels.suffix_array import Shard, suffix_array
+from topicloom.llm.kernels.words import ALPHANUMERIC, split_words
 from topicloom.llm.queries import benchmark_overlap
 
 ITEMS = "item_id bigint, text string"
@@ -52,7 +55,9 @@ def test_matches_agree_with_brute_force_in_one_block_or_several(spark, block_byt
     rows = by_id(found)
     for doc_id, text in enumerate(texts):
         row, expected = rows[doc_id], maximal_matches(text, items, 5)
-        assert {tuple(match.values()) for match in row["matches"]} == expected
+        per_item = filter(None, (maximal_matches(text, [item], 5) for item in items))
+        longest = {min(matches, key=lambda match: (-match[1], match[0], match[3])) for matches in per_item}
+        assert {tuple(match.values()) for match in row["matches"]} == longest
         assert row["n_words"] == len(words_of(text))
         assert row["n_hit"] == len({start + i for start, length, _, _ in expected for i in range(length)})
         assert row["longest_match"] == max((length for _, length, _, _ in expected), default=0)
@@ -69,6 +74,21 @@ def test_a_quote_at_the_end_of_a_text_longer_than_a_shard_is_found(spark):
     assert rows[2]["matches"][0]["start"] == 500_000
 
 
+def test_a_header_that_all_items_share_and_a_page_repeats_takes_little_memory(spark):
+    header = "answer the following question with one of the four given letters"
+    items = [(number, f"{header} q{number}") for number in range(2_000)]
+    page = f"{header} filler " * 2_000 + f"{header} q7"
+    shard, queries = (split_words(pa.array(texts), ALPHANUMERIC) for texts in ([page], [text for _, text in items]))
+    tracemalloc.start()
+    Shard(shard).matches(queries, 10)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 * (len(shard.ids) + len(queries.ids))
+
+    row = find_contamination(numbered(spark, [page]), frame(spark, items, ITEMS)).first()
+    assert (row.n_hit, len(row.matches), len(row.item_ids), row.longest_match) == (2_001 * 11 + 1, 2_000, 2_000, 12)
+
+
 def test_query_agrees_with_a_window_lookup(spark, corpus_dir):
     windows = {}
     for item in sample_rows(corpus_dir, "benchmark"):

@@ -1,8 +1,8 @@
 """Finding and removing training documents that quote a benchmark, with suffix arrays.
 
 Each task builds a word-level suffix array per shard of a few megabytes and binary-searches every
-suffix of every benchmark item in it. The corpus is never shuffled. The benchmark is broadcast in
-blocks of bounded size, with one pass over the corpus per block.
+suffix of every benchmark item in it. The benchmark is broadcast in
+blocks of bounded size, with one pass over the corpus per block. Only the matches are kept between passes.
 
 Words are runs of digits, a-z and non-ASCII characters, after lowering A-Z.
 """
@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from topicloom.llm.frames import Fields, per_text, unwrap, whole_text, wrap
 from topicloom.llm.kernels.suffix_array import Shard
 from topicloom.llm.kernels.words import ALPHANUMERIC, split_words
+from topicloom.llm.passes import in_passes
 from topicloom.runtime.sizing import spread
-from topicloom.runtime.storage import checkpoint
 
 WINDOW = 10
 SHARD_BYTES = 2 << 20
 BENCHMARK_BLOCK_BYTES = 8 << 20
 
+_SPANS = "array<struct<start: bigint, length: bigint>>"
 _MATCHES = "array<struct<start: bigint, length: bigint, item_id: string, item_start: bigint>>"
 
 
@@ -37,19 +38,20 @@ def find_contamination(
     """Add to every row what it shares with the items ``(item_id, text)``, in place of columns with the same names.
 
     - ``n_words``, and ``n_hit``: the words inside any match
-    - ``matches``: every verbatim match that cannot be extended, as ``(start, length, item_id, item_start)``
-      in words from 0. A match has ``window`` words or more, or is a whole shorter item.
+    - ``matches``: the longest verbatim match with each item, as ``(start, length, item_id, item_start)``
+      in words from 0, the earliest on ties. A match has ``window`` words or more, or is a whole shorter item.
     - ``longest_match``: the greatest length among them, or 0
     - ``item_ids``: the distinct ids of the matched items, sorted as strings
 
     Null and empty texts have no words and match nothing, on either side. An item without an id
     matches but is not among ``item_ids``. Repeated items count once; repeated documents each get their row.
+    Texts of any length are searched whole. An empty benchmark matches nothing, and no documents give no rows.
     """
     found = _match(documents, benchmark, window, block_bytes)
     return unwrap(
         found,
         n_words=F.col("n_words"),
-        n_hit=_covered_words(F.col("matches")),
+        n_hit=_covered_words(F.col("spans")),
         matches=F.col("matches"),
         longest_match=F.coalesce(F.array_max("matches.length"), F.lit(0)),
         item_ids=F.sort_array(F.array_distinct(F.array_compact("matches.item_id"))),
@@ -64,7 +66,7 @@ def drop_contaminated(
 
 
 def _match(documents: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    """The wrapped documents with ``n_words`` and their sorted ``matches`` in all blocks of the benchmark."""
+    """The wrapped documents with ``n_words``, and their sorted ``spans`` and ``matches`` in the whole benchmark."""
     if window < 1:
         raise ValueError("A window has at least one word")
     items = benchmark.select(F.col("item_id").cast("string"), whole_text()).distinct()
@@ -72,15 +74,12 @@ def _match(documents: DataFrame, benchmark: DataFrame, window: int, block_bytes:
     n_blocks = math.ceil(size / block_bytes)
     block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
 
-    rows = wrap(spread(documents)).withColumn("matches", F.array().cast(_MATCHES))
-    for block in range(n_blocks):
-        shared = documents.sparkSession.sparkContext.broadcast(items.where(block_of_item == block).toArrow())
-        found = rows.select("row", F.col("matches").alias("earlier"), F.inline(F.array(_search(shared, window))))
-        rows = found.select("row", "n_words", F.sort_array(F.concat("earlier", "matches")).alias("matches"))
-        if block < n_blocks - 1:
-            rows = checkpoint(rows)
-            shared.destroy()
-    return rows
+    def load(block: int) -> pa.Table:
+        return items.where(block_of_item == block).toArrow()
+
+    found = in_passes(wrap(spread(documents)), n_blocks, load, lambda block: _search(block, window))
+    lists = (F.sort_array(F.flatten(f"passes.{name}")).alias(name) for name in ("spans", "matches"))
+    return found.select("row", F.col("passes.n_words")[0].alias("n_words"), *lists)
 
 
 def _search(items: Broadcast[pa.Table], window: int) -> Column:
@@ -90,16 +89,23 @@ def _search(items: Broadcast[pa.Table], window: int) -> Column:
 
         def search(texts: pa.Array) -> Fields:
             words = split_words(texts, ALPHANUMERIC, fold_case=True)
-            document, start, length, item, item_start = Shard(words).maximal_matches(item_words, window).T
-            matches = pa.StructArray.from_arrays(
-                [start, length, item_ids.take(item), item_start], ["start", "length", "item_id", "item_start"]
-            )
-            bounds = np.searchsorted(document, np.arange(len(texts) + 1))
-            return {"n_words": words.counts, "matches": pa.ListArray.from_arrays(bounds, matches)}
+            merged, longest = Shard(words).matches(item_words, window)
+            text, start, length = merged.T
+            spans = _per_text(text, len(texts), start=start, length=length)
+            text, start, length, item, item_start = longest.T
+            located = {"start": start, "length": length, "item_id": item_ids.take(item), "item_start": item_start}
+            return {"n_words": words.counts, "spans": spans, "matches": _per_text(text, len(texts), **located)}
 
         return search
 
-    return per_text(start_task, f"n_words bigint, matches {_MATCHES}", column="row.text", block_bytes=SHARD_BYTES)
+    schema = f"n_words bigint, spans {_SPANS}, matches {_MATCHES}"
+    return per_text(start_task, schema, column="row.text", block_bytes=SHARD_BYTES)
+
+
+def _per_text(text: np.ndarray, n_texts: int, **fields: np.ndarray | pa.Array) -> pa.ListArray:
+    """Rows that are sorted by their text, as one list of structs per text."""
+    rows = pa.StructArray.from_arrays(fields.values(), fields.keys())
+    return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(n_texts + 1)), rows)
 
 
 def _covered_words(matches: Column) -> Column:

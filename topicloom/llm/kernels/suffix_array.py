@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pyarrow.compute as pc
 
 from topicloom.kernels import ragged
-from topicloom.llm.kernels.arrays import run_starts
+from topicloom.llm.kernels.arrays import run_starts, runs
 from topicloom.llm.kernels.words import Words
 
 
@@ -40,10 +42,11 @@ class Shard:
         self._text = np.insert(words.ids, words.bounds[1:], len(words.vocabulary) + np.arange(documents))
         self._suffixes = suffix_array(self._text)
 
-    def maximal_matches(self, items: Words, window: int) -> np.ndarray:
-        """Sorted rows ``(document, start, length, item, item_start)``, counted in words.
+    def matches(self, items: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted ``(document, start, length)`` of all matches merged, and ``(..., item, item_start)`` of the longest.
 
-        A match cannot be extended at either end, and is ``window`` words or more, or a whole shorter item.
+        A match is ``window`` words or more, or a whole shorter item. A document keeps one per item,
+        the earliest on ties, so memory does not grow with how often it repeats what the items share.
         """
         query = pc.index_in(items.vocabulary, self._vocabulary).fill_null(-1).to_numpy()[items.ids]
         item, place = ragged.owners(items.counts), ragged.places(items.counts)
@@ -53,20 +56,30 @@ class Shard:
 
         # Walking an item backwards, a match is one word longer than the match of the next suffix one word on.
         matched_by, lengths = np.full(len(self._text), -1), np.zeros(len(self._text), np.int64)
-        matches = [np.empty((0, 3), np.int64)]
-        for suffix, first, end in zip(found[::-1], low[::-1], high[::-1]):
-            at = self._suffixes[first:end]
-            continues = (matched_by[at + 1] == suffix + 1) & (remaining[suffix] > 1)
-            lengths[at] = np.where(continues, lengths[at + 1] + 1, needed[suffix])
-            matched_by[at] = suffix
-            begins = at[self._text[at - 1] != query[suffix - 1]] if place[suffix] else at
-            if len(begins):
-                matches.append(np.column_stack([begins, lengths[begins], np.full(len(begins), suffix)]))
-
-        rows = np.concatenate(matches)
-        at, length, suffix = rows[np.lexsort(rows.T[::-1])].T
-        document = np.searchsorted(self._bounds, at, side="right") - 1
-        return np.column_stack([document, at - self._bounds[document], length, item[suffix], place[suffix]])
+        reach, longest = np.zeros(len(self._text), np.int64), [np.empty((0, 4), np.int64)]
+        for _, ranges in groupby(zip(found[::-1], low[::-1], high[::-1]), key=lambda entry: item[entry[0]]):
+            best = longest[0]
+            for suffix, first, end in ranges:
+                at = self._suffixes[first:end]
+                continues = (matched_by[at + 1] == suffix + 1) & (remaining[suffix] > 1)
+                lengths[at] = np.where(continues, lengths[at + 1] + 1, needed[suffix])
+                matched_by[at] = suffix
+                begins = at[self._text[at - 1] != query[suffix - 1]] if place[suffix] else at
+                if len(begins):
+                    reach[begins] = np.maximum(reach[begins], begins + lengths[begins])
+                    new = [self._document(begins), begins, lengths[begins], np.full(len(begins), suffix)]
+                    best = _longest_per_document(np.concatenate([np.column_stack(new), best]))
+            longest.append(best)
+
+        starts, ends = runs(np.maximum.accumulate(reach) > np.arange(len(reach)), self._bounds)
+        spans = [self._document(starts), starts - self._bounds[self._document(starts)], ends - starts]
+        rows = np.concatenate(longest)
+        document, at, length, suffix = rows[np.lexsort(rows.T[::-1])].T
+        located = [document, at - self._bounds[document], length, item[suffix], place[suffix]]
+        return np.column_stack(spans), np.column_stack(located)
+
+    def _document(self, at: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._bounds, at, side="right") - 1
 
     def _search(self, query: np.ndarray, starts: np.ndarray, needed: np.ndarray) -> tuple[np.ndarray, ...]:
         """The query suffixes whose first ``needed`` words occur, each with its range of the suffix array."""
@@ -90,3 +103,9 @@ class Shard:
             high[searching[~below]] = middle[~below]
             searching = searching[low[searching] < high[searching]]
         return low
+
+
+def _longest_per_document(rows: np.ndarray) -> np.ndarray:
+    """Of rows that begin ``(document, start, length)``; ties go to the least start, then to the earlier row."""
+    rows = rows[np.lexsort([rows[:, 1], -rows[:, 2], rows[:, 0]])]
+    return rows[run_starts(rows[:, 0])]
