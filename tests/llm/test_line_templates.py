@@ -19,14 +19,6 @@ def brute_force(texts: list[str | None], rules: TemplateRules) -> list[str | Non
         masked = ["<*>" if re.search("[0-9@]|://", token) else token for token in raw]
         return (len(raw), *masked[: rules.depth]), masked if set(masked) != {"<*>"} else raw
 
-    def stretches(line: str) -> list[tuple]:
-        leaf, tokens = parse(line)
-        count = sum(
-            (len(tokens) - fields) / max(len(tokens), 1) >= rules.similarity for fields in range(len(tokens) + 1)
-        )
-        rest = tokens[rules.depth :]
-        return [(leaf, i, *rest[i * len(rest) // count : (i + 1) * len(rest) // count]) for i in range(count)]
-
     def template(line: str) -> tuple:
         leaf, tokens = parse(line)
         counts = [support[leaf, field] for field in enumerate(tokens)]
@@ -35,9 +27,9 @@ def brute_force(texts: list[str | None], rules: TemplateRules) -> list[str | Non
         return tuple(token if agreed or not similar else "<*>" for token, agreed in zip(tokens, agrees))
 
     lines = [(text, line) for text in texts if text for line in text.split("\n")]
-    seen = Counter(stretch for _, line in lines for stretch in stretches(line))
-    candidates = [parse(line) for _, line in lines if any(seen[s] >= rules.min_documents for s in stretches(line))]
-    support = Counter((leaf, field) for leaf, tokens in candidates for field in enumerate(tokens))
+    support = Counter(
+        (leaf, field) for _, line in lines for leaf, tokens in [parse(line)] for field in enumerate(tokens)
+    )
     holders = defaultdict(dict)
     for text, line in lines:
         holders[template(line)][text] = True
@@ -85,6 +77,14 @@ def test_random_lines_match_brute_force_using_built_in_functions_only(spark, mon
         assert not re.search("Python|Pandas|InArrow", rows._jdf.queryExecution().optimizedPlan().toString())
 
 
+def test_lines_whose_variable_fields_lie_in_different_places_share_a_template(spark):
+    texts = ["at the 1 of ten 2 on it", "at the 3 of ten 4 on it", "at the 5 of ten 6 on it"]
+    texts += ["at the end of ten 7 on it", "at the 8 of ten days on it"]
+    rules = TemplateRules(similarity=0.85)
+    rows = by_id(find_template_lines(numbered(spark, texts), rules))
+    assert [rows[doc_id]["text"] for doc_id in range(5)] == brute_force(texts, rules) == [""] * 5
+
+
 def test_query_matches_brute_force(spark, sample_dir):
     documents, rows = sample_rows(sample_dir, "documents"), by_id(texts_without_boilerplate(spark, sample_dir))
     expected = brute_force([document["text"] for document in documents], TemplateRules())

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,15 @@ def write_folder(spark, folder: Path, documents: list[tuple], good_ids: list[int
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def odd_folder(spark, tmp_path_factory) -> str:
+    """The last text is longer than a block, and ends in a benchmark item."""
+    draw = random.Random(3)
+    repeated, unnamed, long = prose(draw, 80), prose(draw, 80), prose(draw, 800_000)
+    documents = [(1, repeated), (1, repeated), (None, unnamed), (2, None), (3, ""), (4, long)]
+    return write_folder(spark, tmp_path_factory.mktemp("odd"), documents, [1, 4], [long[-200:]])
+
+
 @pytest.fixture
 def seen(monkeypatch) -> dict[str, list]:
     """The rows that each stage is given during a run."""
@@ -62,5 +72,39 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         assert tokens == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
 
 
+def test_one_whole_text_of_many_near_copies_stays_and_shared_footers_still_go(spark):
+    draw, footer = random.Random(2), "All rights reserved by the authors"
+    article = [prose(draw, 41).split() for _ in range(5)]
+
+    def near_copy(number):
+        changed = [*map(list, article)]
+        changed[number % 5][10 + number] = "changed"
+        return "\n".join(map(" ".join, changed))
+
+    bodies = [prose(draw, 60) for _ in range(5)] + [near_copy(number) for number in range(9)]
+    docs = frame(spark, [(doc_id, f"{body}\n{footer}") for doc_id, body in enumerate(bodies)])
+    kept = corpus_pipeline.remove_near_duplicates(spark, corpus_pipeline.remove_boilerplate(spark, docs, ""), "")
+    assert sorted(kept.collect()) == [(0, f"{bodies[0]}\n{footer}"), *[*enumerate(bodies)][1:6]]
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept_ids"),
+    [
+        ("quality_rules", [None, 1, 1, 4]),
+        ("line_dedup", [None, 1, 1, 2, 3, 4]),
+        ("ngram_jaccard_join", [None, 1, 2, 3, 4]),
+        ("benchmark_decontamination", [None, 1, 1, 2, 3]),
+        ("best_fit_packing", [None, 1, 1, 2, 3, 4]),
+    ],
+)
+def test_a_stage_takes_nulls_long_texts_repeated_rows_and_clashing_columns(spark, odd_folder, stage, kept_ids):
+    docs = spark.read.parquet(f"{odd_folder}/documents.parquet")
+    docs = docs.selectExpr("*", "map(1, 2) AS row", "NULL AS identity", "1 AS dropped", "0 AS matches", "-1 AS length")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, odd_folder)
+    first_rows = result.where("piece = 0") if stage == "best_fit_packing" else result
+    assert Counter(row.doc_id for row in first_rows.select("doc_id").collect()) == Counter(kept_ids)
+    assert stage == "best_fit_packing" or result.dtypes == docs.dtypes
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], [])).collect() == []

@@ -21,6 +21,8 @@ from topicloom.runtime.sizing import salted_join, spread
 from topicloom.runtime.storage import Workspace, checkpoint
 
 WILDCARD = "<*>"
+# Near copies are told by this many of the least hashes of their runs of this many words (Broder 1997).
+SKETCH_SIZE, SHINGLE_WORDS = 128, 5
 
 _TOKEN = r"\S+"
 # Numbers, dates, addresses and links are variable fields wherever they stand.
@@ -34,13 +36,18 @@ class TemplateRules:
     ``depth`` leading tokens choose the leaf. A line is generalised only if the share ``similarity`` of
     its tokens agrees with the leaf. A template is dropped if ``min_documents`` distinct texts hold
     it: exact copies of a document count once, since they make it a duplicate and not boilerplate.
-    With ``keep_first``, the text with the least id keeps its lines, so that no content vanishes altogether.
+
+    Mind that an article is itself boilerplate by this rule once that many texts differ only in a
+    footer, and that all of them then lose it. With ``keep_first``, the text with the least id keeps its
+    lines. With ``near_copies`` too, so do the texts that have about that Jaccard similarity with it or
+    more: they stay whole, for a near-duplicate step to choose among, instead of being cut to fragments.
     """
 
     depth: int = 2
     similarity: float = 0.7
     min_documents: int = 5
     keep_first: bool = False
+    near_copies: float | None = None
 
 
 def find_template_lines(documents: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -49,6 +56,7 @@ def find_template_lines(documents: DataFrame, rules: TemplateRules = TemplateRul
     ``dropped`` lists ``(line_no, template)`` of the removed lines, counted from 0. Lines end at
     ``\\n``, and blank ones always stay. A null text stays null and has no lines; a text that loses
     all its lines becomes empty. Repeated rows are all returned, and null ids count as the greatest.
+    Texts and lines of any length are read whole, and an empty table gives no rows.
     """
     marked = _mark(documents, rules)
     n_lines = F.coalesce(F.array_size(F.split("row.text", "\n")), F.lit(0)).cast("bigint")
@@ -65,7 +73,9 @@ def _mark(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     """The wrapped documents with their ``dropped`` lines, which are null where there are none."""
     with Workspace(documents.sparkSession, "line-templates") as workspace:
         lines = _lines_in_shared_leaves(documents, rules, workspace)
-        templates = _templates(_candidate_forms(lines, rules, workspace), rules, workspace)
+        forms = lines.groupBy("form", "leaf").agg(F.first("tokens").alias("tokens"), F.count("*").alias("n"))
+        forms = workspace.save(forms)
+        templates = _templates(workspace.save(_candidate_forms(forms, rules)), forms, rules)
         parsed = workspace.save(salted_join(lines.select("identity", "line_no", "form"), templates, "form", "identity"))
 
         by_id = F.struct(F.col("identity.doc_id").isNull().alias("no_id"), "identity")
@@ -74,6 +84,8 @@ def _mark(documents: DataFrame, rules: TemplateRules) -> DataFrame:
         doomed = salted_join(parsed, recurring.where(F.col("n") >= rules.min_documents), "template_id", "identity")
         if rules.keep_first:
             doomed = doomed.where(F.col("identity.text_hash") != F.col("first.identity.text_hash"))
+            if rules.near_copies is not None:
+                doomed = _spare_near_copies(workspace.save(doomed), documents, rules.near_copies, workspace)
         entries = F.sort_array(F.collect_set(F.struct("line_no", "template")))
         dropped = checkpoint(doomed.groupBy("identity").agg(entries.alias("dropped")))
     rows = wrap(documents).select("row", identity("row.doc_id", "row.text"))
@@ -104,16 +116,14 @@ def _lines_in_shared_leaves(documents: DataFrame, rules: TemplateRules, workspac
         )
 
 
-def _candidate_forms(lines: DataFrame, rules: TemplateRules, workspace: Workspace) -> DataFrame:
-    """``(form, leaf, tokens, n)`` for the distinct forms of line that could have a recurring template.
+def _candidate_forms(forms: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Those of the distinct forms of line ``(form, leaf, tokens, n)`` that could have a recurring template.
 
     The larger the corpus, the more prose shares a leaf by chance. But cut a line into one more
-    stretch than it may have variable fields, and some stretch has none. All lines of its template
-    have that very stretch, so a line without any recurring one can be passed over.
+    stretch than it may have disagreeing fields, and some stretch has none. If the line has no field
+    that is always variable either, all lines of its template have that very stretch. So such a line
+    without any recurring stretch has no recurring template, and passing over it changes no result.
     """
-    forms = workspace.save(
-        lines.groupBy("form", "leaf").agg(F.first("tokens").alias("tokens"), F.count("*").alias("n"))
-    )
     count = F.floor(F.size("tokens") * (1 - rules.similarity) + 1e-9) + 1
 
     def border(index: Column) -> Column:
@@ -126,20 +136,26 @@ def _candidate_forms(lines: DataFrame, rules: TemplateRules, workspace: Workspac
         "form", "n", F.explode(F.transform(F.sequence(F.lit(0), count - 1), stretch)).alias("stretch")
     )
     recurring = stretches.groupBy("stretch").agg(F.sum("n").alias("lines")).where(F.col("lines") >= rules.min_documents)
-    return forms.join(salted_join(stretches, recurring, "stretch", "form"), "form", "left_semi")
+    variable = F.array_contains(F.slice("tokens", rules.depth + 1, F.size("tokens")), WILDCARD)
+    possible = salted_join(stretches, recurring, "stretch", "form").select("form")
+    return forms.join(possible.union(forms.where(variable).select("form")), "form", "left_semi")
 
 
-def _templates(forms: DataFrame, rules: TemplateRules, workspace: Workspace) -> DataFrame:
-    """``(form, template, template_id)`` for each of the forms.
+def _templates(candidates: DataFrame, forms: DataFrame, rules: TemplateRules) -> DataFrame:
+    """``(form, template, template_id)`` for each of the candidates among the forms.
 
-    A token's support is the number of the leaf's candidate lines that have it in the same place. It
-    is a variable field if that is at most half the median support in its own line. The rule is
-    relative, so it tells apart several templates in one leaf, and means the same at any size.
+    A token's support is the number of all the leaf's lines that have it in the same place. It is a
+    variable field if that is at most half the median support in its own line. The rule is relative,
+    so it tells apart several templates in one leaf, and means the same at any size.
     """
-    fields = forms.select("form", "leaf", "n", F.posexplode("tokens").alias("place", "token"))
-    fields = workspace.save(fields.withColumn("field", F.xxhash64("leaf", "place", "token")).drop("leaf"))
-    support = fields.groupBy("field").agg(F.sum("n").alias("support"))
-    by_form = salted_join(fields, support, "field", "form").groupBy("form")
+
+    def fields(rows: DataFrame) -> DataFrame:
+        placed = rows.select("form", "leaf", "n", F.posexplode("tokens").alias("place", "token"))
+        return placed.withColumn("field", F.xxhash64("leaf", "place", "token"))
+
+    neighbours = salted_join(forms, candidates.select("leaf").distinct(), "leaf", "form", "left_semi")
+    support = fields(neighbours).groupBy("field").agg(F.sum("n").alias("support")).where("support > 1")
+    by_form = salted_join(fields(candidates), support, "field", "form", "left").fillna(1, ["support"]).groupBy("form")
     by_form = by_form.agg(
         F.sort_array(F.collect_list(F.struct("place", "token", "support"))).alias("fields"),
         F.median("support").alias("typical"),
@@ -154,6 +170,23 @@ def _templates(forms: DataFrame, rules: TemplateRules, workspace: Workspace) ->
     return by_form.select("form", template.alias("template")).withColumn("template_id", F.xxhash64("template"))
 
 
+def _spare_near_copies(doomed: DataFrame, documents: DataFrame, similarity: float, workspace: Workspace) -> DataFrame:
+    """The doomed lines, except where their text is a near copy of the ``first`` that holds their template."""
+    words = f"transform(regexp_extract_all(lower(text), r'{_TOKEN}', 0), word -> hash(word)) AS words"
+    starts = f"sequence(1, greatest(size(words) - {SHINGLE_WORDS - 1}, 1))"
+    shingles = f"array_distinct(transform({starts}, at -> hash(slice(words, at, {SHINGLE_WORDS}))))"
+    hashed = spread(documents.where("text IS NOT NULL").select(identity(), "text")).selectExpr("identity", words)
+    sketches = hashed.selectExpr("identity", f"slice(sort_array({shingles}), 1, {SKETCH_SIZE}) AS own")
+    sketches = workspace.save(sketches.dropDuplicates(["identity"]))
+
+    doomed = doomed.withColumn("keeper", F.col("first.identity"))
+    pairs = doomed.select("identity", "keeper").distinct()
+    pairs = salted_join(pairs, sketches.toDF("keeper", "kept"), "keeper", "identity")
+    sample = f"slice(sort_array(array_union(own, kept)), 1, {SKETCH_SIZE})"
+    alike = f"size(array_intersect({sample}, array_intersect(own, kept))) >= {similarity} * size({sample})"
+    return doomed.join(pairs.join(sketches, "identity").where(alike), ["identity", "keeper"], "left_anti")
+
+
 def _masked(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.when(token.rlike(_ALWAYS_VARIABLE), WILDCARD).otherwise(token))
 
