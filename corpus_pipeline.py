@@ -3,6 +3,9 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before
 kept and ``sf_dir`` the data folder with ``documents``, ``labels`` and ``benchmark``. All stages but
 the last return the columns of ``documents``.
+
+Every stage reads texts of any length whole and makes no rows of none. Further columns may hold
+nulls and have any name: the filters carry them along untouched, and packing ignores them.
 """
 
 from __future__ import annotations
@@ -13,16 +16,22 @@ from pyspark.sql import functions as F
 from topicloom.llm.decontamination import drop_contaminated
 from topicloom.llm.jaccard import drop_near_duplicates
 from topicloom.llm.line_templates import TemplateRules, drop_template_lines
-from topicloom.llm.packing import cut_into_pieces, pack_pieces, packing_groups
+from topicloom.llm.packing import cut_into_pieces, pack_pieces
 from topicloom.llm.quality import drop_low_quality, fit_quality_model
 from topicloom.llm.queries import PACKING_TOKENIZER
 from topicloom.llm.tables import labelled_texts, read_benchmark, read_documents
 from topicloom.llm.tokenizer_files import tokenizer_path
 from topicloom.runtime.storage import Workspace, scratch_path
 
+# Well below the 80% that links two texts, because copies may be linked through a third, and this is an estimate.
+NEAR_COPY_SIMILARITY = 0.6
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rules or are unlike those labelled as good."""
+    """Drop the documents that fail the base rules or are unlike those labelled as good.
+
+    Null and empty texts have too few words and go. Repeated rows get the same verdict, and a null label is none.
+    """
     trusted = labelled_texts(docs, sf_dir, "quality").where("quality = 1")
     return drop_low_quality(docs, fit_quality_model(docs, trusted))
 
@@ -30,25 +39,38 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines from all texts but the first that has them, and the documents that this empties.
 
-    Sparing the first keeps a text with many near copies from vanishing before the next stage can choose one.
+    Near copies of that first text keep the lines too. They reach the next stage whole, which then
+    keeps one of them, instead of surviving it as fragments. The first is the least id, a null one last,
+    then the least hash of the text. Null and empty texts pass unchanged, and repeated rows count once and all stay.
     """
-    cleaned = drop_template_lines(docs, TemplateRules(keep_first=True))
+    cleaned = drop_template_lines(docs, TemplateRules(keep_first=True, near_copies=NEAR_COPY_SIMILARITY))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of documents linked by sharing 80% of their five-word shingles."""
+    """Keep the least id of each group of documents linked by sharing 80% of their five-word shingles.
+
+    A null id comes last, and equal ids go by a hash of the text. Null and empty texts link with
+    nothing and stay. Of rows with the same id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that quote ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts match nothing, on either side. Each row is judged alone, whatever its id.
+    """
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, piece, start, length, ids, sequence_id, offset)``: all tokens, placed in sequences of 2,048."""
-    return pack_pieces(cut_into_pieces(docs, tokenizer_path(PACKING_TOKENIZER)), packing_groups(docs))
+    """``(doc_id, piece, start, length, ids, sequence_id, offset)``: all tokens, placed in sequences of 2,048.
+
+    A null or empty text is its end token alone, and only a text longer than a sequence is cut. Pieces of
+    equal length are placed in the order of a hash. Repeated rows and null ids are each packed.
+    """
+    return pack_pieces(cut_into_pieces(docs, tokenizer_path(PACKING_TOKENIZER)))
 
 
 STAGES = [
