@@ -12,6 +12,8 @@ and every join on a leaf, field, line or template is salted.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ WILDCARD = "<*>"
 SKETCH_SIZE, SHINGLE_WORDS = 128, 5
 
 _TOKEN = r"\S+"
+_SPACES = " \t\x0b\x0c\r"
 # Numbers, dates, addresses and links are variable fields wherever they stand.
 _ALWAYS_VARIABLE = r"[0-9@]|://"
 
@@ -100,15 +103,16 @@ def _lines_in_shared_leaves(documents: DataFrame, rules: TemplateRules, workspac
     """
     texts = spread(documents.select(identity(), "text"))
     lines = texts.select("identity", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    tokens = F.regexp_extract_all("line", F.lit(_TOKEN), 0)
-    lines = lines.where(F.col("line").rlike(_TOKEN)).withColumn("tokens", tokens)
-    leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, rules.depth)))
+    lines = lines.where(F.btrim("line", F.lit(_SPACES)) != "").withColumn("line", _single_spaced(F.col("line")))
+    # Few lines are ever split into tokens: their leaf follows from their spaces and their first tokens.
+    n_spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+    leaf = F.xxhash64(n_spaces, _masked(F.split(F.substring_index("line", " ", rules.depth), " ")))
 
     with Workspace(documents.sparkSession, "lines") as interim:
         lines = interim.save(lines.select("identity", "line_no", "line", leaf.alias("leaf")))
         reach = lines.groupBy("leaf").agg(F.count_distinct("identity.text_hash").alias("n"))
         shared = salted_join(lines, reach.where(F.col("n") >= rules.min_documents), "leaf", "identity")
-        shared = shared.withColumn("raw", tokens).withColumn("masked", _masked(F.col("raw")))
+        shared = shared.withColumn("raw", F.split("line", " ")).withColumn("masked", _masked(F.col("raw")))
         has_constant = F.exists("masked", lambda token: token != WILDCARD)
         shared = shared.withColumn("tokens", F.when(has_constant, F.col("masked")).otherwise(F.col("raw")))
         return workspace.save(
@@ -187,6 +191,12 @@ def _spare_near_copies(doomed: DataFrame, documents: DataFrame, similarity: floa
     return doomed.join(pairs.join(sketches, "identity").where(alike), ["identity", "keeper"], "left_anti")
 
 
+def _single_spaced(line: Column) -> Column:
+    """Most lines are so already, and a search for each kind of space is cheaper than a regular expression."""
+    irregular = reduce(or_, map(line.contains, ["  ", *_SPACES[1:]]))
+    return F.trim(F.when(irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
+
+
 def _masked(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.when(token.rlike(_ALWAYS_VARIABLE), WILDCARD).otherwise(token))
 
