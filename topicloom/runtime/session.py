@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # By default a Python worker gets 10,000 documents at once, however long they are.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     # Streams keep their state on the executors' disks rather than their heaps, and save only what a batch changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
