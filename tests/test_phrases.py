@@ -2,17 +2,21 @@
 
 import math
 import random
+import re
 from collections import Counter
 from itertools import accumulate, pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.support import run_sql, themed_texts, umass, write_data_folder
 from topicloom.jobs.training import phrase_job
-from topicloom.kernels.agglomeration import joined_places
+from topicloom.kernels.agglomeration import joined_places, unit_starts
 from topicloom.kernels.gibbs import Chain
+from topicloom.kernels.sequences import spaced_terms
 from topicloom.operators.phrases import PhraseRules, frequent_sequences, learn_phrases, merge_phrases
 from topicloom.plans.preprocessing import merge_document_phrases
 from topicloom.plans.sql import load_sql
@@ -67,12 +71,40 @@ def test_near_ties_merge_from_the_left(length, draw):
     assert joined_places(phrases, 4) == set(range(1, length)) - set(accumulate(map(len, units)))
 
 
+@pytest.mark.parametrize(
+    "choices",
+    [range(1, 1000), (1, 5, 6, 7), (1, 5, 5 + 6e-10, 5 + 12e-10, 7), (*range(30), 9 + 6e-10, 9 + 12e-10), (5,)],
+)
+def test_merging_in_waves_equals_merging_one_pair_at_a_time(choices):
+    draw = random.Random(3)
+    for _ in range(150):
+        lengths, longest = draw.choices([0, 1, 2, 9, 30, 120], k=3), draw.randint(2, 6)
+        phrases, joined = {}, set()
+        for first, last in pairwise([0, *accumulate(lengths)]):
+            spans = ((at, end) for at in range(first, last) for end in range(at + 2, min(at + longest, last) + 1))
+            own = {(at, end): draw.choices(choices, k=end - at - 1) for at, end in spans if draw.random() < 0.9}
+            phrases, joined = phrases | own, joined | joined_places(own, 4)
+        places, ends = np.array([*phrases], int).reshape(-1, 2).T
+        scores = np.array([score for cuts in phrases.values() for score in cuts], float)
+        assert set(np.flatnonzero(~unit_starts(np.array(lengths), places, ends - places - 1, scores, 4))) == joined
+
+
+@given(st.lists(st.text("abAB \n1é\u212a", max_size=20), min_size=1, max_size=5))
+def test_texts_become_their_rewritten_terms(texts):
+    rewrites = {"ab": None, "aa": "ab"}
+    table = pa.table({"token": [*rewrites, "ab"], "term": [*rewrites.values(), "unused"]})
+    tokens = ([run.lower() for run in re.findall("[A-Za-z]{2,}", text)] for text in texts)
+    expected = [" ".join(filter(None, (rewrites.get(token, token) for token in own))) for own in tokens]
+    assert spaced_terms(pa.array(["sliced off", *texts])[1:], 2, table).to_pylist() == expected
+
+
 @pytest.mark.parametrize("as_if_huge", [False, True])
 def test_counts_and_units_match_brute_force(spark, documents, monkeypatch, as_if_huge):
     if as_if_huge:
         monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
         monkeypatch.setattr("topicloom.operators.phrases.MOST_FILTER_WORDS", 1)
         monkeypatch.setattr("topicloom.operators.phrases.BLOCK_BYTES", 300)
+        monkeypatch.setattr("topicloom.operators.phrases.SHARED_PHRASE_BYTES", 0)
     rows, counts, expected = frame(spark, documents), sequence_counts(documents), brute_force(documents)
     frequent = sorted((" ".join(terms), len(terms), n) for terms, n in counts.items() if n >= 5)
     assert sorted(frequent_sequences(rows, 5, 5).collect()) == frequent
@@ -82,6 +114,21 @@ def test_counts_and_units_match_brute_force(spark, documents, monkeypatch, as_if
     assert ["u v"] in expected and ["y", "z"] in expected and any(u.count(" ") > 2 for units in expected for u in units)
 
 
+def test_sequences_whose_hashes_collide_are_still_counted_apart(spark):
+    # A hash sees only a term's first and last eight letters.
+    one, other = (f"{'a' * 8}{middle}{'z' * 8}" for middle in "mn")
+    documents = [[one, "tax"]] * 3 + [[other, "tax"]] * 3 + [[one, "law"]] * 5 + [[other, "law"]]
+    counts = frequent_sequences(frame(spark, documents), 2, 5).where("n_terms = 2")
+    assert counts.collect() == [(f"{one} law", 2, 5)]
+
+
+def test_few_phrases_are_merged_without_a_shuffle(spark, documents):
+    phrases = spark.createDataFrame([("u v", [9.0])], "phrase string, scores array<double>")
+    phrased = merge_phrases(frame(spark, documents), phrases)
+    assert sum(row.n_phrases for row in phrased.collect()) == 17
+    assert "Exchange" not in phrased._jdf.queryExecution().executedPlan().toString()
+
+
 def test_phrases_apply_to_other_documents_of_any_length(spark, documents):
     phrases = learn_phrases(frame(spark, documents))
     (row,) = merge_phrases(frame(spark, [["new", "u", "v"] * 100_000]), phrases).collect()

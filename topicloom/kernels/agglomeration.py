@@ -1,4 +1,4 @@
-"""Merging the terms of one document into phrases, the most significant pair first (El-Kishky et al. 2014)."""
+"""Merging the terms of documents into phrases, the most significant pair first (El-Kishky et al. 2014)."""
 
 from __future__ import annotations
 
@@ -6,12 +6,91 @@ from bisect import bisect_left, insort
 from collections.abc import Mapping, Sequence
 from heapq import heappop, heappush
 
+import numpy as np
+
+from topicloom.kernels import ragged
+
 # Scores this close to the highest tie with it.
 TOLERANCE = 1e-9
+# A document that is not finished after this many waves is merged one pair at a time, with the same result.
+MOST_WAVES = 64
 
 Pair = tuple[int, int, int]
 
 
+def unit_starts(
+    lengths: np.ndarray, places: np.ndarray, n_cuts: np.ndarray, scores: np.ndarray, threshold: float
+) -> np.ndarray:
+    """Whether each term starts a unit, for documents of these ``lengths`` laid end to end.
+
+    Phrase ``i`` starts at term ``places[i]``, and its cuts have the next ``n_cuts[i]`` of ``scores``.
+    The result is that of ``joined_places`` on each document.
+    """
+    document, firsts = ragged.owners(lengths), ragged.starts(n_cuts)
+    if not len(places):
+        return np.ones(len(document), bool)
+    waves = _Waves(document, places, n_cuts, scores, threshold)
+    for _ in range(MOST_WAVES):
+        if not waves.merge_leaders():
+            break
+
+    opens, unfinished = waves.opens(), np.unique(document[waves.waiting()])
+    opens[np.isin(document, unfinished)] = True
+    by_document: dict[int, dict[tuple[int, int], list[float]]] = {}
+    redone = np.flatnonzero(np.isin(document[places], unfinished))
+    for owner, place, first, n in zip(*(part[redone].tolist() for part in (document[places], places, firsts, n_cuts))):
+        by_document.setdefault(owner, {})[place, place + n + 1] = scores[first : first + n].tolist()
+    for phrases in by_document.values():
+        opens[[*joined_places(phrases, threshold)]] = False
+    return opens
+
+
+class _Waves:
+    """Merges, all at once, every pair of units that is sure to come before all pairs near it.
+
+    Whatever grows from a pair stays within the longest phrase around it, so pairs further apart than
+    ``reach`` never compete for a unit. Documents are laid that far apart. Long runs of equal scores
+    advance by one pair a wave, and a pair that is beaten by less than the tolerance blocks its neighbours.
+    """
+
+    def __init__(
+        self, document: np.ndarray, places: np.ndarray, n_cuts: np.ndarray, scores: np.ndarray, threshold: float
+    ) -> None:
+        self._longest = int(n_cuts.max()) + 1
+        self._reach = 2 * self._longest - 3
+        self._slots = np.arange(len(document)) + (document + 1) * self._reach
+        size = self._slots[-1] + self._reach + 2
+        self._scores = np.where(scores >= threshold, scores, -np.inf)
+        self._first_score = np.full((self._longest + 2, size), -1, np.int32)
+        self._first_score[n_cuts + 1, self._slots[places]] = ragged.starts(n_cuts)
+        # For each cut between units: where the unit before it starts, where the one after it ends, and their score.
+        self._start, self._end, self._score = np.arange(size) - 1, np.arange(size) + 1, np.full(size, -np.inf)
+        self._opens = np.ones(size, bool)
+        self._rescore(self._slots[places[n_cuts == 1]] + 1)
+
+    def merge_leaders(self) -> bool:
+        cuts = np.flatnonzero(self._score > -np.inf)
+        for step in range(1, self._reach + 1):
+            own = self._score[cuts]
+            cuts = cuts[(self._score[cuts - step] < own - TOLERANCE) & (self._score[cuts + step] <= own)]
+        starts, ends = self._start[cuts], self._end[cuts]
+        self._opens[cuts], self._score[cuts] = False, -np.inf
+        self._end[starts], self._start[ends] = ends, starts
+        self._rescore(np.concatenate([starts, ends]))
+        return len(cuts) > 0
+
+    def opens(self) -> np.ndarray:
+        return self._opens[self._slots]
+
+    def waiting(self) -> np.ndarray:
+        return self._score[self._slots] > -np.inf
+
+    def _rescore(self, cuts: np.ndarray) -> None:
+        starts = self._start[cuts]
+        firsts = self._first_score[np.minimum(self._end[cuts] - starts, self._longest + 1), starts]
+        self._score[cuts] = np.where(firsts >= 0, self._scores.take(firsts + cuts - starts - 1, mode="clip"), -np.inf)
+
+
 def joined_places(phrases: Mapping[tuple[int, int], Sequence[float]], threshold: float) -> set[int]:
     """The places whose term ends up in one unit with the term before it.
 

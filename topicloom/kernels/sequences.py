@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from topicloom.kernels import ragged
 from topicloom.kernels.gibbs import scramble
 
+_LOWER_LETTERS = bytes(byte | 0x20 if bytes([byte]).isalpha() else 0 for byte in range(256))
+
 
 class Sequences:
     """The ``terms`` of texts in which single spaces part them, end to end. ``left`` counts them to the text's end."""
@@ -32,11 +34,38 @@ class Sequences:
         firsts = ragged.starts(self.lengths)
         return np.concatenate([self.hashes(n)[firsts[self.lengths == n]] for n in np.unique(self.lengths)])
 
+    def places(self, words: np.ndarray, length: int) -> np.ndarray:
+        """Where those sequences of ``length`` terms start that the filter with these words may hold."""
+        return np.flatnonzero((self.left >= length) & may_hold(words, self.hashes(length)))
+
     def spell(self, places: np.ndarray, length: int) -> pa.StringArray:
         """The ``length`` terms from each of these places on, joined by single spaces."""
         return pc.binary_join_element_wise(*(self.terms.take(places + step) for step in range(length)), " ")
 
 
+def spaced_terms(texts: pa.StringArray, min_length: int, rewrites: pa.Table) -> pa.StringArray:
+    """Each text's lower-cased runs of ``min_length`` or more ASCII letters, joined by single spaces.
+
+    ``rewrites`` replaces a ``token`` by its first ``term``, or drops it where that is null. No text may be null.
+    """
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    letters, bounds = data[bounds[0] : bounds[-1]].to_pybytes().translate(_LOWER_LETTERS), bounds - bounds[0]
+    is_letter = np.frombuffer(letters, np.uint8) > 0
+    is_edge = np.diff(is_letter, prepend=False, append=False)
+    is_edge[bounds] = True
+    edges = np.flatnonzero(is_edge).astype(np.int32)
+    runs = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(letters))
+    is_token = is_letter[edges[:-1]] & (np.diff(edges) >= min_length)
+
+    tokens = runs.filter(is_token).dictionary_encode()
+    rules = pc.index_in(tokens.dictionary, rewrites["token"])
+    rewritten = pc.if_else(rules.is_valid(), rewrites["term"].take(rules).combine_chunks(), tokens.dictionary)
+    terms = rewritten.take(tokens.indices)
+    starts = edges[:-1][is_token][terms.is_valid().to_numpy(zero_copy_only=False)]
+    return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(starts, bounds), terms.drop_null()), " ")
+
+
 def filter_bits(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The word that each hash has in a blocked Bloom filter (Putze et al. 2007), and its two bits there."""
     one = np.uint64(1)

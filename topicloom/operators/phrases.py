@@ -1,8 +1,10 @@
 """Learning the phrases of a corpus, and making each a single term (El-Kishky et al. 2014).
 
-Sequences are counted one length at a time. One can only be frequent where both its shorter ends
-are, so a Bloom filter of each level tells the next which places to count. The filter's size is
-bounded. Where it errs it lets through too much, which costs time and changes no count.
+Most sequences are rare, so they are first counted as 64-bit hashes (Park, Chen and Yu 1995). Pairs
+come first. A longer sequence can only be frequent where all its pairs are, so a Bloom filter of the
+frequent pairs tells the next pass which places to count. Only sequences with a frequent hash are then
+spelled out and counted as text. The filters' size is bounded. Where they err, or hashes collide,
+they let through too much, which costs time and changes no count.
 
 Documents are ``(doc_id, terms)`` with a unique ``doc_id``. Their terms, like those of a phrase, are
 one string in which single spaces part them.
@@ -14,7 +16,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,19 +26,31 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import collect_ordered
 from topicloom.kernels import ragged
-from topicloom.kernels.agglomeration import joined_places
-from topicloom.kernels.sequences import Sequences, filter_bits, may_hold
-from topicloom.operators.lexicon import Codebook, Lexicon
+from topicloom.kernels.agglomeration import unit_starts
+from topicloom.kernels.sequences import Sequences, filter_bits, may_hold, spaced_terms
+from topicloom.operators.lexicon import MIN_TOKEN_LENGTH, Codebook, Lexicon
 from topicloom.operators.model import EncodedCorpus
 from topicloom.operators.terms import kept_tokens, recode
 from topicloom.operators.vocabulary import VOCABULARY_SIZE, most_frequent
 from topicloom.runtime.iteration import Batches
-from topicloom.runtime.sizing import collect_bounded, fits_broadcast, lookup, shuffle_partitions
+from topicloom.runtime.sizing import (
+    collect_bounded,
+    fits_broadcast,
+    lookup,
+    partition_count,
+    shuffle_partitions,
+    spread,
+)
 from topicloom.runtime.storage import Workspace, stored
 
 # A filter has one 64-bit word for every two sequences, but no more than this many.
 MOST_FILTER_WORDS = 1 << 23
 BLOCK_BYTES = 2 << 20
+HASHES_PER_TASK = 1_000_000
+# Up to this size, phrases and their scores are sent to every task. Beyond it they are joined.
+SHARED_PHRASE_BYTES = 64 << 20
+
+_MERGED = "doc_id bigint, units array<string>, n_phrases int"
 
 
 @dataclass(frozen=True)
@@ -59,6 +72,10 @@ class PhraseRules:
 
 def term_sequences(corpus: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``(doc_id, terms)`` for every document, saved for the passes to come; empty for those without terms."""
+    if lexicon.is_small and lexicon.inline_stop_words is not None:
+        texts = spread(corpus.selectExpr("doc_id", "coalesce(text, '') AS text"), "doc_id")
+        normalize = partial(_normalize, stop_words=sorted(lexicon.inline_stop_words), lemmas=lexicon.lemmas.shared)
+        return stored(texts.mapInArrow(normalize, texts.withColumnRenamed("text", "terms").schema), "terms")
     # Recoding drops empty documents, so each gets a blank first token for the while.
     padded = kept_tokens(corpus.select("doc_id", "text"), lexicon).withColumn("tokens", F.array_prepend("tokens", ""))
     lemmatized = recode(padded, lexicon.lemmas, "term", "terms", keep_others=True)
@@ -70,14 +87,7 @@ def frequent_sequences(documents: DataFrame, max_terms: int, min_count: int) ->
 
     Occurrences may overlap, but never span two documents.
     """
-    with Workspace(documents.sparkSession, "sequences") as workspace:
-        levels: list[DataFrame] = []
-        for length in range(1, max_terms + 1):
-            count = partial(_count_sequences, length=length, shorter=_filter_of(levels[-1]) if levels else None)
-            counts = documents.select("terms").mapInArrow(count, "phrase string, n bigint")
-            totals = counts.groupBy("phrase").agg(F.lit(length).alias("n_terms"), F.sum("n").alias("n"))
-            levels.append(workspace.save(totals.where(F.col("n") >= min_count)))
-        return stored(reduce(DataFrame.union, levels), "sequences")
+    return _frequent_sequences(documents.select("terms"), _total_terms(documents), max_terms, min_count)
 
 
 def learn_phrases(documents: DataFrame, rules: PhraseRules = PhraseRules()) -> DataFrame:
@@ -86,9 +96,8 @@ def learn_phrases(documents: DataFrame, rules: PhraseRules = PhraseRules()) -> D
     ``scores`` has an entry per cut, from the left. For parts a and b among N terms, it is
     ``(f(ab) - f(a) f(b) / N) / sqrt(f(ab))``, where f counts occurrences.
     """
-    counts = frequent_sequences(documents, rules.max_terms, rules.min_count)
-    spaces = "octet_length(terms) - octet_length(replace(terms, ' '))"
-    n_terms = documents.where("terms != ''").selectExpr(f"sum(1 + {spaces})").first()[0] or 1
+    n_terms = _total_terms(documents) or 1
+    counts = _frequent_sequences(documents.select("terms"), n_terms, rules.max_terms, rules.min_count)
     cuts = counts.where("n_terms > 1").selectExpr("*", "explode(sequence(1, n_terms - 1)) AS cut")
     for part, words in (("a", "cut"), ("b", "cut - n_terms")):
         cuts = cuts.selectExpr("*", f"substring_index(phrase, ' ', {words}) AS {part}")
@@ -102,17 +111,30 @@ def learn_phrases(documents: DataFrame, rules: PhraseRules = PhraseRules()) -> D
 def merge_phrases(documents: DataFrame, phrases: DataFrame, rules: PhraseRules = PhraseRules()) -> DataFrame:
     """``(doc_id, units, n_phrases)``: each document's terms with neighbours merged, the most significant first.
 
-    ``phrases`` come from ``learn_phrases``, on these documents or any others.
+    ``phrases`` come from ``learn_phrases``, on these documents or any others. While they fit
+    ``SHARED_PHRASE_BYTES``, every document is rewritten where it lies, without a shuffle.
     """
-    locate = partial(_locate_phrases, max_terms=rules.max_terms, phrases=_filter_of(phrases))
+    with Workspace(documents.sparkSession, "phrase-hashes") as workspace:
+        known = _filter_of(workspace.save(phrases.select("phrase").mapInArrow(_hash_phrases, "hash bigint")))
+    n_phrases, n_bytes = phrases.selectExpr("count(*)", "sum(octet_length(phrase) + 8 * size(scores) + 8)").first()
+    if (n_bytes or 0) > SHARED_PHRASE_BYTES:
+        return _merge_by_join(documents, phrases, known, rules)
+    table = collect_bounded(phrases.select("phrase", "scores"), n_phrases, "The list of phrases").combine_chunks()
+    shared = documents.sparkSession.sparkContext.broadcast(table)
+    return documents.mapInArrow(partial(_merge_shared, phrases=shared, known=known, rules=rules), _MERGED)
+
+
+def _merge_by_join(
+    documents: DataFrame, phrases: DataFrame, known: Broadcast[np.ndarray], rules: PhraseRules
+) -> DataFrame:
+    locate = partial(_locate_phrases, max_terms=rules.max_terms, known=known)
     candidates = documents.mapInArrow(locate, "doc_id bigint, pos int, phrase string")
     found = lookup(candidates, phrases.select("phrase", "scores"), "phrase", "inner", broadcast=fits_broadcast(phrases))
     # A document has fewer than ``max_terms`` phrases per term.
     dealt = found.repartition(shuffle_partitions(documents.sparkSession), "doc_id")
     per_document = dealt.groupBy("doc_id").agg(F.expr("collect_list(struct(pos, scores)) AS found"))
     marked = documents.join(per_document.hint("merge"), "doc_id", "left")
-    merge = partial(_merge_found, threshold=rules.threshold)
-    return marked.mapInArrow(merge, "doc_id bigint, units array<string>, n_phrases int")
+    return marked.mapInArrow(partial(_merge_found, threshold=rules.threshold), _MERGED)
 
 
 def phrased_documents(corpus: DataFrame, lexicon: Lexicon, rules: PhraseRules = PhraseRules()) -> DataFrame:
@@ -131,61 +153,139 @@ def encode_units(phrased: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) ->
     return EncodedCorpus.of_bags(terms, bags.withColumn("n_tokens", F.size("term_ids")))
 
 
-def _filter_of(phrases: DataFrame) -> Broadcast[np.ndarray]:
-    n_words = min(phrases.count() // 2 + 1, MOST_FILTER_WORDS)
+def _total_terms(documents: DataFrame) -> int:
+    spaces = "octet_length(terms) - octet_length(replace(terms, ' '))"
+    return documents.where("terms != ''").selectExpr(f"sum(1 + {spaces})").first()[0] or 0
+
+
+def _frequent_sequences(documents: DataFrame, total_terms: int, max_terms: int, min_count: int) -> DataFrame:
+    spark, several = documents.sparkSession, range(2, max_terms + 1)
+    tasks = partition_count(spark, total_terms, fewest_items=HASHES_PER_TASK // 10, most_items=HASHES_PER_TASK)
+    with Workspace(spark, "sequences") as workspace:
+        levels: list[DataFrame] = []
+        for lengths in filter(None, (several[:1], several[1:])):
+            count = partial(_count_hashes, lengths=lengths, pairs=_filter_of(levels[0]) if levels else None)
+            hashes = documents.mapInArrow(count, "hash bigint, n bigint")
+            levels.append(workspace.save(_frequent(hashes, tasks, min_count).select("hash")))
+        frequent = _filter_of(reduce(DataFrame.union, levels)) if levels else None
+
+    count = partial(_count_sequences, max_terms=max_terms, frequent=frequent)
+    counts = documents.mapInArrow(count, "phrase string, n bigint")
+    totals = _frequent(counts, tasks, min_count).selectExpr("phrase", "size(split(phrase, ' ')) AS n_terms", "n")
+    return stored(totals, "sequences")
+
+
+def _frequent(counts: DataFrame, tasks: int, min_count: int) -> DataFrame:
+    """Sum rows of ``(key, n)`` that each block has summed already. Doing so again per task would only fill memory."""
+    key = counts.columns[0]
+    return counts.repartition(tasks, key).groupBy(key).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+
+
+def _filter_of(hashes: DataFrame) -> Broadcast[np.ndarray]:
+    n_words = min(hashes.count() // 2 + 1, MOST_FILTER_WORDS)
 
     def set_bits(batches: Batches) -> Batches:
         for batch in batches:
-            yield pa.record_batch([*filter_bits(Sequences(batch["phrase"]).whole_hashes(), n_words)], ["word", "bits"])
+            yield pa.record_batch([*filter_bits(batch["hash"].to_numpy().view(np.uint64), n_words)], ["word", "bits"])
 
-    merged = phrases.select("phrase").mapInArrow(set_bits, "word bigint, bits bigint").groupBy("word")
+    merged = hashes.mapInArrow(set_bits, "word bigint, bits bigint").groupBy("word")
     filled, words = collect_bounded(merged.agg(F.bit_or("bits")), n_words, "A filter"), np.zeros(n_words, np.int64)
     words[filled[0].to_numpy()] = filled[1].to_numpy()
-    return phrases.sparkSession.sparkContext.broadcast(words)
+    return hashes.sparkSession.sparkContext.broadcast(words)
 
 
-def _blocks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Sequences]]:
+def _hash_phrases(batches: Batches) -> Batches:
     for batch in batches:
-        block = np.cumsum(pc.binary_length(batch["terms"]).to_numpy()) // BLOCK_BYTES
+        yield pa.record_batch([Sequences(batch["phrase"]).whole_hashes().view(np.int64)], ["hash"])
+
+
+def _slices(batches: Batches, column: str) -> Batches:
+    for batch in batches:
+        block = np.cumsum(pc.binary_length(batch[column]).to_numpy()) // BLOCK_BYTES
         for first, size in zip(*np.unique(block, return_index=True, return_counts=True)[1:]):
-            yield batch.slice(first, size), Sequences(batch["terms"].slice(first, size))
+            yield batch.slice(first, size)
+
+
+def _blocks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Sequences]]:
+    return ((batch, Sequences(batch["terms"])) for batch in _slices(batches, "terms"))
 
 
-def _count_sequences(batches: Batches, length: int, shorter: Broadcast[np.ndarray] | None) -> Batches:
+def _normalize(batches: Batches, stop_words: list[str], lemmas: Broadcast[pa.Table]) -> Batches:
+    schema = pa.schema({"token": pa.string(), "term": pa.string()})
+    dropped = pa.table([stop_words, [None] * len(stop_words)], schema=schema)
+    rewrites = pa.concat_tables([dropped, lemmas.value.select(schema.names).cast(schema)]).combine_chunks()
+    for batch in _slices(batches, "text"):
+        terms = spaced_terms(batch["text"], MIN_TOKEN_LENGTH, rewrites)
+        yield pa.record_batch([batch["doc_id"], terms], ["doc_id", "terms"])
+
+
+def _count_hashes(batches: Batches, lengths: range, pairs: Broadcast[np.ndarray] | None) -> Batches:
     for _, sequences in _blocks(batches):
-        wanted = sequences.left >= length
-        if shorter is not None:
-            frequent = may_hold(shorter.value, sequences.hashes(length - 1))
-            wanted &= frequent & np.roll(frequent, -1)
-        yield pa.record_batch(sequences.spell(np.flatnonzero(wanted), length).value_counts().flatten(), ["phrase", "n"])
+        paired = sequences.left >= 2
+        if pairs is not None:
+            paired &= may_hold(pairs.value, sequences.hashes(2))
+        for length in lengths:
+            wanted = np.logical_and.reduce([np.roll(paired, -step) for step in range(length - 1)])
+            hashes, counts = np.unique(sequences.hashes(length)[wanted], return_counts=True)
+            yield pa.record_batch([hashes.view(np.int64), counts], ["hash", "n"])
+
+
+def _count_sequences(batches: Batches, max_terms: int, frequent: Broadcast[np.ndarray] | None) -> Batches:
+    for _, sequences in _blocks(batches):
+        for length in range(1, max_terms + 1):
+            found = sequences.spell(sequences.places(frequent.value, length), length) if length > 1 else sequences.terms
+            yield pa.record_batch(found.value_counts().flatten(), ["phrase", "n"])
+
+
+def _candidates(sequences: Sequences, known: np.ndarray, max_terms: int) -> tuple[np.ndarray, pa.StringArray]:
+    """The places and the spellings of the sequences that the filter lets through."""
+    starts = {length: sequences.places(known, length) for length in range(2, max_terms + 1)}
+    spellings = [sequences.spell(places, length) for length, places in starts.items()]
+    return np.concatenate([*starts.values()]), pa.concat_arrays(spellings)
+
+
+def _locate_phrases(batches: Batches, max_terms: int, known: Broadcast[np.ndarray]) -> Batches:
+    for batch, sequences in _blocks(batches):
+        at, spellings = _candidates(sequences, known.value, max_terms)
+        document, pos = ragged.owners(sequences.lengths)[at], ragged.places(sequences.lengths)[at].astype(np.int32)
+        yield pa.record_batch([batch["doc_id"].take(document), pos, spellings], ["doc_id", "pos", "phrase"])
 
 
-def _locate_phrases(batches: Batches, max_terms: int, phrases: Broadcast[np.ndarray]) -> Batches:
+def _merge_shared(
+    batches: Batches, phrases: Broadcast[pa.Table], known: Broadcast[np.ndarray], rules: PhraseRules
+) -> Batches:
     for batch, sequences in _blocks(batches):
-        document, pos = ragged.owners(sequences.lengths), ragged.places(sequences.lengths).astype(np.int32)
-        for length in range(2, max_terms + 1):
-            at = np.flatnonzero((sequences.left >= length) & may_hold(phrases.value, sequences.hashes(length)))
-            found = [batch["doc_id"].take(document[at]), pos[at], sequences.spell(at, length)]
-            yield pa.record_batch(found, ["doc_id", "pos", "phrase"])
+        places, spellings = _candidates(sequences, known.value, rules.max_terms)
+        # A block has far fewer distinct candidates than there are phrases, so it is they that get a hash table.
+        candidates = spellings.dictionary_encode()
+        matches = pc.index_in(phrases.value["phrase"], candidates.dictionary)
+        entries = np.full(len(candidates.dictionary), -1)
+        entries[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid().to_numpy())
+        entries = entries[candidates.indices.to_numpy()]
+        scores = phrases.value["scores"].take(entries[entries >= 0]).combine_chunks()
+        yield _units(batch["doc_id"], sequences, places[entries >= 0], scores, rules.threshold)
 
 
 def _merge_found(batches: Batches, threshold: float) -> Batches:
     for batch, sequences in _blocks(batches):
-        places, scores = batch["found"].flatten().flatten()
-        sizes, values = pc.list_value_length(scores).to_numpy(), scores.flatten().to_numpy().tolist()
-        hits = zip(places.to_numpy().tolist(), ragged.starts(sizes).tolist(), sizes.tolist())
-        n_hits, opens = pc.list_value_length(batch["found"]).fill_null(0).tolist(), np.ones(len(sequences.terms), bool)
-        for first, n in zip(ragged.starts(sequences.lengths).tolist(), n_hits):
-            phrases = {(pos, pos + n_cuts + 1): values[at : at + n_cuts] for pos, at, n_cuts in islice(hits, n)}
-            opens[[first + place for place in joined_places(phrases, threshold)]] = False
-
-        unit_terms = np.diff(np.flatnonzero(opens), append=len(opens))
-        document = ragged.owners(sequences.lengths)[opens]
-        units = pc.binary_join(ragged.to_lists(sequences.terms, unit_terms), " ")
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "units": ragged.to_lists(units, np.bincount(document, minlength=batch.num_rows)),
-                "n_phrases": np.bincount(document[unit_terms > 1], minlength=batch.num_rows).astype(np.int32),
-            }
-        )
+        pos, scores = batch["found"].flatten().flatten()
+        n_found = pc.list_value_length(batch["found"]).fill_null(0).to_numpy()
+        places = np.repeat(ragged.starts(sequences.lengths), n_found) + pos.to_numpy()
+        yield _units(batch["doc_id"], sequences, places, scores, threshold)
+
+
+def _units(
+    doc_ids: pa.Array, sequences: Sequences, places: np.ndarray, scores: pa.ListArray, threshold: float
+) -> pa.RecordBatch:
+    values, n_cuts = ragged.from_arrow(scores)
+    opens = unit_starts(sequences.lengths, places, n_cuts, values, threshold)
+    unit_terms = np.diff(np.flatnonzero(opens), append=len(opens))
+    document = ragged.owners(sequences.lengths)[opens]
+    units = pc.binary_join(ragged.to_lists(sequences.terms, unit_terms), " ")
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids,
+            "units": ragged.to_lists(units, np.bincount(document, minlength=len(doc_ids))),
+            "n_phrases": np.bincount(document[unit_terms > 1], minlength=len(doc_ids)).astype(np.int32),
+        }
+    )
