@@ -13,7 +13,7 @@ from topicloom.kernels import ragged
 # Scores this close to the highest tie with it.
 TOLERANCE = 1e-9
 # A document that is not finished after this many waves is merged one pair at a time, with the same result.
-MOST_WAVES = 64
+MOST_WAVES = 256
 
 Pair = tuple[int, int, int]
 
@@ -65,11 +65,11 @@ class _Waves:
         self._first_score[n_cuts + 1, self._slots[places]] = ragged.starts(n_cuts)
         # For each cut between units: where the unit before it starts, where the one after it ends, and their score.
         self._start, self._end, self._score = np.arange(size) - 1, np.arange(size) + 1, np.full(size, -np.inf)
-        self._opens = np.ones(size, bool)
+        self._opens, self._standing = np.ones(size, bool), np.empty(0, np.int64)
         self._rescore(self._slots[places[n_cuts == 1]] + 1)
 
     def merge_leaders(self) -> bool:
-        cuts = np.flatnonzero(self._score > -np.inf)
+        cuts = self._standing
         for step in range(1, self._reach + 1):
             own = self._score[cuts]
             cuts = cuts[(self._score[cuts - step] < own - TOLERANCE) & (self._score[cuts + step] <= own)]
@@ -86,9 +86,10 @@ class _Waves:
         return self._score[self._slots] > -np.inf
 
     def _rescore(self, cuts: np.ndarray) -> None:
-        starts = self._start[cuts]
+        starts, known = self._start[cuts], np.append(self._standing, np.unique(cuts[self._score[cuts] == -np.inf]))
         firsts = self._first_score[np.minimum(self._end[cuts] - starts, self._longest + 1), starts]
         self._score[cuts] = np.where(firsts >= 0, self._scores.take(firsts + cuts - starts - 1, mode="clip"), -np.inf)
+        self._standing = known[self._score[known] > -np.inf]
 
 
 def joined_places(phrases: Mapping[tuple[int, int], Sequence[float]], threshold: float) -> set[int]:

@@ -98,13 +98,15 @@ def learn_phrases(documents: DataFrame, rules: PhraseRules = PhraseRules()) -> D
     """
     n_terms = _total_terms(documents) or 1
     counts = _frequent_sequences(documents.select("terms"), n_terms, rules.max_terms, rules.min_count)
-    cuts = counts.where("n_terms > 1").selectExpr("*", "explode(sequence(1, n_terms - 1)) AS cut")
-    for part, words in (("a", "cut"), ("b", "cut - n_terms")):
-        cuts = cuts.selectExpr("*", f"substring_index(phrase, ' ', {words}) AS {part}")
-        of_part = counts.selectExpr(f"phrase AS {part}", f"n AS n_{part}")
-        cuts = lookup(cuts, of_part, part, "inner", broadcast=fits_broadcast(counts))
-    scored = cuts.selectExpr("*", f"(n - double(n_a) * n_b / {n_terms}) / sqrt(n) AS score")
-    phrases = scored.groupBy(*counts.columns).agg(collect_ordered("score", "cut").alias("scores"))
+    # A positive side is that many terms from the left, and a negative one from the right.
+    sides = "explode(array_remove(sequence(1 - n_terms, n_terms - 1), 0)) AS side"
+    parts = counts.where("n_terms > 1").selectExpr("*", sides)
+    parts = parts.selectExpr("*", "substring_index(phrase, ' ', side) AS part")
+    of_part = counts.selectExpr("phrase AS part", "n AS n_part")
+    parts = lookup(parts, of_part, "part", "inner", broadcast=fits_broadcast(counts))
+    by_side = parts.groupBy(*counts.columns).agg(collect_ordered("n_part", "side").alias("f"))
+    score = f"(n - double(f[n_terms - 2 + cut]) * f[cut - 1] / {n_terms}) / sqrt(n)"
+    phrases = by_side.selectExpr(*counts.columns, f"transform(sequence(1, n_terms - 1), cut -> {score}) AS scores")
     return stored(phrases.where(F.array_max("scores") >= rules.threshold), "phrases")
 
 
