@@ -18,6 +18,7 @@ from topicloom.operators.em import ITERATIONS, EmSettings, fit_em, fit_em_mllib
 from topicloom.operators.evaluation import MEASURES
 from topicloom.operators.gibbs import SWEEPS
 from topicloom.operators.lexicon import Lexicon
+from topicloom.operators.likelihood import overall_fit
 from topicloom.operators.model import SEED, TOPICS, encode_corpus
 from topicloom.operators.phrases import PhraseRules
 from topicloom.operators.vocabulary import VOCABULARY_SIZE
@@ -109,6 +110,12 @@ def _fold_in(spark: SparkSession, args: Arguments) -> None:
     large_model.fold_in(read_corpus(spark, args.corpus), args.run, args.sweeps).write.parquet(args.target)
 
 
+def _evaluate_large(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write how well a large model predicts one half of each new document from the other, and show the total."""
+    large_model.heldout_fit(read_corpus(spark, args.corpus), args.run, args.sweeps).write.parquet(args.target)
+    return overall_fit(spark.read.parquet(args.target))
+
+
 def _train_phrases(spark: SparkSession, args: Arguments) -> DataFrame:
     """Learn a corpus's phrases, and find and score topics of words and phrases."""
     chain, rules = Chain(args.topics, args.alpha, args.beta, args.seed), PhraseRules(args.max_terms, args.threshold)
@@ -231,8 +238,9 @@ def build_parser() -> argparse.ArgumentParser:
     refreshed = add(_refresh, run=_SAVED_HELP, corpus="the revised corpus", target="the folder of the refreshed run")
     refreshed.add_argument("--sweeps", type=int, default=refresh.REFRESH_SWEEPS, help="how many further ones")
     refreshed.add_argument("--vocabulary-size", type=int, default=VOCABULARY_SIZE)
-    fold_in = add(_fold_in, run="a run kept by train-large", corpus=_CORPUS_HELP, target="a new folder for the mixes")
-    fold_in.add_argument("--sweeps", type=int, default=large_model.FOLD_IN_SWEEPS)
+    for action in (_fold_in, _evaluate_large):
+        applied = add(action, run="a run kept by train-large", corpus=_CORPUS_HELP, target="a new folder for the rows")
+        applied.add_argument("--sweeps", type=int, default=large_model.FOLD_IN_SWEEPS)
     split = add(_split_words, corpus=_CORPUS_HELP, target="a new folder for the copy")
     split.add_argument("--any-script", action="store_true", help="take all letters, and words of a single one")
     add(_publish, data_dir=_SAVED_HELP, **reports)

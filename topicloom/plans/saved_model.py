@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from topicloom.jobs.publishing import publish_reports
 from topicloom.jobs.training import resume
 from topicloom.operators import assignments, saved_run, topics
+from topicloom.operators.likelihood import counted_tokens, document_fit
 from topicloom.operators.neighbours import nearest_documents
 from topicloom.operators.priors import estimate_priors
+from topicloom.operators.sharded import Layout
 from topicloom.runtime.storage import scratch_path
 from topicloom.sources.tables import read_saved_run
 
@@ -42,6 +44,14 @@ def token_topic_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_run_ids(assignments.token_conditionals(run.tokens, run.chain, run.vocabulary.entries.count()))
 
 
+def saved_document_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the saved state explains each of its documents, to find those that no mix of its topics suits."""
+    run = read_saved_run(spark, data_dir)
+    layout = Layout.fitting(run.vocabulary.entries.count(), run.tokens.count(), run.chain.topics)
+    counts = assignments.topic_terms(run.tokens)
+    return _with_run_ids(document_fit(counted_tokens(run.tokens), counts, layout, run.chain))
+
+
 def gibbs_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token's topic before and after one more sweep."""
     return _with_run_ids(saved_run.sweep_once(read_saved_run(spark, data_dir)))
