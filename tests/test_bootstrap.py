@@ -3,16 +3,16 @@
 import math
 import random
 from itertools import combinations
-from statistics import stdev
+from statistics import fmean, stdev
 
 import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, run_sql
 from topicloom.operators import bootstrap
-from topicloom.operators.bootstrap import poisson_weights, umass_intervals
+from topicloom.operators.bootstrap import compare_lists, poisson_weights, umass_intervals
 from topicloom.operators.word_lists import WordLists
-from topicloom.plans.coherence import coherence_intervals
+from topicloom.plans.coherence import coherence_intervals, compare_topic_coherence
 from topicloom.plans.sql import load_sql
 
 LISTS = [[*"abcde"], [*"abcde"], [*"edcba"], ["rare", "a", "absent"], ["a", None, "a", "b"], ["absent", "a"], [], None]
@@ -29,6 +29,25 @@ def brute_force(words, documents, weights):
     return len(plain), sum(plain), scores[24], scores[-25], stdev(scores)
 
 
+def mean_pair_score(words, documents, counts):
+    copies = [held for held, count in zip(documents, counts) for _ in range(count)]
+    pairs = combinations(dict.fromkeys(filter(None, words or [])), 2)
+    frequencies = [(sum(a in held for held in copies), sum(a in held and b in held for held in copies)) for a, b in pairs]
+    scores = [math.log((both + 1) / first) for first, both in frequencies if first]
+    return round(fmean(scores), 10) if scores else None
+
+
+def plain_comparison(documents, weights):
+    scores = [[mean_pair_score(words, documents, counts) for counts in weights.T] for words in LISTS]
+    order = sorted((i for i in range(len(LISTS)) if scores[i][0] is not None), key=lambda i: -scores[i][0])
+    for rank, (ahead, behind) in enumerate(zip(order, order[1:]), 1):
+        lead, *leads = (a - b for a, b in zip(scores[ahead], scores[behind]) if None not in (a, b))
+        leads, tail = sorted(leads), max(1, round(len(leads) * (1 - 0.95) / 2))
+        share_ahead = fmean(value > 0 for value in leads)
+        yield rank, ahead, scores[ahead][0], behind, lead, leads[tail - 1], leads[-tail], share_ahead
+    yield len(order), order[-1], scores[order[-1]][0], None, None, None, None, None
+
+
 def test_weights_are_independent_poisson_counts():
     weights = poisson_weights(np.arange(-500, 500) * 2**40, 1_000, seed=1)[:, 1:]
     shares = np.bincount(weights.ravel())[:6] / weights.size
@@ -63,3 +82,26 @@ def test_query_has_the_plain_coherence(spark, request, folder):
     intervals = coherence_intervals(spark, data_dir).toArrow()
     assert_same_rows(intervals.select([0, 1, 2]), run_sql(data_dir, load_sql("umass_coherence")))
     assert all(row["low"] <= row["high"] for row in intervals.to_pylist())
+
+
+def test_leads_match_a_plain_paired_resample(spark):
+    draw = random.Random(8)
+    documents = [draw.choices("abcdef", k=draw.randint(0, 5)) for _ in range(39)] + [["rare"]]
+    rows = [(doc_id, term) for doc_id, terms in enumerate(documents) for term in terms]
+    occurrences = spark.createDataFrame(rows, "doc_id bigint, term string")
+    lists = WordLists(spark.createDataFrame([*enumerate(LISTS)], "list_id bigint, words array<string>"), is_small=True)
+
+    found = sorted(compare_lists(occurrences, lists, resamples=200, seed=7).collect())
+    expected = plain_comparison(documents, poisson_weights(np.arange(40), 200, seed=7))
+    assert [*map(tuple, found)] == [pytest.approx(row, abs=1e-9) for row in expected]
+    assert [row[3:] for row in found if row.list_id == 0] == [(1, 0, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir", "empty_dir"])
+def test_comparison_ranks_every_scored_list_by_its_plain_coherence(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    found = sorted(compare_topic_coherence(spark, data_dir).collect())
+    plain = run_sql(data_dir, load_sql("umass_coherence")).to_pylist()
+    expected = {row["list_id"]: row["coherence"] / row["n_pairs"] for row in plain if row["n_pairs"]}
+    assert {row.list_id: row.score for row in found} == pytest.approx(expected, abs=1e-9)
+    assert all(a.next_list_id == b.list_id and a.lead == a.score - b.score >= 0 for a, b in zip(found, found[1:]))

@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,6 +24,7 @@ from topicloom.operators.model import SEED
 from topicloom.operators.word_lists import WordLists
 from topicloom.runtime.iteration import Batches
 from topicloom.runtime.sizing import lookup, shuffle_partitions
+from topicloom.runtime.storage import checkpoint
 
 RESAMPLES = 1_000
 CONFIDENCE = 0.95
@@ -84,8 +85,7 @@ def umass_intervals(
 
     ``low`` and ``high`` are order statistics of the resampled scores: the 25th from each end by default.
     """
-    if resamples < 2 or not 0 < confidence < 1:
-        raise ValueError("An interval needs two resamples or more, and a confidence between 0 and 1")
+    _check_interval(resamples, confidence)
     tail = max(1, round(resamples * (1 - confidence) / 2))
     squares = "aggregate(scores, 0D, (total, score) -> total + pow(score - mean, 2))"
     intervals = (
@@ -107,6 +107,49 @@ def umass_intervals(
     return lists.table.select("list_id").join(intervals, "list_id", "left").fillna(0, intervals.columns[1:])
 
 
+def compare_lists(
+    occurrences: DataFrame,
+    lists: WordLists,
+    resamples: int = RESAMPLES,
+    confidence: float = CONFIDENCE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Rank the lists that have scored pairs by their coherence per pair, and test each one's lead over the next.
+
+    Returns ``(rank, list_id, score, next_list_id, lead, low, high, share_ahead)``, with ties ranked by id.
+    Both lists are scored on the same resamples, so the luck that they share cancels, and ``low`` can be
+    above 0 although their own intervals overlap. ``share_ahead`` is the share of resamples in which the
+    lead holds. Those in which either list has no scored pair are left out. The last list has no lead.
+    """
+    _check_interval(resamples, confidence)
+    totals = resampled_umass(occurrences, lists, resamples, seed)
+    # Rounded, so that lists which are equal but for the order of their additions tie.
+    scores = checkpoint(totals.selectExpr("list_id", "resample", "round(try_divide(coherence, n_pairs), 10) AS score"))
+    plain = scores.where("resample = 0 AND score IS NOT NULL").selectExpr("list_id", "score AS plain")
+    # A resample has one row per list, however large the corpus.
+    ranking = Window.partitionBy("resample").orderBy(F.desc("plain"), "list_id")
+    paired = scores.join(plain, "list_id").withColumns(
+        {
+            "rank": F.row_number().over(ranking),
+            "next_list_id": F.lead("list_id").over(ranking),
+            "lead": F.col("score") - F.lead("score").over(ranking),
+        }
+    )
+    leads = paired.groupBy("rank", "list_id", F.col("plain").alias("score"), "next_list_id").agg(
+        F.expr("min_by(lead, resample) AS lead"),
+        F.expr("sort_array(collect_list(lead) FILTER (WHERE resample > 0)) AS leads"),
+        F.expr("avg(int(lead > 0)) FILTER (WHERE resample > 0) AS share_ahead"),
+    )
+    tail = f"greatest(1, int(bround(size(leads) * {(1 - confidence) / 2}D)))"
+    ends = f"try_element_at(leads, {tail}) AS low", f"try_element_at(leads, -{tail}) AS high"
+    return leads.selectExpr("* EXCEPT (leads, share_ahead)", *ends, "share_ahead")
+
+
+def _check_interval(resamples: int, confidence: float) -> None:
+    if resamples < 2 or not 0 < confidence < 1:
+        raise ValueError("An interval needs two resamples or more, and a confidence between 0 and 1")
+
+
 def _weigh_pairs(batches: Batches, resamples: int, seed: int) -> Batches:
     """From a row per document and pair of ranks that it holds, to each pair's weighted documents per resample."""
     sums: dict[tuple, np.ndarray] = defaultdict(partial(np.zeros, resamples + 1, np.int64))
