@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,9 +14,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, prose, sample_rows
+from topicloom.llm import jaccard
 from topicloom.llm.components import connected_components
 from topicloom.llm.jaccard import drop_near_duplicates, near_duplicate_groups
-from topicloom.llm.kernels.signature_tree import Level, link_similar
+from topicloom.llm.kernels.signature_tree import Level, hashed_signatures, link_signatures, link_similar
 from topicloom.llm.queries import near_duplicates
 from topicloom.runtime import sizing
 from topicloom.runtime.storage import Workspace
@@ -58,6 +61,15 @@ def test_tree_links_exactly_the_similar_sets(sets, percent):
     assert run_tree(sets, percent) == brute_force(sets, percent)
 
 
+@given(st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=70), st.integers(1, 3))
+def test_hashed_signatures_lose_no_link_however_many_tokens_collide(passages, width):
+    sets = [{20 * passage + place for passage in held for place in range(20)} for held in passages]
+    sizes = np.array([len(members) for members in sets])
+    words = hashed_signatures(np.array([token for held in sets for token in held]), sizes, np.full(len(sets), width))
+    groups = link_signatures(words.reshape(-1, width), sizes, sizes, np.arange(len(sets)), Fraction(4, 5))
+    assert (groups[brute_force(sets, 80)] == groups).all()
+
+
 @pytest.mark.parametrize("own_tokens", [1, 30])
 def test_tree_prunes_both_near_copies_and_sets_that_only_share_a_passage(monkeypatch, own_tokens):
     compared, may_link = [], Level.may_link
@@ -108,6 +120,50 @@ def test_query_matches_brute_force(spark, sample_dir):
     assert [rows[d["doc_id"]]["component_id"] for d in documents] == [documents[root]["doc_id"] for root in roots]
 
 
+@pytest.fixture
+def loaded_tiles(monkeypatch) -> list[list]:
+    """For each pass of exact trees, the rows of all the sets that were sent to its tiles."""
+    passes, tree_links = [], jaccard._tree_links
+
+    def recording(tiles, sets, threshold):
+        passes.append(tiles.join(sets.select("node", "size", "shared"), "node").collect())
+        return tree_links(tiles, sets, threshold)
+
+    monkeypatch.setattr(jaccard, "_tree_links", recording)
+    return passes
+
+
+def test_the_trees_of_the_query_prune_pairs_of_inner_nodes(spark, sample_dir, loaded_tiles, monkeypatch):
+    near_duplicates(spark, str(Path(sample_dir).with_name("sf0.1")))
+    tiles, visits, may_link = defaultdict(list), [], Level.may_link
+    for row in loaded_tiles[0]:
+        tiles[row.cell, row.tile].append(row)
+
+    def counting(level, *pairs):
+        visits.append((len(level.bitmaps), may_link(level, *pairs)))
+        return visits[-1][1]
+
+    monkeypatch.setattr(Level, "may_link", counting)
+    rows = max(tiles.values(), key=len)
+    lengths, sizes = np.array([(len(row.shared) // 8, row.size) for row in rows]).T
+    tokens = np.frombuffer(b"".join(row.shared for row in rows), np.int64)
+    link_similar(tokens, lengths, sizes, np.arange(len(rows)), Fraction(85, 100))
+    assert sum((~passed).sum() for n_nodes, passed in visits if n_nodes < len(rows)) > 0
+    assert sum(len(passed) for n_nodes, passed in visits if n_nodes == len(rows)) < math.comb(len(rows), 2) / 4
+
+
+def test_texts_of_stock_paragraphs_are_screened_before_their_sets_travel(spark, loaded_tiles):
+    draw = random.Random(5)
+    stock = [prose(draw, 25) for _ in range(24)]
+    texts = [" ".join(draw.sample(stock, 8)) for _ in range(400)]
+    texts += [edited(draw, text) for text in texts[:20]]
+
+    rows = by_id(near_duplicate_groups(numbered(spark, texts), words=4, threshold=0.85, tile_weight=8_000))
+    roots = brute_force([shingles(text, 4) for text in texts], 85)
+    assert [rows[i]["component_id"] for i in range(len(texts))] == roots
+    assert sum(map(len, loaded_tiles[1:])) < len(texts)
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     draw = random.Random(3)
     long, other, nameless = prose(draw, 30_000), prose(draw, 40), prose(draw, 40)

@@ -8,8 +8,11 @@ every two sets that could be similar, and as few others as it can:
 3. Similar sets must share one of their rarest shingles (the prefix filter; Xiao et al. 2008). The
    holders of such a shingle meet in the *cell* of the most typical one among them. Near copies
    agree on that one for most shingles, so a set travels to few cells however long it is.
-4. A large cell is dealt into *tiles* of bounded size, each of which gets a tree.
-5. What the tiles of a cell leave unconnected is then compared with all of that cell, so no link is lost.
+4. Small cells are pooled, and large ones dealt, into *tiles* of bounded size. Each tile gets a
+   tree, which knows nothing of cells and finds the similar pairs by its own bounds.
+5. What the tiles of a large cell leave unconnected is then compared with all of that cell, so no link
+   is lost. Where that is a crowd, trees over short hashed signatures screen it first, and whole sets
+   travel only within the groups that those cannot tell apart.
 
 Shingles are compared by their 64-bit hashes, and whole sets by 128-bit fingerprints.
 """
@@ -29,10 +32,10 @@ from topicloom.llm import ngram_tables
 from topicloom.llm.components import connected_components
 from topicloom.llm.frames import Fields, identity, unwrap, wrap
 from topicloom.llm.kernels.arrays import HASH_BASE, bounds_of, run_starts, scramble, sums, window_hashes
-from topicloom.llm.kernels.signature_tree import link_similar
+from topicloom.llm.kernels.signature_tree import hashed_signatures, link_signatures, link_similar
 from topicloom.llm.kernels.words import utf8_bytes
 from topicloom.llm.ngram_tables import Block
-from topicloom.runtime.sizing import salted_join
+from topicloom.runtime.sizing import salted_join, shuffle_partitions
 from topicloom.runtime.storage import Workspace, checkpoint
 
 SHINGLE_WORDS = 5
@@ -42,6 +45,11 @@ TILE_WEIGHT = 1 << 19
 SET_WEIGHT = 256
 # Tiles are cut this small wherever that costs no further copies, so that a large cell keeps many tasks busy.
 SMALL_TILE_SETS = 64
+# A hashed signature has a 64-bit word for this many shingles, and weighs this much more than its words.
+SHINGLES_PER_WORD = 16
+SIGNATURE_WEIGHT = 128
+# The cell of sets that have left their own cells to share one. No node has this number.
+_POOL = -1
 
 _SETS = (
     "identity struct<doc_id: bigint, text_hash: bigint>, size bigint, fingerprint struct<low: bigint, high: bigint>, "
@@ -179,17 +187,14 @@ def _ceiling(numerators: np.ndarray, denominator: int) -> np.ndarray:
 def _similar_components(sets: DataFrame, threshold: Fraction, tile_weight: int, workspace: Workspace) -> DataFrame:
     """``(node, root)`` for each distinct set that is linked with a lesser node."""
     members = _cell_members(sets, threshold, tile_weight, workspace)
-    # The cell's own set joins every tile, and two unrelated deals tie the tiles of a group of near copies together.
-    split = F.col("tiles") > 1
-    deals = F.array(_deal("tiles", 0), _deal("tiles", 1) + F.col("tiles"))
-    tiles = F.when(F.col("node") == F.col("cell"), F.sequence(F.lit(0), F.col("tiles") - 1))
-    dealt = members.select(
-        "cell", "node", F.explode(tiles.when(split, deals).otherwise(F.array(F.lit(0)))).alias("tile")
-    )
-    roots = connected_components(_tree_links(dealt.withColumn("root", F.col("node")), sets, threshold), workspace)
-    if members.where(split).isEmpty():
+    split = members.where("tiles > 1")
+    tiles = _pooled_tiles(members.where("tiles = 1"), tile_weight).union(_dealt_tiles(split))
+    roots = connected_components(_tree_links(tiles.withColumn("root", F.col("node")), sets, threshold), workspace)
+    if split.isEmpty():
         return roots
-    rest = workspace.save(_unsettled_tiles(workspace.save(_with_roots(members.where(split), roots)), tile_weight))
+    split = workspace.save(_with_roots(split.drop("tiles"), roots))
+    suspects = _screen_crowds(split, sets, roots, threshold, tile_weight, workspace)
+    rest = workspace.save(_unsettled_tiles(suspects, tile_weight))
     return roots if rest.isEmpty() else connected_components(roots.union(_tree_links(rest, sets, threshold)), workspace)
 
 
@@ -212,11 +217,59 @@ def _cell_members(sets: DataFrame, threshold: Fraction, tile_weight: int, worksp
     return workspace.save(members.select("cell", "node", "weight", "tiles"))
 
 
-def _unsettled_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
-    """Tiles in which each set outside its cell's largest component meets every other set of the cell.
+def _pooled_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
+    """``(cell, node, tile)`` for small cells, each of which goes whole to a tile that it shares with others."""
+    tile = F.pmod(F.xxhash64("cell"), F.lit(members.select(_tiles(F.col("weight"), tile_weight)).first()[0] or 1))
+    return members.select(F.lit(_POOL).alias("cell"), "node", tile.alias("tile")).distinct()
+
 
-    Those stragglers are dealt into ``outer`` batches and the others into ``inner`` ones. A tile is
-    one outer batch together with one later batch. A cell that is all one component gets no tile.
+def _dealt_tiles(members: DataFrame) -> DataFrame:
+    """``(cell, node, tile)`` for large cells.
+
+    The cell's own set joins every tile, and two unrelated deals tie the tiles of a group of near copies together.
+    """
+    deals = F.array(_deal("tiles", 0), _deal("tiles", 1) + F.col("tiles"))
+    tiles = F.when(F.col("node") == F.col("cell"), F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(deals)
+    return members.select("cell", "node", F.explode(tiles).alias("tile"))
+
+
+def _screen_crowds(
+    members: DataFrame, sets: DataFrame, roots: DataFrame, threshold: Fraction, tile_weight: int, workspace: Workspace
+) -> DataFrame:
+    """``members``, with each cell that has several batches of stragglers cut up into what signatures connect."""
+    crowds = workspace.save(_batches(members, tile_weight).where("outer > 1"))
+    if crowds.isEmpty():
+        return members
+    crowded = workspace.save(salted_join(members, crowds, "cell", "node", "semi"))
+    # Crowds that overlap much are compared once as a whole, rather than again in each of their cells.
+    distinct = crowded.dropDuplicates(["node"])
+    if distinct.count() ** 2 <= crowds.selectExpr("sum(double(stragglers) * n)").first()[0]:
+        crowded = workspace.save(distinct.withColumn("cell", F.lit(_POOL).cast("bigint")))
+
+    tiles = _unsettled_tiles(workspace.save(_with_signatures(crowded, sets)), tile_weight)
+    groups = connected_components(roots.union(_signature_links(tiles, threshold)), workspace).toDF("node", "group")
+    cut_up = crowded.join(groups, "node", "left").withColumn("cell", F.xxhash64("cell", F.coalesce("group", "node")))
+    return workspace.save(salted_join(members, crowds, "cell", "node", "anti").unionByName(cut_up.drop("group")))
+
+
+def _with_signatures(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``members`` with their ``size``, ``n_shared`` and hashed ``signature``, and the ``weight`` of that alone."""
+
+    @F.arrow_udf("binary")
+    def sign(shared: pa.Array, widths: pa.Array) -> pa.Array:
+        words = hashed_signatures(*_tokens(shared), widths.to_numpy())
+        return pa.array([part.tobytes() for part in np.split(words, np.cumsum(widths.to_numpy()))[:-1]], pa.binary())
+
+    widths = members.groupBy("cell").agg(F.ceil(F.avg(F.col("weight") - SET_WEIGHT) / SHINGLES_PER_WORD).alias("width"))
+    loaded = salted_join(members, widths, "cell", "node").join(sets.select("node", "size", "n_shared", "shared"), "node")
+    weight = (F.col("width") + SIGNATURE_WEIGHT).alias("weight")
+    return loaded.select("cell", "node", "root", weight, "size", "n_shared", sign("shared", "width").alias("signature"))
+
+
+def _batches(members: DataFrame, tile_weight: int) -> DataFrame:
+    """``(cell, n, stragglers, main, outer, inner)``, where ``main`` is the root of the cell's largest component.
+
+    The stragglers, which lie outside it, fill ``outer`` batches, and the cell's other sets ``inner`` ones.
     """
     weights = members.groupBy("cell", "root").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
     cells = weights.groupBy("cell").agg(
@@ -226,30 +279,58 @@ def _unsettled_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
     outer = F.least(F.ceil((F.col("weight") - F.col("main.weight")) / tile_weight), stragglers)
     by_count = F.col("main.n") / F.greatest(stragglers, F.lit(SMALL_TILE_SETS))
     inner = F.least(F.ceil(F.greatest(F.col("main.weight") / tile_weight, by_count)), F.col("main.n"))
-    cells = cells.select("cell", F.col("main.root").alias("main"), outer.alias("outer"), inner.alias("inner"))
+    plans = cells.select("cell", "n", stragglers, "main.root", outer, inner)
+    return plans.toDF("cell", "n", "stragglers", "main", "outer", "inner")
+
+
+def _unsettled_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
+    """``members`` once for each ``tile`` that they join, such that a straggler meets every other set of its cell.
 
-    placed = salted_join(members, cells.where("outer > 0"), "cell", "node")
+    A tile is one outer batch together with one later batch. A cell that is all one component gets no tile.
+    """
+    placed = salted_join(members, _batches(members, tile_weight).where("outer > 0"), "cell", "node")
     settled, batches = F.col("root") == F.col("main"), F.col("outer") + F.col("inner")
     own = F.when(settled, F.col("outer") + _deal("inner", 2)).otherwise(_deal("outer", 2))
     partners = F.sequence(F.lit(0), F.when(settled, F.col("outer")).otherwise(batches) - 1)
     meetings = placed.withColumn("own", own).withColumn("partner", F.explode(partners)).where("own != partner")
     tile = F.least("own", "partner") * batches + F.greatest("own", "partner")
-    return meetings.select("cell", "node", tile.alias("tile"), "root")
+    return meetings.select(*members.columns, tile.alias("tile"))
 
 
 def _tree_links(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Run a signature tree on each ``(cell, tile)``. Returns ``(node, root)`` for each old root that it merged."""
 
     def link(tile: pa.Table) -> pa.Table:
-        data, bounds = utf8_bytes(tile["shared"].combine_chunks())
         sizes, before = tile["size"].to_numpy(), tile["root"].to_numpy()
-        after = link_similar(np.frombuffer(data, np.int64), np.diff(bounds) // 8, sizes, before, threshold)
-        return pa.table({"node": before[before != after], "root": after[before != after]})
+        return _merged(before, link_similar(*_tokens(tile["shared"].combine_chunks()), sizes, before, threshold))
 
-    loaded = tiles.join(sets.select("node", "size", "shared"), "node")
+    loaded = tiles.select("cell", "tile", "node", "root").join(sets.select("node", "size", "shared"), "node")
     return loaded.groupBy("cell", "tile").applyInArrow(link, "node bigint, root bigint")
 
 
+def _signature_links(tiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """``_tree_links`` over hashed signatures, which may add false links but lose none."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        bitmaps = _tokens(tile["signature"].combine_chunks())[0].view(np.uint64).reshape(tile.num_rows, -1)
+        lengths, sizes, before = (tile[name].to_numpy() for name in ("n_shared", "size", "root"))
+        return _merged(before, link_signatures(bitmaps, lengths, sizes, before, threshold))
+
+    # A fixed number of tasks, because signatures take far longer to compare than their size suggests.
+    dealt = tiles.repartition(shuffle_partitions(tiles.sparkSession), "cell", "tile")
+    return dealt.groupBy("cell", "tile").applyInArrow(link, "node bigint, root bigint")
+
+
+def _tokens(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit integers of a binary column, and how many each row has."""
+    data, bounds = utf8_bytes(packed)
+    return np.frombuffer(data, np.int64), np.diff(bounds) // 8
+
+
+def _merged(before: np.ndarray, after: np.ndarray) -> pa.Table:
+    return pa.table({"node": before[before != after], "root": after[before != after]})
+
+
 def _tiles(weight: Column, tile_weight: int) -> Column:
     """How many tiles a cell needs. Very long sets still come several to a tile, or none would meet another."""
     by_weight = F.sum(F.least(weight, F.lit(tile_weight // 4 + 1))) / tile_weight

@@ -4,6 +4,9 @@ A leaf is one set's bitmap, with one bit for each token that two or more sets of
 inner node holds the OR of its children's bitmaps and the range of their sizes. The bits that two
 nodes share bound the overlap of any two sets below them, and between leaves that bound is the
 exact overlap.
+
+A leaf may instead be a short *hashed* signature, in which some tokens hide behind another's bit. The
+bound then allows for those, so the tree finds every link and perhaps a few false ones.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from fractions import Fraction
 import numpy as np
 
 from topicloom.kernels import ragged
-from topicloom.llm.kernels.arrays import factorize
+from topicloom.llm.kernels.arrays import factorize, scramble
 
 FAN_OUT = 4
 STEP_WORDS = 1 << 18
@@ -27,7 +30,8 @@ class Level:
     bitmaps: np.ndarray
     least_size: np.ndarray
     greatest_size: np.ndarray
-    most_bits: np.ndarray
+    most_tokens: np.ndarray
+    most_hidden: np.ndarray
 
     def parents(self) -> Level:
         firsts = np.arange(0, len(self.bitmaps), FAN_OUT)
@@ -35,13 +39,15 @@ class Level:
             np.bitwise_or.reduceat(self.bitmaps, firsts),
             np.minimum.reduceat(self.least_size, firsts),
             np.maximum.reduceat(self.greatest_size, firsts),
-            np.maximum.reduceat(self.most_bits, firsts),
+            np.maximum.reduceat(self.most_tokens, firsts),
+            np.maximum.reduceat(self.most_hidden, firsts),
         )
 
     def may_link(self, left: np.ndarray, right: np.ndarray, threshold: Fraction) -> np.ndarray:
         """Whether the greatest possible overlap below each pair of nodes could reach the threshold."""
-        overlap = np.bitwise_count(self.bitmaps[left] & self.bitmaps[right]).sum(axis=1, dtype=np.int64)
-        for limit in (self.most_bits, self.greatest_size):
+        overlap = _count_bits(self.bitmaps.take(left, axis=0) & self.bitmaps.take(right, axis=0))
+        overlap += np.minimum(self.most_hidden[left], self.most_hidden[right])
+        for limit in (self.most_tokens, self.greatest_size):
             overlap = np.minimum(overlap, np.minimum(limit[left], limit[right]))
         union = np.maximum(self.least_size[left], overlap) + np.maximum(self.least_size[right], overlap) - overlap
         return overlap * threshold.denominator >= union * threshold.numerator
@@ -56,9 +62,26 @@ def link_similar(
     that another set may hold. Node pairs whose sets are all connected already are skipped, so a
     group of near copies costs about one comparison per member, not one per pair.
     """
+    bitmaps = _bitmaps(tokens, lengths)
+    return link_signatures(bitmaps, _count_bits(bitmaps), sizes, labels, threshold)
+
+
+def hashed_signatures(tokens: np.ndarray, lengths: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """The signatures of sets, end to end. That of set ``i`` has ``widths[i]`` words of 64 bits."""
+    owner = ragged.owners(lengths)
+    bit = scramble(tokens) % (64 * widths[owner]).astype(np.uint64)
+    words = np.zeros(widths.sum(), np.uint64)
+    np.bitwise_or.at(words, ragged.starts(widths)[owner] + (bit >> 6).view(np.int64), np.uint64(1) << (bit & 63))
+    return words
+
+
+def link_signatures(
+    bitmaps: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, labels: np.ndarray, threshold: Fraction
+) -> np.ndarray:
+    """``link_similar`` on one bitmap per set, made from ``lengths`` tokens. Exact if no two tokens share a bit."""
     order = np.lexsort([sizes - lengths, sizes])
-    bitmaps = _bitmaps(tokens, lengths)[order]
-    levels = [Level(bitmaps, sizes[order], sizes[order], np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64))]
+    bitmaps, lengths = bitmaps[order], lengths[order]
+    levels = [Level(bitmaps, sizes[order], sizes[order], lengths, lengths - _count_bits(bitmaps))]
     while len(levels[-1].bitmaps) > FAN_OUT:
         levels.append(levels[-1].parents())
 
@@ -82,6 +105,10 @@ def link_similar(
     return merged
 
 
+def _count_bits(bitmaps: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
+
+
 def _bitmaps(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     _, ids = factorize(tokens)
     is_shared = np.bincount(ids) > 1
