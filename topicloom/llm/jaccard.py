@@ -261,7 +261,8 @@ def _with_signatures(members: DataFrame, sets: DataFrame) -> DataFrame:
         return pa.array([part.tobytes() for part in np.split(words, np.cumsum(widths.to_numpy()))[:-1]], pa.binary())
 
     widths = members.groupBy("cell").agg(F.ceil(F.avg(F.col("weight") - SET_WEIGHT) / SHINGLES_PER_WORD).alias("width"))
-    loaded = salted_join(members, widths, "cell", "node").join(sets.select("node", "size", "n_shared", "shared"), "node")
+    shingles = sets.select("node", "size", "n_shared", "shared")
+    loaded = salted_join(members, widths, "cell", "node").join(shingles, "node")
     weight = (F.col("width") + SIGNATURE_WEIGHT).alias("weight")
     return loaded.select("cell", "node", "root", weight, "size", "n_shared", sign("shared", "width").alias("signature"))
 

@@ -10,7 +10,8 @@ shuffle several times the corpus, so the relations are stored by columns instead
 
 A hash's leading bits are its bucket and the next 48 its key. Buckets grow in number with the
 corpus, so at any size about four n-grams in a billion are mistaken for another. An n-gram leaves a
-block once however often it occurs, so no word, line or passage is a hot key. Nothing is broadcast.
+block once however often it occurs, but a common one leaves every block. Where that can overfill a
+bucket, its rows get a ``salt``: they are summed in two steps, and each salt is joined on its own.
 """
 
 from __future__ import annotations
@@ -21,16 +22,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from topicloom.llm.frames import Fields, arrow_schema, identity, map_blocks, whole_text
 from topicloom.llm.kernels.arrays import bounds_of, find, pack, run_starts, unpack
 from topicloom.llm.kernels.words import NON_SPACE, hash_strings, split_words, utf8_bytes
-from topicloom.runtime.sizing import shuffle_partitions, spread
-from topicloom.runtime.storage import Workspace
+from topicloom.runtime.sizing import fits_broadcast, lookup, shuffle_partitions, spread
+from topicloom.runtime.storage import Workspace, stored
 
 BUCKET_NGRAMS = 1 << 20
+# A bucket with more exploded n-grams than this is overfull.
+GROUP_NGRAMS = 2 * BUCKET_NGRAMS
 # Widths in bytes of a key, of a count within a block, and of a count in the corpus.
 _KEY, _COUNT, _TOTAL = 6, 4, 6
 
@@ -57,6 +60,7 @@ class HashedCorpus:
     """A corpus that was split into words once and saved in blocks. Its tables have ``2 ** bucket_bits`` buckets."""
 
     blocks: DataFrame
+    n_blocks: int
     n_words: int
     bucket_bits: int
 
@@ -77,9 +81,9 @@ def hash_corpus(documents: DataFrame, workspace: Workspace) -> HashedCorpus:
 
     encoded = map_blocks(spread(documents.select(identity(), whole_text())), encode, _BLOCKS)
     blocks = workspace.save(encoded.withColumn("block", F.monotonically_increasing_id()))
-    n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
+    n_blocks, n_words = blocks.selectExpr("count(*)", "coalesce(sum(n_words), 0)").first()
     buckets = max(4 * shuffle_partitions(documents.sparkSession), math.ceil(n_words / BUCKET_NGRAMS))
-    return HashedCorpus(blocks, n_words, math.ceil(math.log2(buckets)))
+    return HashedCorpus(blocks, n_blocks, n_words, math.ceil(math.log2(buckets)))
 
 
 def explode_ngrams(corpus: HashedCorpus, ngrams_of: Callable[[Block], np.ndarray], bucket_bits: int) -> DataFrame:
@@ -96,15 +100,32 @@ def explode_ngrams(corpus: HashedCorpus, ngrams_of: Callable[[Block], np.ndarray
                 lists = _to_binary(keys, bounds, _KEY), _to_binary(counts, bounds, _COUNT)
                 yield pa.record_batch([np.full(len(firsts), block), bucket[firsts].view(np.int64), *lists], schema)
 
-    return corpus.blocks.mapInArrow(explode, _EXPLODED)
+    exploded = corpus.blocks.mapInArrow(explode, _EXPLODED)
+    may_overfill = corpus.n_blocks + (corpus.n_words >> bucket_bits) > GROUP_NGRAMS
+    return _with_salts(exploded) if may_overfill else exploded
+
+
+def _with_salts(exploded: DataFrame) -> DataFrame:
+    """Add a ``salt`` that deals the blocks of each overfull bucket into groups, and is 0 in all other buckets."""
+    groups = exploded.groupBy("bucket").agg(F.ceil(F.sum(F.length("keys")) / (_KEY * GROUP_NGRAMS)).alias("groups"))
+    overfull = stored(groups.where("groups > 1"), "overfull-buckets")
+    marked = lookup(exploded, overfull, "bucket", "left", broadcast=fits_broadcast(overfull))
+    return marked.selectExpr("* EXCEPT (groups)", "pmod(xxhash64(block), coalesce(groups, 1)) AS salt")
 
 
 def count_table(exploded: DataFrame, min_count: int = 1) -> DataFrame:
     """Sum the exploded n-grams by bucket and key, and keep those that occur ``min_count`` times or more."""
+    if "salt" not in exploded.columns:
+        return _sum_by_key(exploded.groupBy("bucket"), _COUNT, min_count)
+    subtotals = _sum_by_key(exploded.groupBy("bucket", "salt"), _COUNT, min_count=1)
+    return _sum_by_key(subtotals.groupBy("bucket"), _TOTAL, min_count)
+
+
+def _sum_by_key(groups: GroupedData, count_width: int, min_count: int) -> DataFrame:
     schema = arrow_schema(_COUNT_TABLE)
 
     def add_up(rows: pa.Table) -> pa.Table:
-        (keys, _), (counts, _) = _from_binary(rows["keys"], _KEY), _from_binary(rows["counts"], _COUNT)
+        (keys, _), (counts, _) = _from_binary(rows["keys"], _KEY), _from_binary(rows["counts"], count_width)
         order = np.argsort(keys, kind="stable")
         firsts = np.flatnonzero(run_starts(keys[order]))
         totals = np.add.reduceat(counts[order], firsts)
@@ -113,7 +134,7 @@ def count_table(exploded: DataFrame, min_count: int = 1) -> DataFrame:
         lists = _to_binary(keys[order[firsts[kept]]], bounds, _KEY), _to_binary(totals[kept], bounds, _TOTAL)
         return pa.table([rows["bucket"][:1], *lists], schema)
 
-    return exploded.groupBy("bucket").applyInArrow(add_up, _COUNT_TABLE)
+    return groups.applyInArrow(add_up, _COUNT_TABLE)
 
 
 def join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
@@ -126,7 +147,13 @@ def join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
         found = np.append(totals, 0)[find(known, wanted)]
         return pa.table([ngrams["block"], ngrams["bucket"], _to_binary(found, bounds, _TOTAL)], schema)
 
-    return exploded.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(join, _JOINED)
+    group = ["bucket"]
+    if "salt" in exploded.columns:
+        group.append("salt")
+        copies = table.join(exploded.select(group).distinct(), "bucket")
+        # Fresh columns, so that Spark can tell the two sides' salts apart.
+        table = copies.toDF(*copies.columns)
+    return exploded.groupBy(group).cogroup(table.groupBy(group)).applyInArrow(join, _JOINED)
 
 
 def per_block(
