@@ -32,8 +32,8 @@ def brute_force(words, documents, weights):
 def mean_pair_score(words, documents, counts):
     copies = [held for held, count in zip(documents, counts) for _ in range(count)]
     pairs = combinations(dict.fromkeys(filter(None, words or [])), 2)
-    frequencies = [(sum(a in held for held in copies), sum(a in held and b in held for held in copies)) for a, b in pairs]
-    scores = [math.log((both + 1) / first) for first, both in frequencies if first]
+    holders = [(sum(a in held for held in copies), sum(a in held and b in held for held in copies)) for a, b in pairs]
+    scores = [math.log((both + 1) / first) for first, both in holders if first]
     return round(fmean(scores), 10) if scores else None
 
 

@@ -31,7 +31,9 @@ class ShardModel:
     ``totals`` are the topics' tokens over all shards, and ``n_terms`` is the size of the whole vocabulary.
     """
 
-    def __init__(self, term_ids: np.ndarray, counts: SparseRows, totals: np.ndarray, n_terms: int, chain: Chain) -> None:
+    def __init__(
+        self, term_ids: np.ndarray, counts: SparseRows, totals: np.ndarray, n_terms: int, chain: Chain
+    ) -> None:
         self._term_ids, (self._alpha, beta) = term_ids, chain.priors
         # The last row stands for every term without counts.
         self._probabilities = np.full((len(term_ids) + 1, chain.topics), beta, float)
