@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.support import run_sql, utc, write_data_folder
+from tests.test_plans import shuffled_columns
 from topicloom.functions.text import ANY_LETTER
 from topicloom.kernels.viterbi import best_path
 from topicloom.operators.word_splitting import WordRules, repair_texts, split_tokens
@@ -95,3 +96,20 @@ def test_query_matches_exhaustive_search(spark, request, folder):
         for token, (words, score) in sorted(chosen.items())
         if len(words) > 1
     ]
+
+
+def test_texts_are_repaired_alike_and_stay_whole_when_no_table_fits_a_broadcast(spark, monkeypatch):
+    texts = ["trade peace"] * 3 + ["TradePeace or peacetrade, tradepeace", "unknown", "", None]
+    corpus = spark.createDataFrame([(*row, None) for row in enumerate(texts)], "doc_id int, text string, year int")
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
+    repaired = repair_texts(corpus)
+    expected = ["trade peace"] * 3 + ["trade peace or peace trade trade peace", "unknown"]
+    assert not [columns for columns in shuffled_columns(repaired) if "pos" in columns]
+    assert sorted(repaired.collect()) == [(i, None, text) for i, text in enumerate(expected)]
+
+
+def test_a_sieve_keeps_every_match_and_few_other_rows(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "SIEVE_WORDS", 100)
+    rows = spark.range(20_000).selectExpr("id", "string(id) AS piece")
+    kept = {row.id for row in sizing.sift(rows, rows.where("id < 500"), "piece").collect()}
+    assert set(range(500)) <= kept and len(kept) < 1_000

@@ -2,7 +2,8 @@
 
 Each distinct token is split once. Its substrings are joined to the table of words, which gives a
 lattice, and the likeliest path through that is its reading. The words grow with the corpus: they
-are broadcast while they are few, and joined with salted keys beyond that.
+are broadcast while they are few. Beyond that, a sieve drops nearly all substrings that are no word,
+and the rest are joined with salted keys.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from topicloom.kernels.viterbi import best_path
 from topicloom.operators.lexicon import Codebook
 from topicloom.operators.terms import recode
 from topicloom.runtime.iteration import Batches
-from topicloom.runtime.sizing import fits_broadcast, lookup, spread
+from topicloom.runtime.sizing import fits_broadcast, matches, spread
 from topicloom.runtime.storage import Workspace, stored
 
 _READINGS = pa.schema({"token": pa.string(), "words": pa.list_(pa.string()), "score": pa.float64()})
@@ -61,7 +62,7 @@ def split_tokens(tokens: DataFrame, scores: DataFrame) -> DataFrame:
         known = workspace.save(scores.selectExpr("binary(word) AS piece", "score").where("length(piece) > 0"))
         distinct = spread(tokens.selectExpr("binary(token) AS token").where("length(token) > 1"), "token").distinct()
         numbered = workspace.save(distinct.withColumn("number", F.monotonically_increasing_id()))
-        edges = lookup(_pieces(numbered, known), known, "piece", "inner", broadcast=fits_broadcast(known))
+        edges = matches(_pieces(numbered, known), known, "piece", broadcast=fits_broadcast(known))
         # A lattice has at most one edge per place and word length.
         lattices = edges.groupBy("number").agg(F.expr("collect_list(struct(start, end, score)) AS edges"))
         ambiguous = numbered.join(lattices.where("size(edges) > 1"), "number").select("token", "edges")
