@@ -87,7 +87,9 @@ def _second_half_odds(
 ) -> np.ndarray:
     """Each token's log odds for its topic's second half, by the counts of all other documents."""
     n_topics, _, n_terms = menu.halves.shape
-    in_cell = ragged.crosstab(block.cells, old, (len(block.cell_terms), n_topics))[block.cells, new]
+    cells = np.minimum(block.cells, block.n_repeated, dtype=np.intp)
+    repeats = ragged.crosstab(cells, old, (block.n_repeated + 1, n_topics)).take(cells * n_topics + new)
+    in_cell = np.where(cells < block.n_repeated, repeats, old == new)
     in_document = ragged.crosstab(block.rows, 2 * old + old_halves, (len(block.doc_ids), 2 * n_topics))
     totals = menu.halves.sum(axis=2)
 
