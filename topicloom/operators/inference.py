@@ -20,6 +20,7 @@ from topicloom.kernels import ragged
 from topicloom.kernels.mixture import BLOCK_TOKENS, CellBlock
 from topicloom.operators.lexicon import Lexicon
 from topicloom.operators.model import PRIOR, TopicModel
+from topicloom.operators.terms import Derived
 from topicloom.operators.vocabulary import bag_of_words
 from topicloom.runtime.iteration import Batches
 
@@ -51,13 +52,17 @@ def infer_mixes(
     corpus: DataFrame, lexicon: Lexicon, model: TopicModel, alpha: float = PRIOR, beta: float = PRIOR
 ) -> DataFrame:
     """Replace ``text`` by ``n_tokens`` known terms and topic ``shares``. Documents without any give no row."""
+    emission = model.shared_emission(corpus.sparkSession, beta)
 
-    def shares(batch: pa.RecordBatch, emission: np.ndarray) -> pa.Array:
-        block = CellBlock.from_bags(batch["term_ids"])
-        return ragged.to_arrow(block.infer(emission.take(block.terms, axis=1), alpha, UPDATES).T)
+    def shares(bags: pa.ListArray) -> pa.Array:
+        batches = ragged.rebatch([pa.record_batch({"term_ids": bags})], "term_ids", BLOCK_TOKENS)
+        blocks = (CellBlock.from_bags(batch["term_ids"]) for batch in batches)
+        inferred = [block.infer(emission.value.take(block.terms, axis=1), alpha, UPDATES) for block in blocks]
+        return ragged.to_arrow(np.hstack(inferred).T)
 
-    bags = bag_of_words(corpus, model.codebook(lexicon))
-    return _apply_model(bags, model, beta, shares, "shares", ArrayType(DoubleType()))
+    # A Python step of its own would double the workers of every executor.
+    bags = bag_of_words(corpus, model.codebook(lexicon), Derived("shares", ArrayType(DoubleType()), shares))
+    return bags.select(*(field.name for field in bags.schema if not isinstance(field.dataType, ArrayType)), "shares")
 
 
 def explode_shares(mixes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from topicloom.functions.arrays import collect_ordered, run_lengths
 from topicloom.functions.text import ANY_LETTER, words
 from topicloom.operators.lexicon import MIN_TOKEN_LENGTH, Codebook, Lexicon
 from topicloom.operators.ranking import first_rows, top_per_group
-from topicloom.operators.terms import recode, term_counts, tokenize
+from topicloom.operators.terms import Derived, recode, term_counts, tokenize
 from topicloom.runtime.sizing import BROADCAST_ROWS, lookup, spread
 
 VOCABULARY_SIZE = 5_000
@@ -81,12 +81,12 @@ def vocabulary_per_group(corpus: DataFrame, group: str, size: int = VOCABULARY_S
     return ranked.select(group, F.expr("rank - 1 AS term_id"), "term", "n")
 
 
-def bag_of_words(corpus: DataFrame, codebook: Codebook) -> DataFrame:
+def bag_of_words(corpus: DataFrame, codebook: Codebook, derived: Derived | None = None) -> DataFrame:
     """Replace ``text`` by ``term_ids`` in text order, repeats kept, and their count ``n_tokens``.
 
     Documents without a vocabulary term give no row. A bag is never larger than the one text it encodes.
     """
-    bags = recode(tokenize(corpus, MIN_TOKEN_LENGTH), codebook, "term_id", "term_ids")
+    bags = recode(tokenize(corpus, MIN_TOKEN_LENGTH), codebook, "term_id", "term_ids", derived=derived)
     return bags.withColumn("n_tokens", F.size("term_ids"))
 
 
