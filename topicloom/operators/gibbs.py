@@ -142,9 +142,11 @@ class Sampler:
 
 
 def _token_rows(block: GibbsBlock, **topics: np.ndarray) -> pa.RecordBatch:
+    """A block's tokens, document by document. They compress better that way, and are gathered without a sort."""
+    order = np.argsort(ragged.narrow(block.rows), kind="stable")
     numbers = {"pos": block.token_positions(), "term_id": block.terms, **topics}
-    columns = {name: values.astype(np.int32) for name, values in numbers.items()}
-    return pa.record_batch({"doc_id": block.doc_ids[block.rows], **columns})
+    columns = {name: values.astype(np.int32).take(order) for name, values in numbers.items()}
+    return pa.record_batch({"doc_id": block.doc_ids[block.rows.take(order)], **columns})
 
 
 @contextmanager

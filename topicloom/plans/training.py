@@ -85,10 +85,8 @@ def train_and_keep_gibbs_run(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = training.train_gibbs_run(spark, corpus, target, save_interval=SAVED_SWEEPS)
 
     # A motion's tokens are never more than the one text that they came from.
-    tokens = read_saved_run(spark, target).tokens.groupBy("doc_id")
-    tokens = tokens.agg(
-        collect_ordered("int(term_id)", "pos").alias("term_ids"), collect_ordered("topic", "pos").alias("topics")
-    )
+    tokens = gather_tokens(read_saved_run(spark, target).tokens, ["doc_id"], ["term_id", "topic"])
+    tokens = tokens.selectExpr("doc_id", "CAST(term_id AS array<int>) AS term_ids", "topic AS topics")
     shares = read_mixes(spark, target).groupBy("doc_id").agg(collect_ordered("share", "topic").alias("shares"))
     model, priors = read_trained_model(spark, target)
     tags = inference.leading_topics(read_corpus(spark, corpus), read_kept_lexicon(spark, target), model, *priors)
