@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 
-from topicloom.operators import em
+from topicloom.operators import em, segments
 from topicloom.operators.model import EncodedCorpus
 
 
@@ -15,3 +15,9 @@ def corpus_of(spark, lengths, n_tokens=None):
 def test_the_graph_of_spark_ml_gets_small_partitions_but_not_too_many(spark):
     counts = [em.graph_partitions(corpus_of(spark, [1], n_tokens)) for n_tokens in (10**3, 10**7, 10**8, 10**9)]
     assert counts == [2, 20, 100, 316]
+
+
+def test_tasks_come_in_whole_waves(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert segments.training_tasks(spark.range(1), (cores + 1) * segments.MOST_TOKENS_PER_TASK, 1) == 2 * cores
+    assert segments.training_tasks(spark.range(1), 3, 1) == 3

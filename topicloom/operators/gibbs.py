@@ -163,7 +163,7 @@ def _open_sampler(
                 block.add_counts(index, counts)
             yield block
 
-    tasks = training_tasks(rows, segments.n_tokens * len(chains), FEWEST_DRAWS_PER_TASK)
+    tasks = training_tasks(rows, segments.n_tokens, max(1, FEWEST_DRAWS_PER_TASK // len(chains)))
     dealt, has_chunks = deal_documents(rows, segments.documents, tasks)
     # Documents of similar length share a block, which keeps its lockstep wide to the end.
     dealt = dealt.sortWithinPartitions(F.expr("if(is_chunk, 0, size(term_ids))"), "doc_id", "segment")

@@ -10,6 +10,7 @@ An ordinary document is one segment. What becomes of a long one depends on the t
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from topicloom.operators.model import EncodedCorpus
 from topicloom.runtime.iteration import Batches
-from topicloom.runtime.sizing import collect_bounded, partition_count
+from topicloom.runtime.sizing import collect_bounded, cores, partition_count
 from topicloom.runtime.storage import checkpoint
 
 CHUNK_TOKENS = 32_768
@@ -53,8 +54,13 @@ class Segments:
 
 
 def training_tasks(rows: DataFrame, n_tokens: int, fewest_tokens: int) -> int:
-    """Into how many partitions to deal ``n_tokens`` tokens, if a task pays off from ``fewest_tokens``."""
-    return partition_count(rows.sparkSession, n_tokens, fewest_items=fewest_tokens, most_items=MOST_TOKENS_PER_TASK)
+    """Into how many partitions to deal ``n_tokens`` tokens, if a task pays off from ``fewest_tokens``.
+
+    More tasks than cores come in whole waves, or most cores would wait out the last wave of every iteration.
+    """
+    tasks = partition_count(rows.sparkSession, n_tokens, fewest_items=fewest_tokens, most_items=MOST_TOKENS_PER_TASK)
+    wave = min(tasks, cores(rows.sparkSession))
+    return math.ceil(tasks / wave) * wave
 
 
 def random_topic(topics: int, seed: int, pos: str) -> str:
