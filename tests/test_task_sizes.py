@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 
-from topicloom.operators import em, segments
+from topicloom.operators import em, gibbs, segments
 from topicloom.operators.model import EncodedCorpus
 
 
@@ -21,3 +21,11 @@ def test_tasks_come_in_whole_waves(spark):
     cores = spark.sparkContext.defaultParallelism
     assert segments.training_tasks(spark.range(1), (cores + 1) * segments.MOST_TOKENS_PER_TASK, 1) == 2 * cores
     assert segments.training_tasks(spark.range(1), 3, 1) == 3
+
+
+def test_the_longest_documents_are_not_left_over_for_a_narrow_block(spark, monkeypatch):
+    monkeypatch.setattr(gibbs, "training_tasks", lambda *_: 1)
+    monkeypatch.setattr(gibbs, "BLOCK_TOKENS", 100)
+    with gibbs.start_sampler(segments.chunks_of_corpus(corpus_of(spark, [5] * 10 + [50, 60]))) as sampler:
+        steps = sampler._blocks.export(lambda block: pa.record_batch({"n": [len(block.widths)]}), "n bigint")
+        assert sorted(row.n for row in steps.collect()) == [5, 60]

@@ -165,8 +165,10 @@ def _open_sampler(
 
     tasks = training_tasks(rows, segments.n_tokens, max(1, FEWEST_DRAWS_PER_TASK // len(chains)))
     dealt, has_chunks = deal_documents(rows, segments.documents, tasks)
-    # Documents of similar length share a block, which keeps its lockstep wide to the end.
-    dealt = dealt.sortWithinPartitions(F.expr("if(is_chunk, 0, size(term_ids))"), "doc_id", "segment")
+    # Documents of similar length share a block, which keeps its lockstep wide to the end. The longest
+    # come first, so that they are not left over for a last, narrow block.
+    length = F.expr("if(is_chunk, NULL, size(term_ids))")
+    dealt = dealt.sortWithinPartitions(length.desc_nulls_first(), "doc_id", "segment")
     links = Links(open_documents, partial(close_documents, n_topics=layout.topics)) if has_chunks else None
     with BlockSet(GibbsBlock, tasks, layout.shape, links) as blocks:
         yield Sampler(blocks, layout, blocks.load(dealt, pack), chains, sweeps_done)
