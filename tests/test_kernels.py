@@ -176,3 +176,10 @@ def test_tree_search_finds_the_true_neighbours():
 def test_tree_divides_copies_among_leaves():
     points = unit_vectors(3_000, copies=2_000)
     assert max(len(rows) for _, rows in home_leaves(grow_tree(points, 100, 6), points)) <= 100
+
+
+@repeatable
+@given(short_lists)
+def test_small_integers_are_grouped_as_a_sort_groups_them(values):
+    expected = np.unique(values, return_inverse=True, return_counts=True)
+    assert [part.tolist() for part in ragged.distinct(np.array(values))] == [part.tolist() for part in expected]

@@ -57,7 +57,7 @@ def resample(block: GibbsBlock, menu: Menu, tally: np.ndarray, settings: HdpSett
     new = block.sweep(0, chain, menu.halves.sum(axis=1), sweep, settings.alpha * menu.weights).astype(np.intp)
 
     # A group is one document's tokens of one topic.
-    groups, group_of, sizes = np.unique(block.rows * n_topics + new, return_inverse=True, return_counts=True)
+    groups, group_of, sizes = ragged.distinct(block.rows * n_topics + new)
     stream = scramble(scramble(np.array([settings.seed]).astype(np.uint64)) + sweep)
     keys = scramble(scramble(block.doc_ids[groups // n_topics].astype(np.uint64) ^ stream))
     keys = scramble(keys + (groups % n_topics).astype(np.uint64))
@@ -74,8 +74,8 @@ def resample(block: GibbsBlock, menu: Menu, tally: np.ndarray, settings: HdpSett
 def count_tables(sizes: np.ndarray, concentrations: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """How many tables a Chinese restaurant opens for each of ``sizes`` guests (Antoniak 1974)."""
     group, seated = ragged.owners(sizes), ragged.places(sizes)
-    uniforms = _uniforms(keys[group] + seated.astype(np.uint64))
-    return np.bincount(group, uniforms * (concentrations[group] + seated) <= concentrations[group])
+    uniforms, concentration = _uniforms(keys.take(group) + seated.astype(np.uint64)), concentrations.take(group)
+    return np.bincount(group, uniforms * (concentration + seated) <= concentration)
 
 
 def _uniforms(keys: np.ndarray) -> np.ndarray:
@@ -91,14 +91,15 @@ def _second_half_odds(
     repeats = ragged.crosstab(cells, old, (block.n_repeated + 1, n_topics)).take(cells * n_topics + new)
     in_cell = np.where(cells < block.n_repeated, repeats, old == new)
     in_document = ragged.crosstab(block.rows, 2 * old + old_halves, (len(block.doc_ids), 2 * n_topics))
-    totals = menu.halves.sum(axis=2)
+    in_document = in_document.reshape(-1, n_topics, 2) * menu.divided[:, None]
+    totals = menu.halves.sum(axis=2) - in_document + n_terms * beta
+    groups, pairs = block.rows * n_topics + new, new * n_terms + block.terms
 
     def probability(half: int) -> np.ndarray:
-        own = in_document[block.rows, 2 * new + half] * menu.divided[new]
-        others = menu.halves[new, half, block.terms] - np.where(own > 0, in_cell, 0)
-        return (others + beta) / (totals[new, half] - own + n_terms * beta)
+        others = menu.halves[:, half].take(pairs) - in_cell * (in_document[..., half] > 0).take(groups)
+        return (others + beta) / totals[..., half].take(groups)
 
-    return np.log(probability(1) / probability(0)) * menu.divided[new]
+    return np.log(probability(1) / probability(0)) * menu.divided.take(new)
 
 
 def log_gamma(values: np.ndarray) -> np.ndarray:

@@ -51,6 +51,13 @@ def crosstab(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]) -> n
     return np.bincount(cells, minlength=shape[0] * shape[1]).reshape(shape)
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``np.unique`` with its inverse and counts, for small non-negative integers, which need no sort."""
+    counts = np.bincount(values)
+    found = np.flatnonzero(counts)
+    return found, (np.cumsum(counts > 0) - 1).take(values), counts[found]
+
+
 def narrow(values: np.ndarray) -> np.ndarray:
     """Non-negative integers in the smallest type that holds them."""
     return values.astype(np.min_scalar_type(int(values.max(initial=0))))

@@ -20,6 +20,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from topicloom.kernels import ragged
 from topicloom.kernels.gibbs import GibbsBlock
@@ -104,7 +105,7 @@ def fit_hdp(corpus: EncodedCorpus, settings: HdpSettings = HdpSettings(), sweeps
 
     documents = corpus.bags.selectExpr("doc_id", "term_ids", "n_tokens", "0 AS segment", "false AS is_chunk")
     tasks = training_tasks(documents, corpus.n_tokens, FEWEST_DRAWS_PER_TASK)
-    dealt = deal_documents(documents, documents, tasks)[0].sortWithinPartitions("n_tokens", "doc_id")
+    dealt = deal_documents(documents, documents, tasks)[0].sortWithinPartitions(F.desc("n_tokens"), "doc_id")
     topics, history = TopicList(settings), []
     with BlockSet(GibbsBlock, tasks, (2, n_columns)) as blocks:
         tally = blocks.load(dealt.selectExpr("*", "array_repeat(0, n_tokens) AS zeros"), _pack)
