@@ -29,6 +29,8 @@ from topicloom.kernels import ragged
 MIN_LOCKSTEP_WIDTH = 16
 # From this many segments on, doing less per token pays for making more calls per step.
 MIN_WIDE_WIDTH = 192
+# Tokens are hashed and scored this many at a time, so that their arrays stay in the processor's cache.
+HASHED_TOKENS, SCORED_TOKENS = 16_384, 2_048
 
 
 @dataclass(frozen=True)
@@ -92,6 +94,7 @@ class GibbsBlock:
     topics: list[np.ndarray]
     document_counts: list[np.ndarray] | None = None
     progress: list[Progress] | None = field(default=None, init=False)
+    _uniforms: dict[tuple[int, int], np.ndarray] = field(default_factory=dict, init=False)
 
     @classmethod
     def pack(cls, batch: pa.RecordBatch, topic_columns: Sequence[str]) -> GibbsBlock:
@@ -165,11 +168,21 @@ class GibbsBlock:
         return float(np.log(probability).sum())
 
     def uniforms(self, seed: int, sweep: int) -> np.ndarray:
-        """A number in ``[0, 1)`` per token, fixed by the seed, the sweep, the document and the token's position."""
-        stream = scramble(scramble(np.array([seed]).astype(np.uint64)) + sweep)
-        keys = scramble(scramble(self.doc_ids.astype(np.uint64) + stream))
-        bits = scramble(keys.take(self.rows) + self.token_positions().astype(np.uint64))
-        return (bits >> 11).view(np.int64) * 2.0**-53
+        """A number in ``[0, 1)`` per token, fixed by the seed, the sweep, the document and the token's position.
+
+        The latest are kept, for the next chain with the same seed.
+        """
+        if (seed, sweep) not in self._uniforms:
+            stream = scramble(scramble(np.array([seed]).astype(np.uint64)) + sweep)
+            keys, numbers = scramble(scramble(self.doc_ids.astype(np.uint64) + stream)), np.empty(len(self.cells))
+            if self.positions is None:
+                keys += self.segments.astype(np.uint64)
+            offsets = self.steps if self.positions is None else self.positions
+            for part in ragged.slices(len(numbers), HASHED_TOKENS):
+                bits = scramble(keys.take(self.rows[part]) + offsets[part].astype(np.uint64))
+                np.multiply((bits >> 11).view(np.int64), 2.0**-53, out=numbers[part])
+            self._uniforms = {(seed, sweep): numbers}
+        return self._uniforms[seed, sweep]
 
     def sweep(
         self, index: int, chain: Chain, counts: np.ndarray, sweep: int, alphas: np.ndarray | None = None
