@@ -32,3 +32,8 @@ def test_a_bound_that_the_session_chose_stays(plain_spark, awkward_dir):
     plain_spark.conf.set(SETTING, "12345")
     QUERIES["infer_motion_topics"](plain_spark, awkward_dir)
     assert plain_spark.conf.get(SETTING) == "12345"
+
+
+def test_a_random_start_bounds_its_batches(plain_spark, awkward_dir):
+    QUERIES["init_topic_assignments"](plain_spark, awkward_dir)
+    assert largest_batch(plain_spark) < MOST_BYTES
