@@ -3,6 +3,8 @@
 import pyarrow as pa
 import pytest
 
+from topicloom.operators import em
+from topicloom.operators.model import EncodedCorpus
 from topicloom.plans.catalog import QUERIES
 
 SETTING, MOST_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 << 20
@@ -37,3 +39,13 @@ def test_a_bound_that_the_session_chose_stays(plain_spark, awkward_dir):
 def test_a_random_start_bounds_its_batches(plain_spark, awkward_dir):
     QUERIES["init_topic_assignments"](plain_spark, awkward_dir)
     assert largest_batch(plain_spark) < MOST_BYTES
+
+
+def encoded(spark, copies=2):
+    bags = spark.range(copies).selectExpr("id AS doc_id", "array(0, 1) AS term_ids", "2 AS n_tokens")
+    return EncodedCorpus(pa.table({"term_id": [0, 1], "term": ["one", "two"], "n": [copies] * 2}), bags, 2 * copies)
+
+
+def test_training_on_cached_blocks_bounds_its_batches(plain_spark):
+    em.fit_em(encoded(plain_spark), iterations=1)
+    assert largest_batch(plain_spark) < MOST_BYTES

@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from topicloom.runtime.sizing import limit_batches
 from topicloom.runtime.storage import RollingCheckpoint
 
 MAX_MODEL_CELLS = 16_000_000
@@ -126,6 +127,7 @@ class BlockSet(Generic[Block]):
 
     def load(self, rows: DataFrame, pack: Callable[[Batches, np.ndarray], Iterable[Block]]) -> np.ndarray:
         """Build and checkpoint the blocks with ``pack(batches, tally)``, and return the summed tally."""
+        limit_batches(rows.sparkSession)
         return self._produce(rows, pack, durable=True)
 
     def advance(
