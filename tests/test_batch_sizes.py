@@ -3,7 +3,7 @@
 import pyarrow as pa
 import pytest
 
-from topicloom.operators import em
+from topicloom.operators import cooccurrence, em
 from topicloom.operators.model import EncodedCorpus
 from topicloom.plans.catalog import QUERIES
 
@@ -49,3 +49,9 @@ def encoded(spark, copies=2):
 def test_training_on_cached_blocks_bounds_its_batches(plain_spark):
     em.fit_em(encoded(plain_spark), iterations=1)
     assert largest_batch(plain_spark) < MOST_BYTES
+
+
+@pytest.mark.parametrize("copies", [127, 70_000])
+def test_pairs_are_counted_in_bounded_batches_and_no_counter_overflows(plain_spark, copies):
+    assert cooccurrence.pair_counts(encoded(plain_spark, copies)).collect() == [(0, 1, copies)]
+    assert largest_batch(plain_spark) < MOST_BYTES

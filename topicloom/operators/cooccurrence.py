@@ -7,6 +7,7 @@ its documents into a fixed-size band of the term-by-term matrix and emits that b
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from topicloom.operators.ranking import top_per_group
 from topicloom.operators.vocabulary import Vocabulary, term_presence
 from topicloom.operators.word_lists import WordLists
 from topicloom.runtime.iteration import Batches
-from topicloom.runtime.sizing import cores, lookup
+from topicloom.runtime.sizing import cores, limit_batches, lookup
 
 BAND_CELLS = 25_000_000
 SHARD_TOKENS = 100_000_000
@@ -37,20 +38,23 @@ def pair_counts(corpus: EncodedCorpus, band_cells: int = BAND_CELLS, shard_token
     spark, n_terms = corpus.bags.sparkSession, corpus.terms.num_rows
     shards = max(1, math.ceil(corpus.n_tokens / shard_tokens))
     bands = max(1, math.ceil(n_terms**2 / band_cells), cores(spark) // shards)
+    # No pair is in more documents than there are tokens.
+    count_band = partial(_count_band, bands=bands, n_terms=n_terms, kind=np.min_scalar_type(corpus.n_tokens).type)
+    limit_batches(spark)
 
     first_task = f"int(pmod(xxhash64(doc_id), {shards})) * {bands}"
     counts = (
         corpus.bags.selectExpr("doc_id", "sort_array(array_distinct(term_ids)) AS term_ids")
         .selectExpr("term_ids", f"explode(sequence({first_task}, {first_task} + {bands - 1})) AS task")
         .repartitionById(shards * bands, "task")
-        .mapInArrow(lambda batches: _count_band(batches, bands, n_terms), "term_a int, term_b int, n_docs bigint")
+        .mapInArrow(count_band, "term_a int, term_b int, n_docs bigint")
     )
     return counts if shards == 1 else counts.groupBy("term_a", "term_b").agg(F.expr("sum(n_docs) AS n_docs"))
 
 
-def _count_band(batches: Batches, bands: int, n_terms: int) -> Batches:
+def _count_band(batches: Batches, bands: int, n_terms: int, kind: type[np.integer]) -> Batches:
     """One task's pair counts. Band ``b`` has the rows of terms ``b, b + bands, ...``, to even out frequent ones."""
-    matrix, band = np.zeros((math.ceil(n_terms / bands), n_terms), np.int64), 0
+    matrix, band = np.zeros((math.ceil(n_terms / bands), n_terms), kind), 0
     for batch in batches:
         band = batch["task"][0].as_py() % bands
         terms, lengths = ragged.from_arrow(batch["term_ids"])
@@ -60,10 +64,11 @@ def _count_band(batches: Batches, bands: int, n_terms: int) -> Batches:
         steps = np.flatnonzero(np.diff(np.cumsum(n_partners) // PAIRS_PER_STEP)) + 1
         for first, n in zip(np.split(firsts, steps), np.split(n_partners, steps)):
             partners = terms[np.repeat(first + 1 - ragged.starts(n), n) + np.arange(n.sum())]
-            np.add.at(matrix.ravel(), np.repeat(terms[first] // bands * np.intp(n_terms), n) + partners, 1)
+            cells = np.repeat(terms[first] // bands * np.intp(n_terms), n) + partners
+            np.add.at(matrix.ravel(), cells, kind(1))
 
     for start in range(0, len(matrix), OUTPUT_BATCH_TERMS):
-        counts = matrix[start : start + OUTPUT_BATCH_TERMS]
+        counts = matrix[start : start + OUTPUT_BATCH_TERMS].astype(np.int64)
         first_terms = (start + np.arange(len(counts), dtype=np.int32)) * bands + band
         rows, others = np.nonzero((counts > 0) & (first_terms[:, None] < np.arange(n_terms)))
         pairs = {"term_a": first_terms[rows], "term_b": others.astype(np.int32), "n_docs": counts[rows, others]}
