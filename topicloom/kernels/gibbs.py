@@ -163,9 +163,11 @@ class GibbsBlock:
         mix = (own + alpha) / (own + alpha).sum(axis=1, keepdims=True)
         emission = counts + beta
         emission /= emission.sum(axis=1, keepdims=True)
-        terms = self.terms.astype(np.intp)
-        probability = sum(share.take(self.rows) * row.take(terms) for share, row in zip(mix.T, emission))
-        return float(np.log(probability).sum())
+        emission, total = np.ascontiguousarray(emission.T), 0.0
+        for part in ragged.slices(len(self.cells), SCORED_TOKENS):
+            shares, weights = mix.take(self.rows[part], axis=0), emission.take(self.terms[part], axis=0)
+            total += np.log(np.einsum("ij,ij->i", shares, weights)).sum()
+        return float(total)
 
     def uniforms(self, seed: int, sweep: int) -> np.ndarray:
         """A number in ``[0, 1)`` per token, fixed by the seed, the sweep, the document and the token's position.
