@@ -3,7 +3,7 @@
 import pyarrow as pa
 import pytest
 
-from topicloom.operators import cooccurrence, em
+from topicloom.operators import cooccurrence, em, online
 from topicloom.operators.model import EncodedCorpus
 from topicloom.plans.catalog import QUERIES
 
@@ -55,3 +55,8 @@ def test_training_on_cached_blocks_bounds_its_batches(plain_spark):
 def test_pairs_are_counted_in_bounded_batches_and_no_counter_overflows(plain_spark, copies):
     assert cooccurrence.pair_counts(encoded(plain_spark, copies)).collect() == [(0, 1, copies)]
     assert largest_batch(plain_spark) < MOST_BYTES
+
+
+def test_mini_batch_training_bounds_its_batches(plain_spark):
+    online.fit_online(encoded(plain_spark), batches=1, passes=1)
+    assert largest_batch(plain_spark) < MOST_BYTES
