@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def from_arrow(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,6 +83,14 @@ def rebatch(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterat
         yield pa.concat_batches(pending)
 
 
+def text_slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts in ``column``, none of them null, hold about ``size`` bytes per batch at most."""
+    for batch in batches:
+        block = np.cumsum(pc.binary_length(batch[column]).to_numpy()) // size
+        for first, count in zip(*np.unique(block, return_index=True, return_counts=True)[1:]):
+            yield batch.slice(first, count)
+
+
 def batches_of(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """Regroup rows so that every batch but the last has exactly ``rows`` of them."""
     pending: list[pa.RecordBatch] = []

@@ -43,11 +43,8 @@ class Sequences:
         return pc.binary_join_element_wise(*(self.terms.take(places + step) for step in range(length)), " ")
 
 
-def spaced_terms(texts: pa.StringArray, min_length: int, rewrites: pa.Table) -> pa.StringArray:
-    """Each text's lower-cased runs of ``min_length`` or more ASCII letters, joined by single spaces.
-
-    ``rewrites`` replaces a ``token`` by its first ``term``, or drops it where that is null. No text may be null.
-    """
+def letter_runs(texts: pa.StringArray, min_length: int) -> pa.ListArray:
+    """Each text's lower-cased runs of ``min_length`` or more ASCII letters. No text may be null."""
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
     letters, bounds = data[bounds[0] : bounds[-1]].to_pybytes().translate(_LOWER_LETTERS), bounds - bounds[0]
@@ -57,13 +54,21 @@ def spaced_terms(texts: pa.StringArray, min_length: int, rewrites: pa.Table) ->
     edges = np.flatnonzero(is_edge).astype(np.int32)
     runs = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(letters))
     is_token = is_letter[edges[:-1]] & (np.diff(edges) >= min_length)
+    return pa.ListArray.from_arrays(np.searchsorted(edges[:-1][is_token], bounds), runs.filter(is_token))
+
 
-    tokens = runs.filter(is_token).dictionary_encode()
+def spaced_terms(texts: pa.StringArray, min_length: int, rewrites: pa.Table) -> pa.StringArray:
+    """Each text's ``letter_runs``, joined by single spaces.
+
+    ``rewrites`` replaces a ``token`` by its first ``term``, or drops it where that is null.
+    """
+    runs = letter_runs(texts, min_length)
+    tokens = runs.flatten().dictionary_encode()
     rules = pc.index_in(tokens.dictionary, rewrites["token"])
     rewritten = pc.if_else(rules.is_valid(), rewrites["term"].take(rules).combine_chunks(), tokens.dictionary)
     terms = rewritten.take(tokens.indices)
-    starts = edges[:-1][is_token][terms.is_valid().to_numpy(zero_copy_only=False)]
-    return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(starts, bounds), terms.drop_null()), " ")
+    kept = np.flatnonzero(terms.is_valid().to_numpy(zero_copy_only=False))
+    return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(kept, runs.offsets), terms.drop_null()), " ")
 
 
 def filter_bits(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
