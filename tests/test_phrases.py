@@ -129,6 +129,29 @@ def test_few_phrases_are_merged_without_a_shuffle(spark, documents):
     assert "Exchange" not in phrased._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_given_to(monkeypatch, kind, method):
+    """A list that gets the number of rows of each frame on which the method is called."""
+    sizes, original = [], getattr(kind, method)
+    monkeypatch.setattr(kind, method, lambda rows, *given: sizes.append(rows.count()) or original(rows, *given))
+    return sizes
+
+
+def test_sequences_are_not_shuffled_one_by_one(spark, monkeypatch):
+    rows = frame(spark, [[f"w{place}" for place in range(3_000)]] * 2)
+    grouped = rows_given_to(monkeypatch, type(rows), "groupBy")
+    assert [row.n for row in frequent_sequences(rows, 3, 2).collect()] == [2] * (3_000 + 2_999 + 2_998)
+    assert grouped[0] < 100 and grouped[-1] < 100
+
+
+def test_a_large_phrase_table_is_not_joined_to_every_occurrence(spark, monkeypatch):
+    monkeypatch.setattr("topicloom.operators.phrases.SHARED_PHRASE_BYTES", 0)
+    phrases = spark.createDataFrame([("u v", [9.0])], "phrase string, scores array<double>")
+    joined = rows_given_to(monkeypatch, type(phrases), "join")
+    for texts, expected in ([["u", "v"] * 100] * 50, [["u v"] * 100] * 50), ([["other"], []], [["other"], []]):
+        assert [row.units for row in sorted(merge_phrases(frame(spark, texts), phrases).collect())] == expected
+    assert max(joined) < 10
+
+
 def test_phrases_apply_to_other_documents_of_any_length(spark, documents):
     phrases = learn_phrases(frame(spark, documents))
     (row,) = merge_phrases(frame(spark, [["new", "u", "v"] * 100_000]), phrases).collect()

@@ -13,7 +13,7 @@ one string in which single spaces part them.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -21,12 +21,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import collect_ordered
 from topicloom.kernels import ragged
 from topicloom.kernels.agglomeration import unit_starts
+from topicloom.kernels.counting import summed
 from topicloom.kernels.sequences import Sequences, filter_bits, may_hold, spaced_terms
 from topicloom.operators.lexicon import MIN_TOKEN_LENGTH, Codebook, Lexicon
 from topicloom.operators.model import EncodedCorpus
@@ -36,9 +37,9 @@ from topicloom.runtime.iteration import Batches
 from topicloom.runtime.sizing import (
     collect_bounded,
     fits_broadcast,
+    limit_batches,
     lookup,
     partition_count,
-    shuffle_partitions,
     spread,
 )
 from topicloom.runtime.storage import Workspace, stored
@@ -46,11 +47,14 @@ from topicloom.runtime.storage import Workspace, stored
 # A filter has one 64-bit word for every two sequences, but no more than this many.
 MOST_FILTER_WORDS = 1 << 23
 BLOCK_BYTES = 2 << 20
-HASHES_PER_TASK = 1_000_000
+FEWEST_TERMS_PER_TASK, MOST_TERMS_PER_TASK = 100_000, 2_000_000
 # Up to this size, phrases and their scores are sent to every task. Beyond it they are joined.
 SHARED_PHRASE_BYTES = 64 << 20
 
 _MERGED = "doc_id bigint, units array<string>, n_phrases int"
+# A block's counts travel as one row per bucket, since Spark's cost per row would exceed that of counting.
+_HASH_BUCKETS = "bucket int, hashes binary, counts binary"
+_SEQUENCE_BUCKETS = "bucket int, phrases array<string>, counts array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -72,6 +76,7 @@ class PhraseRules:
 
 def term_sequences(corpus: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``(doc_id, terms)`` for every document, saved for the passes to come; empty for those without terms."""
+    limit_batches(corpus.sparkSession)
     if lexicon.is_small and lexicon.inline_stop_words is not None:
         texts = spread(corpus.selectExpr("doc_id", "coalesce(text, '') AS text"), "doc_id")
         normalize = partial(_normalize, stop_words=sorted(lexicon.inline_stop_words), lemmas=lexicon.lemmas.shared)
@@ -123,20 +128,30 @@ def merge_phrases(documents: DataFrame, phrases: DataFrame, rules: PhraseRules =
         return _merge_by_join(documents, phrases, known, rules)
     table = collect_bounded(phrases.select("phrase", "scores"), n_phrases, "The list of phrases").combine_chunks()
     shared = documents.sparkSession.sparkContext.broadcast(table)
-    return documents.mapInArrow(partial(_merge_shared, phrases=shared, known=known, rules=rules), _MERGED)
+    return documents.mapInArrow(lambda batches: _merge(batches, shared.value, known.value, rules), _MERGED)
 
 
 def _merge_by_join(
     documents: DataFrame, phrases: DataFrame, known: Broadcast[np.ndarray], rules: PhraseRules
 ) -> DataFrame:
-    locate = partial(_locate_phrases, max_terms=rules.max_terms, known=known)
-    candidates = documents.mapInArrow(locate, "doc_id bigint, pos int, phrase string")
-    found = lookup(candidates, phrases.select("phrase", "scores"), "phrase", "inner", broadcast=fits_broadcast(phrases))
-    # A document has fewer than ``max_terms`` phrases per term.
-    dealt = found.repartition(shuffle_partitions(documents.sparkSession), "doc_id")
-    per_document = dealt.groupBy("doc_id").agg(F.expr("collect_list(struct(pos, scores)) AS found"))
-    marked = documents.join(per_document.hint("merge"), "doc_id", "left")
-    return marked.mapInArrow(partial(_merge_found, threshold=rules.threshold), _MERGED)
+    """Deal the documents into lots of bounded size, and join each lot to the phrases that it may hold.
+
+    A lot asks for a phrase once, however often it occurs there, so the join has no hot key.
+    """
+
+    def ask(lot: pa.Table) -> pa.Table:
+        found = [_candidates(each, known.value, rules.max_terms)[1].unique() for _, each in _blocks(lot.to_batches())]
+        wanted = pa.chunked_array(found).unique()
+        return pa.table({"lot": pa.repeat(lot["lot"][0], len(wanted)), "phrase": wanted})
+
+    def merge(lot: pa.Table, supplied: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_merge(lot.to_batches(), supplied.combine_chunks(), known.value, rules))
+
+    tasks = _tasks(documents, _total_terms(documents))
+    lots = documents.selectExpr("doc_id", "terms", f"int(pmod(xxhash64(doc_id, terms), {tasks})) AS lot")
+    asked = _dealt(lots, "lot", tasks).applyInArrow(ask, "lot int, phrase string")
+    answers = asked.repartition(tasks, "phrase").join(phrases.select("phrase", "scores"), "phrase")
+    return _dealt(lots, "lot", tasks).cogroup(_dealt(answers, "lot", tasks)).applyInArrow(merge, _MERGED)
 
 
 def phrased_documents(corpus: DataFrame, lexicon: Lexicon, rules: PhraseRules = PhraseRules()) -> DataFrame:
@@ -160,27 +175,45 @@ def _total_terms(documents: DataFrame) -> int:
     return documents.where("terms != ''").selectExpr(f"sum(1 + {spaces})").first()[0] or 0
 
 
+def _tasks(documents: DataFrame, total_terms: int) -> int:
+    spark = documents.sparkSession
+    return partition_count(spark, total_terms, fewest_items=FEWEST_TERMS_PER_TASK, most_items=MOST_TERMS_PER_TASK)
+
+
+def _dealt(rows: DataFrame, number: str, tasks: int) -> GroupedData:
+    """One group per task, by a column that counts from 0."""
+    return rows.repartitionById(tasks, number).groupBy(number)
+
+
 def _frequent_sequences(documents: DataFrame, total_terms: int, max_terms: int, min_count: int) -> DataFrame:
-    spark, several = documents.sparkSession, range(2, max_terms + 1)
-    tasks = partition_count(spark, total_terms, fewest_items=HASHES_PER_TASK // 10, most_items=HASHES_PER_TASK)
-    with Workspace(spark, "sequences") as workspace:
+    tasks, several = _tasks(documents, total_terms), range(2, max_terms + 1)
+
+    def add_up(buckets: DataFrame, keep: Callable[[pa.Table, int], pa.Table], schema: str) -> DataFrame:
+        return _dealt(buckets, "bucket", tasks).applyInArrow(lambda bucket: keep(bucket, min_count), schema)
+
+    with Workspace(documents.sparkSession, "sequences") as workspace:
         levels: list[DataFrame] = []
         for lengths in filter(None, (several[:1], several[1:])):
-            count = partial(_count_hashes, lengths=lengths, pairs=_filter_of(levels[0]) if levels else None)
-            hashes = documents.mapInArrow(count, "hash bigint, n bigint")
-            levels.append(workspace.save(_frequent(hashes, tasks, min_count).select("hash")))
+            pairs = _filter_of(levels[0]) if levels else None
+            count = partial(_count_hashes, lengths=lengths, pairs=pairs, n_buckets=tasks)
+            hashes = add_up(documents.mapInArrow(count, _HASH_BUCKETS), _frequent_hashes, "hash bigint")
+            levels.append(workspace.save(hashes))
         frequent = _filter_of(reduce(DataFrame.union, levels)) if levels else None
 
-    count = partial(_count_sequences, max_terms=max_terms, frequent=frequent)
-    counts = documents.mapInArrow(count, "phrase string, n bigint")
-    totals = _frequent(counts, tasks, min_count).selectExpr("phrase", "size(split(phrase, ' ')) AS n_terms", "n")
-    return stored(totals, "sequences")
+    count = partial(_count_sequences, max_terms=max_terms, frequent=frequent, n_buckets=tasks)
+    totals = add_up(documents.mapInArrow(count, _SEQUENCE_BUCKETS), _frequent_spellings, "phrase string, n bigint")
+    return stored(totals.selectExpr("phrase", "size(split(phrase, ' ')) AS n_terms", "n"), "sequences")
 
 
-def _frequent(counts: DataFrame, tasks: int, min_count: int) -> DataFrame:
-    """Sum rows of ``(key, n)`` that each block has summed already. Doing so again per task would only fill memory."""
-    key = counts.columns[0]
-    return counts.repartition(tasks, key).groupBy(key).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+def _frequent_hashes(bucket: pa.Table, min_count: int) -> pa.Table:
+    hashes, counts = (b"".join(bucket[name].to_pylist()) for name in ("hashes", "counts"))
+    distinct, which = np.unique(np.frombuffer(hashes, np.int64), return_inverse=True)
+    return pa.table({"hash": distinct[np.bincount(which, np.frombuffer(counts, np.int32)) >= min_count]})
+
+
+def _frequent_spellings(bucket: pa.Table, min_count: int) -> pa.Table:
+    totals = summed(pa.table({"phrase": pc.list_flatten(bucket["phrases"]), "n": pc.list_flatten(bucket["counts"])}))
+    return totals.filter(pc.greater_equal(totals["n"], min_count))
 
 
 def _filter_of(hashes: DataFrame) -> Broadcast[np.ndarray]:
@@ -201,27 +234,30 @@ def _hash_phrases(batches: Batches) -> Batches:
         yield pa.record_batch([Sequences(batch["phrase"]).whole_hashes().view(np.int64)], ["hash"])
 
 
-def _slices(batches: Batches, column: str) -> Batches:
-    for batch in batches:
-        block = np.cumsum(pc.binary_length(batch[column]).to_numpy()) // BLOCK_BYTES
-        for first, size in zip(*np.unique(block, return_index=True, return_counts=True)[1:]):
-            yield batch.slice(first, size)
-
-
 def _blocks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Sequences]]:
-    return ((batch, Sequences(batch["terms"])) for batch in _slices(batches, "terms"))
+    return ((batch, Sequences(batch["terms"])) for batch in ragged.text_slices(batches, "terms", BLOCK_BYTES))
 
 
 def _normalize(batches: Batches, stop_words: list[str], lemmas: Broadcast[pa.Table]) -> Batches:
     schema = pa.schema({"token": pa.string(), "term": pa.string()})
     dropped = pa.table([stop_words, [None] * len(stop_words)], schema=schema)
     rewrites = pa.concat_tables([dropped, lemmas.value.select(schema.names).cast(schema)]).combine_chunks()
-    for batch in _slices(batches, "text"):
+    for batch in ragged.text_slices(batches, "text", BLOCK_BYTES):
         terms = spaced_terms(batch["text"], MIN_TOKEN_LENGTH, rewrites)
         yield pa.record_batch([batch["doc_id"], terms], ["doc_id", "terms"])
 
 
-def _count_hashes(batches: Batches, lengths: range, pairs: Broadcast[np.ndarray] | None) -> Batches:
+def _buckets(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    """The bucket of each hash. A greater hash never has a lower one."""
+    return ((hashes >> 32) * n_buckets >> 32).astype(np.int32)
+
+
+def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    offsets = (np.append(0, np.cumsum(lengths)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _count_hashes(batches: Batches, lengths: range, pairs: Broadcast[np.ndarray] | None, n_buckets: int) -> Batches:
     for _, sequences in _blocks(batches):
         paired = sequences.left >= 2
         if pairs is not None:
@@ -229,14 +265,24 @@ def _count_hashes(batches: Batches, lengths: range, pairs: Broadcast[np.ndarray]
         for length in lengths:
             wanted = np.logical_and.reduce([np.roll(paired, -step) for step in range(length - 1)])
             hashes, counts = np.unique(sequences.hashes(length)[wanted], return_counts=True)
-            yield pa.record_batch([hashes.view(np.int64), counts], ["hash", "n"])
+            buckets, sizes = np.unique(_buckets(hashes, n_buckets), return_counts=True)
+            packed = _packed(hashes, sizes), _packed(counts.astype(np.int32), sizes)
+            yield pa.record_batch([buckets, *packed], ["bucket", "hashes", "counts"])
 
 
-def _count_sequences(batches: Batches, max_terms: int, frequent: Broadcast[np.ndarray] | None) -> Batches:
+def _count_sequences(
+    batches: Batches, max_terms: int, frequent: Broadcast[np.ndarray] | None, n_buckets: int
+) -> Batches:
     for _, sequences in _blocks(batches):
         for length in range(1, max_terms + 1):
-            found = sequences.spell(sequences.places(frequent.value, length), length) if length > 1 else sequences.terms
-            yield pa.record_batch(found.value_counts().flatten(), ["phrase", "n"])
+            places = sequences.places(frequent.value, length) if length > 1 else slice(None)
+            found = (sequences.spell(places, length) if length > 1 else sequences.terms).dictionary_encode()
+            which, homes = found.indices.to_numpy(), np.empty(len(found.dictionary), np.int32)
+            homes[which] = _buckets(sequences.hashes(length)[places], n_buckets)
+            order = np.argsort(ragged.narrow(homes), kind="stable")
+            buckets, sizes = np.unique(homes, return_counts=True)
+            lists = (ragged.to_lists(values.take(order), sizes) for values in (found.dictionary, np.bincount(which)))
+            yield pa.record_batch([buckets, *lists], ["bucket", "phrases", "counts"])
 
 
 def _candidates(sequences: Sequences, known: np.ndarray, max_terms: int) -> tuple[np.ndarray, pa.StringArray]:
@@ -246,36 +292,19 @@ def _candidates(sequences: Sequences, known: np.ndarray, max_terms: int) -> tupl
     return np.concatenate([*starts.values()]), pa.concat_arrays(spellings)
 
 
-def _locate_phrases(batches: Batches, max_terms: int, known: Broadcast[np.ndarray]) -> Batches:
+def _merge(batches: Batches, phrases: pa.Table, known: np.ndarray, rules: PhraseRules) -> Batches:
     for batch, sequences in _blocks(batches):
-        at, spellings = _candidates(sequences, known.value, max_terms)
-        document, pos = ragged.owners(sequences.lengths)[at], ragged.places(sequences.lengths)[at].astype(np.int32)
-        yield pa.record_batch([batch["doc_id"].take(document), pos, spellings], ["doc_id", "pos", "phrase"])
-
-
-def _merge_shared(
-    batches: Batches, phrases: Broadcast[pa.Table], known: Broadcast[np.ndarray], rules: PhraseRules
-) -> Batches:
-    for batch, sequences in _blocks(batches):
-        places, spellings = _candidates(sequences, known.value, rules.max_terms)
+        places, spellings = _candidates(sequences, known, rules.max_terms)
         # A block has far fewer distinct candidates than there are phrases, so it is they that get a hash table.
         candidates = spellings.dictionary_encode()
-        matches = pc.index_in(phrases.value["phrase"], candidates.dictionary)
+        matches = pc.index_in(phrases["phrase"], candidates.dictionary)
         entries = np.full(len(candidates.dictionary), -1)
         entries[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid().to_numpy())
         entries = entries[candidates.indices.to_numpy()]
-        scores = phrases.value["scores"].take(entries[entries >= 0]).combine_chunks()
+        scores = phrases["scores"].take(entries[entries >= 0]).combine_chunks()
         yield _units(batch["doc_id"], sequences, places[entries >= 0], scores, rules.threshold)
 
 
-def _merge_found(batches: Batches, threshold: float) -> Batches:
-    for batch, sequences in _blocks(batches):
-        pos, scores = batch["found"].flatten().flatten()
-        n_found = pc.list_value_length(batch["found"]).fill_null(0).to_numpy()
-        places = np.repeat(ragged.starts(sequences.lengths), n_found) + pos.to_numpy()
-        yield _units(batch["doc_id"], sequences, places, scores, threshold)
-
-
 def _units(
     doc_ids: pa.Array, sequences: Sequences, places: np.ndarray, scores: pa.ListArray, threshold: float
 ) -> pa.RecordBatch:
